@@ -31,7 +31,7 @@ from penumbra.operators.scoring import score
 from penumbra.operators.training import advance, random_start
 from penumbra.operators.validation import NoPointsError
 from penumbra.runtime import storage
-from penumbra.runtime.frames import cached, run_together, small_table
+from penumbra.runtime.frames import cached, run_together, small_table, union_all
 from penumbra.settings import DEFAULT_CLUSTER_COUNT, DEFAULT_SEED, Settings
 from penumbra.sinks.text import write_centers, write_clusters, write_memberships
 from penumbra.sources import text

@@ -6,6 +6,8 @@ so anything computed per center and point has the shape ``(k, n)``.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -16,12 +18,17 @@ CANCELLATION_LIMIT = 1e-4
 # Quick distances that differ by less than this share are compared again, exactly.
 TIE_MARGIN = 1e-9
 # Center-point pairs handled at once: few enough for the temporaries to stay in the CPU cache.
-SLICE_PAIRS = 2**16
+SLICE_PAIRS = 50_000
+MIN_SLICE_POINTS = 64
+# The increment, shifts and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+SPLITMIX_STEP = 0x9E3779B97F4A7C15
+SPLITMIX_MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
 
 def slices(n_points: int, n_centers: int) -> list[slice]:
     """Cut a block into cache-sized runs of points. An empty block gives one empty run."""
-    width = max(SLICE_PAIRS // n_centers, 64)
+    n_slices = max(math.ceil(n_points * n_centers / SLICE_PAIRS), 1)
+    width = max(math.ceil(n_points / n_slices), MIN_SLICE_POINTS)
     return [slice(first, first + width) for first in range(0, max(n_points, 1), width)]
 
 
@@ -37,29 +44,46 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.T.ravel())
 
 
+def uniforms(ids: np.ndarray, count: int, *seeds: int) -> np.ndarray:
+    """``count`` pseudo-random numbers in (0, 1) for each id, the same in whatever block it lies."""
+    keys = np.random.SeedSequence([seed % 2**64 for seed in seeds]).generate_state(count, np.uint64)
+    bits = ids.astype(np.uint64) * np.uint64(SPLITMIX_STEP) + keys[:, None]
+    for shift, factor in SPLITMIX_MIXERS:
+        bits ^= bits >> np.uint64(shift)
+        bits *= np.uint64(factor)
+    return ((bits >> np.uint64(12)).view(np.int64) + 0.5) * 2.0**-52
+
+
 def distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Euclidean distances, summed feature by feature so that exact ties stay exact."""
-    squares = np.zeros((len(centers), points.shape[1]))
+    squares, gaps = np.zeros((2, len(centers), points.shape[1]))
     for coords, values in zip(centers.T, points):
-        gaps = values - coords[:, None]
+        np.subtract(values, coords[:, None], out=gaps)
         squares += np.square(gaps, out=gaps)
     return np.sqrt(squares, out=squares)
 
 
 def quick_distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Distances from one matrix product, good to about 12 digits: fine for sums, not for ties."""
-    origin = centers.mean(axis=0)
-    near_centers, near_points = centers - origin, points - origin[:, None]
-    norms = np.einsum("ij,ij->j", near_points, near_points)
-    squares = (-2 * near_centers) @ near_points
-    squares += norms
-    squares += np.square(near_centers).sum(axis=1, keepdims=True)
-    doubtful = np.flatnonzero(~(squares.min(axis=0) > CANCELLATION_LIMIT * norms))
-    squares[:, doubtful] = 0
-    result = np.sqrt(squares, out=squares)
-    if len(doubtful):
-        result[:, doubtful] = distances(centers, points[:, doubtful])
-    return result
+    """Distances from one matrix product, good to about 12 digits: fine for sums, not for ties.
+
+    The product expands ``|x - c|^2`` about the mean of the centers. Points so close to a center
+    that the terms cancel are measured again by :func:`distances`.
+    """
+    origin = centers.sum(axis=0) / len(centers)
+    left = np.ones((len(centers), len(points) + 2))
+    left[:, :-2] = 2 * (origin - centers)
+    left[:, -1] = np.square(centers - origin).sum(axis=1)
+    right = np.empty((len(points) + 2, points.shape[1]))
+    offsets = np.subtract(points, origin[:, None], out=right[:-2])
+    norms = np.einsum("ij,ij->j", offsets, offsets, out=right[-2])
+    right[-1] = 1
+
+    squares = left @ right
+    trusted = squares.min(axis=0) > CANCELLATION_LIMIT * norms
+    if not trusted.all():
+        doubtful = np.flatnonzero(~trusted)
+        squares[:, doubtful] = np.square(distances(centers, points[:, doubtful]))
+    return np.sqrt(squares, out=squares)
 
 
 def partial_distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -71,31 +95,41 @@ def partial_distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.sqrt(squares * (len(points) / known.sum(axis=0)))
 
 
-def nearest(centers: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest center, ties going to the lowest position, and its distance from it."""
+def nearest(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The position of each point's nearest center, ties going to the lowest."""
     labels = np.empty(points.shape[1], dtype=np.int64)
+    tally = np.array([np.arange(len(centers)), np.ones(len(centers))])
     for part in slices(points.shape[1], len(centers)):
         rough = quick_distances(centers, points[:, part])
-        contenders = rough <= rough.min(axis=0) * (1 + TIE_MARGIN)
-        labels[part] = contenders.argmax(axis=0)
-        close = part.start + np.flatnonzero(np.count_nonzero(contenders, axis=0) > 1)
-        if len(close):
+        contenders = np.less_equal(rough, rough.min(axis=0) * (1 + TIE_MARGIN), out=rough)
+        labels[part], n_contenders = tally @ contenders
+        if len(close := part.start + np.flatnonzero(n_contenders > 1)):
             labels[close] = distances(centers, points[:, close]).argmin(axis=0)
-    squares = (np.square(values - coords[labels]) for coords, values in zip(centers.T, points))
-    return labels, np.sqrt(sum(squares))
+    return labels
+
+
+def nearest_distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The exact distance from each point to its nearest center."""
+    labels = nearest(centers, points)
+    return np.sqrt(sum(np.square(row - coords[labels]) for coords, row in zip(centers.T, points)))
 
 
 def memberships(center_distances: np.ndarray, settings: Settings) -> np.ndarray:
     """Each point's degrees of membership, which sum to 1."""
-    pull = _power(_closeness(center_distances, settings), settings.exponent)
-    return pull / pull.sum(axis=0)
+    closeness = _to_closeness(center_distances.copy(), settings)
+    pull = _power(closeness, settings.exponent, out=closeness)
+    pull *= 1 / pull.sum(axis=0)
+    return pull
 
 
 def fit_weights(center_distances: np.ndarray, settings: Settings) -> np.ndarray:
-    """Memberships to the power m, using ``pull ** m == pull * closeness ** 2`` to save a power."""
-    closeness = _closeness(center_distances, settings)
-    pull = _power(closeness, settings.exponent)
-    weights = pull * pull.sum(axis=0) ** -settings.fuzziness
+    """Memberships to the power m. The distances are overwritten.
+
+    Since ``pull ** m`` equals ``pull * closeness ** 2``, this takes one power per pair, not two.
+    """
+    closeness = _to_closeness(center_distances, settings)
+    weights = _power(closeness, settings.exponent, out=np.empty_like(closeness))
+    weights *= (1 / weights.sum(axis=0)) ** settings.fuzziness
     weights *= np.square(closeness, out=closeness)
     return weights
 
@@ -134,14 +168,17 @@ def first_distinct(points: np.ndarray, groups: np.ndarray, ids: np.ndarray, k: i
     return places
 
 
-def _closeness(center_distances: np.ndarray, settings: Settings) -> np.ndarray:
-    """The nearest smoothed distance over each one. It lies in [0, 1], so no power overflows."""
-    smoothed = center_distances + settings.smoothing
+def _to_closeness(center_distances: np.ndarray, settings: Settings) -> np.ndarray:
+    """In place, the nearest smoothed distance over each one: in [0, 1], so no power overflows."""
+    smoothed = np.add(center_distances, settings.smoothing, out=center_distances)
     least = smoothed.min(axis=0)
-    out_of_range = np.flatnonzero(np.isinf(least))
-    smoothed[:, out_of_range] = least[out_of_range] = 1
+    if (out_of_range := np.isinf(least)).any():
+        smoothed[:, out_of_range] = least[out_of_range] = 1
     return np.divide(least, smoothed, out=smoothed)
 
 
-def _power(values: np.ndarray, exponent: float) -> np.ndarray:
-    return np.square(np.square(values)) if exponent == 4 else values**exponent
+def _power(values: np.ndarray, exponent: float, out: np.ndarray) -> np.ndarray:
+    if exponent not in (2, 4, 8, 16):
+        return np.power(values, exponent, out=out)
+    np.square(values, out=out)
+    return out if exponent == 2 else _power(out, exponent / 2, out)

@@ -24,9 +24,7 @@ def split_fields(line: ColumnOrName, separator: Column | str = DEFAULT_SEPARATOR
     fields = F.split(line, F.lit(separator))
     last_filled = F.try_element_at(F.array_remove(fields, ""), F.lit(-1))
     kept = F.array_size(fields) - F.array_position(F.reverse(fields), last_filled) + 1
-    return F.when(as_column(line) == "", F.array(F.lit(""))).otherwise(
-        F.slice(fields, 1, F.coalesce(kept, F.lit(0)))
-    )
+    return F.slice(fields, 1, F.coalesce(kept, (as_column(line) == "").cast("int")))
 
 
 def is_word(field: Column) -> Column:

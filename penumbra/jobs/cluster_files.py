@@ -18,13 +18,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penumbra.centers import center_table
+from penumbra.functions.text import format_vector
 from penumbra.model import Model
 from penumbra.operators.blocks import packed
 from penumbra.operators.scoring import score
@@ -166,8 +168,13 @@ def _read_states(spark: SparkSession, folders: dict[int, str]) -> DataFrame:
     return centers.join(F.broadcast(sizes), keys, "left").fillna(0, "n_points")
 
 
-def _sifted(spark: SparkSession, input_path: str, separator: str, dim: int):
-    return cached(text.sift_lines(text.read_points(spark, input_path, separator), dim))
+def _sifted(
+    spark: SparkSession, input_path: str, separator: str, dim: int
+) -> AbstractContextManager[DataFrame]:
+    """Cache the lines, parsed and with each point ``printed``, so that no pass repeats either."""
+    lines = text.sift_lines(text.read_points(spark, input_path, separator), dim)
+    printed = F.when(F.col("reason").isNull(), format_vector("features"))
+    return cached(lines.withColumn("printed", printed))
 
 
 def _digest(lines: DataFrame) -> dict[str, int]:
@@ -179,7 +186,7 @@ def _digest(lines: DataFrame) -> dict[str, int]:
 
 def _finish(lines: DataFrame, model: Model, out_dir: str, hook: PassHook | None) -> FileRun:
     """Write whatever the output folder still lacks, going on from ``model``."""
-    spark, points = lines.sparkSession, text.accepted_lines(lines).select("features")
+    spark, points = lines.sparkSession, text.accepted_lines(lines).select("features", "printed")
     storage.write_once(text.rejected_lines(lines), f"{out_dir}/quarantine")
     with packed(points, model.start.shape[1], n_centers=len(model.start)) as blocks:
         while not model.finished:
@@ -205,11 +212,14 @@ def _write_state(
 ) -> None:
     """Write the memberships under ``scored_by``, and the model with its centers and clusters."""
     spark = points.sparkSession
+    scored = score(points, scored_by, model.settings)
     writes = [
-        lambda: write_memberships(score(points, scored_by, model.settings), f"{folder}/memberships"),
-        lambda: model.save(spark, f"{folder}/model.json"),
+        partial(write_memberships, scored, f"{folder}/memberships"),
+        partial(model.save, spark, f"{folder}/model.json"),
     ]
     if with_clusters:
-        writes.append(lambda: write_centers(model.center_table(spark), f"{folder}/centers"))
-        writes.append(lambda: write_clusters(score(points, model.centers), f"{folder}/clusters"))
+        writes += [
+            lambda: write_centers(model.center_table(spark), f"{folder}/centers"),
+            lambda: write_clusters(score(points, model.centers), f"{folder}/clusters", "printed"),
+        ]
     run_together(spark, *writes)

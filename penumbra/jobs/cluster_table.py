@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +13,8 @@ from penumbra.model import Model
 from penumbra.operators.scoring import assign_clusters, score
 from penumbra.operators.training import fit
 from penumbra.operators.validation import check_schema, invalid_points
-from penumbra.runtime.frames import run_together, small_table, union_all
-from penumbra.runtime.storage import publishing
+from penumbra.runtime.frames import run_together, small_table
+from penumbra.runtime.storage import exists, publishing
 from penumbra.settings import DEFAULT_CLUSTER_COUNT, DEFAULT_SEED, Settings
 
 SNAPSHOT_SCHEMAS = {
@@ -70,28 +71,30 @@ def write_snapshots(points: DataFrame, model: Model, out_dir: str) -> None:
     spark = points.sparkSession
     points = points.select(F.col("point_id").cast("bigint"), "features")
 
-    def by_pass(table: str, column: str, center_sets: list) -> DataFrame:
-        passes = (
-            score(points, centers, model.settings).selectExpr("point_id", column, f"{n} iteration")
-            for n, centers in enumerate(center_sets)
-        )
-        return union_all([small_table(spark, [], SNAPSHOT_SCHEMAS[table]), *passes])
-
-    moving = model.steps[: model.passes]
-    history = model.history(spark).where(F.col("iteration") < model.passes).coalesce(1)
-    tables = {
-        "memberships": by_pass("memberships", "memberships", [s.before for s in model.steps]),
-        "assignments": by_pass("assignments", "cluster_id", [s.after for s in moving]),
-        "centers": history.selectExpr("cluster_id", "center_after AS center", "iteration"),
-    }
+    def write_pass(folder: str, column: str, iteration: int, centers: np.ndarray) -> None:
+        rows = score(points, centers, model.settings).select("point_id", column)
+        rows.write.parquet(f"{folder}/iteration={iteration}")
+
+    moves = model.history(spark).where(F.col("iteration") < model.passes).coalesce(1)
+    centers = moves.selectExpr("cluster_id", "center_after AS center", "iteration")
     with publishing(spark, out_dir) as draft:
-        writers = {name: table.write.partitionBy("iteration") for name, table in tables.items()}
-        run_together(spark, *(partial(w.parquet, f"{draft}/{name}") for name, w in writers.items()))
+        write_memberships = partial(write_pass, f"{draft}/memberships", "memberships")
+        write_assignments = partial(write_pass, f"{draft}/assignments", "cluster_id")
+        passes = list(enumerate(model.steps))
+        run_together(
+            spark,
+            partial(centers.write.partitionBy("iteration").parquet, f"{draft}/centers"),
+            *(partial(write_memberships, n, step.before) for n, step in passes),
+            *(partial(write_assignments, n, step.after) for n, step in passes[: model.passes]),
+        )
 
 
 def read_snapshots(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """One table of :func:`write_snapshots`. A filter on ``iteration`` reads only those passes."""
-    return spark.read.schema(SNAPSHOT_SCHEMAS[table]).parquet(f"{out_dir}/{table}")
+    path, schema = f"{out_dir}/{table}", SNAPSHOT_SCHEMAS[table]
+    if exists(spark, out_dir) and not exists(spark, path):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def summarize_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:

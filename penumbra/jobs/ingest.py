@@ -70,11 +70,13 @@ def _first_lines(lines: DataFrame) -> DataFrame:
 
     Finding its id first keeps the aggregation over all lines free of strings, and so of a sort.
     """
-    starts = lines.groupBy("file_name", "file_path", "block_start").agg(F.min("line_id").alias("id"))
-    first_ids = starts.groupBy("file_name").agg(
-        F.min_by("id", F.struct("file_path", "block_start")).alias("line_id")
+    first_ids = checkpoint(
+        lines.groupBy("file_name", "file_path", "block_start")
+        .agg(F.min("line_id").alias("line_id"))
+        .groupBy("file_name")
+        .agg(F.min_by("line_id", F.struct("file_path", "block_start")).alias("line_id"))
+        .select("line_id")
     )
-    first_ids = checkpoint(first_ids.select("line_id"))
     return lookup_join(lines, first_ids, "line_id", spread_by="line_id").drop(*text.READING_ORDER)
 
 

@@ -75,16 +75,23 @@ class Blocks:
         """The features, and the ``weight`` that each point counts for if it was carried along."""
         return ("features", "weight") if "weight" in self.empty else ("features",)
 
-    def map(
-        self, work: Callable[[Block], pa.RecordBatch], schema: str, columns: Sequence[str]
-    ) -> DataFrame:
+    def map(self, work: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
         """The table of the rows that ``work`` makes from each block."""
         decode = self.decode
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (work(block) for batch in batches for block in decode(batch))
 
-        return self.frame.select(*columns).mapInArrow(run, schema)
+        return self.frame.mapInArrow(run, schema)
+
+    def with_columns(self, derive: Callable[[Block], Block]) -> Blocks:
+        """The same blocks with more columns, which each task works out instead of storing them."""
+        decode = self.decode
+
+        def decode_more(batch: pa.RecordBatch) -> Iterator[Block]:
+            return (block | derive(block) for block in decode(batch))
+
+        return replace(self, empty=self.empty | derive(self.empty), decode=decode_more)
 
     def total_table(self, statistics: Sequence[Statistic]) -> DataFrame:
         """The totals of equally wide statistics, as rows of ``(statistic, row, sums)``."""
@@ -115,10 +122,8 @@ class Blocks:
             raise NoPointsError()
 
     def _partial_sums(self, statistics: Sequence[Statistic]) -> DataFrame:
-        columns = sorted({name for statistic in statistics for name in statistic.columns})
         work = partial(_sum_partition, statistics=statistics, decode=self.decode)
-        schema = "statistic bigint, row bigint, sums array<double>"
-        return self.frame.select(columns or "features").mapInArrow(work, schema)
+        return self.frame.mapInArrow(work, "statistic bigint, row bigint, sums array<double>")
 
 
 def scanned(points: DataFrame, dim: int, *extras: str, allow_missing: bool = False) -> Blocks:
@@ -152,7 +157,7 @@ def packed(
     schema = ", ".join(["n_points bigint", *(f"`{name}` binary" for name in rows.empty)])
     cores = points.sparkSession.sparkContext.defaultParallelism
     with ExitStack() as caches:
-        frame = caches.enter_context(cached(rows.map(_pack, schema, list(rows.empty))))
+        frame = caches.enter_context(cached(rows.map(_pack, schema)))
         n_points, n_tasks = (
             frame.selectExpr("n_points", "spark_partition_id() AS task")
             .selectExpr("coalesce(sum(n_points), 0)", "coalesce(max(task) + 1, 0)")
@@ -185,7 +190,7 @@ def _unpack(batch: pa.RecordBatch, empty: Block) -> Iterator[Block]:
         return values.reshape(*empty[name].shape[:-1], -1)
 
     for row in range(batch.num_rows):
-        yield {name: restore(name, row) for name in batch.column_names}
+        yield {name: restore(name, row) for name in empty}
 
 
 def _sum_partition(

@@ -94,12 +94,16 @@ def _quality_sums(centers: np.ndarray, points: np.ndarray, settings: Settings) -
 
 
 def _sizes(
-    centers: np.ndarray, points: np.ndarray, counts: np.ndarray | None = None, *, allow_missing: bool
+    centers: np.ndarray,
+    points: np.ndarray,
+    counts: np.ndarray | None = None,
+    *,
+    allow_missing: bool,
 ) -> np.ndarray:
     if allow_missing:
         labels = kernels.partial_distances(centers, points).argmin(axis=0)
     else:
-        labels, _ = kernels.nearest(centers, points)
+        labels = kernels.nearest(centers, points)
     return np.bincount(labels, counts, len(centers))[:, None]
 
 
@@ -108,5 +112,5 @@ def _nearest_cost(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 
 def _transitions(before: np.ndarray, points: np.ndarray, after: np.ndarray) -> np.ndarray:
-    cells = kernels.nearest(before, points)[0] * len(after) + kernels.nearest(after, points)[0]
+    cells = kernels.nearest(before, points) * len(after) + kernels.nearest(after, points)
     return np.bincount(cells, minlength=len(before) * len(after)).reshape(len(before), -1)

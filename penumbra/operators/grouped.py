@@ -9,8 +9,9 @@ heavy groups. Both ways run the same loop, :func:`_run_passes`.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,10 @@ MIN_HEAVY_ROWS = 4096
 MAX_LIGHT_VALUES = 2**22
 # The center coordinates of the heavy groups that are fitted together. More groups make more waves.
 WAVE_COORDINATES = 2**16
+# The wave number of the points that are in none.
+LIGHT = -1
+# Within a bucket, light groups are fitted in runs of about this many points.
+RUN_ROWS = 8192
 
 MODEL_SCHEMA = (
     "cluster_id int, center array<double>, n_points bigint, group_points bigint, passes int"
@@ -60,31 +65,39 @@ def fit_groups(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     points = valid_points(points, dim).dropna(subset=key).select(key, "point_id", "features")
+    wave_size = wave_size or max(WAVE_COORDINATES // (k * dim), 1)
     with cached(points.groupBy(key).count()) as sizes:
         n_points = sizes.agg(F.sum("count")).first()[0] or 0
         limit = max_light_rows or _even_share(points, n_points, max(dim, k))
-        heavy = sizes.where(F.col("count") > limit)
-        n_heavy, heavy_points = heavy.agg(F.count("*"), F.sum("count")).first()
-        if not n_heavy:
-            return _fit_light(points, key, dim, k, settings, n_points // limit + 1)
-        n_waves = math.ceil(n_heavy / (wave_size or max(WAVE_COORDINATES // (k * dim), 1)))
-        waves = checkpoint(heavy.select(key, F.pmod(F.hash(key), F.lit(n_waves)).alias("wave")))
-
-    routed = lookup_join(points, waves, key, spread_by="point_id", how="left")
-    in_waves = routed.dropna(subset="wave")
-    parts = [(0, in_waves)] if n_waves == 1 else stored_parts(in_waves, "wave")
-    models = []
-    for wave, part in parts:
-        keys = waves.where(F.col("wave") == wave).select(key)
-        model = _fit_heavy(part, keys, dim, k, settings)
-        models.append(model if n_waves == 1 else checkpoint(model))
-    if heavy_points < n_points:
-        light = routed.where(F.col("wave").isNull()).drop("wave")
-        n_buckets = (n_points - heavy_points) // limit + 1
-        models.append(_fit_light(light, key, dim, k, settings, n_buckets))
+        waves, light = _route(points, sizes.where(F.col("count") > limit).select(key), wave_size)
+        models = [_fit_light(light, key, dim, k, settings, n_buckets=2 * n_points // limit + 1)]
+        for part, keys in waves:
+            model = _fit_heavy(part, keys, dim, k, settings)
+            models.append(checkpoint(model) if len(models) > 1 else model)
     return union_all(models)
 
 
+def _route(
+    points: DataFrame, heavy_keys: DataFrame, wave_size: int
+) -> tuple[Iterable[tuple[DataFrame, pa.Table]], DataFrame]:
+    """Split off the heavy groups. Returns each wave's points and keys, and the light points."""
+    [key] = heavy_keys.columns
+    first = heavy_keys.limit(wave_size + 1).toArrow()
+    if first.num_rows == 0:
+        return [], points
+    if first.num_rows <= wave_size:
+        listed = F.broadcast(points.sparkSession.createDataFrame(first))
+        return [(points, first)], points.join(listed, key, "left_anti")
+
+    n_waves = math.ceil(heavy_keys.count() / wave_size)
+    plan = checkpoint(heavy_keys.withColumn("wave", F.pmod(F.hash(key), F.lit(n_waves))))
+    routed = lookup_join(points, plan, key, spread_by="point_id", how="left")
+    parts = dict(stored_parts(routed.fillna(LIGHT, "wave"), "wave"))
+    light = parts.pop(LIGHT, points.limit(0))
+    keys = (plan.where(F.col("wave") == wave).select(key).toArrow() for wave in parts)
+    return zip(parts.values(), keys), light
+
+
 def _even_share(points: DataFrame, n_points: int, values_per_point: int) -> int:
     share = n_points // (2 * points.sparkSession.sparkContext.defaultParallelism)
     return max(min(max(share, MIN_HEAVY_ROWS), MAX_LIGHT_VALUES // values_per_point), 1)
@@ -93,15 +106,22 @@ def _even_share(points: DataFrame, n_points: int, values_per_point: int) -> int:
 def _fit_light(
     points: DataFrame, key: str, dim: int, k: int, settings: Settings, n_buckets: int
 ) -> DataFrame:
-    def fit_bucket(bucket: pa.Table) -> pa.Table:
-        keys = bucket[key].combine_chunks().dictionary_encode()
+    def fit_run(rows: pa.RecordBatch) -> pa.Table:
+        keys = rows[key].dictionary_encode()
         block = {
-            "features": kernels.to_matrix(bucket["features"].combine_chunks(), dim),
+            "features": kernels.to_matrix(rows["features"], dim),
             "group": keys.indices.to_numpy(),
-            "point_id": bucket["point_id"].to_numpy(),
+            "point_id": rows["point_id"].to_numpy(),
         }
         starts = _starts(block, len(keys.dictionary), k)
-        return _run_passes(lambda wanted: wanted.over(block), starts, settings, key, keys.dictionary)
+        return _run_passes(lambda sums: sums.over(block), starts, settings, key, keys.dictionary)
+
+    def fit_bucket(bucket: pa.Table) -> pa.Table:
+        groups = bucket[key].combine_chunks().dictionary_encode().indices.to_numpy()
+        [rows] = bucket.take(np.argsort(groups, kind="stable")).combine_chunks().to_batches()
+        firsts = np.append(0, np.cumsum(np.bincount(groups))[:-1])
+        cuts = [*firsts[np.unique(firsts // RUN_ROWS, return_index=True)[1]], len(groups)]
+        return pa.concat_tables(fit_run(rows[start:end]) for start, end in pairwise(cuts))
 
     schema = f"`{key}` {points.schema[key].dataType.simpleString()}, {MODEL_SCHEMA}"
     buckets = points.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(n_buckets)))
@@ -109,10 +129,9 @@ def _fit_light(
 
 
 def _fit_heavy(
-    points: DataFrame, keys: DataFrame, dim: int, k: int, settings: Settings
+    points: DataFrame, wave: pa.Table, dim: int, k: int, settings: Settings
 ) -> DataFrame:
-    spark, [key] = points.sparkSession, keys.columns
-    wave = keys.toArrow()
+    spark, [key] = points.sparkSession, wave.column_names
     numbers = pa.array(np.arange(wave.num_rows, dtype=np.int32))
     numbering = spark.createDataFrame(wave.append_column("_group", numbers))
     numbered = points.join(F.broadcast(numbering), key).selectExpr(
@@ -140,7 +159,7 @@ def _first_distinct(blocks: Blocks, n_groups: int, k: int) -> Block:
     schema = "group int, point_id bigint, features array<double>"
     place = F.row_number().over(Window.partitionBy("group").orderBy("point_id"))
     firsts = (
-        blocks.map(block_firsts, schema, ["group", "point_id", "features"])
+        blocks.map(block_firsts, schema)
         .groupBy("group", "features")
         .agg(F.min("point_id").alias("point_id"))
         .withColumn("place", place)
@@ -198,18 +217,24 @@ def _run_passes(
 
 def _group_distances(centers: np.ndarray, points: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """The distances from each point to the centers of its own group."""
-    squares = (np.square(values - coords[:, groups]) for coords, values in zip(centers.T, points))
-    return np.sqrt(sum(squares))
+    squares, gaps = np.zeros((2, centers.shape[1], len(groups)))
+    for coords, values in zip(centers.T, points):
+        np.subtract(values, coords.take(groups, axis=1, out=gaps, mode="clip"), out=gaps)
+        squares += np.square(gaps, out=gaps)
+    return np.sqrt(squares, out=squares)
 
 
 def _group_sums(
     centers: np.ndarray, points: np.ndarray, groups: np.ndarray, settings: Settings
 ) -> np.ndarray:
-    n_groups, k, _ = centers.shape
+    order = np.argsort(groups, kind="stable")
+    points, groups = points.take(order, axis=1), groups[order].astype(np.intp)
     weights = kernels.fit_weights(_group_distances(centers, points, groups), settings)
-    rows = (groups * k + np.arange(k)[:, None]).ravel()
-    terms = (weights * values for values in (*points, 1.0))
-    return np.column_stack([np.bincount(rows, term.ravel(), n_groups * k) for term in terms])
+    firsts = np.flatnonzero(np.diff(groups, prepend=-1))
+    terms = [np.add.reduceat(weights * values, firsts, axis=1) for values in (*points, 1.0)]
+    sums = np.zeros((*centers.shape[:2], len(terms)))
+    sums[groups[firsts]] = np.array(terms).T
+    return sums.reshape(-1, len(terms))
 
 
 def _group_sizes(centers: np.ndarray, points: np.ndarray, groups: np.ndarray) -> np.ndarray:

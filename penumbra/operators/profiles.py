@@ -182,7 +182,7 @@ def _scatter_sums(centers: np.ndarray, points: np.ndarray, settings: Settings) -
 
 
 def _pair_sums(centers: np.ndarray, points: np.ndarray, settings: Settings) -> np.ndarray:
-    """Two stacked k-by-k matrices: summed smaller memberships, and counts by two nearest centers."""
+    """Two stacked k-by-k matrices: summed smaller memberships, and counts by nearest pair."""
     k = len(centers)
     distances = kernels.distances(centers, points)
     shares = kernels.memberships(distances, settings)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,16 +13,15 @@ from pyspark.sql import functions as F
 
 from penumbra.centers import Centers, as_matrix
 from penumbra.functions import kernels
-from penumbra.functions.expressions import uniform
-from penumbra.operators.blocks import Block, Blocks, Statistic, packed
+from penumbra.operators.blocks import Block, Blocks, Statistic
 from penumbra.operators.evaluation import cluster_sizes
 from penumbra.operators.sampling import generator
 from penumbra.operators.validation import NoPointsError, valid_points
 from penumbra.settings import DEFAULT_SEED
 
-SCOUT_COLUMNS = ("point_id", "ticket")
 SWEEPS = 4
 MIN_PICKS_PER_SWEEP = 40
+OUTLINE_SIZE = SWEEPS * MIN_PICKS_PER_SWEEP
 RESTARTS = 12
 LLOYD_STEPS = 20
 
@@ -36,14 +34,6 @@ def first_points(points: DataFrame, dim: int, k: int) -> np.ndarray:
     return as_matrix([row.features for row in rows])
 
 
-def scoutable(
-    points: DataFrame, dim: int, *extras: str, seed: int = DEFAULT_SEED
-) -> AbstractContextManager[Blocks]:
-    """Packed blocks that also carry the ids and the random tickets that :func:`scout` needs."""
-    ticketed = points.withColumn("ticket", -F.log1p(-uniform(seed, "point_id")))
-    return packed(ticketed, dim, *SCOUT_COLUMNS, *extras, n_centers=SWEEPS * MIN_PICKS_PER_SWEEP)
-
-
 @dataclass(frozen=True)
 class Outline:
     """A few distinct points spread over the data, and the cell of points nearest to each.
@@ -58,10 +48,10 @@ class Outline:
     means: np.ndarray
     sizes: np.ndarray
 
-    def centers(self, k: int, seed: int = DEFAULT_SEED) -> np.ndarray:
+    def centers(self, k: int, seed: int = DEFAULT_SEED, restarts: int = RESTARTS) -> np.ndarray:
         """Condense the cells to ``k`` centers, or one per cell if fewer, by weighted k-means."""
         random = generator(seed)
-        tries = (self._settle(self._scatter(k, random)) for _ in range(RESTARTS))
+        tries = (self._settle(self._scatter(k, random)) for _ in range(restarts))
         return min(tries, key=lambda centers: self._costs(centers).sum())
 
     def _costs(self, centers: np.ndarray) -> np.ndarray:
@@ -85,19 +75,19 @@ class Outline:
         return centers
 
 
-def scout(blocks: Blocks, k: int) -> Outline:
+def scout(blocks: Blocks, k: int, seed: int = DEFAULT_SEED) -> Outline:
     """Outline the data well enough to seed up to ``k`` clusters, in a few scans for any ``k``.
 
     Each sweep samples points with odds that grow with their squared distance from those picked so
-    far, as in k-means|| (Bahmani et al., 2012). The blocks must be :func:`scoutable`.
+    far, as in k-means|| (Bahmani et al., 2012). The blocks must carry ``point_id``.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     picked: dict[tuple[float, ...], int] = {}
     sweeps = 0
     while sweeps < SWEEPS or len(picked) < k:
-        odds = partial(_sampling_odds, picked=np.array(list(picked)))
-        leaders = _highest(blocks, odds, max(MIN_PICKS_PER_SWEEP, 2 * k), SCOUT_COLUMNS)
+        odds = partial(_sampling_odds, picked=np.array(list(picked)), seeds=(seed, sweeps))
+        leaders = _highest(blocks, odds, max(MIN_PICKS_PER_SWEEP, 2 * k))
         fresh = [row for row in leaders if row.score > 0]
         if not fresh:
             break
@@ -114,15 +104,14 @@ def scout(blocks: Blocks, k: int) -> Outline:
 def spread_seeds(blocks: Blocks, k: int, seed: int = DEFAULT_SEED) -> tuple[list[int], np.ndarray]:
     """The ids and vectors of ``k`` different points that serve the data well as centers.
 
-    There are fewer only if the data has fewer different vectors. The blocks must be
-    :func:`scoutable`.
+    There are fewer only if the data has fewer different vectors. The blocks must carry
+    ``point_id``.
     """
-    outline = scout(blocks, k)
+    outline = scout(blocks, k, seed)
     nearest = (
         blocks.map(
             partial(_nearest_to_each, centers=outline.centers(k, seed)),
             "cluster_id bigint, distance double, point_id bigint, features array<double>",
-            ["point_id", "features"],
         )
         .groupBy("cluster_id")
         .agg(F.min(F.struct("distance", "point_id", "features")).alias("point"))
@@ -143,14 +132,12 @@ def reseed_empty(blocks: Blocks, centers: Centers) -> tuple[np.ndarray, dict[int
     blocks.require_points()
     centers, taken = as_matrix(centers), {}
     for cluster in np.flatnonzero(cluster_sizes(blocks, centers) == 0):
-        [worst] = _highest(blocks, partial(_gap_to, centers=centers), 1, ["point_id"])
+        [worst] = _highest(blocks, partial(_gap_to, centers=centers), 1)
         centers[cluster], taken[int(cluster)] = worst.features, worst.point_id
     return centers, taken
 
 
-def _highest(
-    blocks: Blocks, score_block: Callable[[Block], np.ndarray], count: int, columns: Sequence[str]
-) -> list[Row]:
+def _highest(blocks: Blocks, score_block: Callable[[Block], np.ndarray], count: int) -> list[Row]:
     """The ``count`` points with the highest scores, ties going to the lowest ids."""
 
     def block_leaders(block: Block) -> pa.RecordBatch:
@@ -162,16 +149,17 @@ def _highest(
         return pa.record_batch({"score": scores[best], "point_id": ids[best], "features": features})
 
     schema = "score double, point_id bigint, features array<double>"
-    leaders = blocks.map(block_leaders, schema, ["features", *columns])
-    return leaders.orderBy(F.desc("score"), "point_id").take(count)
+    return blocks.map(block_leaders, schema).orderBy(F.desc("score"), "point_id").take(count)
 
 
 def _gap_to(block: Block, centers: np.ndarray) -> np.ndarray:
-    return kernels.nearest(centers, block["features"])[1]
+    return kernels.nearest_distances(centers, block["features"])
 
 
-def _sampling_odds(block: Block, picked: np.ndarray) -> np.ndarray:
-    return (_gap_to(block, picked) ** 2 if len(picked) else 1) / block["ticket"]
+def _sampling_odds(block: Block, picked: np.ndarray, seeds: tuple[int, int]) -> np.ndarray:
+    """Scores whose highest are a sample weighted by squared distance from the picked points."""
+    weights = _gap_to(block, picked) ** 2 if len(picked) else 1
+    return weights / -np.log(kernels.uniforms(block["point_id"], 1, *seeds)[0])
 
 
 def _nearest_to_each(block: Block, centers: np.ndarray) -> pa.RecordBatch:
@@ -191,6 +179,6 @@ def _nearest_to_each(block: Block, centers: np.ndarray) -> pa.RecordBatch:
 
 def _cell_sums(centers: np.ndarray, points: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
     """Per center, the sum of the points nearest to it and, in the last column, their number."""
-    labels, _ = kernels.nearest(centers, points)
+    labels = kernels.nearest(centers, points)
     rows = (*points, np.ones(len(labels)))
     return np.column_stack([np.bincount(labels, row * counts, len(centers)) for row in rows])

@@ -4,23 +4,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penumbra.centers import as_named_matrices
-from penumbra.functions.expressions import double_sql, uniform_sql
+from penumbra.functions import kernels
 from penumbra.model import Model
+from penumbra.operators.blocks import Block, packed
 from penumbra.operators.evaluation import label_transitions, nearest_costs
 from penumbra.operators.sampling import generator, sample_centers
-from penumbra.operators.seeding import Outline, scout, scoutable
+from penumbra.operators.seeding import Outline, scout
 from penumbra.operators.training import fit_many
 from penumbra.operators.validation import NoPointsError, valid_points
 from penumbra.runtime.frames import small_table
 from penumbra.settings import DEFAULT_SEED, Settings
-from penumbra.sources.synthetic import random_vector
 
 # Hennig, "Cluster-wise assessment of cluster stability" (2007): a cluster is recovered by a match
 # with at least the first Jaccard index, and dissolved if no match exceeds the second.
@@ -28,7 +29,11 @@ RECOVERED_JACCARD = 0.75
 DISSOLVED_JACCARD = 0.5
 # Fewer than one Poisson(1) draw in 1e8 would exceed this.
 MAX_REPEATS = 11
-BOX_OUTLINE_SIZE = 1000
+# Standard errors vanish on large tables, so more clusters must also widen the gap by this much.
+MIN_GAP_GAIN = 0.1
+BOX_OUTLINE_SIZE = 4000
+# These keep the random numbers drawn here apart from those of the sweeps, which count from 0.
+RESAMPLING_STREAM, BASELINE_STREAM = -1, -2
 
 
 def bootstrap_stability(
@@ -48,14 +53,15 @@ def bootstrap_stability(
     and ``min_jaccard`` of its matches, the ``recovered_share`` and ``dissolved_share`` of the
     resamples, and the ``mean_shift`` from its center to the matched one.
     """
-    repeats = {f"repeats_{number}": _poisson(seed, number) for number in range(n_resamples)}
+    resamples = [f"repeats_{number}" for number in range(n_resamples)]
     draws = sample_centers(points, dim, k, range(seed + 1, seed + 1 + n_resamples))
     starts = as_named_matrices(draws.withColumnRenamed("seed", "set_name")).values()
-    models = {name: Model(start, settings) for name, start in zip(repeats, starts)}
+    models = {name: Model(start, settings) for name, start in zip(resamples, starts)}
 
-    with scoutable(points.withColumns(repeats), dim, *repeats, seed=seed) as blocks:
-        models["all"] = Model(scout(blocks, k).centers(k, seed), settings)
-        refits = fit_many(blocks, models, {name: ("features", name) for name in repeats})
+    with packed(points, dim, "point_id", n_centers=k * n_resamples) as blocks:
+        models["all"] = Model(scout(blocks, k, seed).centers(k, seed), settings)
+        resampled = blocks.with_columns(partial(_repeat_counts, names=resamples, seed=seed))
+        refits = fit_many(resampled, models, {name: ("features", name) for name in resamples})
         centers = refits.pop("all").centers
         others = np.array([refit.centers for refit in refits.values()])
         shared = np.array(label_transitions(blocks, [(centers, other) for other in others]))
@@ -91,32 +97,31 @@ def gap_statistic(
     This follows Tibshirani, Walther and Hastie (2001). The dispersion of a fit is the summed
     squared distance to the nearest center, and the random points fill the data's bounding box.
     One row per ``k`` gives the ``log_dispersion``, the ``expected_log_dispersion`` without
-    structure, their ``gap`` and its ``std_error``. ``is_best`` marks the first ``k`` that one more
-    cluster does not clearly improve on, and ``has_clusters`` says whether that is above 1.
+    structure, their ``gap`` and its ``std_error``. ``is_best`` marks the first ``k`` that no other
+    clearly improves on, and ``has_clusters`` says whether that is above 1.
     """
     if max_k < 1 or n_baselines < 1:
         raise ValueError("max_k and n_baselines must be at least 1")
-    low, high = bounding_box(points, dim)
-    baselines = {
-        f"baseline_{number}": random_vector(low, high, seed, number, "point_id")
-        for number in range(n_baselines)
-    }
+    box = bounding_box(points, dim)
+    baselines = [f"baseline_{number}" for number in range(n_baselines)]
     counts = range(1, max_k + 1)
     runs = list(product(["features", *baselines], counts))
 
-    with scoutable(points.withColumns(baselines), dim, *baselines, seed=seed) as blocks:
-        random = generator(seed)
-        outlines = {name: _box_outline(low, high, random) for name in baselines}
-        outlines["features"] = scout(blocks, max_k)
-        models = {(name, k): Model(outlines[name].centers(k, seed), settings) for name, k in runs}
-        fits = fit_many(blocks, models, {(name, k): [name] for name, k in runs})
-        costs = nearest_costs(blocks, [(fits[name, k].centers, name) for name, k in runs])
+    with packed(points, dim, "point_id", n_centers=sum(k for _, k in runs)) as blocks:
+        outline, random = scout(blocks, max_k, seed), generator(seed)
+        starts = {("features", k): outline.centers(k, seed) for k in counts}
+        starts |= {(name, k): _box_start(box, k, random) for name, k in product(baselines, counts)}
+        paired = blocks.with_columns(partial(_box_points, names=baselines, box=box, seed=seed))
+        models = {run: Model(starts[run], settings) for run in runs}
+        fits = fit_many(paired, models, {(name, k): [name] for name, k in runs})
+        costs = nearest_costs(paired, [(fits[name, k].centers, name) for name, k in runs])
 
     logs = np.log(np.maximum(costs, np.finfo(float).tiny)).reshape(-1, max_k)
     observed, expected = logs[0], logs[1:].mean(axis=0)
     errors = logs[1:].std(axis=0) * math.sqrt(1 + 1 / n_baselines)
-    best = _first_sufficient(expected - observed, errors)
-    rows = zip(counts, observed, expected, expected - observed, errors)
+    gaps = expected - observed
+    best = counts[np.argmax(gaps >= gaps.max() - max(errors[gaps.argmax()], MIN_GAP_GAIN))]
+    rows = zip(counts, observed, expected, gaps, errors)
     return small_table(
         points.sparkSession,
         ((*row, row[0] == best, best > 1) for row in rows),
@@ -125,30 +130,32 @@ def gap_statistic(
     )
 
 
-def bounding_box(points: DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest and the highest value of each feature among the valid points."""
+def bounding_box(points: DataFrame, dim: int) -> np.ndarray:
+    """Two rows: the lowest and the highest value of each feature among the valid points."""
     values = valid_points(points, dim).select(F.posexplode("features").alias("dim", "value"))
     rows = values.groupBy("dim").agg(F.min("value"), F.max("value")).collect()
     if not rows:
         raise NoPointsError()
-    _, low, high = np.array(sorted(rows)).T
-    return low, high
+    return np.array(sorted(rows)).T[1:]
 
 
-def _poisson(seed: int, resample: int) -> Column:
-    """A Poisson(1) count for each point, by inverting the distribution function."""
-    below = accumulate(math.exp(-1) / math.factorial(count) for count in range(MAX_REPEATS))
-    draw = uniform_sql(seed, resample, "point_id")
-    cases = " ".join(f"WHEN {draw} < {double_sql(p)} THEN {n}" for n, p in enumerate(below))
-    return F.expr(f"tinyint(CASE {cases} ELSE {MAX_REPEATS} END)")
+def _repeat_counts(block: Block, names: Sequence[str], seed: int) -> Block:
+    """For each name, a Poisson(1) count per point, by inverting the distribution function."""
+    draws = kernels.uniforms(block["point_id"], len(names), seed, RESAMPLING_STREAM)
+    counts = np.zeros(draws.shape, dtype=np.int8)
+    for below in accumulate(math.exp(-1) / math.factorial(n) for n in range(MAX_REPEATS)):
+        counts += draws > below
+    return dict(zip(names, counts))
 
 
-def _box_outline(low: np.ndarray, high: np.ndarray, random: np.random.Generator) -> Outline:
-    """An outline of uniform points needs no scan, since their distribution is known."""
-    means = random.uniform(low, high, (BOX_OUTLINE_SIZE, len(low)))
-    return Outline({}, means, np.ones(BOX_OUTLINE_SIZE))
+def _box_points(block: Block, names: Sequence[str], box: np.ndarray, seed: int) -> Block:
+    """For each name, one uniformly random point of the box per real point."""
+    low, high = box[:, :, None]
+    draw = partial(kernels.uniforms, block["point_id"], len(low), seed, BASELINE_STREAM)
+    return {name: low + (high - low) * draw(number) for number, name in enumerate(names)}
 
 
-def _first_sufficient(gaps: Sequence[float], errors: Sequence[float]) -> int:
-    sufficient = (k for k in range(1, len(gaps)) if gaps[k - 1] >= gaps[k] - errors[k])
-    return next(sufficient, len(gaps))
+def _box_start(box: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Starting centers for uniform points, which need no scan since their distribution is known."""
+    means = random.uniform(*box, (BOX_OUTLINE_SIZE, box.shape[1]))
+    return Outline({}, means, np.ones(BOX_OUTLINE_SIZE)).centers(k, restarts=1)

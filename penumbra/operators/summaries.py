@@ -7,27 +7,29 @@ distances thus get strata of their own, instead of being hit or missed by chance
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from penumbra.centers import Centers, as_matrix
+from penumbra.centers import MAX_COORDINATES, Centers, as_matrix
 from penumbra.functions import kernels
 from penumbra.functions.expressions import uniform
-from penumbra.operators.blocks import Statistic, scanned
+from penumbra.operators.blocks import Statistic, packed, scanned
 from penumbra.operators.sampling import safe_rate
 from penumbra.operators.scoring import score
-from penumbra.operators.seeding import scout, scoutable
+from penumbra.operators.seeding import OUTLINE_SIZE, scout
 from penumbra.runtime.frames import collect_bounded, small_table
+from penumbra.runtime.storage import checkpoint
 from penumbra.settings import DEFAULT_SEED
 
 VECTORS_PER_CELL = 40
 MAX_CELLS = 200
-WITNESSES_PER_CLUSTER = 400
-SILHOUETTE_SCHEMA = "cluster_id int, n_points bigint, silhouette double"
+SILHOUETTE_SAMPLE = 2000
 
 
 def compress_points(points: DataFrame, dim: int, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -39,8 +41,10 @@ def compress_points(points: DataFrame, dim: int, size: int, seed: int = DEFAULT_
     if size < 1:
         raise ValueError(f"size must be at least 1, not {size}")
     n_cells = min(max(size // VECTORS_PER_CELL, 1), MAX_CELLS)
-    with scoutable(points, dim, seed=seed) as blocks:
-        cells = scout(blocks, n_cells).centers(n_cells, seed) if blocks.n_points else [[0] * dim]
+    cells = np.zeros((1, dim))
+    with packed(points, dim, "point_id", n_centers=OUTLINE_SIZE) as blocks:
+        if blocks.n_points:
+            cells = scout(blocks, n_cells, seed).centers(n_cells, seed)
     return ring_sample(points, cells, size, seed=seed).drop("cluster_id")
 
 
@@ -80,30 +84,35 @@ def ring_sample(
 
 
 def silhouette_estimate(
-    points: DataFrame,
-    centers: Centers,
-    witnesses: int = WITNESSES_PER_CLUSTER,
-    seed: int = DEFAULT_SEED,
+    points: DataFrame, centers: Centers, size: int = SILHOUETTE_SAMPLE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Per non-empty cluster, its ``n_points`` and an estimate of their mean ``silhouette``.
+    """Per non-empty cluster, its exact ``n_points`` and an estimate of their mean ``silhouette``.
 
-    Every point is scored. Its mean distance to a cluster is taken over a weighted sample of that
-    cluster, so the work is linear. It is exact for clusters of at most ``witnesses`` points.
+    Silhouettes are taken within a :func:`ring_sample` of ``size`` points per cluster, so beyond its
+    two scans the cost does not grow with the data. They are exact if no cluster is larger.
     """
-    centers = as_matrix(centers)
-    sample = ring_sample(points, centers, witnesses, per_cluster=True, seed=seed)
-    rows = collect_bounded(sample, "witnesses", len(centers) * witnesses)
-    if not rows:
-        return small_table(points.sparkSession, [], SILHOUETTE_SCHEMA)
-    clusters, _, features, weights = map(np.array, zip(*sorted(rows)))
-    kernel = partial(_silhouette_sums, centers=centers, clusters=clusters, weights=weights)
-    totals = scanned(points, centers.shape[1]).total_table([Statistic(kernel, features)])
-    return totals.selectExpr(
-        "int(row) AS cluster_id", "bigint(sums[0]) AS n_points", "sums[1] / sums[0] AS silhouette"
+    centers, spark = as_matrix(centers), points.sparkSession
+    sample = ring_sample(points, centers, size, per_cluster=True, seed=seed)
+    sample = checkpoint(sample.repartition(spark.sparkContext.defaultParallelism, "point_id"))
+    members = defaultdict(list)
+    for row in sorted(collect_bounded(sample, "sampled points", MAX_COORDINATES // len(centers.T))):
+        members[row.cluster_id].append((row.features, row.weight))
+    clusters = {cluster: tuple(map(np.array, zip(*rows))) for cluster, rows in members.items()}
+
+    columns = ("features", "cluster_id", "weight")
+    sums = Statistic(partial(_silhouette_sums, clusters=clusters), centers, columns)
+    return (
+        scanned(sample, centers.shape[1], *columns[1:])
+        .total_table([sums])
+        .selectExpr(
+            "int(row) AS cluster_id",
+            "bigint(rint(sums[0])) AS n_points",
+            "sums[1] / sums[0] AS silhouette",
+        )
     )
 
 
-def _allot(counts: list, size: int, per_cluster: bool):
+def _allot(counts: list[Row], size: int, per_cluster: bool) -> Iterator[tuple]:
     """Yield each ring with its stratum, and that stratum's size, quota and sampling rate."""
     table = pd.DataFrame(counts, columns=["cluster_id", "ring", "count"])
     for _, rings in table.groupby(table["cluster_id"] * per_cluster):
@@ -114,12 +123,10 @@ def _allot(counts: list, size: int, per_cluster: bool):
         strata = rings.groupby(["cluster_id", "stratum"])[["count", "cost"]].sum()
         if len(strata) > size:
             raise ValueError(f"{size} rows cannot stand for {len(strata)} clusters")
-        # One row each, and the rest half by number of points and half by squared distance.
-        due = 1 + (strata / strata.sum()).mean(axis=1) * (size - len(strata))
-        keep_all = strata["count"].sum() <= size
+        # A stratum's claim rests half on its number of points and half on their squared distance.
+        quotas = _share_out(size, (strata / strata.sum()).sum(axis=1), strata["count"])
         for cluster, ring, stratum in zip(rings["cluster_id"], rings["ring"], rings["stratum"]):
-            n_points = int(strata["count"][cluster, stratum])
-            quota = n_points if keep_all else min(int(due[cluster, stratum]), n_points)
+            n_points, quota = strata["count"][cluster, stratum], quotas[cluster, stratum]
             yield cluster, ring, stratum, n_points, quota, safe_rate(quota, n_points)
 
 
@@ -130,27 +137,37 @@ def _strata(rings: pd.DataFrame, limit: int) -> pd.Series:
     return depth.clip(upper=deepest)
 
 
+def _share_out(size: int, claims: pd.Series, limits: pd.Series) -> pd.Series:
+    """Give each stratum one row and the rest by claim, passing on what exceeds its limit."""
+    quotas = limits.clip(upper=1)
+    while (spare := size - quotas.sum()) and (has_room := quotas < limits).any():
+        extra = (spare * claims * has_room / claims[has_room].sum()).astype(int)
+        if not extra.any():
+            extra = has_room & (has_room.cumsum() <= spare)
+        quotas = (quotas + extra).clip(upper=limits)
+    return quotas
+
+
 def _silhouette_sums(
-    witnesses: np.ndarray,
-    points: np.ndarray,
     centers: np.ndarray,
-    clusters: np.ndarray,
+    points: np.ndarray,
+    labels: np.ndarray,
     weights: np.ndarray,
+    clusters: dict[int, tuple[np.ndarray, np.ndarray]],
 ) -> np.ndarray:
-    """Per cluster, the number of points and the sum of their silhouettes."""
-    present, firsts = np.unique(clusters, return_index=True)
-    groups = list(map(slice, firsts, [*firsts[1:], None]))
-    distances = kernels.quick_distances(witnesses, points)
-    summed = np.array([weights[group] @ distances[group] for group in groups])
-    sizes = np.rint([weights[group].sum() for group in groups])
-
-    labels, _ = kernels.nearest(centers, points)
-    own = np.searchsorted(present, labels), np.arange(len(labels))
-    companions = sizes[own[0]] - 1
+    """Per cluster, the weight of some points and the weighted sum of their silhouettes."""
+    k, n = len(centers), len(labels)
+    sizes, summed = np.ones(k), np.full((k, n), np.inf)
+    for cluster, (members, counts) in clusters.items():
+        sizes[cluster] = counts.sum()
+        for part in kernels.slices(n, len(members)):
+            summed[cluster, part] = counts @ kernels.quick_distances(members, points[:, part])
+
+    own, companions = (labels, np.arange(n)), sizes[labels] - weights
     inside = summed[own] / np.maximum(companions, 1)
     summed[own] = np.inf
     outside = (summed / sizes[:, None]).min(axis=0)
     larger = np.maximum(inside, outside)
     defined = (companions > 0) & (larger > 0) & np.isfinite(larger)
-    silhouettes = np.divide(outside - inside, larger, out=np.zeros(len(labels)), where=defined)
-    return np.column_stack([np.bincount(labels, each, len(centers)) for each in (None, silhouettes)])
+    silhouettes = np.divide(outside - inside, larger, out=np.zeros(n), where=defined)
+    return np.column_stack([np.bincount(labels, weights * each, k) for each in (1, silhouettes)])

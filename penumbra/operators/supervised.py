@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penumbra.functions import kernels, vectors
 from penumbra.functions.expressions import computed_once, double_array
 from penumbra.model import Model
-from penumbra.operators.blocks import Statistic, packed
+from penumbra.operators.blocks import Block, Statistic, packed
 from penumbra.operators.scoring import SCORE_COLUMNS, assign_clusters, score
 from penumbra.operators.training import fit_blocks, pass_sums
 from penumbra.operators.validation import NoPointsError, valid_points
@@ -20,6 +21,10 @@ from penumbra.runtime.frames import collect_bounded, small_table
 from penumbra.settings import Settings
 
 MAX_CLASSES = 1000
+# A fitted classifier must lose less than this to the plain one, with so many deviations to spare.
+MAX_ACCURACY_LOSS = 0.01
+SAFETY_DEVIATIONS = 3
+LABELED = ("labeled_features", "known_label")
 
 
 def point_classes(labels: DataFrame) -> DataFrame:
@@ -81,28 +86,38 @@ class MembershipClassifier:
         """Learn from points of which some have a ``class_name``.
 
         Clusters start at the class means and are fitted to all the points. Unlabeled points can
-        pull a cluster off its class, so the pass that predicts the known classes best is kept.
+        pull a cluster off its class, so each pass is tried against the plain rule of the nearest
+        class mean. The best pass is kept, or that rule itself if no pass is safely as good.
         """
         classes, sums = _class_sums(points, dim)
+        plain = cls(classes, sums[:, :-1] / sums[:, -1:], np.eye(len(classes)), settings)
         label = F.coalesce(F.array_position(F.lit(classes), F.col("class_name")), F.lit(0)) - 1
         with packed(points.withColumn("label", label), dim, "label") as blocks:
-            model = fit_blocks(blocks, Model(sums[:, :-1] / sums[:, -1:], settings))
-            stages = [model.centers, *(step.before for step in model.steps[: model.passes][::-1])]
-            columns = ("features", "label")
-            weigh = partial(_class_weights, n_classes=len(classes), settings=settings)
-            weights = blocks.totals([Statistic(weigh, centers, columns) for centers in stages])
-            options = [cls(classes, c, _row_shares(w), settings) for c, w in zip(stages, weights)]
-            hits = blocks.totals([Statistic(each._hits, each.centers, columns) for each in options])
-        return options[int(np.argmax(hits))]
+            model = fit_blocks(blocks, Model(plain.centers, settings))
+            labeled = blocks.with_columns(_labeled_part)
+            stages = [step.after for step in reversed(model.steps)]
+            weigh = partial(_class_weights, settings=settings)
+            weights = labeled.totals([Statistic(weigh, centers, LABELED) for centers in stages])
+            fitted = [cls(classes, c, _row_shares(w), settings) for c, w in zip(stages, weights)]
+            duels = labeled.totals([each._against(plain) for each in fitted])
+
+        leeway = MAX_ACCURACY_LOSS * sums[:, -1].sum()
+        safe = {
+            classifier: wins - losses
+            for classifier, [[wins, losses]] in zip(fitted, duels)
+            if wins - losses - SAFETY_DEVIATIONS * math.sqrt(wins + losses) >= -leeway
+        }
+        return max(safe, key=safe.get, default=plain)
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add each valid point's ``predicted_class``, and a ``confidence`` from 0 to 1."""
         votes = F.transform(double_array(self.shares.T), lambda s: vectors.dot("memberships", s))
         best = F.array_max("_votes")
+        winner = F.array_position("_votes", best) - 1
         return (
             score(points, self.centers, self.settings)
             .withColumn("_votes", computed_once(votes))
-            .withColumn("predicted_class", self._class_at(F.array_position("_votes", best) - 1))
+            .withColumn("predicted_class", F.lit(self.classes)[winner])
             .withColumn("confidence", F.least(best, F.lit(1.0)))
             .drop("_votes", *SCORE_COLUMNS)
         )
@@ -117,18 +132,22 @@ class MembershipClassifier:
         schema = "cluster_id int, center array<double>, class_name string, share double"
         return small_table(spark, rows, schema)
 
-    def _class_at(self, position: Column) -> Column:
-        return F.lit(self.classes)[position]
+    def _classes_of(self, points: np.ndarray) -> np.ndarray:
+        distances = kernels.quick_distances(self.centers, points)
+        return (self.shares.T @ kernels.memberships(distances, self.settings)).argmax(axis=0)
 
-    def _hits(self, centers: np.ndarray, points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        known = labels >= 0
-        distances = kernels.quick_distances(centers, points[:, known])
-        votes = self.shares.T @ kernels.memberships(distances, self.settings)
-        return np.array([[np.count_nonzero(votes.argmax(axis=0) == labels[known])]])
+    def _against(self, rival: MembershipClassifier) -> Statistic:
+        """Counts the labeled points that only this classifier gets right, and only the rival."""
+
+        def wins_and_losses(_: np.ndarray, points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+            ours, theirs = (each._classes_of(points) == labels for each in (self, rival))
+            return np.array([[np.sum(ours & ~theirs), np.sum(theirs & ~ours)]])
+
+        return Statistic(wins_and_losses, self.centers, LABELED)
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:
-    """One row: ``n_points``, the ``n_labeled`` with a ``class_name``, and the ``accuracy`` there."""
+    """One row: ``n_points``, the ``n_labeled`` with a ``class_name``, and their ``accuracy``."""
     return predictions.agg(
         F.count("*").alias("n_points"),
         F.count("class_name").alias("n_labeled"),
@@ -151,12 +170,16 @@ def _class_sums(points: DataFrame, dim: int) -> tuple[list[str], np.ndarray]:
     return [name for name, _ in rows], np.array([sums for _, sums in rows])
 
 
+def _labeled_part(block: Block) -> Block:
+    known = block["label"] >= 0
+    return dict(zip(LABELED, (block["features"][:, known], block["label"][known])))
+
+
 def _class_weights(
-    centers: np.ndarray, points: np.ndarray, labels: np.ndarray, n_classes: int, settings: Settings
+    centers: np.ndarray, points: np.ndarray, labels: np.ndarray, settings: Settings
 ) -> np.ndarray:
-    known = labels >= 0
-    weights = kernels.fit_weights(kernels.quick_distances(centers, points[:, known]), settings)
-    return np.array([np.bincount(labels[known], row, n_classes) for row in weights])
+    weights = kernels.fit_weights(kernels.quick_distances(centers, points), settings)
+    return np.array([np.bincount(labels, row, len(centers)) for row in weights])
 
 
 def _row_shares(weights: np.ndarray) -> np.ndarray:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from penumbra.operators import agreement, supervised
 from penumbra.plans.common import CLASSIC
-from penumbra.runtime.storage import fresh_path, publishing
+from penumbra.runtime.frames import cached
+from penumbra.runtime.storage import fresh_path, publishing, stored
 from penumbra.settings import Settings
 from penumbra.sources.tables import READING_DIM, read_center_set, read_table
 
@@ -22,7 +23,7 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_semi_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
     """A class for every unlabeled point, from a fit that the hand labels steer."""
-    points = _classed_points(spark, data_dir)
+    points = stored(_classed_points(spark, data_dir).select("point_id", "class_name", "features"))
     classes, model = supervised.fit_semi_supervised(points, READING_DIM, CLASSIC)
     spread = supervised.spread_classes(points, classes, model)
     return spread.select("point_id", "class_name", "membership")
@@ -38,7 +39,8 @@ def classify_by_memberships(
     points = _classed_points(spark, data_dir)
     earlier = F.col("observed_at") < F.lit(cutoff).cast("timestamp_ntz")
     settings = Settings(fuzziness=1.5)
-    classifier = supervised.MembershipClassifier.train(points.where(earlier), READING_DIM, settings)
+    with cached(points.where(earlier).select("class_name", "features")) as history:
+        classifier = supervised.MembershipClassifier.train(history, READING_DIM, settings)
     columns = ["point_id", "class_name", "predicted_class", "confidence"]
     predictions = classifier.predict(points.where(~earlier)).select(columns)
 

@@ -73,7 +73,7 @@ def scored(
 
 
 def one_pass(centers: str = "centers", by: str = "", weight: str = "1", **pairing: str) -> str:
-    """Centers with their ``weighted_sum``, ``total_weight``, ``candidate``, ``shift``, ``moved``."""
+    """Centers with ``weighted_sum``, ``total_weight``, ``candidate``, ``shift``, ``moved``."""
     keys = f"run, cluster_id{by and ', '}{by}"
     return f"""
     SELECT *, list_distance(center, candidate) AS shift, shift > epsilon * epsilon AS moved

@@ -113,7 +113,8 @@ def fit_subclusters(spark: SparkSession, data_dir: str) -> DataFrame:
     labeled = assign_clusters(points, parents).withColumnRenamed("cluster_id", "parent_id")
     settings = Settings(fuzziness=1.5, max_iter=10)
     children = fit_groups(labeled, "parent_id", READING_DIM, 3, settings)
-    return coordinates(children.selectExpr("parent_id", "cluster_id child_id", "center", "n_points"))
+    columns = ["parent_id", "cluster_id AS child_id", "center", "n_points"]
+    return coordinates(children.selectExpr(*columns))
 
 
 def refit_without_outliers(

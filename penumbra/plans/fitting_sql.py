@@ -53,7 +53,9 @@ def standardized(relation: str, vector: str) -> str:
 
 BY_STEP = scored("(SELECT * REPLACE (step AS run) FROM final_trace)")
 
-FIT = fitting(f"SELECT cluster_id, {COORDINATES}, passes, converged FROM final", stored("start", 10))
+FIT = fitting(
+    f"SELECT cluster_id, {COORDINATES}, passes, converged FROM final", stored("start", m=10)
+)
 
 FIT_SUMMARY = fitting(
     """
@@ -131,7 +133,7 @@ FIT_PER_SOURCE = statement(
 FIT_SUBCLUSTERS = statement(
     f"""
     SELECT parent_id, cluster_id AS child_id, {COORDINATES}, n_points
-    FROM (SELECT parent_id, cluster_id, center, {SIZE} AS n_points FROM final_pairs GROUP BY ALL)""",
+    FROM (SELECT parent_id, cluster_id, center, {SIZE} n_points FROM final_pairs GROUP BY ALL)""",
     unlabeled=valid(),
     parents=stored("live", m=2),
     valid=f"""

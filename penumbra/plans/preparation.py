@@ -13,21 +13,20 @@ from penumbra.runtime.joins import lookup_join, salted_join
 from penumbra.runtime.storage import fresh_path
 from penumbra.sources import synthetic
 from penumbra.sources.tables import READING_DIM, read_table
+from penumbra.sources.text import with_fields
 
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the uploaded lines, split at each file's own separator."""
-    fields = text.split_fields("line_text", F.col("sep_pattern"))
-    lines = read_table(spark, data_dir, "import_lines")
-    return lines.select("line_id", F.posexplode(fields).alias("field_no", "token"))
+    lines = with_fields(read_table(spark, data_dir, "import_lines"), F.col("sep_pattern"))
+    return lines.select("line_id", F.posexplode("fields").alias("field_no", "token"))
 
 
 def coerce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the reading files, with its kind and the usable number it gives, if any."""
-    fields = F.posexplode(text.split_fields("line_text")).alias("field_no", "token")
     return (
-        read_table(spark, data_dir, "point_lines")
-        .select("line_id", fields)
+        with_fields(read_table(spark, data_dir, "point_lines"))
+        .select("line_id", F.posexplode("fields").alias("field_no", "token"))
         .withColumn("parsed", text.parse_field(F.col("token")))
         .withColumn("kind", text.field_kind(F.col("token"), F.col("parsed")))
         .withColumn("feature", F.when(is_finite("parsed"), F.col("parsed")))

@@ -29,7 +29,7 @@ def sample_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_seed_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five well-spread points to start from, with their cost next to that of the live centers."""
     points, live = points_and_centers(spark, data_dir, "live")
-    with seeding.scoutable(points, READING_DIM) as blocks:
+    with packed(points, READING_DIM, "point_id", n_centers=seeding.OUTLINE_SIZE) as blocks:
         point_ids, seeds = seeding.spread_seeds(blocks, k=5)
         costs = nearest_costs(blocks, [(seeds, "features"), (live, "features")])
     features = ", ".join(f"f{position} double" for position in range(READING_DIM))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +36,8 @@ def fit_run_settings(spark: SparkSession, data_dir: str, out_dir: str | None = N
         center_sets_table(spark, centers, "run_name").coalesce(1).write.parquet(f"{draft}/centers")
         reasons = small_table(spark, requests.rejected.items(), "run_name string, reason string")
         reasons.coalesce(1).write.parquet(f"{draft}/rejected")
-    rows = [(name, m.stop_reason, m.passes, qualities[name].objective) for name, m in models.items()]
-    rows += [(name, "rejected", None, None) for name in requests.rejected]
+    rows = [(run, m.stop_reason, m.passes, qualities[run].objective) for run, m in models.items()]
+    rows += [(run, "rejected", None, None) for run in requests.rejected]
     return small_table(spark, rows, "run_name string, status string, passes int, objective double")
 
 
@@ -96,21 +97,18 @@ def validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     center_sets = read_center_sets(spark, data_dir, dim=READING_DIM)
     models = {name: Model(centers, CLASSIC) for name, centers in center_sets.items()}
     qualities = assess_many(scanned(read_table(spark, data_dir, "points"), READING_DIM), models)
+    indices = ("objective", "partition_coefficient", "partition_entropy", "xie_beni")
     return small_table(
         spark,
-        (
-            (name, q.n_points, q.objective, q.partition_coefficient, q.partition_entropy, q.xie_beni)
-            for name, q in qualities.items()
-        ),
-        "set_name string, n_points bigint, objective double, partition_coefficient double,"
-        " partition_entropy double, xie_beni double",
+        ((name, q.n_points, *attrgetter(*indices)(q)) for name, q in qualities.items()),
+        f"set_name string, n_points bigint, {', '.join(f'{index} double' for index in indices)}",
     )
 
 
 def bootstrap_stability(spark: SparkSession, data_dir: str, n_resamples: int = 20) -> DataFrame:
     """How reliably each of five clusters comes back when the points are resampled and refitted."""
     points = read_table(spark, data_dir, "points")
-    settings = replace(CLASSIC, epsilon=0.3, max_iter=20)
+    settings = replace(CLASSIC, epsilon=0.5, max_iter=20)
     report = selection.bootstrap_stability(points, READING_DIM, 5, settings, n_resamples)
     return report.select("*", *as_columns("center", READING_DIM)).drop("center")
 
@@ -119,7 +117,7 @@ def gap_statistic(spark: SparkSession, data_dir: str, n_baselines: int = 5) -> D
     """Whether the stored points have clusters at all, and how many from one to eight."""
     points = read_table(spark, data_dir, "points")
     # A higher fuzziness would let the centers of the uniform baselines run together.
-    settings = Settings(fuzziness=1.25, max_iter=10)
+    settings = Settings(fuzziness=1.25)
     return selection.gap_statistic(points, READING_DIM, 8, settings, n_baselines)
 
 

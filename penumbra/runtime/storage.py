@@ -42,6 +42,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """As :func:`checkpoint` for a large table: written as Parquet, so later reads can prune it."""
+    path = fresh_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def stored_parts(frame: DataFrame, column: str) -> list[tuple[int, DataFrame]]:
     """Split a table by a non-null integer column, into parts that are read without each other.
 

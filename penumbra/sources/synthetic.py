@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penumbra.functions.expressions import double_sql, uniform_sql
@@ -25,14 +24,7 @@ def random_points(
         raise ValueError("n must be at least 0, dim at least 1, and low below high")
     partitions = max(n * dim // VALUES_PER_PARTITION, spark.sparkContext.defaultParallelism)
     ids = spark.range(0, n, numPartitions=partitions).toDF("point_id")
-    return ids.withColumn("features", random_vector([low] * dim, [high] * dim, seed, "point_id"))
-
-
-def random_vector(low: Sequence[float], high: Sequence[float], *keys: str | int) -> Column:
-    """A vector that is uniform in a box and depends only on ``keys``: column names and integers."""
-    coords = (
-        f"least({double_sql(start)} + {double_sql(end - start)} * {uniform_sql(*keys, position)},"
-        f" {double_sql(math.nextafter(end, start))})"
-        for position, (start, end) in enumerate(zip(low, high))
-    )
-    return F.expr(f"array({', '.join(coords)})")
+    # The sum can land on the upper bound when it is cut to a double, hence the ceiling.
+    start, width, ceiling = map(double_sql, (low, high - low, math.nextafter(high, low)))
+    coord = f"least({start} + {width} * {uniform_sql(seed, 'point_id', 'dim')}, {ceiling})"
+    return ids.withColumn("features", F.expr(f"transform(sequence(0, {dim - 1}), dim -> {coord})"))

@@ -52,7 +52,9 @@ def own_file_name() -> Column:
 
 def with_fields(lines: DataFrame, separator: Column | str = DEFAULT_SEPARATOR) -> DataFrame:
     """Add the ``fields`` of each ``line_text``."""
-    return lines.withColumn("fields", computed_once(text.split_fields("line_text", separator)))
+    # Within a projection, the repeated parts of the expression are evaluated only once.
+    split = lines.withColumn("fields", text.split_fields("line_text", separator))
+    return split.withColumn("fields", computed_once(F.col("fields")))
 
 
 def with_features(lines: DataFrame, separator: Column | str = DEFAULT_SEPARATOR) -> DataFrame:

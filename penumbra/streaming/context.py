@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from penumbra.runtime.frames import session_options
 from penumbra.sinks.keyed import KeyedTable
 from penumbra.sources.tables import SCHEMAS
 
@@ -107,21 +107,6 @@ class StreamContext:
         if self.state_partitions:
             options["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         checkpoint = self.path(f"checkpoints/{name}")
-        with _session_options(self.spark, options):
+        # A query takes its own copy of the session's options as it starts.
+        with session_options(self.spark, options):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-@contextmanager
-def _session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Set options while a query starts, which is when it takes its own copy of the session."""
-    previous = {key: spark.conf.get(key, None) for key in options}
-    try:
-        for key, value in options.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

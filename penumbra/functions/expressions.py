@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 from numpy.typing import ArrayLike
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -36,13 +36,14 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))
 
 
-def computed_once(value: Column) -> Column:
-    """Select a costly expression so that later filters read its result instead of repeating it.
+def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but later filters read the column instead of computing it again.
 
     Spark pushes a filter below a projection by copying the projected expression into every place
-    where the filter uses it. It does not do so for the output of a generator.
+    where the filter uses it. It does not do so for the output of a generator. Filters on other
+    columns still reach the scan.
     """
-    return F.explode(F.array(value))
+    return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def uniform(*keys: str | int) -> Column:

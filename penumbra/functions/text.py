@@ -54,6 +54,12 @@ def parse_fields(fields: ColumnOrName) -> Column:
     return F.transform(fields, parse_field)
 
 
+def parse_numbers(fields: ColumnOrName) -> Column:
+    """A quicker :func:`parse_fields`, which agrees with it whenever its result is all finite."""
+    no_fillers = (F.array_min(fields) != "") & (F.array_max(fields) < "A")
+    return F.when(no_fillers, as_column(fields).try_cast("array<double>"))
+
+
 def field_kind(field: Column, parsed: Column) -> Column:
     """What :func:`parse_field` made of a field: empty, word, number, non_finite or bad."""
     return (

@@ -2,20 +2,23 @@
 
 Every load adds one folder ``load=<n>`` to the output, all at once, with three Parquet tables:
 ``points``, the ``quarantine`` of other lines, and a ``report`` with one row per file. A file whose
-name is in an earlier report is skipped, so loading the same files again adds nothing.
+name is in an earlier report is not read, so loading the same files again adds nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penumbra.functions.text import is_zero_filled, split_fields
-from penumbra.runtime.frames import cached, run_together, small_table
-from penumbra.runtime.joins import lookup_join
-from penumbra.runtime.storage import checkpoint, numbered_folders, publishing
+from penumbra.functions.text import is_zero_filled
+from penumbra.runtime.frames import cached, collect_bounded, run_together, small_table
+from penumbra.runtime.storage import numbered_folders, publishing
 from penumbra.sources import text
 
+# More files make more loads. This bounds the per-file tables that are broadcast.
+MAX_FILES_PER_LOAD = 10_000
 REJECTIONS = ("empty", "dimension", "bad_token", "non_finite")
 SCHEMAS = {
     "points": "file_name string, point_id bigint, features array<double>",
@@ -43,16 +46,19 @@ def ingest_files(
         separators: One row of ``file_name`` and ``sep_pattern``, a Java regular expression, for
             each file that does not use ``default_separator``.
     """
-    lines = text.read_lines(spark, input_path)
-    earlier = read_ingested(spark, out_dir, "report")
-    new_files = _first_lines(lines).join(earlier, "file_name", "left_anti")
-    formats = checkpoint(_formats(new_files, separators, default_separator))
-    if not formats.isEmpty():
-        loads = numbered_folders(spark, out_dir, "load")
-        first_id = earlier.agg(F.max("last_id") + 1).first()[0] if loads else 0
-        new_lines = lookup_join(lines, formats, "file_name", spread_by="line_id")
-        with publishing(spark, f"{out_dir}/load={max(loads, default=-1) + 1}") as draft:
-            _write_load(new_lines.withColumn("point_id", F.col("line_id") + first_id), draft)
+    files = text.TextFiles(spark, input_path)
+    names = files.names()
+    for first in range(0, len(names), MAX_FILES_PER_LOAD):
+        listed = zip(names[first : first + MAX_FILES_PER_LOAD])
+        pending = small_table(spark, listed, "file_name string").join(
+            read_ingested(spark, out_dir, "report"), "file_name", "left_anti"
+        )
+        pattern = F.lit(default_separator)
+        if separators is not None:
+            pending = pending.join(separators, "file_name", "left")
+            pattern = F.coalesce("sep_pattern", pattern)
+        if patterns := dict(collect_bounded(pending.select("file_name", pattern), "files")):
+            _add_load(_with_formats(files.lines(list(patterns)), patterns), out_dir)
     return read_ingested(spark, out_dir, "report").drop("last_id")
 
 
@@ -65,29 +71,31 @@ def read_ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(*folders)
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """The first ``line_text`` of each file.
+def _with_formats(lines: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """Give each line the ``sep_pattern`` and ``n_dims`` of its file."""
 
-    Finding its id first keeps the aggregation over all lines free of strings, and so of a sort.
-    """
-    first_ids = checkpoint(
-        lines.groupBy("file_name", "file_path", "block_start")
-        .agg(F.min("line_id").alias("line_id"))
+    def joined(frame: DataFrame, per_file: Iterable, column: str) -> DataFrame:
+        table = small_table(frame.sparkSession, per_file, f"file_name string, {column}")
+        return frame.join(F.broadcast(table), "file_name")
+
+    lines = joined(lines, patterns.items(), "sep_pattern string")
+    widths = (
+        text.with_fields(lines.where("block_start = 0"), F.col("sep_pattern"))
+        .groupBy("file_name", "file_path")
+        .agg(F.min_by(F.array_size("fields"), "line_id").alias("width"))
         .groupBy("file_name")
-        .agg(F.min_by("line_id", F.struct("file_path", "block_start")).alias("line_id"))
-        .select("line_id")
+        .agg(F.min_by("width", "file_path"))
     )
-    return lookup_join(lines, first_ids, "line_id", spread_by="line_id").drop(*text.READING_ORDER)
+    return joined(lines, collect_bounded(widths, "files"), "n_dims int")
 
 
-def _formats(first_lines: DataFrame, separators: DataFrame | None, default: str) -> DataFrame:
-    """The ``sep_pattern`` and ``n_dims`` of each file."""
-    pattern = F.lit(default)
-    if separators is not None:
-        first_lines = first_lines.join(separators, "file_name", "left")
-        pattern = F.coalesce("sep_pattern", pattern)
-    n_dims = F.array_size(split_fields("line_text", pattern))
-    return first_lines.select("file_name", pattern.alias("sep_pattern"), n_dims.alias("n_dims"))
+def _add_load(lines: DataFrame, out_dir: str) -> None:
+    spark = lines.sparkSession
+    loads = numbered_folders(spark, out_dir, "load")
+    earlier = read_ingested(spark, out_dir, "report")
+    first_id = earlier.agg(F.max("last_id") + 1).first()[0] or 0
+    with publishing(spark, f"{out_dir}/load={max(loads, default=-1) + 1}") as draft:
+        _write_load(lines.withColumn("point_id", F.col("line_id") + first_id), draft)
 
 
 def _write_load(lines: DataFrame, folder: str) -> None:

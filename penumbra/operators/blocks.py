@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penumbra.functions import kernels
+from penumbra.functions.kernels import slices, to_matrix, to_vectors
 from penumbra.operators.validation import NoPointsError, valid_points
 from penumbra.runtime.frames import cached
 
@@ -46,7 +46,7 @@ class Statistic(NamedTuple):
         arrays = [block[name] for name in self.columns]
         return sum(
             self.kernel(self.centers, *(array[..., part] for array in arrays))
-            for part in kernels.slices(arrays[0].shape[-1], self.centers.shape[-2])
+            for part in slices(arrays[0].shape[-1], self.centers.shape[-2])
         )
 
 
@@ -174,7 +174,7 @@ def _decode_rows(batch: pa.RecordBatch, dim: int) -> Iterator[Block]:
     for first in range(0, batch.num_rows, block_rows):
         rows = batch.slice(first, block_rows)
         yield {
-            name: kernels.to_matrix(column, dim) if column.type.num_fields else column.to_numpy()
+            name: to_matrix(column, dim) if column.type.num_fields else column.to_numpy()
             for name, column in zip(rows.column_names, rows.columns)
         }
 
@@ -202,5 +202,5 @@ def _sum_partition(
             totals[number] = totals.get(number, 0.0) + statistic.over(block)
     for number, total in totals.items():
         rows = np.flatnonzero(total.any(axis=1))
-        sums = kernels.to_vectors(total[rows].T)
+        sums = to_vectors(total[rows].T)
         yield pa.record_batch({"statistic": np.full(len(rows), number), "row": rows, "sums": sums})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from penumbra.centers import Centers, as_matrix
 from penumbra.functions import vectors
-from penumbra.functions.expressions import computed_once, double_array, double_sql, is_finite
+from penumbra.functions.expressions import double_array, double_sql, is_finite, with_costly_column
 from penumbra.operators.scoring import SCORE_COLUMNS, score
 from penumbra.operators.validation import NoPointsError, valid_points
 from penumbra.settings import Settings
@@ -69,7 +69,7 @@ class Scaler:
             for position, (mean, scale) in enumerate(zip(self.means, self.scales))
         )
         valid = valid_points(points, len(self.means))
-        return valid.withColumn("features", computed_once(F.expr(f"array({scaled})")))
+        return with_costly_column(valid, "features", F.expr(f"array({scaled})"))
 
     def standardize(self, centers: np.ndarray) -> np.ndarray:
         """Centers in original units, converted to standard units."""

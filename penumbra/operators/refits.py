@@ -16,7 +16,7 @@ from penumbra.operators.outliers import DEFAULT_COVERAGE, cluster_radii, flag_be
 from penumbra.operators.sampling import sample_points
 from penumbra.operators.training import fit, fit_blocks
 from penumbra.operators.validation import valid_points
-from penumbra.runtime.storage import stored_parts
+from penumbra.runtime.storage import scratch, stored_parts
 from penumbra.settings import DEFAULT_SEED, Settings
 
 EPOCH = date(1970, 1, 1)
@@ -86,9 +86,10 @@ def track_centers(
     k, dim = centers.shape
     dated = valid_points(points, dim).select("features", F.unix_date(first_day).alias("day"))
     fits = []
-    for day, period in stored_parts(dated.dropna(subset="day"), "day"):
-        with packed(period, dim, n_centers=k) as blocks:
-            model = fit_blocks(blocks, Model(centers, settings))
-        fits.append(PeriodFit(EPOCH + timedelta(days=day), blocks.n_points, model))
-        centers = model.centers
+    with scratch(points.sparkSession) as folder:
+        for day, period in stored_parts(dated.dropna(subset="day"), "day", folder):
+            with packed(period, dim, n_centers=k) as blocks:
+                model = fit_blocks(blocks, Model(centers, settings))
+            fits.append(PeriodFit(EPOCH + timedelta(days=day), blocks.n_points, model))
+            centers = model.centers
     return fits

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from penumbra.centers import Centers, as_matrix
 from penumbra.functions import kernels
-from penumbra.functions.expressions import computed_once, double_sql
+from penumbra.functions.expressions import double_sql, with_costly_column
 from penumbra.operators.validation import valid_points
 from penumbra.settings import Settings
 
@@ -136,11 +136,11 @@ def _score_inline(points: DataFrame, centers: np.ndarray, settings: Settings) ->
     coords = [f"_x{position}" for position in range(centers.shape[1])]
     pulls = [f"_pull{cluster}" for cluster in range(len(centers))]
     unpack = [f"coalesce(features[{at}], double('NaN')) AS {x}" for at, x in enumerate(coords)]
+    unpacked = points.selectExpr("*", *unpack)
     distances = ", ".join(_distance_sql(coords, center) for center in centers)
     weigh = [f"{_pull_sql(cluster, settings)} AS {pull}" for cluster, pull in enumerate(pulls)]
     return (
-        points.selectExpr("*", *unpack)
-        .select("*", computed_once(F.expr(f"array({distances})")).alias("distances"))
+        with_costly_column(unpacked, "distances", F.expr(f"array({distances})"))
         .selectExpr("*", "array_min(distances) AS distance")
         .selectExpr("*", "int(array_position(distances, distance)) - 1 AS cluster_id", *weigh)
         .selectExpr("*", f"1 / ({' + '.join(pulls)}) AS membership")
@@ -197,12 +197,8 @@ def _with_strongest(
         order = F.expr(f"slice(sort_array(array({pairs})), 1, {places}).id")
         shares = F.expr(f"array({', '.join(f'memberships[_order[{n}]]' for n in range(places))})")
         strongest = F.struct(F.col("_order").alias("clusters"), shares.alias("memberships"))
-        return (
-            score(points, centers, settings)
-            .withColumn("_order", order)
-            .withColumn("_strongest", computed_once(strongest))
-            .drop("_order", *SCORE_COLUMNS)
-        )
+        ordered = score(points, centers, settings).withColumn("_order", order)
+        return with_costly_column(ordered, "_strongest", strongest).drop("_order", *SCORE_COLUMNS)
 
     def pick(distances: np.ndarray) -> pa.Array:
         shares = kernels.memberships(distances, settings)

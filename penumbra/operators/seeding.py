@@ -17,6 +17,7 @@ from penumbra.operators.blocks import Block, Blocks, Statistic
 from penumbra.operators.evaluation import cluster_sizes
 from penumbra.operators.sampling import generator
 from penumbra.operators.validation import NoPointsError, valid_points
+from penumbra.runtime.frames import first_rows
 from penumbra.settings import DEFAULT_SEED
 
 SWEEPS = 4
@@ -28,7 +29,7 @@ LLOYD_STEPS = 20
 
 def first_points(points: DataFrame, dim: int, k: int) -> np.ndarray:
     """The ``k`` valid points with the lowest ids, in id order, or all of them if fewer."""
-    rows = valid_points(points, dim).orderBy("point_id").select("features").take(k)
+    rows = first_rows(valid_points(points, dim).select("point_id", "features"), k, "point_id")
     if not rows:
         raise NoPointsError()
     return as_matrix([row.features for row in rows])
@@ -149,7 +150,7 @@ def _highest(blocks: Blocks, score_block: Callable[[Block], np.ndarray], count:
         return pa.record_batch({"score": scores[best], "point_id": ids[best], "features": features})
 
     schema = "score double, point_id bigint, features array<double>"
-    return blocks.map(block_leaders, schema).orderBy(F.desc("score"), "point_id").take(count)
+    return first_rows(blocks.map(block_leaders, schema), count, F.desc("score"), "point_id")
 
 
 def _gap_to(block: Block, centers: np.ndarray) -> np.ndarray:

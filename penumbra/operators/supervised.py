@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penumbra.functions import kernels, vectors
-from penumbra.functions.expressions import computed_once, double_array
+from penumbra.functions.expressions import double_array, with_costly_column
 from penumbra.model import Model
 from penumbra.operators.blocks import Block, Statistic, packed
 from penumbra.operators.scoring import SCORE_COLUMNS, assign_clusters, score
@@ -115,8 +115,7 @@ class MembershipClassifier:
         best = F.array_max("_votes")
         winner = F.array_position("_votes", best) - 1
         return (
-            score(points, self.centers, self.settings)
-            .withColumn("_votes", computed_once(votes))
+            with_costly_column(score(points, self.centers, self.settings), "_votes", votes)
             .withColumn("predicted_class", F.lit(self.classes)[winner])
             .withColumn("confidence", F.least(best, F.lit(1.0)))
             .drop("_votes", *SCORE_COLUMNS)

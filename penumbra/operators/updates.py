@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from penumbra.centers import MAX_COORDINATES, Centers, as_matrix
+from penumbra.centers import MAX_COORDINATES, Centers, as_matrix, center_table
 from penumbra.functions import vectors
 from penumbra.functions.expressions import double_array
 from penumbra.model import Model
@@ -34,10 +34,14 @@ def weighted_sums(
         by: Columns whose groups are summed separately.
     """
     centers = as_matrix(centers)
+    terms = memberships(points.select(*by, "features"), centers, settings)
+    if not (by or points.isStreaming):
+        # A weightless term for each cluster gives it a row even if there are no points.
+        clusters = center_table(points.sparkSession, centers).coalesce(1)
+        terms = terms.union(clusters.selectExpr("center", "cluster_id", "0D"))
     sums = ", ".join(f"sum(weight * features[{at}])" for at in range(centers.shape[1]))
     return (
-        memberships(points.select(*by, "features"), centers, settings)
-        .withColumn("weight", F.pow("membership", F.lit(settings.fuzziness)))
+        terms.withColumn("weight", F.pow("membership", F.lit(settings.fuzziness)))
         .groupBy(*by, "cluster_id")
         .agg(F.expr(f"array({sums})").alias("weighted_sum"), F.sum("weight").alias("total_weight"))
         .withColumn("center", double_array(centers)[F.col("cluster_id")])

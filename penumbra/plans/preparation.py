@@ -9,7 +9,7 @@ from penumbra.functions import text
 from penumbra.functions.expressions import is_finite
 from penumbra.operators import preparation, profiles, validation
 from penumbra.plans.common import CLASSIC, coordinates, points_and_centers
-from penumbra.runtime.joins import lookup_join, salted_join
+from penumbra.runtime.joins import frequent_keys, lookup_join, salted_join
 from penumbra.runtime.storage import fresh_path
 from penumbra.sources import synthetic
 from penumbra.sources.tables import READING_DIM, read_table
@@ -79,9 +79,11 @@ def vector_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each correction lies from the stored point that it replaces."""
     changes = read_table(spark, data_dir, "point_changes").where("NOT is_delete")
     stored = read_table(spark, data_dir, "points").selectExpr("point_id", "features AS stored")
-    paired = salted_join(changes, stored, "point_id", spread_by="change_id")
+    once_each = changes.select("change_id", "point_id", "features").distinct()
+    much_changed = frequent_keys(changes, "point_id")
+    paired = salted_join(once_each, stored, "point_id", much_changed, spread_by="change_id")
     measured = preparation.vector_distances(paired, "features", "stored")
-    return measured.select("change_id", "point_id", "distance", "error").distinct()
+    return measured.select("change_id", "point_id", "distance", "error")
 
 
 def impute_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:

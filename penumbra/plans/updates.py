@@ -7,25 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from penumbra.model import Model
 from penumbra.operators import updates
 from penumbra.operators.requests import check_requests
-from penumbra.plans.common import coordinates
+from penumbra.plans.common import coordinates, points_and_centers
 from penumbra.sources.tables import READING_DIM, read_center_sets, read_table
 
 
 def weighted_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mergeable statistics of one pass from the starting centers."""
-    sums = _sums(spark, data_dir, ["start"]).select("cluster_id", "weighted_sum", "total_weight")
-    return coordinates(sums, "weighted_sum", "weighted_sum")
+    sums = updates.weighted_sums(*points_and_centers(spark, data_dir, "start"))
+    return coordinates(sums.drop("center"), "weighted_sum", "weighted_sum")
 
 
 def candidate_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where one pass would take every stored center set, from a single scan."""
-    candidates = updates.candidate_centers(_sums(spark, data_dir))
+    center_sets = read_center_sets(spark, data_dir, dim=READING_DIM)
+    models = {name: Model(centers) for name, centers in center_sets.items()}
+    points = read_table(spark, data_dir, "points")
+    sums = updates.weighted_sums_by_model(points, READING_DIM, models, "set_name")
+    candidates = updates.candidate_centers(sums)
     return coordinates(candidates.select("set_name", "cluster_id", "candidate"), "candidate")
 
 
 def update_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One update of the live centers: which of them move, how far, and where to."""
-    updated = updates.update_centers(updates.candidate_centers(_sums(spark, data_dir, ["live"])))
+    sums = updates.weighted_sums(*points_and_centers(spark, data_dir, "live"))
+    updated = updates.update_centers(updates.candidate_centers(sums))
     return coordinates(updated, name="old_coord").selectExpr(
         "cluster_id",
         "dim",
@@ -45,10 +50,3 @@ def has_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = updates.weighted_sums_by_model(points, READING_DIM, models, "run_name")
     updated = updates.update_centers(updates.candidate_centers(sums), sums.epsilon)
     return updates.has_converged(updated, by=["run_name"])
-
-
-def _sums(spark: SparkSession, data_dir: str, set_names: list[str] | None = None) -> DataFrame:
-    center_sets = read_center_sets(spark, data_dir, set_names, READING_DIM)
-    models = {name: Model(centers) for name, centers in center_sets.items()}
-    points = read_table(spark, data_dir, "points")
-    return updates.weighted_sums_by_model(points, READING_DIM, models, "set_name")

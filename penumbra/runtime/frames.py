@@ -10,7 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 MAX_COLLECTED_ROWS = 250_000
@@ -25,6 +25,15 @@ def collect_bounded(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS
     return rows
 
 
+def first_rows(frame: DataFrame, count: int, *order: Column | str) -> list[Row]:
+    """The first rows in some order.
+
+    Unlike ``take``, this merges the candidates of the tasks on an executor, so that only ``count``
+    rows are collected however many tasks there are.
+    """
+    return [Row(**row) for row in frame.orderBy(*order).limit(count).toArrow().to_pylist()]
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn model-sized rows into a table. Going through Arrow keeps Python out of its plan."""
     struct = StructType.fromDDL(schema)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from penumbra.runtime.frames import small_table
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SHARE = 0.001
 MAX_SALTS = 1024
@@ -26,26 +30,37 @@ def lookup_join(
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, spread_by=spread_by, how=how)
+    return salted_join(rows, lookup, key, frequent_keys(rows, key), spread_by=spread_by, how=how)
+
+
+def frequent_keys(rows: DataFrame, key: str) -> list:
+    """At most ``1 / HOT_KEY_SHARE`` keys, among them all that exceed that share of the rows."""
+    return rows.select(key).dropna().stat.freqItems([key], HOT_KEY_SHARE).first()[0]
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot_keys: Sequence,
+    *,
+    spread_by: str,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows`` to a table of any size, spreading each frequent key over many tasks.
+    """Join ``rows`` to a table of any size, spreading each of ``hot_keys`` over many tasks.
 
-    A one-pass sketch names at most ``1 / HOT_KEY_SHARE`` keys, among them all that exceed that
-    share. Only their lookup rows are replicated. Rows with a null key are spread as well.
+    Only the lookup rows of those keys are replicated. Rows with a null key are spread as well.
 
     Args:
+        hot_keys: Usually from :func:`frequent_keys`. They affect the balance, not the result.
         spread_by: A column of ``rows`` that varies within a key. The salt is its hash, so a
             retried task sends every row to the same place as before.
         how: ``"inner"``, ``"left"`` or ``"left_anti"``.
     """
-    shuffle_partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    salts = min(int(shuffle_partitions), MAX_SALTS)
-    frequent = rows.select(key).dropna().stat.freqItems([key], HOT_KEY_SHARE)
-    hot = F.broadcast(frequent.select(F.explode(frequent[0]).alias(key), F.lit(True).alias("_hot")))
+    spark = rows.sparkSession
+    salts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    schema = f"`{key}` {rows.schema[key].dataType.simpleString()}, _hot boolean"
+    hot = F.broadcast(small_table(spark, ((value, True) for value in set(hot_keys)), schema))
 
     spread = F.col("_hot") | F.col(key).isNull()
     salt = F.when(spread, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)

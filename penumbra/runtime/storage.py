@@ -49,14 +49,16 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def stored_parts(frame: DataFrame, column: str) -> list[tuple[int, DataFrame]]:
+def stored_parts(
+    frame: DataFrame, column: str, path: str | None = None
+) -> list[tuple[int, DataFrame]]:
     """Split a table by a non-null integer column, into parts that are read without each other.
 
-    The table is written once to the shared folder, so working through the parts one by one costs
-    a single scan in all. They come in the order of the column, which they no longer have.
+    The table is written once, by default to the shared folder, so working through the parts one by
+    one costs a single scan in all. They come in the order of the column, which they no longer have.
     """
     spark = frame.sparkSession
-    path = fresh_path(spark, f"by-{column}")
+    path = path or fresh_path(spark, f"by-{column}")
     frame.write.partitionBy(column).parquet(path)
     schema = frame.drop(column).schema
     return [
@@ -65,6 +67,13 @@ def stored_parts(frame: DataFrame, column: str) -> list[tuple[int, DataFrame]]:
     ]
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[str]:
+    """Yield a new path in the shared folder for tables that are not needed after the block."""
+    with _draft(spark, shared_folder(spark)) as draft:
+        yield f"{draft}/tables"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is present."""
     file_system, location = _locate(spark, path)

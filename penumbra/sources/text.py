@@ -6,7 +6,8 @@ in :mod:`penumbra.functions.text`.
 
 from __future__ import annotations
 
-import re
+import posixpath
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 import numpy as np
@@ -15,32 +16,51 @@ from pyspark.sql import functions as F
 
 from penumbra.centers import as_matrix
 from penumbra.functions import text, vectors
-from penumbra.functions.expressions import computed_once
+from penumbra.functions.expressions import with_costly_column
 from penumbra.functions.text import DEFAULT_SEPARATOR
 from penumbra.runtime.frames import collect_bounded
 
-# Sorting the result of read_lines by these gives the files by path, and each one's lines in order.
+# Sorting lines by these gives the files by path, and each one's lines in order.
 READING_ORDER = ("file_path", "block_start", "line_id")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob, as ``file_name``, ``line_text`` and ``READING_ORDER``.
+class TextFiles:
+    """The text files in a folder or glob, or a single one, listed once.
 
-    ``line_id`` is unique, and the same whenever the same files are read in the same splits. A
-    large file may be stored in parts, as a folder ``file_name=<name>``; it then goes by that name.
+    A large file may be stored in parts, as a folder ``file_name=<name>``, and goes by that name.
     """
-    lines = spark.read.text(path)
-    if "file_name" not in lines.columns:
-        lines = lines.withColumn("file_name", own_file_name())
-    elif dict(lines.dtypes)["file_name"] != "string":
-        lines = spark.read.schema("value string, file_name string").text(path)
-    return lines.select(
-        "file_name",
-        F.col("value").alias("line_text"),
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-    )
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        scan = spark.read.text(path)
+        self._in_parts = "file_name" in scan.columns
+        if not self._in_parts:
+            scan = scan.withColumn("file_name", own_file_name())
+        elif dict(scan.dtypes)["file_name"] != "string":
+            scan = spark.read.schema("value string, file_name string").text(path)
+        self._scan = scan
+
+    def names(self) -> list[str]:
+        """The file names in the order of their paths, from the listing alone."""
+        return list(dict.fromkeys(map(self._name_of, sorted(self._scan.inputFiles()))))
+
+    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The ``file_name``, ``line_text`` and ``READING_ORDER`` of all files, or only of some.
+
+        ``line_id`` is unique, and the same whenever the same files are read in the same splits.
+        """
+        scan = self._scan if names is None else self._scan.where(F.col("file_name").isin(*names))
+        return scan.select(
+            "file_name",
+            F.col("value").alias("line_text"),
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("line_id"),
+        )
+
+    def _name_of(self, url: str) -> str:
+        if self._in_parts:
+            return unquote(unquote(url).rpartition("/file_name=")[2].partition("/")[0])
+        return unquote(posixpath.basename(url))
 
 
 def own_file_name() -> Column:
@@ -52,30 +72,29 @@ def own_file_name() -> Column:
 
 def with_fields(lines: DataFrame, separator: Column | str = DEFAULT_SEPARATOR) -> DataFrame:
     """Add the ``fields`` of each ``line_text``."""
-    # Within a projection, the repeated parts of the expression are evaluated only once.
-    split = lines.withColumn("fields", text.split_fields("line_text", separator))
-    return split.withColumn("fields", computed_once(F.col("fields")))
+    return with_costly_column(lines, "fields", text.split_fields("line_text", separator))
 
 
 def with_features(lines: DataFrame, separator: Column | str = DEFAULT_SEPARATOR) -> DataFrame:
     """Add the ``fields`` of each ``line_text``, and the ``features`` that they are read as."""
-    features = computed_once(text.parse_fields("fields"))
-    return with_fields(lines, separator).withColumn("features", features)
+    quick = with_fields(lines, separator).withColumn("features", text.parse_numbers("fields"))
+    features = F.when(vectors.is_usable("features"), F.col("features"))
+    return with_costly_column(quick, "features", features.otherwise(text.parse_fields("fields")))
 
 
 def read_points(spark: SparkSession, path: str, separator: str = DEFAULT_SEPARATOR) -> DataFrame:
     """One row per line, valid or not: a unique ``point_id``, its ``features``, and its origin."""
-    parsed = with_features(read_lines(spark, path), separator)
+    parsed = with_features(TextFiles(spark, path).lines(), separator)
     return parsed.withColumn("point_id", F.col("line_id")).drop("fields")
 
 
 def first_width(spark: SparkSession, path: str, separator: str = DEFAULT_SEPARATOR) -> int:
     """The number of fields on the first line of the first file by path; 0 if there is no line."""
-    width = F.array_size(text.split_fields("value", separator))
-    for file in sorted(map(unquote, spark.read.text(path).inputFiles())):
-        lines = spark.read.text(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
-        if first := lines.where("_metadata.file_block_start = 0").select(width).first():
-            return first[0]
+    files = TextFiles(spark, path)
+    for name in files.names():
+        first = files.lines([name]).orderBy(*READING_ORDER).limit(1)
+        if rows := with_fields(first, separator).collect():
+            return len(rows[0].fields)
     return 0
 
 
@@ -101,7 +120,7 @@ def rejected_lines(sifted: DataFrame) -> DataFrame:
 
 def read_centers(spark: SparkSession, path: str) -> np.ndarray:
     """Load centers from comma-joined lines in cluster order. Every field must be a number."""
-    lines = read_lines(spark, path).select(
+    lines = TextFiles(spark, path).lines().select(
         *READING_ORDER, F.split("line_text", ",").try_cast("array<double>").alias("center")
     )
     return as_matrix([row.center for row in sorted(collect_bounded(lines, "centers"))])

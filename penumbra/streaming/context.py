@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -70,7 +72,12 @@ class StreamContext:
         return KeyedTable(self.spark, self.path(name), keys)
 
     def first_deliveries(self, points: DataFrame) -> DataFrame:
-        """Let each ``point_id`` through once. Ids are evenly spread, whoever sends the points."""
+        """Let each ``point_id`` through once.
+
+        Copies that lie close together are dropped before the shuffle, so that a sender stuck on
+        one point cannot swamp a state partition.
+        """
+        points = points.mapInArrow(_thin_out_copies, points.schema)
         if self.redelivery_horizon is None:
             return points.dropDuplicates(["point_id"])
         return (
@@ -110,3 +117,8 @@ class StreamContext:
         # A query takes its own copy of the session's options as it starts.
         with session_options(self.spark, options):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["point_id"].to_numpy(), return_index=True)[1])

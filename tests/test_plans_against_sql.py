@@ -2,7 +2,7 @@
 
 import pkgutil
 from importlib import import_module
-from inspect import getmembers, isfunction
+from inspect import getmembers, isfunction, signature
 
 import pytest
 
@@ -16,7 +16,7 @@ def plans_with_sql():
             statements = vars(import_module(found.name))
             module = import_module(found.name.removesuffix("_sql"))
             for name, plan in getmembers(module, isfunction):
-                if name.upper() in statements and plan.__module__ == module.__name__:
+                if name.upper() in statements and "data_dir" in signature(plan).parameters:
                     yield pytest.param(plan, statements[name.upper()], id=name)
 
 

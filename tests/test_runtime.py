@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from penumbra.runtime import storage
 from penumbra.runtime.frames import cached, collect_bounded, session_options, small_table
-from penumbra.runtime.joins import lookup_join, salted_join
+from penumbra.runtime.joins import frequent_keys, lookup_join, salted_join
 from penumbra.sinks.keyed import KeyedTable
 from tests.comparing import assert_same_rows
 from tests.samples import plan_of
@@ -40,8 +40,9 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, skewed):
 
 
 def test_salting_spreads_hot_and_null_keys(spark, skewed):
+    hot_keys = frequent_keys(skewed[0], "key")
     with session_options(spark, FIXED_SHUFFLES):
-        joined = salted_join(*skewed, "key", spread_by="id", how="left")
+        joined = salted_join(*skewed, "key", hot_keys, spread_by="id", how="left")
         sizes = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in sizes) < 9000 / 4
 

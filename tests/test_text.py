@@ -62,7 +62,14 @@ def test_points_get_unique_ids_and_plain_file_names(spark, tmp_path):
 def test_a_file_stored_in_parts_keeps_its_name(spark, out_dir):
     lines = small_table(spark, [("007", "1"), ("007", "2")], "file_name string, value string")
     lines.write.partitionBy("file_name").text(out_dir)
-    assert [row.file_name for row in source.read_lines(spark, out_dir).collect()] == ["007"] * 2
+    files = source.TextFiles(spark, out_dir)
+    assert [row.file_name for row in files.lines().collect()] == files.names() * 2 == ["007"] * 2
+
+
+def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a b%.csv": ["1"], "broken.gz": ["not compressed"]})
+    files = source.TextFiles(spark, folder)
+    assert [row.line_text for row in files.lines(files.names()[:1]).collect()] == ["1"]
 
 
 def test_the_first_width_comes_from_the_first_file_with_a_line(spark, tmp_path):

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
+import pkgutil
 import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
+from functools import partial
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
+from penumbra import plans
 from penumbra.jobs.cluster_files import FileOptions, cluster_files, resume_cluster_files
 from penumbra.jobs.cluster_table import cluster_table
 from penumbra.jobs.ingest import ingest_files
 from penumbra.jobs.score_files import score_files
 from penumbra.model import Model
+from penumbra.runtime.storage import require_absent
 from penumbra.settings import DEFAULT_CLUSTER_COUNT, DEFAULT_SEED, Settings
 from penumbra.sources.text import DEFAULT_SEPARATOR, read_centers
-from penumbra.streaming.context import StreamContext, await_all
+from penumbra.streaming import monitors, online
+from penumbra.streaming.context import StreamContext, await_all, read_feed
 from penumbra.streaming.files import cluster_landing_files, watch_lines
 
+# Each option's type, default and help text.
 OPTIONS = {
     "--separator": (str, DEFAULT_SEPARATOR, "Java regular expression between fields"),
     "--centers": (str, None, "text file with one comma-joined center per line"),
@@ -29,9 +38,14 @@ OPTIONS = {
     "--epsilon": (float, Settings.epsilon, "a center moves if its shift exceeds this squared"),
     "--max-iter": (int, Settings.max_iter, "the most passes to run"),
     "--interval": (str, None, "keep watching at this interval, such as '1 minute'"),
+    "--redelivery-horizon": (str, None, "how long to remember point ids, such as '7 days'"),
+    "--max-delay-hours": (float, 6.0, "hourly-sizes: set aside points that arrive later"),
+    "--max-shift": (float, 5.0, "drift: flag centers that a day pulls farther"),
+    "--decay": (float, 0.5, "learn: the share of its weight that data keeps from day to day"),
 }
 SCORING = ("--centers", "--fuzziness", "--smoothing")
 FITTING = (*SCORING, "--k", "--seed", "--epsilon", "--max-iter")
+FEED = ("--redelivery-horizon", "--max-delay-hours", "--max-shift", "--decay", "--epsilon")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -47,28 +61,45 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def find_plans() -> dict[str, Callable]:
+    """The functions of :mod:`penumbra.plans` that need only a session and a data folder."""
+    found = {}
+    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            parameters = inspect.signature(function).parameters.values()
+            required = [each.name for each in parameters if each.default is each.empty]
+            if required == ["spark", "data_dir"] and function.__module__ == module.name:
+                found[name] = function
+    return dict(sorted(found.items()))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="penumbra", description="Fuzzy c-means clustering on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable, *flags: str, required: str | None = None) -> None:
+    def add(name: str, run: Callable, *flags: str, jobs: Sequence[str] = ()) -> None:
         command = commands.add_parser(
             name, help=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
         )
         command.set_defaults(run=run)
+        if jobs:
+            command.add_argument("job", choices=jobs, metavar="job", help="one of %(choices)s")
         command.add_argument("input", help="input file, folder or glob")
         command.add_argument("output", help="output folder")
         for flag in flags:
             kind, default, text = OPTIONS[flag]
-            needed = flag == required
-            command.add_argument(flag, type=kind, default=default, help=text, required=needed)
+            required = flag == "--centers" and "--k" not in flags
+            command.add_argument(flag, type=kind, default=default, help=text, required=required)
 
     add("cluster-files", _cluster_files, "--separator", *FITTING)
     add("resume", _resume)
     add("cluster-table", _cluster_table, *FITTING)
-    add("score-files", _score_files, "--separator", *SCORING, required="--centers")
-    add("watch-files", _watch_files, "--separator", *SCORING, "--interval", required="--centers")
+    add("score-files", _score_files, "--separator", *SCORING)
     add("ingest-files", _ingest_files, "--separator")
+    add("watch-files", _watch_files, "--separator", *SCORING, "--interval")
+    feed_jobs = ["score", "hourly-sizes", "drift", "sources", "learn"]
+    add("watch-feed", _watch_feed, *SCORING, "--interval", *FEED, jobs=feed_jobs)
+    add("plan", _plan, jobs=list(find_plans()))
     return parser
 
 
@@ -97,18 +128,45 @@ def _score_files(spark: SparkSession, args: Namespace) -> str:
     return f"scored; the report is in {args.output}/report"
 
 
+def _ingest_files(spark: SparkSession, args: Namespace) -> str:
+    """Load text files that are not loaded yet into a points table."""
+    report = ingest_files(spark, args.input, args.output, default_separator=args.separator)
+    return f"{report.count()} files are loaded"
+
+
 def _watch_files(spark: SparkSession, args: Namespace) -> str:
     """Sort newly landed text files into cluster folders."""
     context = StreamContext(spark, args.output, args.interval)
     lines, centers = watch_lines(spark, args.input), read_centers(spark, args.centers)
     await_all(cluster_landing_files(context, lines, centers, _settings(args), args.separator))
-    return f"up to date; the clusters are in {context.path('clusters')}"
-
-
-def _ingest_files(spark: SparkSession, args: Namespace) -> str:
-    """Load text files that are not loaded yet into a points table."""
-    report = ingest_files(spark, args.input, args.output, default_separator=args.separator)
-    return f"{report.count()} files are loaded"
+    return f"{args.output} is up to date"
+
+
+def _watch_feed(spark: SparkSession, args: Namespace) -> str:
+    """Score, monitor or learn from newly landed Parquet files of points."""
+    delay = timedelta(hours=args.max_delay_hours)
+    job = {
+        "score": monitors.score_feed,
+        "hourly-sizes": partial(monitors.track_hourly_sizes, max_delay=delay),
+        "drift": partial(monitors.track_drift, max_shift=args.max_shift),
+        "sources": monitors.track_sources,
+        "learn": partial(online.learn_centers, decay=args.decay),
+    }[args.job]
+    horizon = args.redelivery_horizon
+    context = StreamContext(spark, args.output, args.interval, redelivery_horizon=horizon)
+    feed, centers = read_feed(spark, args.input), read_centers(spark, args.centers)
+    await_all(job(context, feed, centers, _settings(args)))
+    return f"{args.output} is up to date"
+
+
+def _plan(spark: SparkSession, args: Namespace) -> str:
+    """Run a ready-made analysis of a folder of tables."""
+    plan = find_plans()[args.job]
+    if "out_dir" in inspect.signature(plan).parameters:
+        plan = partial(plan, out_dir=f"{args.output}/saved")
+    require_absent(spark, args.output)
+    plan(spark, args.input).write.parquet(f"{args.output}/result")
+    return f"the result is in {args.output}/result"
 
 
 def _settings(args: Namespace) -> Settings:

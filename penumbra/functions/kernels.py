@@ -114,6 +114,16 @@ def nearest_distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.sqrt(sum(np.square(row - coords[labels]) for coords, row in zip(centers.T, points)))
 
 
+def nearest_places(center_distances: np.ndarray, places: int) -> np.ndarray:
+    """The positions of each point's nearest centers in order, one row per place."""
+    remaining = np.minimum(center_distances.T, np.finfo(float).max, order="C")
+    order = np.empty((places, len(remaining)), dtype=np.int32)
+    for place in range(places):
+        order[place] = remaining.argmin(axis=1)
+        remaining[np.arange(len(remaining)), order[place]] = np.inf
+    return order
+
+
 def memberships(center_distances: np.ndarray, settings: Settings) -> np.ndarray:
     """Each point's degrees of membership, which sum to 1."""
     closeness = _to_closeness(center_distances.copy(), settings)

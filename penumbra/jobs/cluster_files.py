@@ -190,13 +190,12 @@ def _finish(lines: DataFrame, model: Model, out_dir: str, hook: PassHook | None)
     storage.write_once(text.rejected_lines(lines), f"{out_dir}/quarantine")
     with packed(points, model.start.shape[1], n_centers=len(model.start)) as blocks:
         while not model.finished:
-            iteration, model = len(model.steps), advance(blocks, model)
-            step = model.steps[iteration]
-            with storage.publishing(spark, pass_folder(out_dir, iteration)) as draft:
-                _write_state(points, model, draft, step.before, with_clusters=not model.converged)
+            folder, before = pass_folder(out_dir, len(model.steps)), model.centers
+            model = advance(blocks, model)
+            with storage.publishing(spark, folder) as draft:
+                _write_state(points, model, draft, before, with_clusters=not model.converged)
                 if hook:
                     hook(model)
-            log.info("pass %d moved %d of %d centers", iteration, step.moved.sum(), len(step.moved))
 
     if not storage.exists(spark, f"{out_dir}/final"):
         with storage.publishing(spark, f"{out_dir}/final") as draft:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from penumbra.functions.text import is_zero_filled
@@ -58,7 +58,7 @@ def ingest_files(
             pending = pending.join(separators, "file_name", "left")
             pattern = F.coalesce("sep_pattern", pattern)
         if patterns := dict(collect_bounded(pending.select("file_name", pattern), "files")):
-            _add_load(_with_formats(files.lines(list(patterns)), patterns), out_dir)
+            _add_load(files.lines(list(patterns)), patterns, out_dir)
     return read_ingested(spark, out_dir, "report").drop("last_id")
 
 
@@ -71,14 +71,24 @@ def read_ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(*folders)
 
 
-def _with_formats(lines: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """Give each line the ``sep_pattern`` and ``n_dims`` of its file."""
+def _add_load(lines: DataFrame, patterns: dict[str, str], out_dir: str) -> None:
+    spark = lines.sparkSession
+    lines = _with_file_column(lines, "sep_pattern string", patterns.items())
+    if not (widths := _first_line_widths(lines)):
+        return
+    lines = _with_file_column(lines, "n_dims int", widths)
+    first_id = read_ingested(spark, out_dir, "report").agg(F.max("last_id") + 1).first()[0] or 0
+    load = max(numbered_folders(spark, out_dir, "load"), default=-1) + 1
+    with publishing(spark, f"{out_dir}/load={load}") as draft:
+        _write_load(lines.withColumn("point_id", F.col("line_id") + first_id), draft)
+
 
-    def joined(frame: DataFrame, per_file: Iterable, column: str) -> DataFrame:
-        table = small_table(frame.sparkSession, per_file, f"file_name string, {column}")
-        return frame.join(F.broadcast(table), "file_name")
+def _with_file_column(lines: DataFrame, column: str, per_file: Iterable[tuple]) -> DataFrame:
+    table = small_table(lines.sparkSession, per_file, f"file_name string, {column}")
+    return lines.join(F.broadcast(table), "file_name")
 
-    lines = joined(lines, patterns.items(), "sep_pattern string")
+
+def _first_line_widths(lines: DataFrame) -> list[Row]:
     widths = (
         text.with_fields(lines.where("block_start = 0"), F.col("sep_pattern"))
         .groupBy("file_name", "file_path")
@@ -86,16 +96,7 @@ def _with_formats(lines: DataFrame, patterns: dict[str, str]) -> DataFrame:
         .groupBy("file_name")
         .agg(F.min_by("width", "file_path"))
     )
-    return joined(lines, collect_bounded(widths, "files"), "n_dims int")
-
-
-def _add_load(lines: DataFrame, out_dir: str) -> None:
-    spark = lines.sparkSession
-    loads = numbered_folders(spark, out_dir, "load")
-    earlier = read_ingested(spark, out_dir, "report")
-    first_id = earlier.agg(F.max("last_id") + 1).first()[0] or 0
-    with publishing(spark, f"{out_dir}/load={max(loads, default=-1) + 1}") as draft:
-        _write_load(lines.withColumn("point_id", F.col("line_id") + first_id), draft)
+    return collect_bounded(widths, "files", MAX_FILES_PER_LOAD)
 
 
 def _write_load(lines: DataFrame, folder: str) -> None:

@@ -25,8 +25,10 @@ from penumbra.runtime.frames import cached
 
 # The columns of some points by name. Each array has the points along its last axis.
 Block = dict[str, np.ndarray]
+Kernel = Callable[..., np.ndarray]
 
-SCALAR_TYPES = {"double": np.float64, "bigint": np.int64, "int": np.int32, "tinyint": np.int8}
+SCALAR_TYPES = {"double": "f8", "bigint": "i8", "int": "i4", "smallint": "i2", "tinyint": "i1"}
+# The most feature values in one block, which matters for wide vectors.
 BLOCK_VALUES = 2**19
 # Center-point pairs per task above which one shuffle to reach idle cores pays for itself.
 SPREAD_PAIRS = 2**20
@@ -37,7 +39,7 @@ MAX_UNMERGED_VALUES = 2**16
 class Statistic(NamedTuple):
     """A matrix that adds up over blocks, computed as ``kernel(centers, *columns)``."""
 
-    kernel: Callable[..., np.ndarray]
+    kernel: Kernel
     centers: np.ndarray
     columns: Sequence[str] = ("features",)
 

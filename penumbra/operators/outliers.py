@@ -32,8 +32,7 @@ def flag_beyond(points: DataFrame, centers: Centers, radii: Mapping[int, float])
     centers = as_matrix(centers)
     known = (double_sql(radii[j]) if j in radii else "double(NULL)" for j in range(len(centers)))
     return (
-        score(points, centers)
-        .drop("distances", "memberships", "membership")
+        score(points, centers, columns=["cluster_id", "distance"])
         .withColumn("radius", F.expr(f"array({', '.join(known)})[cluster_id]"))
         .withColumn("is_beyond", F.expr("coalesce(distance > radius, true)"))
     )

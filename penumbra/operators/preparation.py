@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from penumbra.centers import Centers, as_matrix
 from penumbra.functions import vectors
 from penumbra.functions.expressions import double_array, double_sql, is_finite, with_costly_column
-from penumbra.operators.scoring import SCORE_COLUMNS, score
+from penumbra.operators.scoring import score
 from penumbra.operators.validation import NoPointsError, valid_points
 from penumbra.settings import Settings
 
@@ -34,6 +35,29 @@ def vector_distances(frame: DataFrame, left: str, right: str) -> DataFrame:
     return _unless(frame, error, "distance", vectors.distance(left, right))
 
 
+class Spread(NamedTuple):
+    """The range, mean and population standard deviation of each feature."""
+
+    low: np.ndarray
+    high: np.ndarray
+    mean: np.ndarray
+    deviation: np.ndarray
+
+
+def feature_spread(points: DataFrame, dim: int) -> Spread:
+    """Measure the features of the valid points in one scan, failing if there are none."""
+    rows = (
+        valid_points(points, dim)
+        .select(F.posexplode("features").alias("dim", "value"))
+        .groupBy("dim")
+        .agg(F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value"))
+        .collect()
+    )
+    if not rows:
+        raise NoPointsError()
+    return Spread(*np.array(sorted(rows)).T[1:])
+
+
 @dataclass(frozen=True, eq=False)
 class Scaler:
     """Standardizes features, so that none dominates distances merely by its unit.
@@ -48,19 +72,10 @@ class Scaler:
 
     @classmethod
     def of(cls, points: DataFrame, dim: int) -> Scaler:
-        """Measure the valid points of a table, in one scan."""
-        rows = (
-            valid_points(points, dim)
-            .select(F.posexplode("features").alias("dim", "value"))
-            .groupBy("dim")
-            .agg(F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value"))
-            .collect()
-        )
-        if not rows:
-            raise NoPointsError()
-        _, lows, highs, means, deviations = np.array(sorted(rows)).T
-        varies = (lows < highs) & (deviations > 0)
-        return cls(np.clip(means, lows, highs), np.where(varies, deviations, 1.0))
+        """The scaler for the valid points of a table."""
+        low, high, mean, deviation = feature_spread(points, dim)
+        varies = (low < high) & (deviation > 0)
+        return cls(np.clip(mean, low, high), np.where(varies, deviation, 1.0))
 
     def transform(self, points: DataFrame) -> DataFrame:
         """The valid points, with their features in standard units."""
@@ -91,15 +106,17 @@ def impute_missing(
     centers = as_matrix(centers)
     coords = double_array(centers.T)[F.col("dim")]
     # Dividing by the highest membership changes no ratio, and keeps the powers from vanishing.
-    weights = F.transform("memberships", lambda u: (u / F.col("membership")) ** settings.fuzziness)
+    highest = F.array_max("memberships")
+    weights = F.transform("memberships", lambda share: (share / highest) ** settings.fuzziness)
     mean = vectors.dot("_weights", coords) / vectors.total("_weights")
+    incomplete = points.where(vectors.has_null("features"))
     return (
-        score(points.where(vectors.has_null("features")), centers, settings, allow_missing=True)
+        score(incomplete, centers, settings, columns=["memberships"], allow_missing=True)
         .withColumns({"_weights": weights, "n_known": F.array_size(F.array_compact("features"))})
         .select("*", F.posexplode("features").alias("dim", "_given"))
         .where(F.col("_given").isNull())
         .withColumn("imputed", F.least(F.greatest(mean, F.array_min(coords)), F.array_max(coords)))
-        .drop("_weights", "_given", *SCORE_COLUMNS)
+        .drop("memberships", "_weights", "_given")
     )
 
 

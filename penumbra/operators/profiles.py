@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -84,31 +83,6 @@ def fuzzy_covariances(
     )
 
 
-def cluster_overlap(
-    points: DataFrame, centers: Centers, settings: Settings = Settings()
-) -> DataFrame:
-    """For each pair ``cluster_a < cluster_b``, how much the two clusters run together.
-
-    ``overlap`` is their fuzzy Jaccard index: the sum of the smaller membership over the sum of the
-    larger. ``n_border`` counts the points whose two nearest centers are this pair.
-    """
-    centers = as_matrix(centers)
-    pair_sums = Statistic(partial(_pair_sums, settings=settings), centers)
-    shared, borders = np.vsplit(scanned(points, centers.shape[1]).total(pair_sums), 2)
-
-    def describe(a: int, b: int) -> tuple:
-        either = shared[a, a] + shared[b, b] - shared[a, b]
-        overlap = shared[a, b] / either if either else None
-        n_border = int(borders[a, b] + borders[b, a])
-        return a, b, np.linalg.norm(centers[a] - centers[b]), overlap, n_border
-
-    return small_table(
-        points.sparkSession,
-        (describe(a, b) for a, b in combinations(range(len(centers)), 2)),
-        "cluster_a int, cluster_b int, center_distance double, overlap double, n_border bigint",
-    )
-
-
 def cluster_exemplars(
     points: DataFrame, centers: Centers, count: int, settings: Settings = Settings()
 ) -> DataFrame:
@@ -179,18 +153,3 @@ def _scatter_sums(centers: np.ndarray, points: np.ndarray, settings: Settings) -
         scatter = (offsets * weight) @ offsets.T
         matrices.append(np.column_stack([scatter, np.full(len(center), weight.sum())]))
     return np.vstack(matrices)
-
-
-def _pair_sums(centers: np.ndarray, points: np.ndarray, settings: Settings) -> np.ndarray:
-    """Two stacked k-by-k matrices: summed smaller memberships, and counts by nearest pair."""
-    k = len(centers)
-    distances = kernels.distances(centers, points)
-    shares = kernels.memberships(distances, settings)
-    shared = np.zeros((k, k))
-    for a in range(k):
-        shared[a, a:] = np.minimum(shares[a], shares[a:]).sum(axis=1)
-    np.minimum(distances, np.finfo(float).max, out=distances)
-    first = distances.argmin(axis=0)
-    distances[first, np.arange(len(first))] = np.inf
-    borders = np.bincount(first * k + distances.argmin(axis=0), minlength=k * k)
-    return np.vstack([shared, borders.reshape(k, k)])

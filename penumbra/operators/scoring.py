@@ -1,13 +1,14 @@
 """Scoring points against given centers: distances, memberships and labels.
 
 Everything here works row by row, without a join or a shuffle, on batch and streaming tables
-alike. Small center sets become plain arithmetic inside whole-stage code generation. Large ones,
-and points with missing features, are scored in Arrow batches, with the same results.
+alike, and keeps the table's other columns. Small center sets become plain arithmetic inside
+whole-stage code generation. Large ones, and points with missing features, are scored in Arrow
+batches, with the same results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,46 +32,52 @@ def score(
     centers: Centers,
     settings: Settings = Settings(),
     *,
+    columns: Sequence[str] = SCORE_COLUMNS,
     allow_missing: bool = False,
 ) -> DataFrame:
     """Add to each valid point how it relates to the centers. Spark computes only what is read.
 
-    The new columns are ``distances`` and ``memberships``, both arrays in cluster order; the
-    ``cluster_id`` of the nearest center, ties going to the lowest id; and the ``distance`` to and
-    ``membership`` in that cluster. Distances are Euclidean, with no smoothing added.
-
     Args:
+        columns: Which of these to add. ``distances`` and ``memberships`` are arrays in cluster
+            order. ``cluster_id`` is that of the nearest center, ties going to the lowest.
+            ``distance`` and ``membership`` are for that cluster. Distances are Euclidean, with no
+            smoothing added.
         allow_missing: Also score points with null features. A point with p of d features known is
             measured over those, and the distance is scaled by ``sqrt(d / p)``.
     """
     centers = as_matrix(centers)
     points = valid_points(points, centers.shape[1], allow_missing=allow_missing)
-    points = points.drop(*SCORE_COLUMNS)
     if _fits_inline(centers) and not allow_missing:
-        return _score_inline(points, centers, settings)
-    return _score_in_batches(points, centers, settings, allow_missing)
+        scored = _score_inline(points, centers, settings)
+    else:
+        scored = _score_in_batches(points, centers, settings, allow_missing)
+    kept = (f"`{name}`" for name in points.columns if name not in columns)
+    return scored.selectExpr(*kept, *(f"_{name} AS {name}" for name in columns))
 
 
 def assign_clusters(
     points: DataFrame, centers: Centers, settings: Settings = Settings()
 ) -> DataFrame:
     """Label each point with its best ``cluster_id`` and its ``membership`` there."""
-    return score(points, centers, settings).drop("distances", "memberships", "distance")
+    return score(points, centers, settings, columns=["cluster_id", "membership"])
 
 
 def center_distances(points: DataFrame, centers: Centers) -> DataFrame:
     """One row per point and ``cluster_id``, with the ``distance`` between them."""
-    return _one_row_per_cluster(score(points, centers), "distances", "distance")
+    scored = score(points, centers, columns=["distances"])
+    return _one_row_per_cluster(scored, "distances", "distance")
 
 
 def memberships(points: DataFrame, centers: Centers, settings: Settings = Settings()) -> DataFrame:
     """One row per point and ``cluster_id``, with the point's ``membership`` in that cluster."""
-    return _one_row_per_cluster(score(points, centers, settings), "memberships", "membership")
+    scored = score(points, centers, settings, columns=["memberships"])
+    return _one_row_per_cluster(scored, "memberships", "membership")
 
 
 def cluster_members(points: DataFrame, centers: Centers, cluster_id: int) -> DataFrame:
     """The points whose nearest center is the chosen one."""
-    return score(points, centers).where(F.col("cluster_id") == cluster_id).drop(*SCORE_COLUMNS)
+    labeled = score(points, centers, columns=["cluster_id"])
+    return labeled.where(F.col("cluster_id") == cluster_id).drop("cluster_id")
 
 
 def top_memberships(
@@ -117,15 +124,16 @@ def overlapping_members(
     # Sorted in among the memberships, the threshold's first place tells how many fall short of it.
     ordered = F.sort_array(F.array_append("memberships", float(threshold)))
     n_clusters = F.array_size("memberships") + 1 - F.array_position(ordered, float(threshold))
-    scored = score(points, centers, settings).withColumn("n_clusters", n_clusters.cast("int"))
-    rows = _one_row_per_cluster(scored, "memberships", "membership")
+    scored = score(points, centers, settings, columns=["memberships"])
+    counted = scored.withColumn("n_clusters", n_clusters.cast("int"))
+    rows = _one_row_per_cluster(counted, "memberships", "membership")
     return rows.where(F.col("membership") >= threshold)
 
 
 def _one_row_per_cluster(scored: DataFrame, array: str, name: str) -> DataFrame:
-    rows = scored.drop(*(column for column in SCORE_COLUMNS if column != array))
     # The outer form adds no filter on the array, which would compute it a second time.
-    return rows.select("*", F.posexplode_outer(array).alias("cluster_id", name)).drop(array)
+    elements = F.posexplode_outer(array).alias("cluster_id", name)
+    return scored.drop("cluster_id", name).select("*", elements).drop(array)
 
 
 def _fits_inline(centers: np.ndarray) -> bool:
@@ -133,19 +141,23 @@ def _fits_inline(centers: np.ndarray) -> bool:
 
 
 def _score_inline(points: DataFrame, centers: np.ndarray, settings: Settings) -> DataFrame:
+    """Add the score columns, named with a leading underscore, as unrolled SQL."""
     coords = [f"_x{position}" for position in range(centers.shape[1])]
     pulls = [f"_pull{cluster}" for cluster in range(len(centers))]
-    unpack = [f"coalesce(features[{at}], double('NaN')) AS {x}" for at, x in enumerate(coords)]
-    unpacked = points.selectExpr("*", *unpack)
+    unpacked = points.selectExpr(
+        "*", *(f"coalesce(features[{at}], double('NaN')) AS {x}" for at, x in enumerate(coords))
+    )
     distances = ", ".join(_distance_sql(coords, center) for center in centers)
-    weigh = [f"{_pull_sql(cluster, settings)} AS {pull}" for cluster, pull in enumerate(pulls)]
     return (
-        with_costly_column(unpacked, "distances", F.expr(f"array({distances})"))
-        .selectExpr("*", "array_min(distances) AS distance")
-        .selectExpr("*", "int(array_position(distances, distance)) - 1 AS cluster_id", *weigh)
-        .selectExpr("*", f"1 / ({' + '.join(pulls)}) AS membership")
-        .selectExpr("*", f"array({', '.join(f'{p} * membership' for p in pulls)}) AS memberships")
-        .drop(*coords, *pulls)
+        with_costly_column(unpacked, "_distances", F.expr(f"array({distances})"))
+        .selectExpr("*", "array_min(_distances) AS _distance")
+        .selectExpr("*", *(f"{_pull_sql(j, settings)} AS {pull}" for j, pull in enumerate(pulls)))
+        .selectExpr("*", f"1 / ({' + '.join(pulls)}) AS _membership")
+        .selectExpr(
+            "*",
+            f"array({', '.join(f'{pull} * _membership' for pull in pulls)}) AS _memberships",
+            "int(array_position(_distances, _distance)) - 1 AS _cluster_id",
+        )
     )
 
 
@@ -157,17 +169,19 @@ def _distance_sql(coords: list[str], center: np.ndarray) -> str:
 def _pull_sql(cluster: int, settings: Settings) -> str:
     """A membership relative to the point's highest. It lies in [0, 1], so it cannot overflow."""
     smoothing = double_sql(settings.smoothing)
-    closeness = f"nanvl((distance + {smoothing}) / (distances[{cluster}] + {smoothing}), 1D)"
+    closeness = f"nanvl((_distance + {smoothing}) / (_distances[{cluster}] + {smoothing}), 1D)"
     return f"pow({closeness}, {double_sql(settings.exponent)})"
 
 
 def _score_in_batches(
     points: DataFrame, centers: np.ndarray, settings: Settings, allow_missing: bool
 ) -> DataFrame:
+    """As :func:`_score_inline`, by three Arrow functions, of which Spark runs those it needs."""
+
     def nearest(distances: np.ndarray) -> pa.Array:
         membership = kernels.memberships(distances, settings).max(axis=0)
         fields = [distances.argmin(axis=0).astype(np.int32), distances.min(axis=0), membership]
-        return pa.StructArray.from_arrays(fields, ["cluster_id", "distance", "membership"])
+        return pa.StructArray.from_arrays(fields, ["_cluster_id", "_distance", "_membership"])
 
     def shares(distances: np.ndarray) -> pa.Array:
         return kernels.to_vectors(kernels.memberships(distances, settings))
@@ -177,12 +191,12 @@ def _score_in_batches(
 
     scored = points.withColumns(
         {
-            "distances": column(kernels.to_vectors, "array<double>"),
-            "memberships": column(shares, "array<double>"),
-            "_nearest": column(nearest, "cluster_id int, distance double, membership double"),
+            "_distances": column(kernels.to_vectors, "array<double>"),
+            "_memberships": column(shares, "array<double>"),
+            "_nearest": column(nearest, "_cluster_id int, _distance double, _membership double"),
         }
     )
-    return scored.select("*", "_nearest.*").drop("_nearest")
+    return scored.select("*", "_nearest.*")
 
 
 def _with_strongest(
@@ -192,27 +206,26 @@ def _with_strongest(
     if places < 1:
         raise ValueError(f"places must be at least 1, not {places}")
     places = min(places, len(centers))
-    if _fits_inline(centers):
-        pairs = ", ".join(f"struct(distances[{j}] AS far, {j} AS id)" for j in range(len(centers)))
-        order = F.expr(f"slice(sort_array(array({pairs})), 1, {places}).id")
-        shares = F.expr(f"array({', '.join(f'memberships[_order[{n}]]' for n in range(places))})")
-        strongest = F.struct(F.col("_order").alias("clusters"), shares.alias("memberships"))
-        ordered = score(points, centers, settings).withColumn("_order", order)
-        return with_costly_column(ordered, "_strongest", strongest).drop("_order", *SCORE_COLUMNS)
-
-    def pick(distances: np.ndarray) -> pa.Array:
-        shares = kernels.memberships(distances, settings)
-        remaining = np.ascontiguousarray(np.minimum(distances, np.finfo(float).max).T)
-        order = np.empty((places, len(remaining)), dtype=np.int32)
-        for place in range(places):
-            order[place] = remaining.argmin(axis=1)
-            remaining[np.arange(len(remaining)), order[place]] = np.inf
-        fields = map(kernels.to_vectors, (order, np.take_along_axis(shares, order, axis=0)))
-        return pa.StructArray.from_arrays(list(fields), ["clusters", "memberships"])
-
-    strongest = _from_distances(centers, pick, "clusters array<int>, memberships array<double>")
-    valid = valid_points(points, centers.shape[1]).drop(*SCORE_COLUMNS)
-    return valid.withColumn("_strongest", strongest)
+    points = valid_points(points, centers.shape[1]).drop("cluster_id", "place")
+    if not _fits_inline(centers):
+        return points.withColumn("_strongest", _strongest_in_batches(centers, places, settings))
+
+    pairs = ", ".join(f"struct(_distances[{j}] AS far, {j} AS id)" for j in range(len(centers)))
+    order = F.expr(f"slice(sort_array(array({pairs})), 1, {places}).id")
+    shares = ", ".join(f"_memberships[_order[{place}]]" for place in range(places))
+    strongest = F.expr(f"struct(_order AS clusters, array({shares}) AS memberships)")
+    ordered = _score_inline(points, centers, settings).withColumn("_order", order)
+    return with_costly_column(ordered, "_strongest", strongest)[[*points.columns, "_strongest"]]
+
+
+def _strongest_in_batches(centers: np.ndarray, places: int, settings: Settings) -> Column:
+    def strongest(distances: np.ndarray) -> pa.Array:
+        order = kernels.nearest_places(distances, places)
+        shares = np.take_along_axis(kernels.memberships(distances, settings), order, axis=0)
+        fields = [kernels.to_vectors(order), kernels.to_vectors(shares)]
+        return pa.StructArray.from_arrays(fields, ["clusters", "memberships"])
+
+    return _from_distances(centers, strongest, "clusters array<int>, memberships array<double>")
 
 
 def _from_distances(

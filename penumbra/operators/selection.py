@@ -9,17 +9,16 @@ from itertools import accumulate, product
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from penumbra.centers import as_named_matrices
 from penumbra.functions import kernels
 from penumbra.model import Model
 from penumbra.operators.blocks import Block, packed
 from penumbra.operators.evaluation import label_transitions, nearest_costs
+from penumbra.operators.preparation import feature_spread
 from penumbra.operators.sampling import generator, sample_centers
 from penumbra.operators.seeding import Outline, scout
 from penumbra.operators.training import fit_many
-from penumbra.operators.validation import NoPointsError, valid_points
 from penumbra.runtime.frames import small_table
 from penumbra.settings import DEFAULT_SEED, Settings
 
@@ -60,7 +59,7 @@ def bootstrap_stability(
 
     with packed(points, dim, "point_id", n_centers=k * n_resamples) as blocks:
         models["all"] = Model(scout(blocks, k, seed).centers(k, seed), settings)
-        resampled = blocks.with_columns(partial(_repeat_counts, names=resamples, seed=seed))
+        resampled = blocks.with_columns(partial(repeat_counts, names=resamples, seed=seed))
         refits = fit_many(resampled, models, {name: ("features", name) for name in resamples})
         centers = refits.pop("all").centers
         others = np.array([refit.centers for refit in refits.values()])
@@ -102,7 +101,8 @@ def gap_statistic(
     """
     if max_k < 1 or n_baselines < 1:
         raise ValueError("max_k and n_baselines must be at least 1")
-    box = bounding_box(points, dim)
+    spread = feature_spread(points, dim)
+    box = np.array([spread.low, spread.high])
     baselines = [f"baseline_{number}" for number in range(n_baselines)]
     counts = range(1, max_k + 1)
     runs = list(product(["features", *baselines], counts))
@@ -130,16 +130,7 @@ def gap_statistic(
     )
 
 
-def bounding_box(points: DataFrame, dim: int) -> np.ndarray:
-    """Two rows: the lowest and the highest value of each feature among the valid points."""
-    values = valid_points(points, dim).select(F.posexplode("features").alias("dim", "value"))
-    rows = values.groupBy("dim").agg(F.min("value"), F.max("value")).collect()
-    if not rows:
-        raise NoPointsError()
-    return np.array(sorted(rows)).T[1:]
-
-
-def _repeat_counts(block: Block, names: Sequence[str], seed: int) -> Block:
+def repeat_counts(block: Block, names: Sequence[str], seed: int) -> Block:
     """For each name, a Poisson(1) count per point, by inverting the distribution function."""
     draws = kernels.uniforms(block["point_id"], len(names), seed, RESAMPLING_STREAM)
     counts = np.zeros(draws.shape, dtype=np.int8)

@@ -14,7 +14,7 @@ from penumbra.functions import kernels, vectors
 from penumbra.functions.expressions import double_array, with_costly_column
 from penumbra.model import Model
 from penumbra.operators.blocks import Block, Statistic, packed
-from penumbra.operators.scoring import SCORE_COLUMNS, assign_clusters, score
+from penumbra.operators.scoring import assign_clusters, score
 from penumbra.operators.training import fit_blocks, pass_sums
 from penumbra.operators.validation import NoPointsError, valid_points
 from penumbra.runtime.frames import collect_bounded, small_table
@@ -114,11 +114,12 @@ class MembershipClassifier:
         votes = F.transform(double_array(self.shares.T), lambda s: vectors.dot("memberships", s))
         best = F.array_max("_votes")
         winner = F.array_position("_votes", best) - 1
+        scored = score(points, self.centers, self.settings, columns=["memberships"])
         return (
-            with_costly_column(score(points, self.centers, self.settings), "_votes", votes)
+            with_costly_column(scored, "_votes", votes)
             .withColumn("predicted_class", F.lit(self.classes)[winner])
             .withColumn("confidence", F.least(best, F.lit(1.0)))
-            .drop("_votes", *SCORE_COLUMNS)
+            .drop("memberships", "_votes")
         )
 
     def table(self, spark: SparkSession) -> DataFrame:

@@ -8,6 +8,7 @@ lineage does not grow with the number of passes.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Hashable, Mapping, Sequence
 from typing import TypeVar
 
@@ -19,11 +20,13 @@ from penumbra.centers import Centers, as_matrix
 from penumbra.functions import kernels
 from penumbra.functions.expressions import is_finite
 from penumbra.model import Model
-from penumbra.operators.blocks import Blocks, Statistic, packed
+from penumbra.operators.blocks import Blocks, Kernel, Statistic, packed
 from penumbra.operators.sampling import sample_centers
 from penumbra.operators.validation import NoPointsError, infer_dim, validate_points
 from penumbra.settings import DEFAULT_CLUSTER_COUNT, DEFAULT_SEED, Settings
 
+log = logging.getLogger(__name__)
+
 Name = TypeVar("Name", bound=Hashable)
 
 
@@ -71,17 +74,24 @@ def with_weights(points: DataFrame, column: str = "weight") -> DataFrame:
     return weighted.where(is_finite("weight") & (F.col("weight") > 0))
 
 
-def fit_blocks(blocks: Blocks, model: Model) -> Model:
-    """Run a model's remaining passes over packed points, failing if there are none."""
+def fit_blocks(blocks: Blocks, model: Model, kernel: Kernel | None = None) -> Model:
+    """Run a model's remaining passes over packed points, failing if there are none.
+
+    Args:
+        kernel: A variant of :func:`penumbra.functions.kernels.weighted_sums` to use instead.
+    """
     blocks.require_points()
     while not model.finished:
-        model = advance(blocks, model)
+        model = advance(blocks, model, kernel)
     return model
 
 
-def advance(blocks: Blocks, model: Model) -> Model:
+def advance(blocks: Blocks, model: Model, kernel: Kernel | None = None) -> Model:
     """Run one pass."""
-    return model.advanced(blocks.total(pass_sums(blocks, model)))
+    advanced = model.advanced(blocks.total(pass_sums(blocks, model, kernel=kernel)))
+    moved = advanced.steps[-1].moved
+    log.info("pass %d moved %d of %d centers", len(model.steps), moved.sum(), len(moved))
+    return advanced
 
 
 def fit_many(
@@ -97,20 +107,24 @@ def fit_many(
     """
     models, columns = dict(models), columns or {}
     while running := [name for name, model in models.items() if not model.finished]:
+        log.info("%d of %d models are still running", len(running), len(models))
         statistics = [pass_sums(blocks, models[name], columns.get(name)) for name in running]
         for name, sums in zip(running, blocks.totals(statistics)):
             models[name] = models[name].advanced(sums)
     return models
 
 
-def pass_sums(blocks: Blocks, model: Model, columns: Sequence[str] | None = None) -> Statistic:
+def pass_sums(
+    blocks: Blocks, model: Model, columns: Sequence[str] | None = None, kernel: Kernel | None = None
+) -> Statistic:
     """The statistic from which :meth:`Model.advanced` takes the model's next step."""
-    kernel = kernels.incomplete_sums if blocks.allow_missing else kernels.weighted_sums
+    kernel = kernel or (kernels.incomplete_sums if blocks.allow_missing else kernels.weighted_sums)
     settings = model.settings
     # Equal centers share one row of sums, or differences in the last digit would split them.
-    _, first, twin = np.unique(model.centers, axis=0, return_index=True, return_inverse=True)
+    _, firsts, kinds = np.unique(model.centers, axis=0, return_index=True, return_inverse=True)
+    first_equal = firsts[kinds.ravel()]
 
     def sums(*arrays: np.ndarray) -> np.ndarray:
-        return kernel(*arrays, settings=settings)[first[twin.ravel()]]
+        return kernel(*arrays, settings=settings)[first_equal]
 
     return Statistic(sums, model.centers, columns or blocks.point_columns)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from penumbra.operators import agreement, outliers, profiles, summaries
+from penumbra.operators import agreement, outliers, overlap, profiles, sequences, summaries
+from penumbra.operators.scoring import assign_clusters
 from penumbra.operators.training import fit
 from penumbra.plans.common import CLASSIC, points_and_centers
 from penumbra.runtime.frames import small_table
@@ -32,7 +33,7 @@ def fuzzy_covariances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each pair of the proposed clusters overlaps, to find candidates for merging."""
-    return profiles.cluster_overlap(*points_and_centers(spark, data_dir, "next"), CLASSIC)
+    return overlap.cluster_overlap(*points_and_centers(spark, data_dir, "next"), CLASSIC)
 
 
 def cluster_exemplars(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -49,6 +50,12 @@ def source_membership_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("source_id", "cluster_id", "source_name", "n_points", "mean_membership")
 
 
+def source_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a source's reading in one live cluster is followed by a reading in another."""
+    labeled = assign_clusters(*points_and_centers(spark, data_dir, "live"))
+    return sequences.cluster_transitions(labeled, "source_id", "observed_at")
+
+
 def distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points beyond the radius that covers 99% of their live cluster."""
     far = outliers.distance_outliers(*points_and_centers(spark, data_dir, "live"))

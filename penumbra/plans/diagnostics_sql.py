@@ -79,6 +79,19 @@ SOURCE_MEMBERSHIP_MIX = scoring(
     m=2,
 )
 
+SOURCE_TRANSITIONS = scoring(
+    """
+    SELECT from_cluster, cluster_id AS to_cluster, count(*) AS n_steps,
+        n_steps / sum(n_steps) OVER (PARTITION BY from_cluster) AS share
+    FROM (
+        SELECT cluster_id, lag(cluster_id) OVER (
+            PARTITION BY source_id ORDER BY observed_at, point_id) AS from_cluster
+        FROM pairs WHERE place = 1 AND source_id IS NOT NULL AND observed_at IS NOT NULL)
+    WHERE from_cluster IS NOT NULL GROUP BY 1, 2""",
+    "live",
+    m=2,
+)
+
 DISTANCE_OUTLIERS = scoring(
     f"""
     SELECT point_id, cluster_id, distance, radius

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penumbra.model import Model
-from penumbra.operators import refits, training
+from penumbra.operators import noise, refits, training
 from penumbra.operators.blocks import packed, scanned
 from penumbra.operators.evaluation import assess, cluster_sizes, label_transitions
 from penumbra.operators.grouped import fit_groups
@@ -133,6 +133,19 @@ def refit_without_outliers(
     return report.selectExpr("cluster_id", "dim", "first[dim] AS first_coord", "coord", "n_dropped")
 
 
+def fit_with_noise_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fit in which a noise cluster, at twice the typical distance, absorbs the stray points."""
+    points, start = points_and_centers(spark, data_dir, "start")
+    with packed(points, READING_DIM) as blocks:
+        plain = training.fit_blocks(blocks, Model(start, CLASSIC))
+        reach = 2 * noise.typical_distance(blocks, plain.centers)
+        refined = Model(plain.centers, replace(CLASSIC, epsilon=0.1, max_iter=10))
+        centers = noise.fit_with_noise(blocks, refined, reach).centers
+        n_points, n_noise = noise.signal_and_noise(blocks, centers, reach)
+    schema = "n_points bigint, n_noise bigint, noise_distance double"
+    return center_report(spark, centers, schema, n_points, n_noise, reach)
+
+
 def track_centers_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centers week by week, from Monday, and how far each went during the week."""
     points, start = points_and_centers(spark, data_dir, "start")

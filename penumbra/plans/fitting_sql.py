@@ -156,3 +156,21 @@ REFIT_WITHOUT_OUTLIERS = fitting(
     kept="SELECT * FROM labeled WHERE NOT far",
     **fitted("refit", centers="final", points="kept"),
 )
+
+FIT_WITH_NOISE_CLUSTER = statement(
+    per_cluster(
+        """count(*) FILTER (place = 1 AND distance <= noise_distance) AS n_points,
+        count(*) FILTER (place = 1 AND distance > noise_distance) AS n_noise, noise_distance"""
+    ),
+    valid=valid(),
+    centers=stored("start", m=2),
+    **fitted("plain"),
+    with_reach="""
+    SELECT point_id, features, 2 * sqrt(avg(distance * distance) OVER ()) AS noise_distance
+    FROM plain_pairs WHERE place = 1""",
+    **fitted(
+        centers=f"(SELECT run, cluster_id, center, {settings(2, 0.1, max_iter=10)} FROM plain)",
+        points="with_reach",
+        weight="pow(1 + membership * pow((distance + 1e-3) / (noise_distance + 1e-3), 2), -m)",
+    ),
+)

@@ -13,10 +13,11 @@ from penumbra.functions.vectors import as_columns
 from penumbra.model import Model
 from penumbra.operators import selection
 from penumbra.operators.blocks import packed, scanned
-from penumbra.operators.evaluation import assess_many
+from penumbra.operators.evaluation import assess_many, cluster_sizes
+from penumbra.operators.overlap import merge_overlapping
 from penumbra.operators.requests import check_requests
 from penumbra.operators.training import fit_many
-from penumbra.plans.common import CLASSIC, coordinates
+from penumbra.plans.common import CLASSIC, center_report, coordinates, points_and_centers
 from penumbra.runtime.frames import small_table
 from penumbra.runtime.storage import fresh_path, publishing
 from penumbra.settings import Settings
@@ -59,6 +60,19 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_overlapping_clusters(
+    spark: SparkSession, data_dir: str, max_overlap: float = 0.25
+) -> DataFrame:
+    """What is left of eight clusters after those that run together have been merged."""
+    points, start = points_and_centers(spark, data_dir, "k8")
+    with packed(points, READING_DIM, n_centers=len(start)) as blocks:
+        unfitted = Model(start, replace(CLASSIC, max_iter=20))
+        model, origins = merge_overlapping(blocks, unfitted, max_overlap)
+        sizes = cluster_sizes(blocks, model.centers)
+    merged = [",".join(map(str, clusters)) for clusters in origins]
+    return center_report(spark, model.centers, "n_points bigint, merged_from string", sizes, merged)
+
+
 def compare_fuzziness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How crisp the memberships stay, and how far apart the centers, as the fuzziness grows."""
     start = read_center_set(spark, data_dir, "start")

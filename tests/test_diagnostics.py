@@ -1,11 +1,13 @@
 import math
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from penumbra.operators import agreement, outliers, profiles, summaries
+from penumbra.operators import agreement, outliers, overlap, profiles, sequences, summaries
 from penumbra.operators.quantiles import exact_quantile
-from penumbra.runtime.frames import small_table
+from penumbra.runtime.frames import session_options, small_table
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.samples import INVALID_PAIRS, TWO_BLOBS, blobs, points_table
@@ -52,7 +54,7 @@ def test_profiles_keep_rows_for_empty_clusters_and_features(spark):
 
 def test_without_points_overlap_and_covariance_are_null(spark):
     nothing, centers = points_table(spark, INVALID_PAIRS), [[0, 0], [3, 4]]
-    assert profiles.cluster_overlap(nothing, centers).collect() == [(0, 1, 5, None, 0)]
+    assert overlap.cluster_overlap(nothing, centers).collect() == [(0, 1, 5, None, 0)]
     covariances = profiles.fuzzy_covariances(nothing, centers).collect()
     assert [row.covariance for row in covariances] == [None] * 6
 
@@ -133,3 +135,15 @@ def test_a_groups_mean_memberships_sum_to_one(spark):
     mix = sorted(profiles.membership_mix(points, [[0, 0], [9, 9]], ["sender"]).collect())
     assert [row.n_points for row in mix] == [3, 1, 0, 2]
     assert mix[0].mean_membership + mix[1].mean_membership == pytest.approx(1)
+
+
+def test_transitions_of_a_busy_sender_are_stitched_across_stretches(spark):
+    senders = ["busy" if row % 4 else f"quiet {row % 28}" for row in range(600)] + [None, "busy"]
+    times = RANDOM.integers(3, size=601).tolist() + [None]
+    clusters = RANDOM.integers(3, size=602).tolist()
+    rows = list(zip(senders, times, range(602), clusters))
+    labeled = small_table(spark, rows, "sender string, time int, point_id bigint, cluster_id int")
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = sequences.cluster_transitions(labeled, "sender", "time").collect()
+    steps = Counter((a[3], b[3]) for a, b in pairwise(sorted(rows[:600])) if a[0] == b[0])
+    assert {(row.from_cluster, row.to_cluster): row.n_steps for row in found} == steps

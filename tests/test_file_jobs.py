@@ -17,6 +17,7 @@ from penumbra import (
     score_files,
 )
 from penumbra.cli import main
+from penumbra.jobs import ingest
 from penumbra.jobs.cluster_files import finished_passes, pass_folder, read_pass_clusters
 from penumbra.jobs.ingest import read_ingested
 from penumbra.runtime.frames import session_options, small_table
@@ -158,6 +159,13 @@ def test_ingesting_again_adds_only_new_files(spark, readings, out_dir):
     assert sorted(read_ingested(spark, out_dir, "quarantine").collect())[:4] == REJECTED
 
 
+def test_many_files_make_several_loads_and_empty_ones_none(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_FILES_PER_LOAD", 2)
+    folder = write_files(tmp_path / "in", {"a": ["1"], "b": ["2"], "c": ["3"], "d": [], "e": []})
+    assert ingest_files(spark, folder, out_dir).count() == 3
+    assert outputs_in(out_dir) == ["load=0", "load=1"]
+
+
 def test_a_file_read_in_many_splits_takes_its_width_from_its_first_line(spark, tmp_path, out_dir):
     folder = write_files(tmp_path / "in", {"long.csv": ["1,2,3"] + ["1,2"] * 999})
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
@@ -185,3 +193,11 @@ def test_the_command_line_ingests_and_clusters_tables(spark, readings, tmp_path,
     assert not os.path.exists(out_dir)
     assert main(["cluster-table", str(tmp_path / "loaded/*/points"), out_dir, "--k", "2"]) == 0
     assert spark.read.parquet(f"{out_dir}/clusters").count() == 6
+
+
+def test_the_command_line_runs_plans_and_feed_jobs(spark, odd_dir, tmp_path, out_dir):
+    assert main(["plan", "write_centers", odd_dir, out_dir]) == 0
+    assert spark.read.parquet(f"{out_dir}/result").where("set_name = 'live'").count() == 5
+    feed, live = f"{odd_dir}/point_feed.parquet", f"{out_dir}/saved/set_name=live"
+    assert main(["watch-feed", "drift", feed, str(tmp_path / "feed"), "--centers", live]) == 0
+    assert "daily_drift" in outputs_in(tmp_path / "feed")

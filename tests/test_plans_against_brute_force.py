@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -158,6 +159,15 @@ def test_stability_is_reported_for_the_clusters_of_all_points(spark, odd_dir):
     assert all(0 <= row.min_jaccard <= row.mean_jaccard <= 1 for row in rows)
 
 
+def test_merging_leaves_no_pair_above_the_limit(spark, data_dir):
+    points = matrix(valid_rows(data_dir))
+    rows = selection.merge_overlapping_clusters(spark, data_dir, max_overlap=0.25).collect()
+    assert sorted(",".join(row.merged_from for row in rows[::6]).split(",")) == [*"01234567"]
+    assert [row.n_points for row in rows[::6]] == brute_force.sizes(points, centers_of(rows))
+    for a, b in combinations(brute_force.memberships(points, centers_of(rows), m=2).T, 2):
+        assert np.minimum(a, b).sum() / np.maximum(a, b).sum() <= 0.25
+
+
 def test_the_stored_points_have_clusters(spark, small_dir):
     points = matrix(valid_rows(small_dir))
     rows = selection.gap_statistic(spark, small_dir).collect()

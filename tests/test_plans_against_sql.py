@@ -1,25 +1,19 @@
 """Every plan that has SQL beside it must return the same rows, on plain and on odd tables."""
 
-import pkgutil
 from importlib import import_module
-from inspect import getmembers, isfunction, signature
+from importlib.util import find_spec
 
 import pytest
 
-from penumbra import plans
+from penumbra.cli import find_plans
 from tests.comparing import assert_matches_sql
 
 
-def plans_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if found.name.endswith("_sql"):
-            statements = vars(import_module(found.name))
-            module = import_module(found.name.removesuffix("_sql"))
-            for name, plan in getmembers(module, isfunction):
-                if name.upper() in statements and "data_dir" in signature(plan).parameters:
-                    yield pytest.param(plan, statements[name.upper()], id=name)
+def sql_of(plan) -> str | None:
+    module = f"{plan.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), plan.__name__.upper(), None)
 
 
-@pytest.mark.parametrize("plan, sql", list(plans_with_sql()))
-def test_plan_matches_its_sql(spark, data_dir, plan, sql):
-    assert_matches_sql(plan(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("plan", list(filter(sql_of, find_plans().values())))
+def test_plan_matches_its_sql(spark, data_dir, plan):
+    assert_matches_sql(plan(spark, data_dir), sql_of(plan), data_dir)

@@ -62,7 +62,7 @@ class TestScores:
         assert rows == [(0, 0, 2), (0, 1, 2), (1, 1, 1)]
 
     def test_cluster_members_keep_their_columns(self, spark):
-        points = points_table(spark, [[2], [3], None], name=("string", "abc"))
+        points = points_table(spark, [[2], [3], None], distance=("string", "abc"))
         assert scoring.cluster_members(points, [[0], [4]], 1).collect() == [(1, [3], "b")]
 
 

@@ -6,7 +6,8 @@ import pytest
 from penumbra import NoPointsError, Settings
 from penumbra.operators import supervised
 from penumbra.operators.requests import check_requests
-from penumbra.operators.selection import bootstrap_stability, gap_statistic
+from penumbra.operators.sampling import sample_centers
+from penumbra.operators.selection import bootstrap_stability, gap_statistic, repeat_counts
 from penumbra.runtime.frames import small_table
 from tests import brute_force
 from tests.samples import INVALID_PAIRS, blobs, points_table
@@ -42,6 +43,28 @@ def test_real_clusters_are_stable_and_arbitrary_cuts_are_not(spark):
     assert max(row.mean_jaccard for row in unstable) < min(row.mean_jaccard for row in stable) - 0.1
 
 
+def test_stability_equals_that_from_resamples_written_out_in_full(spark):
+    vectors = blobs(THREE_GROUPS, [90, 60, 30], spread=9)
+    points = points_table(spark, [*vectors, *INVALID_PAIRS])
+    rows = bootstrap_stability(points, 2, 3, Settings(fuzziness=2), n_resamples=4, seed=5).collect()
+
+    own = brute_force.labels(vectors, [row.center for row in rows])[:, None] == range(3)
+    draws = sorted(sample_centers(points, 2, 3, seeds=range(6, 10)).collect())
+    repeats = repeat_counts({"point_id": np.arange(len(vectors))}, "abcd", seed=5).values()
+    jaccards = []
+    for start, counts in zip(np.reshape([row.center for row in draws], (4, 3, 2)), repeats):
+        centers, _ = brute_force.fit(np.repeat(vectors, counts, axis=0), start, m=2)
+        other = brute_force.labels(vectors, centers)[:, None] == range(3)
+        jaccards.append([max((a & b).sum() / (a | b).sum() for b in other.T) for a in own.T])
+    assert [row.mean_jaccard for row in rows] == pytest.approx(np.mean(jaccards, axis=0))
+    assert [row.min_jaccard for row in rows] == pytest.approx(np.min(jaccards, axis=0))
+
+
+def test_repeat_counts_have_mean_and_variance_one():
+    [counts] = repeat_counts({"point_id": np.arange(100_000)}, ["only"], seed=1).values()
+    assert (counts.mean(), counts.var()) == pytest.approx((1, 1), abs=0.02)
+
+
 def test_requests_get_defaults_or_a_reason(spark):
     rows = [("a", "flat", None), ("b", "Flat", 2.0), ("c", "deep", 2.0), ("d", "flat", math.nan)]
     table = small_table(spark, rows, "run_name string, set_name string, fuzziness double")

@@ -66,8 +66,8 @@ def distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
 def quick_distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Distances from one matrix product, good to about 12 digits: fine for sums, not for ties.
 
-    The product expands ``|x - c|^2`` about the mean of the centers. Points so close to a center
-    that the terms cancel are measured again by :func:`distances`.
+    The product expands ``|x - c|^2`` about the mean of the centers. Where a point is so close to a
+    center that the terms cancel, that one distance is measured again directly.
     """
     origin = centers.sum(axis=0) / len(centers)
     left = np.ones((len(centers), len(points) + 2))
@@ -79,10 +79,11 @@ def quick_distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
     right[-1] = 1
 
     squares = left @ right
-    trusted = squares.min(axis=0) > CANCELLATION_LIMIT * norms
+    trusted = squares > CANCELLATION_LIMIT * norms
     if not trusted.all():
-        doubtful = np.flatnonzero(~trusted)
-        squares[:, doubtful] = np.square(distances(centers, points[:, doubtful]))
+        rows, columns = np.divmod(np.flatnonzero(~trusted), points.shape[1])
+        gaps = points.take(columns, axis=1) - centers.T.take(rows, axis=1)
+        squares[rows, columns] = np.einsum("ij,ij->j", gaps, gaps)
     return np.sqrt(squares, out=squares)
 
 
@@ -98,6 +99,7 @@ def partial_distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
 def nearest(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The position of each point's nearest center, ties going to the lowest."""
     labels = np.empty(points.shape[1], dtype=np.int64)
+    # Times a point's contenders, this gives the sum of their positions and their number.
     tally = np.array([np.arange(len(centers)), np.ones(len(centers))])
     for part in slices(points.shape[1], len(centers)):
         rough = quick_distances(centers, points[:, part])

@@ -12,6 +12,10 @@ from penumbra.operators.scoring import assign_clusters
 from penumbra.settings import Settings
 from penumbra.sinks.keyed import KeyedTable
 
+SCHEMA = (
+    "point_id bigint, cluster_id int, membership double, changed_at timestamp_ntz, change_id bigint"
+)
+
 
 class AssignmentTable:
     """Each point's cluster under fixed centers, kept current from a log of changes.
@@ -23,20 +27,14 @@ class AssignmentTable:
     def __init__(
         self, spark: SparkSession, path: str, centers: Centers, settings: Settings = Settings()
     ) -> None:
-        self._table = KeyedTable(spark, path, ["point_id"])
+        self._table = KeyedTable(spark, path, SCHEMA, ["point_id"])
         self._centers = as_matrix(centers)
         self._settings = settings
 
     def create(self, points: DataFrame) -> None:
         """Assign the valid points of a table. Any change beats these first rows."""
-        assigned = assign_clusters(points, self._centers, self._settings).selectExpr(
-            "bigint(point_id) AS point_id",
-            "cluster_id",
-            "membership",
-            "CAST(NULL AS timestamp_ntz) AS changed_at",
-            "bigint(NULL) AS change_id",
-        )
-        self._table.create(assigned)
+        assigned = assign_clusters(points, self._centers, self._settings)
+        self._table.create(assigned.select("point_id", "cluster_id", "membership"))
 
     def merge(self, changes: DataFrame) -> None:
         """Merge a batch of ``(change_id, point_id, changed_at, is_delete, features)`` rows.
@@ -67,9 +65,9 @@ class AssignmentTable:
         features = F.when(kept, F.col("features")).otherwise(double_array(self._centers[0]))
         scorable = winners.withColumns({"kept": kept, "features": features})
         return assign_clusters(scorable, self._centers, self._settings).selectExpr(
-            "bigint(point_id) AS point_id",
+            "point_id",
             "if(kept, cluster_id, NULL) AS cluster_id",
             "if(kept, membership, NULL) AS membership",
-            "CAST(changed_at AS timestamp_ntz) AS changed_at",
-            "bigint(change_id) AS change_id",
+            "changed_at",
+            "change_id",
         )

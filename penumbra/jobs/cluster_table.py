@@ -13,8 +13,8 @@ from penumbra.model import Model
 from penumbra.operators.scoring import assign_clusters, score
 from penumbra.operators.training import fit
 from penumbra.operators.validation import check_schema, invalid_points
-from penumbra.runtime.frames import run_together, small_table
-from penumbra.runtime.storage import exists, publishing
+from penumbra.runtime.frames import run_together
+from penumbra.runtime.storage import publishing, read_if_written
 from penumbra.settings import DEFAULT_CLUSTER_COUNT, DEFAULT_SEED, Settings
 
 SNAPSHOT_SCHEMAS = {
@@ -91,10 +91,7 @@ def write_snapshots(points: DataFrame, model: Model, out_dir: str) -> None:
 
 def read_snapshots(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """One table of :func:`write_snapshots`. A filter on ``iteration`` reads only those passes."""
-    path, schema = f"{out_dir}/{table}", SNAPSHOT_SCHEMAS[table]
-    if exists(spark, out_dir) and not exists(spark, path):
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_if_written(spark, f"{out_dir}/{table}", SNAPSHOT_SCHEMAS[table])
 
 
 def summarize_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:

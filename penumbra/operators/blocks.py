@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from penumbra.functions.kernels import slices, to_matrix, to_vectors
 from penumbra.operators.validation import NoPointsError, valid_points
-from penumbra.runtime.frames import cached
+from penumbra.runtime.frames import cached, session_defaults
 
 # The columns of some points by name. Each array has the points along its last axis.
 Block = dict[str, np.ndarray]
@@ -34,6 +34,8 @@ BLOCK_VALUES = 2**19
 SPREAD_PAIRS = 2**20
 # Partial sums are merged by a shuffle unless all of them together are smaller than this.
 MAX_UNMERGED_VALUES = 2**16
+# Sending a few blocks at a time lets a task compute while the next ones are on their way.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 class Statistic(NamedTuple):
@@ -157,8 +159,9 @@ def packed(
     """
     rows = scanned(points, dim, *extras, allow_missing=allow_missing)
     schema = ", ".join(["n_points bigint", *(f"`{name}` binary" for name in rows.empty)])
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    with ExitStack() as caches:
+    spark = points.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    with session_defaults(spark, SMALL_BATCHES), ExitStack() as caches:
         frame = caches.enter_context(cached(rows.map(_pack, schema)))
         n_points, n_tasks = (
             frame.selectExpr("n_points", "spark_partition_id() AS task")

@@ -1,15 +1,20 @@
 """Fitting a separate model to each group of points, for any number and size of groups.
 
-Groups are counted first. Light ones are shuffled once, into buckets of bounded size, and a task
-runs all the passes of a bucket's groups together. A heavy group is never brought into one task:
-its points stay where they are and it is fitted by distributed passes, which it shares with other
-heavy groups. Both ways run the same loop, :func:`_run_passes`.
+Groups are counted first, and then treated by size:
+
+- *Light* groups are shuffled once, into buckets of bounded size. A task then runs all the passes
+  of a bucket's groups, so the number of passes adds no shuffles.
+- A *heavy* group is never brought into one task. Its points stay where they are, and each pass
+  adds up partial sums from all tasks. A *wave* of heavy groups shares these passes.
+
+Both run the same loop, :func:`_run_passes`, on a ``(group, cluster, dim)`` stack of centers.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -30,18 +35,25 @@ from penumbra.settings import Settings
 # A group is heavy once it outgrows an even share of the work, within these limits.
 MIN_HEAVY_ROWS = 4096
 MAX_LIGHT_VALUES = 2**22
-# The center coordinates of the heavy groups that are fitted together. More groups make more waves.
+# The center coordinates of one wave. More heavy groups make more waves.
 WAVE_COORDINATES = 2**16
-# The wave number of the points that are in none.
-LIGHT = -1
-# Within a bucket, light groups are fitted in runs of about this many points.
-RUN_ROWS = 8192
+NO_WAVE = -1
+# Within a bucket, light groups are fitted together in batches of about this many points.
+BATCH_ROWS = 8192
 
 MODEL_SCHEMA = (
     "cluster_id int, center array<double>, n_points bigint, group_points bigint, passes int"
 )
 
 
+@dataclass(frozen=True)
+class _Request:
+    key: str
+    dim: int
+    k: int
+    settings: Settings
+
+
 def fit_groups(
     points: DataFrame,
     key: str,
@@ -64,82 +76,94 @@ def fit_groups(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    points = valid_points(points, dim).dropna(subset=key).select(key, "point_id", "features")
+    request = _Request(key, dim, k, settings)
     wave_size = wave_size or max(WAVE_COORDINATES // (k * dim), 1)
-    with cached(points.groupBy(key).count()) as sizes:
-        n_points = sizes.agg(F.sum("count")).first()[0] or 0
-        limit = max_light_rows or _even_share(points, n_points, max(dim, k))
-        waves, light = _route(points, sizes.where(F.col("count") > limit).select(key), wave_size)
-        models = [_fit_light(light, key, dim, k, settings, n_buckets=2 * n_points // limit + 1)]
-        for part, keys in waves:
-            model = _fit_heavy(part, keys, dim, k, settings)
-            models.append(checkpoint(model) if len(models) > 1 else model)
+    points = valid_points(points, dim).dropna(subset=key).select(key, "point_id", "features")
+
+    with cached(points.groupBy(key).agg(F.count("*").alias("size"))) as sizes:
+        limit = max_light_rows or _light_limit(sizes, request)
+        n_light = _total_size(sizes.where(F.col("size") <= limit))
+        waves, light = _route(points, sizes.where(F.col("size") > limit).select(key), wave_size)
+
+    n_buckets = 2 * n_light // limit + 1
+    models = [_fit_light(light if n_light else light.limit(0), n_buckets, request)]
+    for number, (part, keys) in enumerate(waves):
+        model = _fit_heavy(part, keys, request)
+        # Only one wave's models stay in the plan itself; those of others go to shared storage.
+        models.append(checkpoint(model) if number else model)
     return union_all(models)
 
 
+def _total_size(sizes: DataFrame) -> int:
+    return sizes.agg(F.sum("size")).first()[0] or 0
+
+
+def _light_limit(sizes: DataFrame, request: _Request) -> int:
+    even_share = _total_size(sizes) // (2 * sizes.sparkSession.sparkContext.defaultParallelism)
+    fits_in_memory = max(MAX_LIGHT_VALUES // max(request.dim, request.k), 1)
+    return min(max(even_share, MIN_HEAVY_ROWS), fits_in_memory)
+
+
 def _route(
     points: DataFrame, heavy_keys: DataFrame, wave_size: int
 ) -> tuple[Iterable[tuple[DataFrame, pa.Table]], DataFrame]:
-    """Split off the heavy groups. Returns each wave's points and keys, and the light points."""
+    """Return each wave's keys with a table that includes its points, and the light points."""
     [key] = heavy_keys.columns
-    first = heavy_keys.limit(wave_size + 1).toArrow()
-    if first.num_rows == 0:
+    first_wave = heavy_keys.limit(wave_size + 1).toArrow()
+    if first_wave.num_rows == 0:
         return [], points
-    if first.num_rows <= wave_size:
-        listed = F.broadcast(points.sparkSession.createDataFrame(first))
-        return [(points, first)], points.join(listed, key, "left_anti")
+    if first_wave.num_rows <= wave_size:
+        listed = F.broadcast(points.sparkSession.createDataFrame(first_wave))
+        return [(points, first_wave)], points.join(listed, key, "left_anti")
 
     n_waves = math.ceil(heavy_keys.count() / wave_size)
     plan = checkpoint(heavy_keys.withColumn("wave", F.pmod(F.hash(key), F.lit(n_waves))))
     routed = lookup_join(points, plan, key, spread_by="point_id", how="left")
-    parts = dict(stored_parts(routed.fillna(LIGHT, "wave"), "wave"))
-    light = parts.pop(LIGHT, points.limit(0))
+    parts = dict(stored_parts(routed.fillna(NO_WAVE, "wave"), "wave"))
+    light = parts.pop(NO_WAVE, points.limit(0))
     keys = (plan.where(F.col("wave") == wave).select(key).toArrow() for wave in parts)
     return zip(parts.values(), keys), light
 
 
-def _even_share(points: DataFrame, n_points: int, values_per_point: int) -> int:
-    share = n_points // (2 * points.sparkSession.sparkContext.defaultParallelism)
-    return max(min(max(share, MIN_HEAVY_ROWS), MAX_LIGHT_VALUES // values_per_point), 1)
-
-
-def _fit_light(
-    points: DataFrame, key: str, dim: int, k: int, settings: Settings, n_buckets: int
-) -> DataFrame:
-    def fit_run(rows: pa.RecordBatch) -> pa.Table:
-        keys = rows[key].dictionary_encode()
-        block = {
-            "features": kernels.to_matrix(rows["features"], dim),
-            "group": keys.indices.to_numpy(),
-            "point_id": rows["point_id"].to_numpy(),
-        }
-        starts = _starts(block, len(keys.dictionary), k)
-        return _run_passes(lambda sums: sums.over(block), starts, settings, key, keys.dictionary)
+def _fit_light(points: DataFrame, n_buckets: int, request: _Request) -> DataFrame:
+    key = request.key
 
     def fit_bucket(bucket: pa.Table) -> pa.Table:
-        groups = bucket[key].combine_chunks().dictionary_encode().indices.to_numpy()
-        [rows] = bucket.take(np.argsort(groups, kind="stable")).combine_chunks().to_batches()
-        firsts = np.append(0, np.cumsum(np.bincount(groups))[:-1])
-        cuts = [*firsts[np.unique(firsts // RUN_ROWS, return_index=True)[1]], len(groups)]
-        return pa.concat_tables(fit_run(rows[start:end]) for start, end in pairwise(cuts))
+        return pa.concat_tables(_fit_batch(rows, request) for rows in _whole_groups(bucket, key))
 
     schema = f"`{key}` {points.schema[key].dataType.simpleString()}, {MODEL_SCHEMA}"
     buckets = points.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(n_buckets)))
     return buckets.groupBy("bucket").applyInArrow(fit_bucket, schema)
 
 
-def _fit_heavy(
-    points: DataFrame, wave: pa.Table, dim: int, k: int, settings: Settings
-) -> DataFrame:
-    spark, [key] = points.sparkSession, wave.column_names
-    numbers = pa.array(np.arange(wave.num_rows, dtype=np.int32))
-    numbering = spark.createDataFrame(wave.append_column("_group", numbers))
-    numbered = points.join(F.broadcast(numbering), key).selectExpr(
-        "features", "point_id", "_group AS group"
-    )
-    with packed(numbered, dim, "group", "point_id", n_centers=k) as blocks:
-        starts = _starts(_first_distinct(blocks, wave.num_rows, k), wave.num_rows, k)
-        return spark.createDataFrame(_run_passes(blocks.total, starts, settings, key, wave[key]))
+def _whole_groups(bucket: pa.Table, key: str) -> Iterator[pa.RecordBatch]:
+    """Cut a bucket into batches of about ``BATCH_ROWS`` rows, without splitting a group."""
+    groups = bucket[key].combine_chunks().dictionary_encode().indices.to_numpy()
+    [rows] = bucket.take(np.argsort(groups, kind="stable")).combine_chunks().to_batches()
+    sizes = np.bincount(groups)
+    group_starts = np.cumsum(sizes) - sizes
+    _, leading = np.unique(group_starts // BATCH_ROWS, return_index=True)
+    for start, end in pairwise([*group_starts[leading], len(groups)]):
+        yield rows[start:end]
+
+
+def _fit_batch(rows: pa.RecordBatch, request: _Request) -> pa.Table:
+    keys = rows[request.key].dictionary_encode()
+    block = {
+        "features": kernels.to_matrix(rows["features"], request.dim),
+        "group": keys.indices.to_numpy().astype(np.int64),
+        "point_id": rows["point_id"].to_numpy(),
+    }
+    return _run_passes(lambda statistic: statistic.over(block), block, keys.dictionary, request)
+
+
+def _fit_heavy(points: DataFrame, wave: pa.Table, request: _Request) -> DataFrame:
+    spark, key = points.sparkSession, request.key
+    numbers = spark.createDataFrame(wave.append_column("_group", pa.array(range(wave.num_rows))))
+    numbered = points.join(F.broadcast(numbers), key).drop(key).withColumnRenamed("_group", "group")
+    with packed(numbered, request.dim, "group", "point_id", n_centers=request.k) as blocks:
+        firsts = _first_distinct(blocks, wave.num_rows, request.k)
+        return spark.createDataFrame(_run_passes(blocks.total, firsts, wave[key], request))
 
 
 def _first_distinct(blocks: Blocks, n_groups: int, k: int) -> Block:
@@ -156,10 +180,9 @@ def _first_distinct(blocks: Blocks, n_groups: int, k: int) -> Block:
             }
         )
 
-    schema = "group int, point_id bigint, features array<double>"
     place = F.row_number().over(Window.partitionBy("group").orderBy("point_id"))
     firsts = (
-        blocks.map(block_firsts, schema)
+        blocks.map(block_firsts, "group bigint, point_id bigint, features array<double>")
         .groupBy("group", "features")
         .agg(F.min("point_id").alias("point_id"))
         .withColumn("place", place)
@@ -169,31 +192,24 @@ def _first_distinct(blocks: Blocks, n_groups: int, k: int) -> Block:
     return {name: np.array([row[name] for row in rows]).T for name in blocks.empty}
 
 
-def _starts(block: Block, n_groups: int, k: int) -> np.ndarray:
-    """A ``(group, cluster, dim)`` stack of starting centers. Unused places lie at infinity."""
-    points, groups = block["features"], block["group"]
-    starts = np.full((n_groups, k, len(points)), np.inf)
-    for cluster, rows in enumerate(kernels.first_distinct(points, groups, block["point_id"], k)):
-        starts[groups[rows], cluster] = points[:, rows].T
-    return starts
-
-
 def _run_passes(
-    total: Callable[[Statistic], np.ndarray],
-    centers: np.ndarray,
-    settings: Settings,
-    key: str,
-    keys: pa.Array,
+    total: Callable[[Statistic], np.ndarray], seeds: Block, keys: pa.Array, request: _Request
 ) -> pa.Table:
-    """Fit a stack of groups, given a way to total a statistic over their points."""
-    columns = ("features", "group")
+    """Fit the groups numbered as in ``keys``, and return their rows of the result.
+
+    Args:
+        total: Adds up a statistic over all the points of these groups.
+        seeds: Points that include each group's first ``k`` different ones.
+    """
+    centers = _starting_centers(seeds, len(keys), request.k)
     used = np.isfinite(centers[..., 0])
-    running = np.ones(len(centers), dtype=bool)
-    passes = np.zeros(len(centers), dtype=np.int32)
-    for _ in range(settings.max_iter):
-        sums = total(Statistic(partial(_group_sums, settings=settings), centers, columns))
+    running = np.ones(len(keys), dtype=bool)
+    passes = np.zeros(len(keys), dtype=np.int32)
+    columns, group_sums = ("features", "group"), partial(_group_sums, settings=request.settings)
+    for _ in range(request.settings.max_iter):
+        sums = total(Statistic(group_sums, centers, columns)).reshape(*used.shape, -1)
         with np.errstate(invalid="ignore"):
-            step = Step.from_sums(centers, sums.reshape(*used.shape, -1), settings)
+            step = Step.from_sums(centers, sums, request.settings)
         moved = step.moved & used & running[:, None]
         centers = np.where(moved[..., None], step.candidates, centers)
         running = moved.any(axis=1)
@@ -205,7 +221,7 @@ def _run_passes(
     groups, clusters = np.nonzero(used)
     return pa.table(
         {
-            key: keys.take(groups),
+            request.key: keys.take(groups),
             "cluster_id": clusters.astype(np.int32),
             "center": kernels.to_vectors(centers[used].T),
             "n_points": sizes[used],
@@ -215,11 +231,21 @@ def _run_passes(
     )
 
 
+def _starting_centers(seeds: Block, n_groups: int, k: int) -> np.ndarray:
+    """The places that a group cannot fill lie at infinity, where they attract no point."""
+    points, groups = seeds["features"], seeds["group"]
+    centers = np.full((n_groups, k, len(points)), np.inf)
+    for cluster, rows in enumerate(kernels.first_distinct(points, groups, seeds["point_id"], k)):
+        centers[groups[rows], cluster] = points[:, rows].T
+    return centers
+
+
 def _group_distances(centers: np.ndarray, points: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """The distances from each point to the centers of its own group."""
-    squares, gaps = np.zeros((2, centers.shape[1], len(groups)))
+    squares = np.zeros((centers.shape[1], len(groups)))
     for coords, values in zip(centers.T, points):
-        np.subtract(values, coords.take(groups, axis=1, out=gaps, mode="clip"), out=gaps)
+        gaps = coords.take(groups, axis=1)
+        gaps -= values
         squares += np.square(gaps, out=gaps)
     return np.sqrt(squares, out=squares)
 
@@ -227,14 +253,12 @@ def _group_distances(centers: np.ndarray, points: np.ndarray, groups: np.ndarray
 def _group_sums(
     centers: np.ndarray, points: np.ndarray, groups: np.ndarray, settings: Settings
 ) -> np.ndarray:
-    order = np.argsort(groups, kind="stable")
-    points, groups = points.take(order, axis=1), groups[order].astype(np.intp)
+    """The weighted sums, with one row per group and cluster."""
+    n_groups, k, _ = centers.shape
     weights = kernels.fit_weights(_group_distances(centers, points, groups), settings)
-    firsts = np.flatnonzero(np.diff(groups, prepend=-1))
-    terms = [np.add.reduceat(weights * values, firsts, axis=1) for values in (*points, 1.0)]
-    sums = np.zeros((*centers.shape[:2], len(terms)))
-    sums[groups[firsts]] = np.array(terms).T
-    return sums.reshape(-1, len(terms))
+    rows = (groups * k + np.arange(k)[:, None]).ravel()
+    terms = (weights * values for values in (*points, 1.0))
+    return np.column_stack([np.bincount(rows, term.ravel(), n_groups * k) for term in terms])
 
 
 def _group_sizes(centers: np.ndarray, points: np.ndarray, groups: np.ndarray) -> np.ndarray:

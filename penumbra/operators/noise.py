@@ -28,8 +28,8 @@ def typical_distance(blocks: Blocks, centers: np.ndarray) -> float:
 
 def fit_with_noise(blocks: Blocks, model: Model, noise_distance: float) -> Model:
     """Run a model's remaining passes beside a noise cluster."""
-    if not 0 <= noise_distance < math.inf:
-        raise ValueError(f"noise_distance must be finite and at least 0, not {noise_distance}")
+    if not noise_distance >= 0:
+        raise ValueError(f"noise_distance must be at least 0, not {noise_distance}")
     return fit_blocks(blocks, model, partial(_sums_beside_noise, noise_distance=noise_distance))
 
 

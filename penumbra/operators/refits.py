@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -13,7 +12,7 @@ from penumbra.centers import Centers, as_matrix
 from penumbra.model import Model
 from penumbra.operators.blocks import packed
 from penumbra.operators.outliers import DEFAULT_COVERAGE, cluster_radii, flag_beyond
-from penumbra.operators.sampling import sample_points
+from penumbra.operators.summaries import ring_sample
 from penumbra.operators.training import fit, fit_blocks
 from penumbra.operators.validation import valid_points
 from penumbra.runtime.storage import scratch, stored_parts
@@ -27,19 +26,18 @@ def fit_from_sample(
     start: Centers,
     settings: Settings,
     *,
-    max_share: float,
     max_points: int,
+    max_share: float = 1.0,
     seed: int = DEFAULT_SEED,
 ) -> tuple[Model, int]:
-    """Fit a uniform sample of the valid points. Returns the model and the size of the sample.
+    """Fit a random sample of the valid points. Returns the model and the size of the sample.
 
-    The table is scanned twice, to count and to sample; the passes then cost the same at any scale.
+    The sample is stratified by distance from the starting centers and weighted to match, so rare
+    far points have their say. It takes two scans; the passes then cost the same at any scale.
     """
     start = as_matrix(start)
-    valid = valid_points(points, start.shape[1]).select("point_id", "features")
-    n_points = valid.count()
-    size = min(math.ceil(n_points * max_share), max_points)
-    with packed(sample_points(valid, n_points, size, seed), start.shape[1]) as blocks:
+    sample = ring_sample(points, start, max_points, max_share=max_share, seed=seed)
+    with packed(sample, start.shape[1], "weight") as blocks:
         return fit_blocks(blocks, Model(start, settings)), blocks.n_points
 
 

@@ -1,4 +1,4 @@
-"""Repeatable uniform samples of exact size.
+"""Repeatable uniform draws of starting centers.
 
 Randomness comes from hashing ``point_id``, so a seed picks the same points whatever the row order,
 the partitioning, or the tasks that had to be retried.
@@ -6,14 +6,12 @@ the partitioning, or the tasks that had to be retried.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from penumbra.functions.expressions import uniform
 from penumbra.operators.validation import NoPointsError, valid_points
 from penumbra.runtime.frames import MAX_COLLECTED_ROWS, small_table
 from penumbra.settings import DEFAULT_CLUSTER_COUNT, DEFAULT_SEED
@@ -27,19 +25,6 @@ def generator(seed: int) -> np.random.Generator:
     return np.random.default_rng(seed % 2**64)
 
 
-def safe_rate(wanted: int, available: int) -> float:
-    """A sampling rate that yields fewer than ``wanted`` rows with a chance below 1e-12."""
-    return min((wanted + 8 * math.sqrt(wanted) + 32) / max(available, 1), 1.0)
-
-
-def sample_points(points: DataFrame, n_points: int, size: int, seed: int) -> DataFrame:
-    """Draw ``size`` different rows from a table that is known to have ``n_points``."""
-    if size > MAX_BUCKET_ROWS:
-        raise ValueError(f"a sample of exact size may have at most {MAX_BUCKET_ROWS} points")
-    ticket = uniform(seed, "point_id")
-    return points.where(ticket < safe_rate(size, n_points)).orderBy(ticket, "point_id").limit(size)
-
-
 def sample_centers(
     points: DataFrame,
     dim: int,
@@ -70,6 +55,8 @@ def sample_centers(
             ranks = _draw_ranks(int(sizes.sum()), k, seeds, replace)
         holder = np.searchsorted(np.cumsum(sizes), ranks, side="right")
         offsets = ranks - _first_ranks(sizes)[holder]
+
+        # Narrow the pool to the buckets that hold a draw, and restate the ranks within it.
         chosen, place = np.unique(holder, return_inverse=True)
         pool = pool.where(f"bucket IN ({', '.join(f'{bucket}L' for bucket in buckets[chosen])})")
         ranks = _first_ranks(sizes[chosen])[place] + offsets

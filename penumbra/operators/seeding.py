@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from penumbra.centers import Centers, as_matrix
 from penumbra.functions import kernels
+from penumbra.model import Step
 from penumbra.operators.blocks import Block, Blocks, Statistic
 from penumbra.operators.evaluation import cluster_sizes
 from penumbra.operators.sampling import generator
 from penumbra.operators.validation import NoPointsError, valid_points
 from penumbra.runtime.frames import first_rows
-from penumbra.settings import DEFAULT_SEED
+from penumbra.settings import DEFAULT_SEED, Settings
 
 SWEEPS = 4
 MIN_PICKS_PER_SWEEP = 40
@@ -49,31 +50,33 @@ class Outline:
     means: np.ndarray
     sizes: np.ndarray
 
-    def centers(self, k: int, seed: int = DEFAULT_SEED, restarts: int = RESTARTS) -> np.ndarray:
-        """Condense the cells to ``k`` centers, or one per cell if fewer, by weighted k-means."""
+    def centers(self, k: int, seed: int = DEFAULT_SEED) -> np.ndarray:
+        """The best of several tries to :func:`condense` the cells to ``k`` centers."""
         random = generator(seed)
-        tries = (self._settle(self._scatter(k, random)) for _ in range(restarts))
-        return min(tries, key=lambda centers: self._costs(centers).sum())
-
-    def _costs(self, centers: np.ndarray) -> np.ndarray:
-        return self.sizes * kernels.distances(centers, self.means.T).min(axis=0) ** 2
-
-    def _scatter(self, k: int, random: np.random.Generator) -> np.ndarray:
-        chosen, odds = [], self.sizes
-        for _ in range(min(k, len(self.means))):
-            chosen.append(np.argmax(odds / random.exponential(size=len(odds))))
-            newest = self._costs(self.means[chosen[-1:]])
-            odds = np.minimum(odds, newest) if len(chosen) > 1 else newest
-        return self.means[chosen]
-
-    def _settle(self, centers: np.ndarray) -> np.ndarray:
-        for _ in range(LLOYD_STEPS):
-            totals, sizes = np.hsplit(_cell_sums(centers, self.means.T, self.sizes), [-1])
-            means = np.divide(totals, sizes, out=centers.copy(), where=sizes > 0)
-            if np.array_equal(means, centers):
-                break
-            centers = means
-        return centers
+        tries = (condense(self.means, self.sizes, k, random) for _ in range(RESTARTS))
+        return min(tries, key=self._cost)
+
+    def _cost(self, centers: np.ndarray) -> float:
+        return self.sizes @ np.square(kernels.nearest_distances(centers, self.means.T))
+
+
+def condense(
+    means: np.ndarray, sizes: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Reduce a few weighted vectors to ``k`` centers, or one each if fewer, by k-means++."""
+    chosen, odds, gaps = [], sizes, np.inf
+    for _ in range(min(k, len(means))):
+        chosen.append(np.argmax(odds / random.exponential(size=len(odds))))
+        gaps = np.minimum(gaps, np.linalg.norm(means - means[chosen[-1]], axis=1))
+        odds = sizes * np.square(gaps)
+
+    centers = means[chosen]
+    for _ in range(LLOYD_STEPS):
+        step = Step.from_sums(centers, _cell_sums(centers, means.T, sizes), Settings(epsilon=0))
+        if not step.moved.any():
+            break
+        centers = step.after
+    return centers
 
 
 def scout(blocks: Blocks, k: int, seed: int = DEFAULT_SEED) -> Outline:
@@ -118,6 +121,7 @@ def spread_seeds(blocks: Blocks, k: int, seed: int = DEFAULT_SEED) -> tuple[list
         .agg(F.min(F.struct("distance", "point_id", "features")).alias("point"))
     )
     snapped = {tuple(point.features): point.point_id for _, point in sorted(nearest.collect())}
+    # Should two centers have the same nearest point, other picked points make up the number.
     spares = (pick for pick in outline.point_ids.items() if pick[0] not in snapped)
     features, point_ids = zip(*[*snapped.items(), *spares][:k])
     return list(point_ids), np.array(features)
@@ -143,9 +147,8 @@ def _highest(blocks: Blocks, score_block: Callable[[Block], np.ndarray], count:
 
     def block_leaders(block: Block) -> pa.RecordBatch:
         scores, ids = score_block(block), block["point_id"].astype(np.int64)
-        bar = np.partition(scores, -min(count, len(scores)))[-min(count, len(scores))]
-        close = np.flatnonzero(scores >= bar)
-        best = close[np.lexsort((ids[close], -scores[close]))[:count]]
+        contenders = np.flatnonzero(scores >= np.sort(scores)[-count:][0])
+        best = contenders[np.lexsort((ids[contenders], -scores[contenders]))[:count]]
         features = kernels.to_vectors(block["features"][:, best])
         return pa.record_batch({"score": scores[best], "point_id": ids[best], "features": features})
 

@@ -17,7 +17,7 @@ from penumbra.operators.blocks import Block, packed
 from penumbra.operators.evaluation import label_transitions, nearest_costs
 from penumbra.operators.preparation import feature_spread
 from penumbra.operators.sampling import generator, sample_centers
-from penumbra.operators.seeding import Outline, scout
+from penumbra.operators.seeding import condense, scout
 from penumbra.operators.training import fit_many
 from penumbra.runtime.frames import small_table
 from penumbra.settings import DEFAULT_SEED, Settings
@@ -149,4 +149,4 @@ def _box_points(block: Block, names: Sequence[str], box: np.ndarray, seed: int)
 def _box_start(box: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Starting centers for uniform points, which need no scan since their distribution is known."""
     means = random.uniform(*box, (BOX_OUTLINE_SIZE, box.shape[1]))
-    return Outline({}, means, np.ones(BOX_OUTLINE_SIZE)).centers(k, restarts=1)
+    return condense(means, np.ones(BOX_OUTLINE_SIZE), k, random)

@@ -7,6 +7,7 @@ distances thus get strata of their own, instead of being hit or missed by chance
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -20,7 +21,6 @@ from penumbra.centers import MAX_COORDINATES, Centers, as_matrix
 from penumbra.functions import kernels
 from penumbra.functions.expressions import uniform
 from penumbra.operators.blocks import Statistic, packed, scanned
-from penumbra.operators.sampling import safe_rate
 from penumbra.operators.scoring import score
 from penumbra.operators.seeding import OUTLINE_SIZE, scout
 from penumbra.runtime.frames import collect_bounded, small_table
@@ -38,8 +38,6 @@ def compress_points(points: DataFrame, dim: int, size: int, seed: int = DEFAULT_
     The weights add up to the number of valid points, and the weighted objective of any centers is
     an unbiased estimate of the full one.
     """
-    if size < 1:
-        raise ValueError(f"size must be at least 1, not {size}")
     n_cells = min(max(size // VECTORS_PER_CELL, 1), MAX_CELLS)
     cells = np.zeros((1, dim))
     with packed(points, dim, "point_id", n_centers=OUTLINE_SIZE) as blocks:
@@ -53,26 +51,30 @@ def ring_sample(
     centers: Centers,
     size: int,
     *,
+    max_share: float = 1.0,
     per_cluster: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A stratified sample as ``(cluster_id, point_id, features, weight)``, from two scans.
 
-    The weights of a cluster's rows add up to its number of points.
+    A row's weight is the number of points that it stands for.
 
     Args:
-        size: The most rows in all or, with ``per_cluster``, for each cluster. If there are no more
-            points than that, all are kept.
+        size: The number of rows, unless there are too few points.
+        max_share: The largest share of the points to take; a fraction of a point counts as one.
+        per_cluster: Apply both limits to each cluster by itself.
     """
+    if size < 1 or not 0 < max_share <= 1:
+        raise ValueError("size must be at least 1, and max_share above 0 and at most 1")
     ring = F.expr("floor(2 * log2(least(greatest(distance, 1e-300), 1e300)))")
     ringed = score(points, centers).select("cluster_id", "point_id", "features", ring.alias("ring"))
     counts = collect_bounded(ringed.groupBy("cluster_id", "ring").count(), "rings")
     quotas = small_table(
         points.sparkSession,
-        _allot(counts, size, per_cluster),
+        _allot(counts, size, max_share, per_cluster),
         "cluster_id int, ring bigint, stratum bigint, n_points bigint, quota bigint, rate double",
     )
-    stratum = Window.partitionBy("cluster_id", "stratum")
+    stratum = Window.partitionBy(["cluster_id", "stratum"] if per_cluster else "stratum")
     ticket = uniform(seed, size, "point_id")
     return (
         ringed.join(F.broadcast(quotas), ["cluster_id", "ring"])
@@ -112,42 +114,53 @@ def silhouette_estimate(
     )
 
 
-def _allot(counts: list[Row], size: int, per_cluster: bool) -> Iterator[tuple]:
+def _allot(counts: list[Row], size: int, max_share: float, per_cluster: bool) -> Iterator[tuple]:
     """Yield each ring with its stratum, and that stratum's size, quota and sampling rate."""
-    table = pd.DataFrame(counts, columns=["cluster_id", "ring", "count"])
-    for _, rings in table.groupby(table["cluster_id"] * per_cluster):
+    table = pd.DataFrame(sorted(counts), columns=["cluster_id", "ring", "count"])
+    pools = table["cluster_id"] if per_cluster else np.zeros(len(table))
+    for _, rings in table.groupby(pools):
+        budget = min(size, math.ceil(max_share * rings["count"].sum()))
         rings = rings.assign(
-            stratum=_strata(rings, size // 2),
+            stratum=_strata(rings, budget // 2),
             cost=rings["count"] * 2.0 ** (rings["ring"] - rings["ring"].max()),
         )
-        strata = rings.groupby(["cluster_id", "stratum"])[["count", "cost"]].sum()
-        if len(strata) > size:
-            raise ValueError(f"{size} rows cannot stand for {len(strata)} clusters")
-        # A stratum's claim rests half on its number of points and half on their squared distance.
-        quotas = _share_out(size, (strata / strata.sum()).sum(axis=1), strata["count"])
+        strata = rings.groupby("stratum")[["count", "cost"]].sum()
+        quotas = _share_out(budget, strata)
         for cluster, ring, stratum in zip(rings["cluster_id"], rings["ring"], rings["stratum"]):
-            n_points, quota = strata["count"][cluster, stratum], quotas[cluster, stratum]
-            yield cluster, ring, stratum, n_points, quota, safe_rate(quota, n_points)
+            n_points, quota = strata["count"][stratum], quotas[stratum]
+            yield cluster, ring, stratum, n_points, quota, _safe_rate(quota, n_points)
 
 
 def _strata(rings: pd.DataFrame, limit: int) -> pd.Series:
-    """Number each cluster's rings from the outside in, merging the innermost to keep to a limit."""
+    """Number the rings, merging each cluster's innermost so as to keep within ``limit`` numbers.
+
+    If there are more clusters than that, everything is one stratum.
+    """
     depth = rings.groupby("cluster_id")["ring"].rank(ascending=False).astype(int)
-    deepest = max(np.searchsorted(np.cumsum(np.bincount(depth)), limit, side="right") - 1, 1)
-    return depth.clip(upper=deepest)
-
-
-def _share_out(size: int, claims: pd.Series, limits: pd.Series) -> pd.Series:
-    """Give each stratum one row and the rest by claim, passing on what exceeds its limit."""
-    quotas = limits.clip(upper=1)
-    while (spare := size - quotas.sum()) and (has_room := quotas < limits).any():
-        extra = (spare * claims * has_room / claims[has_room].sum()).astype(int)
-        if not extra.any():
-            extra = has_room & (has_room.cumsum() <= spare)
-        quotas = (quotas + extra).clip(upper=limits)
+    strata_down_to = np.cumsum(np.bincount(depth))
+    deepest = np.searchsorted(strata_down_to, limit, side="right") - 1
+    return rings["cluster_id"] * deepest + depth.clip(upper=deepest)
+
+
+def _share_out(budget: int, strata: pd.DataFrame) -> pd.Series:
+    """Give each stratum one row, and the rest half by its ``count`` and half by its ``cost``.
+
+    What a stratum has too few points for is shared out again among the others.
+    """
+    quotas = strata["count"].clip(upper=1)
+    while spare := budget - quotas.sum():
+        unfilled = strata[quotas < strata["count"]]
+        due = spare * (unfilled / unfilled.sum()).mean(axis=1)
+        extra = np.floor(due) if due.max() >= 1 else np.ceil(due.nlargest(spare))
+        quotas = quotas.add(extra, fill_value=0).clip(upper=strata["count"]).astype(int)
     return quotas
 
 
+def _safe_rate(wanted: int, available: int) -> float:
+    """A sampling rate that yields fewer than ``wanted`` rows with a chance below 1e-12."""
+    return min((wanted + 8 * math.sqrt(wanted) + 32) / available, 1.0)
+
+
 def _silhouette_sums(
     centers: np.ndarray,
     points: np.ndarray,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from typing import Any
 
@@ -79,6 +79,11 @@ def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
+def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> AbstractContextManager[None]:
+    """As :func:`session_options`, for those options that the session has not set itself."""
+    return session_options(spark, {key: spark.conf.get(key, defaults[key]) for key in defaults})
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:

@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from penumbra.runtime.frames import small_table
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -140,6 +142,15 @@ def write_once(frame: DataFrame, path: str) -> None:
             frame.write.parquet(draft)
 
 
+def read_if_written(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Read a table that is empty for as long as its folder does not exist."""
+    if not exists(spark, path):
+        return small_table(spark, [], schema)
+    return spark.read.load(path, file_format, schema)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small JSON document to a file that must not exist yet."""
     file_system, location = _locate(spark, path)

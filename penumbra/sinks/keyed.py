@@ -7,7 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from penumbra.runtime.frames import small_table
 from penumbra.runtime.storage import numbered_folders, publishing
 
 
@@ -23,59 +25,57 @@ class KeyedTable:
 
     spark: SparkSession
     path: str
+    schema: str
     keys: Sequence[str]
     compact_every: int = 16
 
     @property
-    def version(self) -> int | None:
-        """The number of the last batch merged, or None if nothing has been written."""
-        return max(self._versions("snapshots") + self._versions("batches"), default=None)
+    def version(self) -> int:
+        """The number of the last batch merged, or -1 if nothing has been written."""
+        return max(self._versions("snapshots") + self._versions("batches"), default=-1)
 
-    def create(self, rows: DataFrame, version: int = 0) -> None:
-        """Write the first contents of the table, which must not exist yet."""
-        if self.version is not None:
+    def create(self, rows: DataFrame) -> None:
+        """Write the first contents of the table, which must not exist yet, as version 0."""
+        if self.version >= 0:
             raise FileExistsError(f"table {self.path} already exists")
-        self._publish("snapshots", version, rows)
+        self._publish("snapshots", 0, rows)
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert or replace rows, at most one per key. False means that this was a replay."""
-        if (latest := self.version) is not None and version <= latest:
+        if version <= self.version:
             return False
         self._publish("batches", version, rows)
-        if len(self._unfolded()[1]) >= self.compact_every:
+        _, batches = self._current_folders()
+        if len(batches) >= self.compact_every:
             self._publish("snapshots", version, self.read())
         return True
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, batches = self._unfolded()
-        if not snapshot and not batches:
-            raise FileNotFoundError(f"table {self.path} has not been written yet")
-        if not batches:
-            return self._load("snapshots", snapshot).drop("version")
-
+        snapshots, batches = self._current_folders()
+        older = self._load("snapshots", snapshots).drop("version")
         changes = self._load("batches", batches)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        latest = latest.drop("_age", "version")
-        if not snapshot:
-            return latest
-        older = self._load("snapshots", snapshot).drop("version")
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+        latest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "version")
         same_key = [older[key].eqNullSafe(changes[key]) for key in self.keys]
-        return older.join(changes, same_key, "left_anti").unionByName(latest)
+        return older.join(changes, same_key, "left_anti").union(latest)
 
     def _versions(self, kind: str) -> list[int]:
         return numbered_folders(self.spark, f"{self.path}/{kind}", "version")
 
-    def _unfolded(self) -> tuple[list[int], list[int]]:
+    def _current_folders(self) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches that came after it."""
-        snapshot = self._versions("snapshots")[-1:]
-        return snapshot, [batch for batch in self._versions("batches") if [batch] > snapshot]
+        snapshots = self._versions("snapshots")[-1:]
+        folded = max(snapshots, default=-1)
+        return snapshots, [batch for batch in self._versions("batches") if batch > folded]
 
     def _load(self, kind: str, versions: list[int]) -> DataFrame:
-        folders = (f"{self.path}/{kind}/version={version}" for version in versions)
-        return self.spark.read.option("basePath", f"{self.path}/{kind}").parquet(*folders)
+        base, schema = f"{self.path}/{kind}", f"{self.schema}, version bigint"
+        if not versions:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/version={version}" for version in versions))
 
     def _publish(self, kind: str, version: int, rows: DataFrame) -> None:
         with publishing(self.spark, f"{self.path}/{kind}/version={version}") as draft:
-            rows.write.parquet(draft)
+            rows.to(StructType.fromDDL(self.schema)).write.parquet(draft)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from penumbra.runtime.frames import session_options
+from penumbra.runtime.frames import session_defaults, session_options
 from penumbra.sinks.keyed import KeyedTable
 from penumbra.sources.tables import SCHEMAS
 
 # Used unless the session sets its own: state on disk rather than on the heap, saved as changes.
-STATE_STORE_DEFAULTS = {
+STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -42,6 +43,14 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+class TableSpec(NamedTuple):
+    """A keyed table that a job maintains."""
+
+    name: str
+    schema: str
+    keys: Sequence[str]
+
+
 @dataclass(frozen=True)
 class StreamContext:
     """The home and the run options of one streaming job.
@@ -67,9 +76,9 @@ class StreamContext:
         """Where one of the job's outputs lies."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def table(self, spec: TableSpec) -> KeyedTable:
         """One of the job's keyed tables."""
-        return KeyedTable(self.spark, self.path(name), keys)
+        return KeyedTable(self.spark, self.path(spec.name), spec.schema, spec.keys)
 
     def first_deliveries(self, points: DataFrame) -> DataFrame:
         """Let each ``point_id`` through once.
@@ -91,15 +100,16 @@ class StreamContext:
         """Append rows, each exactly once, to a Parquet table."""
         return self._start(name, rows.writeStream.format("parquet").option("path", self.path(name)))
 
-    def upsert(self, name: str, keys: Sequence[str], aggregates: DataFrame) -> StreamingQuery:
+    def upsert(self, spec: TableSpec, aggregates: DataFrame) -> StreamingQuery:
         """After each batch, merge the rows of an aggregation that changed into a keyed table."""
 
         def merge(changed: DataFrame, batch: int) -> None:
-            if not self.table(name, keys).upsert(changed, batch):
+            if not self.table(spec).upsert(changed, batch):
                 # A replayed batch must still run, for Spark to save the aggregation's state.
                 changed.write.format("noop").mode("append").save()
 
-        return self._start(name, aggregates.writeStream.outputMode("update").foreachBatch(merge))
+        writer = aggregates.writeStream.outputMode("update").foreachBatch(merge)
+        return self._start(spec.name, writer)
 
     def each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
@@ -109,13 +119,12 @@ class StreamContext:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        conf = self.spark.conf
-        options = {key: conf.get(key, default) for key, default in STATE_STORE_DEFAULTS.items()}
+        options = {}
         if self.state_partitions:
             options["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         checkpoint = self.path(f"checkpoints/{name}")
         # A query takes its own copy of the session's options as it starts.
-        with session_options(self.spark, options):
+        with session_defaults(self.spark, STATE_STORE), session_options(self.spark, options):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -17,9 +17,13 @@ from penumbra.runtime.frames import cached, collect_bounded, run_together, small
 from penumbra.settings import Settings
 from penumbra.sinks.text import write_clusters
 from penumbra.sources import text
-from penumbra.streaming.context import StreamContext
+from penumbra.streaming.context import StreamContext, TableSpec
 
-CANDIDATES = "candidates", ("cluster_id",)
+CANDIDATES = TableSpec(
+    "candidates",
+    "cluster_id int, weighted_sum array<double>, total_weight double, candidate array<double>",
+    keys=("cluster_id",),
+)
 
 
 def watch_lines(
@@ -78,10 +82,11 @@ def read_running_clusters(context: StreamContext) -> DataFrame:
 
     The candidate is the weighted mean of all points so far. Without weight its elements are null.
     """
-    members = text.read_clusters(context.spark, context.path("clusters"))
+    schema = "value string, cluster_id int"
+    members = storage.read_if_written(context.spark, context.path("clusters"), schema, "text")
     sizes = members.groupBy("cluster_id").count()
     return (
-        context.table(*CANDIDATES)
+        context.table(CANDIDATES)
         .read()
         .join(F.broadcast(sizes), "cluster_id", "left")
         .selectExpr("cluster_id", "coalesce(count, 0) AS n_points", "total_weight", "candidate")
@@ -95,12 +100,11 @@ def _add_to_clusters(context: StreamContext, labeled: DataFrame, batch: int) ->
 
 
 def _add_to_candidates(context: StreamContext, points: DataFrame, model: Model, batch: int) -> None:
-    table = context.table(*CANDIDATES)
+    table = context.table(CANDIDATES)
     blocks = scanned(points, model.centers.shape[1])
     sums = blocks.total(pass_sums(blocks, model))
-    if table.version is not None:
-        for row in collect_bounded(table.read(), "clusters"):
-            sums[row.cluster_id] += np.append(row.weighted_sum, row.total_weight)
+    for row in collect_bounded(table.read(), "clusters"):
+        sums[row.cluster_id] += np.append(row.weighted_sum, row.total_weight)
     totals = small_table(
         context.spark,
         ((cluster, row[:-1], row[-1]) for cluster, row in enumerate(sums)),

@@ -18,12 +18,27 @@ from penumbra.operators.profiles import membership_mix
 from penumbra.operators.scoring import assign_clusters
 from penumbra.operators.updates import candidate_centers, weighted_sums
 from penumbra.operators.validation import invalid_points, valid_points
+from penumbra.runtime.storage import read_if_written
 from penumbra.settings import Settings
-from penumbra.streaming.context import StreamContext
-
-HOURLY_SIZES = "hourly_sizes", ("obs_date", "obs_hour", "cluster_id")
-DAILY_DRIFT = "daily_drift", ("obs_date", "cluster_id")
-SOURCE_STATES = "source_states", ("source_id",)
+from penumbra.streaming.context import StreamContext, TableSpec
+
+ASSIGNMENTS_SCHEMA = "point_id bigint, source_id bigint, cluster_id int, membership double"
+HOURLY_SIZES = TableSpec(
+    "hourly_sizes",
+    "obs_date date, obs_hour int, cluster_id int, n_points bigint, fuzzy_size double",
+    keys=("obs_date", "obs_hour", "cluster_id"),
+)
+DAILY_DRIFT = TableSpec(
+    "daily_drift",
+    "obs_date date, cluster_id int, total_weight double, shift double, drifted boolean",
+    keys=("obs_date", "cluster_id"),
+)
+SOURCE_STATES = TableSpec(
+    "source_states",
+    "source_id bigint, n_points bigint, last_point_id bigint, cluster_id int, membership double,"
+    " n_in_cluster bigint",
+    keys=("source_id",),
+)
 
 
 def score_feed(
@@ -41,9 +56,8 @@ def score_feed(
 
 
 def read_assignments(context: StreamContext) -> DataFrame:
-    """The ``(point_id, source_id, cluster_id, membership)`` rows of :func:`score_feed`."""
-    schema = "point_id bigint, source_id bigint, cluster_id int, membership double"
-    return context.spark.read.schema(schema).parquet(context.path("assignments"))
+    """The points that :func:`score_feed` has scored so far."""
+    return read_if_written(context.spark, context.path("assignments"), ASSIGNMENTS_SCHEMA)
 
 
 def track_hourly_sizes(
@@ -60,9 +74,7 @@ def track_hourly_sizes(
     the verdict is the same in any reading order.
     """
     centers = as_matrix(centers)
-    too_late = F.col("arrived_at") - F.col("observed_at") > F.expr(
-        f"INTERVAL {max_delay // timedelta(microseconds=1)} MICROSECONDS"
-    )
+    too_late = F.col("arrived_at") - F.col("observed_at") > F.lit(max_delay)
     reason = F.when(F.col("observed_at").isNull(), "undated").when(too_late, "late")
     points = valid_points(feed, centers.shape[1]).withColumn("reason", reason)
     counted = points.where("reason IS NULL").selectExpr(
@@ -71,14 +83,14 @@ def track_hourly_sizes(
     hours = ["obs_date", "obs_hour"]
     sizes = membership_mix(context.first_deliveries(counted), centers, hours, settings)
     return [
-        context.upsert(*HOURLY_SIZES, sizes.drop("mean_membership")),
+        context.upsert(HOURLY_SIZES, sizes.drop("mean_membership")),
         context.append("set_aside", context.first_deliveries(points.where("reason IS NOT NULL"))),
     ]
 
 
 def read_hourly_sizes(context: StreamContext) -> DataFrame:
-    """Per ``obs_date``, ``obs_hour`` and ``cluster_id``: ``n_points`` and ``fuzzy_size``."""
-    return context.table(*HOURLY_SIZES).read()
+    """The table of :func:`track_hourly_sizes`. A fuzzy size is a sum of memberships."""
+    return context.table(HOURLY_SIZES).read()
 
 
 def track_drift(
@@ -96,12 +108,12 @@ def track_drift(
         .select("obs_date", "cluster_id", "total_weight", "shift")
         .withColumn("drifted", F.col("shift") > max_shift)
     )
-    return [context.upsert(*DAILY_DRIFT, drift)]
+    return [context.upsert(DAILY_DRIFT, drift)]
 
 
 def read_drift(context: StreamContext) -> DataFrame:
-    """Per ``obs_date`` and ``cluster_id``: ``total_weight``, ``shift`` and ``drifted``."""
-    return context.table(*DAILY_DRIFT).read()
+    """The table of :func:`track_drift`. A center has drifted if its shift is above the limit."""
+    return context.table(DAILY_DRIFT).read()
 
 
 def track_sources(
@@ -132,9 +144,9 @@ def track_sources(
             "per_cluster[latest.cluster_id] AS n_in_cluster",
         )
     )
-    return [context.upsert(*SOURCE_STATES, states)]
+    return [context.upsert(SOURCE_STATES, states)]
 
 
 def read_source_states(context: StreamContext) -> DataFrame:
-    """Per source: ``n_points``, its last point's id, cluster and membership, ``n_in_cluster``."""
-    return context.table(*SOURCE_STATES).read()
+    """The table of :func:`track_sources`, with counts in all and in the latest point's cluster."""
+    return context.table(SOURCE_STATES).read()

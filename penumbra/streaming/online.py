@@ -16,11 +16,16 @@ from penumbra.operators.blocks import scanned
 from penumbra.operators.training import pass_sums
 from penumbra.operators.validation import valid_points
 from penumbra.runtime import storage
-from penumbra.runtime.frames import cached, collect_bounded, small_table
+from penumbra.runtime.frames import cached, collect_bounded, first_rows, small_table
 from penumbra.settings import Settings
-from penumbra.streaming.context import StreamContext
+from penumbra.streaming.context import StreamContext, TableSpec
 
-MODELS = "models", ("arrival_date", "cluster_id")
+MODELS = TableSpec(
+    "models",
+    "arrival_date date, cluster_id int, center array<double>, total_weight double,"
+    " center_before array<double>, weighted_sum array<double>",
+    keys=("arrival_date", "cluster_id"),
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,12 +72,12 @@ def learn_centers(
     if not 0 <= decay <= 1:
         raise ValueError(f"decay must be from 0 to 1, not {decay}")
     initial = Model(as_matrix(start), settings)
-    table = context.table(*MODELS)
+    table = context.table(MODELS)
 
     def handle(points: DataFrame, batch: int) -> None:
         with cached(points):
             days = sorted(day for (day,) in collect_bounded(points[["day"]].distinct(), "days"))
-            if table.version is not None and batch <= table.version:
+            if batch <= table.version:
                 return
             step, steps = _latest(context, initial), []
             if days and days[0] < step.day:
@@ -91,14 +96,12 @@ def learn_centers(
 
 def read_models(context: StreamContext) -> DataFrame:
     """Per ``arrival_date`` and ``cluster_id``: ``center`` and ``total_weight`` after that step."""
-    return context.table(*MODELS).read().drop("center_before", "weighted_sum")
+    return context.table(MODELS).read().drop("center_before", "weighted_sum")
 
 
 def _latest(context: StreamContext, initial: Model) -> DailyModel:
-    table, (k, dim) = context.table(*MODELS), initial.centers.shape
-    rows = []
-    if table.version is not None:
-        rows = table.read().orderBy(F.desc("arrival_date"), "cluster_id").take(k)
+    k, dim = initial.centers.shape
+    rows = first_rows(context.table(MODELS).read(), k, F.desc("arrival_date"), "cluster_id")
     if not rows:
         return DailyModel(date.min, initial, np.zeros((k, dim + 1)))
     before = Model(np.array([row.center_before for row in rows]), initial.settings)
@@ -114,8 +117,4 @@ def _model_rows(spark: SparkSession, steps: list[DailyModel]) -> DataFrame:
             zip(step.centers, step.sums[:, -1], step.before.centers, step.sums[:, :-1])
         )
     )
-    schema = (
-        "arrival_date date, cluster_id int, center array<double>, total_weight double,"
-        " center_before array<double>, weighted_sum array<double>"
-    )
-    return small_table(spark, rows, schema).coalesce(1)
+    return small_table(spark, rows, MODELS.schema).coalesce(1)

@@ -27,7 +27,7 @@ def expected_models(vectors, keys, k):
     ],
 )
 def test_every_group_gets_the_model_it_would_get_alone(spark, monkeypatch, limits):
-    monkeypatch.setattr(grouped, "RUN_ROWS", 64)
+    monkeypatch.setattr(grouped, "BATCH_ROWS", 64)
     vectors = blobs([[0, 0], [30, 0], [0, 30]], 200, spread=5).tolist()
     numbers = np.random.default_rng(0).integers(15, size=len(vectors))
     keys = ["busy" if row % 3 == 0 else f"source {number}" for row, number in enumerate(numbers)]

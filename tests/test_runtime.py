@@ -86,11 +86,12 @@ def test_failed_output_is_never_seen(spark, tmp_path, out_dir):
 
 
 def test_a_keyed_table_keeps_the_latest_rows_through_replays_and_compaction(spark, out_dir):
-    table, expected = KeyedTable(spark, out_dir, ["key"], compact_every=2), {}
+    table, expected = KeyedTable(spark, out_dir, "key int, value int", ["key"], compact_every=2), {}
+    assert table.read().isEmpty()
     batches = [{1: 0, 2: 0, None: 0}, {2: 1}, {}, {3: 3, 1: 3}, {None: 4, 3: 4}]
     for version, batch in enumerate(batches):
-        assert table.upsert(small_table(spark, batch.items(), "key int, value int"), version)
-        assert not table.upsert(small_table(spark, [(1, 99)], "key int, value int"), version)
+        assert table.upsert(small_table(spark, batch.items(), table.schema), version)
+        assert not table.upsert(small_table(spark, [(1, 99)], table.schema), version)
         expected |= batch
         assert_same_rows(table.read().collect(), expected.items())
     assert storage.numbered_folders(spark, f"{out_dir}/snapshots", "version") == [1, 3]

@@ -8,40 +8,51 @@ from pyspark.sql import functions as F
 from penumbra.centers import Centers, as_matrix
 from penumbra.functions import vectors
 from penumbra.functions.expressions import double_array
+from penumbra.model import Model
 from penumbra.operators.scoring import assign_clusters
+from penumbra.runtime.storage import publishing
 from penumbra.settings import Settings
 from penumbra.sinks.keyed import KeyedTable
 
 SCHEMA = (
     "point_id bigint, cluster_id int, membership double, changed_at timestamp_ntz, change_id bigint"
 )
+KEYS = ("point_id",)
 
 
 class AssignmentTable:
-    """Each point's cluster under fixed centers, kept current from a log of changes.
+    """Each point's cluster under one model, kept current from a log of changes.
 
     A row remembers the change that made it, and a removed point stays as a row without a cluster.
     The latest change therefore wins whatever the order, batching or repetition of the log.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, centers: Centers, settings: Settings = Settings()
-    ) -> None:
-        self._table = KeyedTable(spark, path, SCHEMA, ["point_id"])
-        self._centers = as_matrix(centers)
-        self._settings = settings
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        """Open a table that :meth:`create` has made."""
+        self._table = KeyedTable(spark, path, SCHEMA, KEYS)
+        self._model = Model.load(spark, f"{path}/model.json")
 
-    def create(self, points: DataFrame) -> None:
-        """Assign the valid points of a table. Any change beats these first rows."""
-        assigned = assign_clusters(points, self._centers, self._settings)
-        self._table.create(assigned.select("point_id", "cluster_id", "membership"))
+    @classmethod
+    def create(
+        cls, points: DataFrame, path: str, centers: Centers, settings: Settings = Settings()
+    ) -> AssignmentTable:
+        """Assign the valid points of a table, in a new folder. Any change beats these rows."""
+        spark, model = points.sparkSession, Model(as_matrix(centers), settings)
+        assigned = assign_clusters(points.select("point_id", "features"), model.centers, settings)
+        with publishing(spark, path) as draft:
+            KeyedTable(spark, draft, SCHEMA, KEYS).create(assigned)
+            model.save(spark, f"{draft}/model.json")
+        return cls(spark, path)
 
-    def merge(self, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Merge a batch of ``(change_id, point_id, changed_at, is_delete, features)`` rows.
 
         Per point the latest ``changed_at`` wins, ties going to the highest ``change_id``. A point
         is removed by ``is_delete``, or by features that are not valid. Only changes newer than the
         stored row are written, so merging a batch again changes nothing.
+
+        Args:
+            batch: A number that rises from 0, by which a replay is skipped without being read.
         """
         order = F.struct("changed_at", "change_id")
         newest = F.max_by(F.struct("changed_at", "change_id", "is_delete", "features"), order)
@@ -53,18 +64,20 @@ class AssignmentTable:
             .join(stored.select("point_id", order.alias("stored")), "point_id", "left")
             .where(F.col("stored").isNull() | (order > F.col("stored")))
         )
-        self._table.upsert(self._rows_for(winners), self._table.version + 1)
+        previous = self._table.version if batch is None else batch
+        self._table.upsert(self._rows_for(winners), previous + 1)
 
     def read(self) -> DataFrame:
         """The remaining points as ``(point_id, cluster_id, membership, change_id)``."""
         return self._table.read().where("cluster_id IS NOT NULL").drop("changed_at")
 
     def _rows_for(self, winners: DataFrame) -> DataFrame:
-        kept = ~F.col("is_delete") & vectors.defect("features", self._centers.shape[1]).isNull()
+        centers, settings = self._model.centers, self._model.settings
+        kept = ~F.col("is_delete") & vectors.defect("features", centers.shape[1]).isNull()
         # Removals borrow a valid vector, so that they pass through scoring with the other rows.
-        features = F.when(kept, F.col("features")).otherwise(double_array(self._centers[0]))
+        features = F.when(kept, F.col("features")).otherwise(double_array(centers[0]))
         scorable = winners.withColumns({"kept": kept, "features": features})
-        return assign_clusters(scorable, self._centers, self._settings).selectExpr(
+        return assign_clusters(scorable, centers, settings).selectExpr(
             "point_id",
             "if(kept, cluster_id, NULL) AS cluster_id",
             "if(kept, membership, NULL) AS membership",

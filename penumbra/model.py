@@ -136,6 +136,18 @@ class Model:
         }
         storage.write_json(spark, path, document)
 
+    def pin(self, spark: SparkSession, path: str) -> None:
+        """Save the model or, if one is saved there already, check that it scores points alike.
+
+        This keeps a restarted job from mixing the results of two models in one table.
+        """
+        if not storage.exists(spark, path):
+            with storage.publishing(spark, path) as draft:
+                self.save(spark, draft)
+        saved = Model.load(spark, path)
+        if saved.settings != self.settings or not np.array_equal(saved.centers, self.centers):
+            raise ValueError(f"the centers or settings differ from those in {path}")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
         """Read a model written by :meth:`save`. An unfinished one can be fitted further."""

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 MAX_COLLECTED_ROWS = 250_000
 MAX_CONCURRENT_ACTIONS = 6
+# Otherwise a cache after a shuffle keeps every shuffle partition, however small, for each scan.
+COALESCED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def collect_bounded(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
@@ -56,7 +58,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     if frame.storageLevel != StorageLevel.NONE:
         yield frame
         return
-    frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    with session_defaults(frame.sparkSession, COALESCED_CACHES):
+        frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield frame
     finally:

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from penumbra.centers import Centers, as_matrix
+from penumbra.model import Model
 from penumbra.runtime.frames import session_defaults, session_options
+from penumbra.settings import Settings
 from penumbra.sinks.keyed import KeyedTable
 from penumbra.sources.tables import SCHEMAS
 
@@ -76,6 +79,12 @@ class StreamContext:
         """Where one of the job's outputs lies."""
         return f"{self.folder}/{name}"
 
+    def pin(self, centers: Centers, settings: Settings) -> np.ndarray:
+        """Return the centers as a matrix, refusing a restart with other centers or settings."""
+        model = Model(as_matrix(centers), settings)
+        model.pin(self.spark, self.path("model.json"))
+        return model.centers
+
     def table(self, spec: TableSpec) -> KeyedTable:
         """One of the job's keyed tables."""
         return KeyedTable(self.spark, self.path(spec.name), spec.schema, spec.keys)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from penumbra.centers import Centers, as_matrix
+from penumbra.centers import Centers
 from penumbra.model import Model
 from penumbra.operators.blocks import scanned
 from penumbra.operators.scoring import score
@@ -60,7 +60,7 @@ def cluster_landing_files(
     A batch is parsed once for all three. It adds a folder ``batch=<n>`` to the quarantine and to
     each cluster's folder, and any that an interrupted attempt has already added is left alone.
     """
-    model = Model(as_matrix(centers), settings)
+    model = Model(context.pin(centers, settings), settings)
 
     def handle(sifted: DataFrame, batch: int) -> None:
         with cached(sifted):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from penumbra.centers import Centers, as_matrix
+from penumbra.centers import Centers
 from penumbra.functions import vectors
 from penumbra.operators.profiles import membership_mix
 from penumbra.operators.scoring import assign_clusters
@@ -45,7 +45,7 @@ def score_feed(
     context: StreamContext, feed: DataFrame, centers: Centers, settings: Settings = Settings()
 ) -> list[StreamingQuery]:
     """Append each valid point to ``assignments``, and each other one to ``quarantine``."""
-    centers = as_matrix(centers)
+    centers = context.pin(centers, settings)
     assigned = assign_clusters(feed, centers, settings)
     assigned = assigned.select("point_id", "source_id", "cluster_id", "membership")
     invalid = invalid_points(feed, centers.shape[1])
@@ -73,7 +73,7 @@ def track_hourly_sizes(
     ``set_aside`` instead. Each point is judged by its own two times, not by a watermark, so that
     the verdict is the same in any reading order.
     """
-    centers = as_matrix(centers)
+    centers = context.pin(centers, settings)
     too_late = F.col("arrived_at") - F.col("observed_at") > F.lit(max_delay)
     reason = F.when(F.col("observed_at").isNull(), "undated").when(too_late, "late")
     points = valid_points(feed, centers.shape[1]).withColumn("reason", reason)
@@ -97,7 +97,7 @@ def track_drift(
     context: StreamContext, feed: DataFrame, centers: Centers, settings: Settings, max_shift: float
 ) -> list[StreamingQuery]:
     """Keep, for every date of ``observed_at``, how far that day's points pull each center."""
-    centers = as_matrix(centers)
+    centers = context.pin(centers, settings)
     dated = valid_points(feed.where("observed_at IS NOT NULL"), centers.shape[1]).selectExpr(
         "point_id", "features", "date(observed_at) AS obs_date"
     )
@@ -123,7 +123,7 @@ def track_sources(
 
     The state is a mergeable aggregate, so a very busy source is summed up before it is shuffled.
     """
-    centers = as_matrix(centers)
+    centers = context.pin(centers, settings)
     assigned = assign_clusters(feed.dropna(subset=["source_id", "observed_at"]), centers, settings)
     reading = ["observed_at", "point_id", "cluster_id", "membership"]
     counts = ", ".join(f"count_if(cluster_id = {cluster})" for cluster in range(len(centers)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from penumbra.centers import Centers, as_matrix
+from penumbra.centers import Centers
 from penumbra.model import Model, Step
 from penumbra.operators.blocks import scanned
 from penumbra.operators.training import pass_sums
@@ -71,7 +71,7 @@ def learn_centers(
     """
     if not 0 <= decay <= 1:
         raise ValueError(f"decay must be from 0 to 1, not {decay}")
-    initial = Model(as_matrix(start), settings)
+    initial = Model(context.pin(start, settings), settings)
     table = context.table(MODELS)
 
     def handle(points: DataFrame, batch: int) -> None:

@@ -1,5 +1,9 @@
-"""Every plan that has SQL beside it must return the same rows, on plain and on odd tables."""
+"""Every plan that has SQL beside it must return the same rows, on plain and on odd tables.
 
+It must do so without pairing all rows of two tables, and without calling Python row by row.
+"""
+
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,6 +11,7 @@ import pytest
 
 from penumbra.cli import find_plans
 from tests.comparing import assert_matches_sql
+from tests.samples import plan_of
 
 
 def sql_of(plan) -> str | None:
@@ -16,4 +21,6 @@ def sql_of(plan) -> str | None:
 
 @pytest.mark.parametrize("plan", list(filter(sql_of, find_plans().values())))
 def test_plan_matches_its_sql(spark, data_dir, plan):
-    assert_matches_sql(plan(spark, data_dir), sql_of(plan), data_dir)
+    result = plan(spark, data_dir)
+    assert_matches_sql(result, sql_of(plan), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

@@ -77,6 +77,12 @@ def test_each_point_is_scored_once(spark, deliver, options):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_restart_with_other_centers_is_refused(spark, deliver, tmp_path):
+    context = deliver(partial(monitors.track_sources, centers=CENTERS), [[1]])
+    with pytest.raises(ValueError, match="differ"):
+        monitors.track_sources(context, read_feed(spark, f"{tmp_path}/feed"), CENTERS[::-1])
+
+
 def test_hourly_sizes_leave_out_only_undated_and_very_late_points(spark, deliver):
     limits = {"centers": CENTERS, "settings": SETTINGS, "max_delay": timedelta(hours=6)}
     context = deliver(partial(monitors.track_hourly_sizes, **limits), DELIVERIES[::-1])

@@ -74,10 +74,10 @@ CHANGES = [
     ],
 )
 def test_the_latest_change_wins_however_changes_arrive(spark, out_dir, batches):
-    AssignmentTable(spark, out_dir, START).create(points_table(spark, [*TWO_BLOBS, None]))
+    AssignmentTable.create(points_table(spark, [*TWO_BLOBS, None]), out_dir, START)
     for batch in batches:
         changes = small_table(spark, batch, SCHEMAS["point_changes"])
-        AssignmentTable(spark, out_dir, START).merge(changes)
-    rows = AssignmentTable(spark, out_dir, START).read().drop("membership").collect()
+        AssignmentTable(spark, out_dir).merge(changes)
+    rows = AssignmentTable(spark, out_dir).read().drop("membership").collect()
     expected = [(0, 1, 1), (3, 1, None), (4, 1, None), (5, 1, None), (6, 0, 7), (50, 1, 9)]
     assert sorted(rows) == expected

@@ -12,6 +12,7 @@ from datetime import timedelta
 from functools import partial
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from penumbra import plans
@@ -55,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("penumbra").setLevel(logging.INFO)
     try:
         print(args.run(SparkSession.builder.getOrCreate(), args))
-    except (ValueError, OSError) as error:
+    except (ValueError, OSError, AnalysisException) as error:
         print(f"penumbra: {error}", file=sys.stderr)
         return 1
     return 0

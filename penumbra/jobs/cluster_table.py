@@ -107,6 +107,7 @@ def summarize_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
         .agg(F.avg("membership").alias("mean_membership"))
     )
     sizes = read_snapshots(spark, out_dir, "assignments").groupBy(keys).count()
+    # All three tables have one row per pass and cluster.
     return (
         means.join(F.broadcast(read_snapshots(spark, out_dir, "centers")), keys, "left")
         .join(F.broadcast(sizes), keys, "left")

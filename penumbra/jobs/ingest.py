@@ -103,12 +103,12 @@ def _write_load(lines: DataFrame, folder: str) -> None:
     parsed = text.with_features(lines, F.col("sep_pattern"))
     filled = F.array_contains("features", 0.0) & F.exists("fields", is_zero_filled)
     sifted = text.sift_lines(parsed.withColumn("zero_filled", filled), F.col("n_dims"))
-    with cached(sifted.drop("sep_pattern")) as judged:
-        points = text.accepted_lines(judged).select("file_name", "point_id", "features")
+    with cached(sifted.drop("sep_pattern")) as checked:
+        points = text.accepted_lines(checked).select("file_name", "point_id", "features")
         points.write.parquet(f"{folder}/points")
-        quarantine = text.rejected_lines(judged).withColumnRenamed("reason", "verdict")
+        quarantine = text.rejected_lines(checked).withColumnRenamed("reason", "verdict")
         is_point = F.col("reason").isNull()
-        report = judged.groupBy("file_name", "n_dims").agg(
+        report = checked.groupBy("file_name", "n_dims").agg(
             F.count("*").alias("n_lines"),
             *(F.count_if(F.col("reason") == name).alias(f"n_{name}") for name in REJECTIONS),
             F.count_if(is_point).alias("n_points"),

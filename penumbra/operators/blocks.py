@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from penumbra.centers import MAX_COORDINATES
 from penumbra.functions.kernels import slices, to_matrix, to_vectors
 from penumbra.operators.validation import NoPointsError, valid_points
 from penumbra.runtime.frames import cached, session_defaults
@@ -105,11 +106,13 @@ class Blocks:
         return by_row.agg(F.expr(f"array({sums})").alias("sums"))
 
     def totals(self, statistics: Sequence[Statistic]) -> list[np.ndarray]:
-        """The totals of equally wide statistics, from one scan."""
+        """The totals of equally wide statistics, from one scan unless they are very many."""
         totals = [statistic.over(self.empty).astype(float) for statistic in statistics]
         if not totals:
             return totals
         size = sum(total.size for total in totals)
+        if size > MAX_COORDINATES and (half := len(statistics) // 2):
+            return self.totals(statistics[:half]) + self.totals(statistics[half:])
         few = self.n_tasks is not None and self.n_tasks * size <= MAX_UNMERGED_VALUES
         table = self._partial_sums(statistics) if few else self.total_table(statistics)
         for statistic, row, sums in table.collect():

@@ -1,4 +1,4 @@
-"""Judging centers by the points alone: cluster sizes, validity indices and changes of label."""
+"""Rating centers by the points alone: cluster sizes, validity indices and changes of label."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Descriptions of the features, of the clusters, and of how groups of points spread over them."""
+"""Descriptions of the features, of the clusters, and of how groups of points spread over them.
+
+Whatever is broadcast here has one row per cluster and feature at most, so it is model-sized.
+"""
 
 from __future__ import annotations
 

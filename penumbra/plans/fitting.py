@@ -160,7 +160,7 @@ def track_centers_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centers learned from at most half the points and at most 100,000, judged on all of them."""
+    """Centers learned from at most half the points and at most 100,000, scored on all of them."""
     points, start = points_and_centers(spark, data_dir, "start")
     settings = replace(CLASSIC, epsilon=0.2, max_iter=50)
     model, size = refits.fit_from_sample(points, start, settings, max_share=0.5, max_points=100_000)

@@ -28,6 +28,7 @@ class TextFiles:
     """The text files in a folder or glob, or a single one, listed once.
 
     A large file may be stored in parts, as a folder ``file_name=<name>``, and goes by that name.
+    As everywhere in Spark, files whose names begin with ``_`` or ``.`` are not listed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -120,9 +121,8 @@ def rejected_lines(sifted: DataFrame) -> DataFrame:
 
 def read_centers(spark: SparkSession, path: str) -> np.ndarray:
     """Load centers from comma-joined lines in cluster order. Every field must be a number."""
-    lines = TextFiles(spark, path).lines().select(
-        *READING_ORDER, F.split("line_text", ",").try_cast("array<double>").alias("center")
-    )
+    center = F.split("line_text", ",").try_cast("array<double>")
+    lines = TextFiles(spark, path).lines().select(*READING_ORDER, center.alias("center"))
     return as_matrix([row.center for row in sorted(collect_bounded(lines, "centers"))])
 
 

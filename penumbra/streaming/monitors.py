@@ -70,8 +70,8 @@ def track_hourly_sizes(
     """Keep each cluster's hard and fuzzy size for every hour of ``observed_at``.
 
     Valid points without that time, or that arrived more than ``max_delay`` after it, go to
-    ``set_aside`` instead. Each point is judged by its own two times, not by a watermark, so that
-    the verdict is the same in any reading order.
+    ``set_aside`` instead. This goes by each point's own two times, not by a watermark, so that
+    the outcome is the same in any reading order.
     """
     centers = context.pin(centers, settings)
     too_late = F.col("arrived_at") - F.col("observed_at") > F.lit(max_delay)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penumbra.jobs import cluster_table as table_job
+from penumbra.jobs import snapshots
 from penumbra.operators.scoring import score
 from penumbra.operators.training import fit
 from penumbra.plans.common import CLASSIC, points_and_centers
@@ -61,9 +62,9 @@ def iteration_snapshots(
     """Keep every pass of a fit as tables, and show how each cluster evolved."""
     out_dir = out_dir or fresh_path(spark, "snapshots")
     points, start = points_and_centers(spark, data_dir, "start")
-    table_job.write_snapshots(points, fit(points, start, CLASSIC), out_dir)
+    snapshots.write_snapshots(points, fit(points, start, CLASSIC), out_dir)
     return (
-        table_job.summarize_snapshots(spark, out_dir)
+        snapshots.summarize_snapshots(spark, out_dir)
         .withColumn("dim", F.explode(F.sequence(F.lit(0), F.lit(start.shape[1] - 1))))
         .withColumn("coord", F.expr("center[dim]"))
         .select("iteration", "cluster_id", "dim", "mean_membership", "coord", "n_points")

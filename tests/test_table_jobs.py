@@ -4,7 +4,8 @@ from datetime import datetime
 import pytest
 
 from penumbra import AssignmentTable, Model, NoPointsError, Settings, cluster_table, fit
-from penumbra.jobs.cluster_table import read_snapshots, summarize_snapshots, write_snapshots
+from penumbra.jobs import snapshots
+from penumbra.jobs.snapshots import read_snapshots, summarize_snapshots, write_snapshots
 from penumbra.runtime.frames import small_table
 from penumbra.sources.tables import SCHEMAS
 from tests import brute_force
@@ -42,7 +43,8 @@ def test_a_table_that_cannot_be_clustered_leaves_no_output(spark, out_dir):
 
 
 @pytest.mark.parametrize("m, sizes", [(2, [3, 3, None, None]), (10, [None, None])])
-def test_only_moving_passes_have_centers_and_assignments(spark, out_dir, m, sizes):
+def test_only_moving_passes_have_centers_and_assignments(spark, out_dir, monkeypatch, m, sizes):
+    monkeypatch.setattr(snapshots, "PASSES_PER_SCAN", 1)
     points = points_table(spark, TWO_BLOBS + INVALID_PAIRS)
     write_snapshots(points, fit(points, START, Settings(m)), out_dir)
     assert [row.n_points for row in sorted(summarize_snapshots(spark, out_dir).collect())] == sizes

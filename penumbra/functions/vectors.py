@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ def as_columns(vector: ColumnOrName, dim: int, prefix: str = "f") -> list[Column
     return [as_column(vector)[position].alias(f"{prefix}{position}") for position in range(dim)]
 
 
-def _pairwise(left: ColumnOrName, right: ColumnOrName, combine) -> Column:
+def _pairwise(left: ColumnOrName, right: ColumnOrName, combine: Callable) -> Column:
     sizes = F.array_size(left), F.array_size(right)
     complaint = F.format_string("cannot combine vectors of lengths %d and %d", *sizes)
     return F.when(sizes[0] != sizes[1], F.raise_error(complaint)).otherwise(

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
-from penumbra.runtime.frames import cached, collect_bounded, small_table
+from penumbra.runtime.frames import collect_bounded, small_table
 
 CELLS_PER_OCTAVE = 256
-CELLS_PER_BRACKET = 2**15
+CELLS_PER_BRACKET = 2**16
+# Below the binary exponent of every positive double.
 SMALLEST_EXPONENT = -1075
 
 
@@ -29,39 +30,46 @@ def exact_quantile(frame: DataFrame, group: str, value: str, share: float) -> di
     """
     if not 0 <= share <= 1:
         raise ValueError(f"share must be from 0 to 1, not {share}")
+    values = frame.select(F.col(group).alias("key"), F.col(value).alias("value"))
+    brackets = _cells_holding(_logarithmic_cells(values), _rank_at(share))
+    found = {}
+    while True:
+        found |= {row.key: row.low for row in brackets if row.low == row.high}
+        unsettled = [row for row in brackets if row.low < row.high]
+        if not unsettled:
+            return found
+        brackets = _cells_holding(_even_cells(values, unsettled), F.col("rank"))
+
+
+def _rank_at(share: float) -> Column:
+    """The rank, from 1, at which a share of a group's ``total`` is reached."""
     part, whole = Fraction(str(share)).as_integer_ratio()
-    rank = F.expr(f"greatest((CAST(total AS decimal(20)) * {part} + {whole - 1}) div {whole}, 1)")
-    spark, found = frame.sparkSession, {}
-    with cached(frame.select(F.col(group).alias("key"), F.col(value).alias("value"))) as values:
-        cells = values.groupBy("key", _logarithmic_cell().alias("cell"))
-        while True:
-            brackets = _cells_holding(cells, rank)
-            found |= {row.key: row.low for row in brackets if row.low == row.high}
-            unsettled = [row for row in brackets if row.low < row.high]
-            if not unsettled:
-                return found
-            bounds = small_table(spark, unsettled, "key int, start double, end double, rank bigint")
-            cell = F.expr(f"rint((value - start) / (end - start) * {CELLS_PER_BRACKET})")
-            inside = values.join(F.broadcast(bounds), "key").where("value BETWEEN start AND end")
-            cells, rank = inside.groupBy("key", "rank", cell.alias("cell")), F.col("rank")
-
-
-def _logarithmic_cell() -> Column:
-    """A cell number that rises with the value, for any sign and magnitude."""
+    return F.expr(f"greatest((CAST(total AS decimal(20)) * {part} + {whole - 1}) div {whole}, 1)")
+
+
+def _logarithmic_cells(values: DataFrame) -> GroupedData:
+    """Group by a ``cell`` number that rises with the value, for any sign and magnitude."""
     height = F.rint((F.log2(F.abs("value")) - SMALLEST_EXPONENT) * CELLS_PER_OCTAVE)
-    return F.coalesce(F.signum("value") * height, F.lit(0.0))
+    return values.groupBy("key", F.coalesce(F.signum("value") * height, F.lit(0.0)).alias("cell"))
+
+
+def _even_cells(values: DataFrame, brackets: list[Row]) -> GroupedData:
+    """Group the values within each key's bracket into cells of equal width."""
+    schema = "key bigint, start double, end double, rank bigint"
+    bounds = F.broadcast(small_table(values.sparkSession, brackets, schema))
+    cell = F.expr(f"rint((value - start) / (end - start) * {CELLS_PER_BRACKET})")
+    inside = values.join(bounds, "key").where("value BETWEEN start AND end")
+    return inside.groupBy("key", "rank", cell.alias("cell"))
 
 
-def _cells_holding(cells, rank: Column) -> list[Row]:
+def _cells_holding(cells: GroupedData, rank: Column) -> list[Row]:
     """Per key, the range of the cell that holds a rank, and what that rank is within the cell."""
     per_key = Window.partitionBy("key")
-    counted = cells.agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
-    ).withColumns(
-        {
-            "total": F.sum("size").over(per_key),
-            "before": F.sum("size").over(per_key.orderBy("cell")) - F.col("size"),
-        }
+    extent = F.min("value").alias("low"), F.max("value").alias("high")
+    counted = (
+        cells.agg(F.count("*").alias("size"), *extent)
+        .withColumn("total", F.sum("size").over(per_key))
+        .withColumn("before", F.sum("size").over(per_key.orderBy("cell")) - F.col("size"))
     )
     within = rank - F.col("before")
     holders = counted.where(within.between(1, F.col("size"))).select("key", "low", "high", within)

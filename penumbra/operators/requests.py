@@ -34,7 +34,7 @@ def check_requests(
     for row in sorted(collect_bounded(requests, "requested runs"), key=lambda row: row.run_name):
         try:
             settings = Settings(**{name: row[name] for name in names if row[name] is not None})
-            start = _starting_centers(center_sets, row.set_name, dim)
+            start = _named_set(center_sets, row.set_name, dim)
         except ValueError as reason:
             checked.rejected[row.run_name] = str(reason)
         else:
@@ -42,7 +42,7 @@ def check_requests(
     return checked
 
 
-def _starting_centers(center_sets: Mapping[str, np.ndarray], name: str | None, dim: int):
+def _named_set(center_sets: Mapping[str, np.ndarray], name: str | None, dim: int) -> np.ndarray:
     if name not in center_sets:
         raise ValueError(f"there is no center set named {name!r}")
     if center_sets[name].shape[1] != dim:

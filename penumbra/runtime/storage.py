@@ -185,6 +185,7 @@ def _draft(spark: SparkSession, folder: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects, which see storage just as Spark's writers do."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

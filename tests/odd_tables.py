@@ -26,6 +26,7 @@ ODD_VECTORS = [
     [1e7, 123456789.0, 9999999.0],
     [0.5] * 1500,
 ]
+# Made up for the tests; several are deliberately malformed.
 ODD_LINES = [
     "",
     ",,,,,,",

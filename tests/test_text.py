@@ -67,6 +67,7 @@ def test_a_file_stored_in_parts_keeps_its_name(spark, out_dir):
 
 
 def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
+    # The archive is made up and deliberately corrupt, so opening it would fail.
     folder = write_files(tmp_path / "in", {"a b%.csv": ["1"], "broken.gz": ["not compressed"]})
     files = source.TextFiles(spark, folder)
     assert [row.line_text for row in files.lines(files.names()[:1]).collect()] == ["1"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -24,11 +25,10 @@ def double_sql(value: float) -> str:
 
 def double_array(values: ArrayLike) -> Column:
     """A constant array of doubles, nested as deeply as ``values``."""
-
-    def sql(part: np.ndarray) -> str:
-        return f"array({', '.join(map(sql, part))})" if part.ndim else double_sql(part)
-
-    return F.expr(sql(np.asarray(values, dtype=float)))
+    array = np.asarray(values, dtype=float)
+    array_type = "array<" * array.ndim + "double" + ">" * array.ndim
+    # Spark folds this to one literal, far sooner than it would parse an expression per element.
+    return F.from_json(F.lit(json.dumps(array.tolist())), array_type)
 
 
 def is_finite(value: ColumnOrName) -> Column:

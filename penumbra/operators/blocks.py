@@ -99,24 +99,28 @@ class Blocks:
         return replace(self, empty=self.empty | derive(self.empty), decode=decode_more)
 
     def total_table(self, statistics: Sequence[Statistic]) -> DataFrame:
-        """The totals of equally wide statistics, as rows of ``(statistic, row, sums)``."""
-        width = statistics[0].over(self.empty).shape[1] if statistics else 1
-        sums = ", ".join(f"sum(sums[{place}])" for place in range(width))
-        by_row = self._partial_sums(statistics).groupBy("statistic", "row")
-        return by_row.agg(F.expr(f"array({sums})").alias("sums"))
+        """The totals as a lazy table of ``(statistic, row, sums)``, less the rows of zeros."""
+        in_order = F.sort_array(F.collect_list(F.struct("place", "total")))["total"]
+        cells = _merged_cells(self._partial_sums(statistics))
+        return cells.groupBy("statistic", "row").agg(in_order.alias("sums"))
 
     def totals(self, statistics: Sequence[Statistic]) -> list[np.ndarray]:
-        """The totals of equally wide statistics, from one scan unless they are very many."""
+        """The totals of several statistics, from one scan unless they are very many."""
         totals = [statistic.over(self.empty).astype(float) for statistic in statistics]
         if not totals:
             return totals
         size = sum(total.size for total in totals)
         if size > MAX_COORDINATES and (half := len(statistics) // 2):
             return self.totals(statistics[:half]) + self.totals(statistics[half:])
-        few = self.n_tasks is not None and self.n_tasks * size <= MAX_UNMERGED_VALUES
-        table = self._partial_sums(statistics) if few else self.total_table(statistics)
-        for statistic, row, sums in table.collect():
-            totals[statistic][row] += sums
+
+        partial_sums = self._partial_sums(statistics)
+        if self.n_tasks is not None and self.n_tasks * size <= MAX_UNMERGED_VALUES:
+            for statistic, row, sums in partial_sums.collect():
+                totals[statistic][row] += sums
+        else:
+            cells = _merged_cells(partial_sums).toArrow().to_pydict()
+            for statistic, row, place, total in zip(*cells.values()):
+                totals[statistic][row, place] = total
         return totals
 
     def total(self, statistic: Statistic) -> np.ndarray:
@@ -177,6 +181,12 @@ def packed(
         yield replace(rows, frame=frame, decode=decode, n_points=n_points, n_tasks=n_tasks)
 
 
+def _merged_cells(partial_sums: DataFrame) -> DataFrame:
+    """Add up the tasks' matrices, giving one row per cell."""
+    terms = partial_sums.select("statistic", "row", F.posexplode("sums").alias("place", "term"))
+    return terms.groupBy("statistic", "row", "place").agg(F.sum("term").alias("total"))
+
+
 def _decode_rows(batch: pa.RecordBatch, dim: int) -> Iterator[Block]:
     block_rows = max(BLOCK_VALUES // dim, 1)
     for first in range(0, batch.num_rows, block_rows):

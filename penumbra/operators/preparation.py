@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from penumbra.centers import Centers, as_matrix
 from penumbra.functions import vectors
-from penumbra.functions.expressions import double_array, double_sql, is_finite, with_costly_column
+from penumbra.functions.expressions import double_array, is_finite, with_costly_column
 from penumbra.operators.scoring import score
 from penumbra.operators.validation import NoPointsError, valid_points
 from penumbra.settings import Settings
@@ -79,12 +79,9 @@ class Scaler:
 
     def transform(self, points: DataFrame) -> DataFrame:
         """The valid points, with their features in standard units."""
-        scaled = ", ".join(
-            f"(get(features, {position}) - {double_sql(mean)}) / {double_sql(scale)}"
-            for position, (mean, scale) in enumerate(zip(self.means, self.scales))
-        )
-        valid = valid_points(points, len(self.means))
-        return with_costly_column(valid, "features", F.expr(f"array({scaled})"))
+        means, scales = double_array(self.means), double_array(self.scales)
+        scaled = F.transform("features", lambda value, at: (value - means[at]) / scales[at])
+        return with_costly_column(valid_points(points, len(self.means)), "features", scaled)
 
     def standardize(self, centers: np.ndarray) -> np.ndarray:
         """Centers in original units, converted to standard units."""

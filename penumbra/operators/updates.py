@@ -28,7 +28,8 @@ def weighted_sums(
     """Per cluster: its ``center``, the u^m-``weighted_sum`` of the points and ``total_weight``.
 
     Every point contributes to every cluster. The sums for disjoint pieces of a table add up to
-    those of the whole, so this is also a streaming aggregation.
+    those of the whole, so this is also a streaming aggregation. It has one aggregate per feature;
+    with hundreds of features, :func:`weighted_sums_by_model` is much quicker.
 
     Args:
         by: Columns whose groups are summed separately.

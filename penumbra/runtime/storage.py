@@ -88,6 +88,12 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output path {path} already exists")
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file or below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def numbered_folders(spark: SparkSession, path: str, column: str) -> list[int]:
     """The numbers n, in rising order, for which a folder ``<path>/<column>=<n>`` exists."""
     file_system, location = _locate(spark, path)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from penumbra.runtime.frames import small_table
-from penumbra.runtime.storage import numbered_folders, publishing
+from penumbra.runtime.storage import numbered_folders, publishing, size_of
+
+# A snapshot is rewritten only once the batches since have reached this share of its size.
+FOLDING_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -18,9 +21,10 @@ class KeyedTable:
     """The latest row for each key, stored as a snapshot plus the batches merged since.
 
     Each upsert publishes a numbered folder under ``batches``, all at once, and a number that was
-    already used is ignored, so a batch can be replayed safely. Every ``compact_every`` batches are
-    folded into a new folder under ``snapshots``. Folders numbered below the newest snapshot are no
-    longer read, and can be left to the file system's retention rules.
+    already used is ignored, so a batch can be replayed safely. Every ``compact_every`` batches,
+    they are folded into a new folder under ``snapshots`` if they have grown large enough to be
+    worth a rewrite. Folders numbered below the newest snapshot are no longer read, and can be left
+    to the file system's retention rules.
     """
 
     spark: SparkSession
@@ -45,8 +49,7 @@ class KeyedTable:
         if version <= self.version:
             return False
         self._publish("batches", version, rows)
-        _, batches = self._current_folders()
-        if len(batches) >= self.compact_every:
+        if self._is_due_for_folding():
             self._publish("snapshots", version, self.read())
         return True
 
@@ -69,13 +72,25 @@ class KeyedTable:
         folded = max(snapshots, default=-1)
         return snapshots, [batch for batch in self._versions("batches") if batch > folded]
 
+    def _is_due_for_folding(self) -> bool:
+        snapshots, batches = self._current_folders()
+        if len(batches) % self.compact_every:
+            return False
+        return self._size("batches", batches) >= FOLDING_SHARE * self._size("snapshots", snapshots)
+
+    def _size(self, kind: str, versions: list[int]) -> int:
+        return sum(size_of(self.spark, self._folder(kind, version)) for version in versions)
+
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}/version={version}"
+
     def _load(self, kind: str, versions: list[int]) -> DataFrame:
         base, schema = f"{self.path}/{kind}", f"{self.schema}, version bigint"
         if not versions:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/version={version}" for version in versions))
+        return reader.parquet(*(self._folder(kind, version) for version in versions))
 
     def _publish(self, kind: str, version: int, rows: DataFrame) -> None:
-        with publishing(self.spark, f"{self.path}/{kind}/version={version}") as draft:
+        with publishing(self.spark, self._folder(kind, version)) as draft:
             rows.to(StructType.fromDDL(self.schema)).write.parquet(draft)

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penumbra.functions.expressions import double_sql, uniform_sql
+from penumbra.functions.expressions import double_sql, uniform_sql, with_costly_column
 from penumbra.settings import DEFAULT_SEED
 
 VALUES_PER_PARTITION = 2**24
@@ -27,4 +27,5 @@ def random_points(
     # The sum can land on the upper bound when it is cut to a double, hence the ceiling.
     start, width, ceiling = map(double_sql, (low, high - low, math.nextafter(high, low)))
     coord = f"least({start} + {width} * {uniform_sql(seed, 'point_id', 'dim')}, {ceiling})"
-    return ids.withColumn("features", F.expr(f"transform(sequence(0, {dim - 1}), dim -> {coord})"))
+    features = F.expr(f"transform(sequence(0, {dim - 1}), dim -> {coord})")
+    return with_costly_column(ids, "features", features)

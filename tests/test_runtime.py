@@ -85,6 +85,14 @@ def test_failed_output_is_never_seen(spark, tmp_path, out_dir):
     assert os.listdir(tmp_path) == []
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, out_dir):
+    table = KeyedTable(spark, out_dir, "id bigint, value bigint", ["id"], compact_every=1)
+    table.create(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
+    table.upsert(small_table(spark, [(7, 0)], table.schema), 1)
+    assert storage.numbered_folders(spark, f"{out_dir}/snapshots", "version") == [0]
+    assert table.read().where("id = 7").collect() == [(7, 0)]
+
+
 def test_a_keyed_table_keeps_the_latest_rows_through_replays_and_compaction(spark, out_dir):
     table, expected = KeyedTable(spark, out_dir, "key int, value int", ["key"], compact_every=2), {}
     assert table.read().isEmpty()

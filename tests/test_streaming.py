@@ -77,6 +77,21 @@ def test_each_point_is_scored_once(spark, deliver, options):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_with_an_interval_a_job_keeps_running(spark, tmp_path, out_dir):
+    context, folder = StreamContext(spark, out_dir, interval="1 second"), tmp_path / "landing"
+    lines = files.watch_lines(spark, write_files(folder, {}))
+    [query] = files.cluster_landing_files(context, lines, CENTERS)
+    try:
+        assert files.read_running_clusters(context).isEmpty()
+        for name in ("a", "b"):
+            write_files(folder, {f".{name}": ["9"]})
+            (folder / f".{name}").rename(folder / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert lines_in(context.path("clusters/cluster_id=1")) == ["9.0", "9.0"]
+
+
 def test_a_restart_with_other_centers_is_refused(spark, deliver, tmp_path):
     context = deliver(partial(monitors.track_sources, centers=CENTERS), [[1]])
     with pytest.raises(ValueError, match="differ"):

@@ -19,13 +19,12 @@ import re
 from array import array
 from collections.abc import Callable
 from itertools import pairwise
-from operator import itemgetter
 
 from penumbra.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 
 SPACE = "▁"
 FALLBACK_PENALTY = 10.0
-MAX_REMEMBERED = 2**18
+MAX_REMEMBERED = 2**19
 MAX_REMEMBERED_CHARS = 64
 
 
@@ -71,62 +70,80 @@ class Normaliser:
 
 
 class Encoder:
-    """The compiled cascade. It remembers, within bounds, the paths that it has found."""
+    """The compiled cascade. States are built as inputs reach them, and paths are remembered."""
 
     def __init__(self, model: PieceModel):
-        pieces = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL}
+        scores = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL}
         self._normalise = Normaliser(model)
+        self._scores = scores
+        self._prefixes = {text[:end] for text in scores for end in range(2, len(text) + 1)}
+        self._fallback_score = min(scores.values(), default=0) - FALLBACK_PENALTY
         self._ids = {piece.text: number for number, piece in enumerate(model.pieces)}
         self._unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
         self._has_bytes = any(piece.kind == BYTE for piece in model.pieces)
-        self._weights = {text[:end]: math.inf for text in pieces for end in range(2, len(text))}
-        self._weights |= {text: -score for text, score in pieces.items()}
-        self._fallback_weight = FALLBACK_PENALTY - min(pieces.values(), default=0)
-        self._admits = _Memory(_MergeFilter(pieces).admits) if model.is_bpe else None
-        self._segments = _segment_pattern(list(pieces)).findall
+        self._segments = _segment_pattern(list(scores)).findall
+
+        admits = _MergeFilter(scores).admits if model.is_bpe else lambda *pair: True
+        self._may_follow = _Memory(lambda piece: _Memory(lambda last: admits(last, piece)))
+        self._states = _Memory(self._state)
+        self._outputs = _Memory(self._output)
         self._paths = _Memory(self._shortest_path)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as 32-bit integers."""
         return b"".join(map(self._paths.__getitem__, self._segments(self._normalise(text))))
 
+    def _state(self, prefix: str) -> tuple[_Memory, list[tuple]]:
+        """The lexicon's state for a prefix, merged with those for all its suffixes.
+
+        Returns the next state by character, and an arc for each piece that ends here: how far
+        back it began, its weight, the piece, and by last piece whether it may follow that.
+        """
+
+        def after(character: str) -> tuple[_Memory, list[tuple]]:
+            read = prefix + character
+            while len(read) > 1 and read not in self._prefixes:
+                read = read[1:]
+            return self._states[read]
+
+        suffixes = [prefix[start:] for start in range(len(prefix))]
+        arcs = [
+            (-len(end), -self._scores.get(end, self._fallback_score), end, self._may_follow[end])
+            for end in suffixes
+            if end in self._scores or len(end) == 1
+        ]
+        return _Memory(after), arcs
+
     def _shortest_path(self, segment: str) -> bytes:
-        """A path is ``(weight, last piece, path before it)``; those that end together compete."""
-        weights, admits, size = self._weights, self._admits, len(segment)
-        arrivals: list[list[tuple]] = [[] for _ in range(size + 1)]
-        arrivals[0].append((0.0, "", None))
-        for start in range(size):
-            paths = arrivals[start]
-            if len(paths) > 1:
-                paths.sort(key=itemgetter(0))
-            piece, end = segment[start], start + 1
-            weight = weights.get(piece, self._fallback_weight)
-            while weight is not None and end <= size:
-                if weight < math.inf:
-                    for path in paths:
-                        if admits is None or admits[path[1], piece]:
-                            arrivals[end].append((path[0] + weight, piece, path))
-                            break
-                end += 1
-                piece = segment[start:end]
-                weight = weights.get(piece)
-
-        pieces, path = [], min(arrivals[size], key=itemgetter(0))
-        while path[2]:
-            _, piece, path = path
-            pieces.append(piece)
-        return self._write(pieces[::-1])
-
-    def _write(self, pieces: list[str]) -> bytes:
-        ids = array("i")
-        for piece in pieces:
-            if piece in self._weights:
-                ids.append(self._ids[piece])
-            elif self._has_bytes:
-                ids.extend(self._ids[f"<0x{byte:02X}>"] for byte in piece.encode())
-            elif not ids or ids[-1] != self._unknown:
-                ids.append(self._unknown)
-        return ids.tobytes()
+        """Keep for each place the weight and last piece of the lightest path, and trace it back.
+
+        One path per place is enough even with the filter, which lets no second one through.
+        """
+        weights, pieces = [0.0], [""]
+        moves, _ = self._states[""]
+        for character in segment:
+            moves, arcs = moves[character]
+            least = math.inf
+            for back, weight, piece, may_follow in arcs:
+                if may_follow[pieces[back]] and weights[back] + weight < least:
+                    least, last = weights[back] + weight, piece
+            weights.append(least)
+            pieces.append(last)
+
+        outputs, end, unknown_follows = [], len(segment), False
+        while end:
+            unknown = not (self._has_bytes or pieces[end] in self._scores)
+            if not (unknown and unknown_follows):
+                outputs.append(self._outputs[pieces[end]])
+            end, unknown_follows = end - len(pieces[end]), unknown
+        return b"".join(outputs[::-1])
+
+    def _output(self, piece: str) -> bytes:
+        if piece in self._scores:
+            return array("i", [self._ids[piece]]).tobytes()
+        if self._has_bytes:
+            return array("i", [self._ids[f"<0x{byte:02X}>"] for byte in piece.encode()]).tobytes()
+        return array("i", [self._unknown]).tobytes()
 
 
 class _MergeFilter:
@@ -136,16 +153,16 @@ class _MergeFilter:
         self._scores = scores
         self._histories = _Memory(self._history)
 
-    def admits(self, pair: tuple[str, str]) -> bool:
+    def admits(self, last: str, piece: str) -> bool:
         """Whether both pieces form without a merge across their border ever having its turn."""
-        left, right = iter(self._histories[pair[0]]), iter(self._histories[pair[1]])
+        left, right = iter(self._histories[last]), iter(self._histories[piece])
         (left_score, _, tail), (right_score, head, _) = next(left), next(right)
         while True:
             across = self._scores.get(tail + head, -math.inf) if tail else -math.inf
             if across > left_score and across >= right_score:
                 return False
             if left_score == right_score == -math.inf:
-                return head == pair[1]
+                return head == piece
             if left_score >= right_score:
                 left_score, _, tail = next(left)
             else:
@@ -170,7 +187,7 @@ class _Memory(dict):
     def __init__(self, function: Callable):
         self._function = function
 
-    def __missing__(self, key):
+    def __missing__(self, key: str):
         value = self._function(key)
         if len(self) >= MAX_REMEMBERED:
             self.clear()

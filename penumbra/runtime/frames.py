@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -17,6 +17,8 @@ MAX_COLLECTED_ROWS = 250_000
 MAX_CONCURRENT_ACTIONS = 6
 # Otherwise a cache after a shuffle keeps every shuffle partition, however small, for each scan.
 COALESCED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# A task that writes fewer partitions than this keeps a file open for each, instead of sorting.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def collect_bounded(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
@@ -82,9 +84,15 @@ def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
-def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> AbstractContextManager[None]:
-    """As :func:`session_options`, for those options that the session has not set itself."""
-    return session_options(spark, {key: spark.conf.get(key, defaults[key]) for key in defaults})
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """As :func:`session_options`, for those options that the session has not set itself.
+
+    Only the block that has set an option unsets it, so blocks on several threads may overlap.
+    """
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    with session_options(spark, unset):
+        yield
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

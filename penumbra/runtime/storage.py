@@ -6,13 +6,13 @@ import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from penumbra.runtime.frames import small_table
+from penumbra.runtime.frames import UNSORTED_WRITES, session_defaults, small_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,9 +44,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
     """As :func:`checkpoint` for a large table: written as Parquet, so later reads can prune it."""
-    path = fresh_path(frame.sparkSession, "table")
+    path = path or fresh_path(frame.sparkSession, "table")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -104,6 +104,13 @@ def numbered_folders(spark: SparkSession, path: str, column: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, if they are not there yet."""
+    file_system, location = _locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must not be taken."""
     require_absent(spark, target)
@@ -148,6 +155,21 @@ def write_once(frame: DataFrame, path: str) -> None:
             frame.write.parquet(draft)
 
 
+def write_split(frame: DataFrame, path: str, table: Column, names: Sequence[str]) -> None:
+    """Compute a frame once, and publish each row in the Parquet table ``<path>/<table>``.
+
+    Each of ``names`` becomes a table, even if no row goes there.
+    """
+    spark = frame.sparkSession
+    with publishing(spark, path) as draft, session_defaults(spark, UNSORTED_WRITES):
+        frame.withColumn("table", table).write.partitionBy("table").parquet(draft)
+        for name in names:
+            if exists(spark, f"{draft}/table={name}"):
+                rename(spark, f"{draft}/table={name}", f"{draft}/{name}")
+            else:
+                frame.limit(0).write.parquet(f"{draft}/{name}")
+
+
 def read_if_written(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:

@@ -36,61 +36,63 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The number of the last batch merged, or -1 if nothing has been written."""
-        return max(self._versions("snapshots") + self._versions("batches"), default=-1)
+        snapshot, batches = self._current()
+        return max([snapshot, *batches])
 
     def create(self, rows: DataFrame) -> None:
         """Write the first contents of the table, which must not exist yet, as version 0."""
         if self.version >= 0:
             raise FileExistsError(f"table {self.path} already exists")
-        self._publish("snapshots", 0, rows)
+        self._publish(self._snapshots, 0, rows)
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert or replace rows, at most one per key. False means that this was a replay."""
-        if version <= self.version:
+        snapshot, batches = self._current()
+        if version <= max([snapshot, *batches]):
             return False
-        self._publish("batches", version, rows)
-        if self._is_due_for_folding():
-            self._publish("snapshots", version, self.read())
+        self._publish(self._batches_after(snapshot), version, rows)
+        if self._is_due_for_folding(snapshot, [*batches, version]):
+            self._publish(self._snapshots, version, self.read())
         return True
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshots, batches = self._current_folders()
-        older = self._load("snapshots", snapshots).drop("version")
-        changes = self._load("batches", batches)
+        snapshot, batches = self._current()
+        older = self._load(self._snapshots, [snapshot] if snapshot >= 0 else []).drop("version")
+        changes = self._load(self._batches_after(snapshot), batches)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
         latest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "version")
         same_key = [older[key].eqNullSafe(changes[key]) for key in self.keys]
         return older.join(changes, same_key, "left_anti").union(latest)
 
-    def _versions(self, kind: str) -> list[int]:
-        return numbered_folders(self.spark, f"{self.path}/{kind}", "version")
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def _batches_after(self, snapshot: int) -> str:
+        """Batches lie beside those of the same snapshot, so that older ones are never listed."""
+        return f"{self.path}/batches/after={snapshot}"
 
-    def _current_folders(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches that came after it."""
-        snapshots = self._versions("snapshots")[-1:]
-        folded = max(snapshots, default=-1)
-        return snapshots, [batch for batch in self._versions("batches") if batch > folded]
+    def _current(self) -> tuple[int, list[int]]:
+        """The newest snapshot, or -1 if there is none, and the batches that came after it."""
+        snapshot = max(numbered_folders(self.spark, self._snapshots, "version"), default=-1)
+        return snapshot, numbered_folders(self.spark, self._batches_after(snapshot), "version")
 
-    def _is_due_for_folding(self) -> bool:
-        snapshots, batches = self._current_folders()
+    def _is_due_for_folding(self, snapshot: int, batches: list[int]) -> bool:
         if len(batches) % self.compact_every:
             return False
-        return self._size("batches", batches) >= FOLDING_SHARE * self._size("snapshots", snapshots)
-
-    def _size(self, kind: str, versions: list[int]) -> int:
-        return sum(size_of(self.spark, self._folder(kind, version)) for version in versions)
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/version={version}"
+        if snapshot < 0:
+            return True
+        folded = size_of(self.spark, f"{self._snapshots}/version={snapshot}")
+        return size_of(self.spark, self._batches_after(snapshot)) >= FOLDING_SHARE * folded
 
-    def _load(self, kind: str, versions: list[int]) -> DataFrame:
-        base, schema = f"{self.path}/{kind}", f"{self.schema}, version bigint"
+    def _load(self, folder: str, versions: list[int]) -> DataFrame:
+        schema = f"{self.schema}, version bigint"
         if not versions:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(self._folder(kind, version) for version in versions))
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/version={version}" for version in versions))
 
-    def _publish(self, kind: str, version: int, rows: DataFrame) -> None:
-        with publishing(self.spark, self._folder(kind, version)) as draft:
+    def _publish(self, folder: str, version: int, rows: DataFrame) -> None:
+        with publishing(self.spark, f"{folder}/version={version}") as draft:
             rows.to(StructType.fromDDL(self.schema)).write.parquet(draft)

@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import numpy as np
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from penumbra.runtime.frames import small_table
@@ -40,6 +41,18 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def with_read_counter(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and the number of rows that have been read from it."""
+    counter = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), counter
+
+
 def write_files(folder: Path, files: dict[str, list[str]]) -> str:
     folder.mkdir(exist_ok=True)
     for name, lines in files.items():

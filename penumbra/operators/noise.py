@@ -30,7 +30,7 @@ def fit_with_noise(blocks: Blocks, model: Model, noise_distance: float) -> Model
     """Run a model's remaining passes beside a noise cluster."""
     if not noise_distance >= 0:
         raise ValueError(f"noise_distance must be at least 0, not {noise_distance}")
-    return fit_blocks(blocks, model, partial(_sums_beside_noise, noise_distance=noise_distance))
+    return fit_blocks(blocks, model, partial(sums_beside_noise, noise_distance=noise_distance))
 
 
 def signal_and_noise(blocks: Blocks, centers: np.ndarray, noise_distance: float) -> np.ndarray:
@@ -38,9 +38,10 @@ def signal_and_noise(blocks: Blocks, centers: np.ndarray, noise_distance: float)
     return blocks.total(Statistic(partial(_counts, noise_distance=noise_distance), centers)).T
 
 
-def _sums_beside_noise(
+def sums_beside_noise(
     centers: np.ndarray, points: np.ndarray, noise_distance: float, settings: Settings
 ) -> np.ndarray:
+    """The weighted sums of the real clusters, once the noise cluster has taken its share."""
     to_noise = np.full(points.shape[1], noise_distance)
     distances = np.vstack([kernels.quick_distances(centers, points), to_noise])
     weights = kernels.fit_weights(distances, settings)[:-1]

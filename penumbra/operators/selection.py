@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate, product
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,9 +15,9 @@ from penumbra.functions import kernels
 from penumbra.model import Model
 from penumbra.operators.blocks import Block, packed
 from penumbra.operators.evaluation import label_transitions, nearest_costs
-from penumbra.operators.preparation import feature_spread
 from penumbra.operators.sampling import generator, sample_centers
 from penumbra.operators.seeding import condense, scout
+from penumbra.operators.shape import PrincipalAxes, principal_axes, with_spikes_pulled_in
 from penumbra.operators.training import fit_many
 from penumbra.runtime.frames import small_table
 from penumbra.settings import DEFAULT_SEED, Settings
@@ -26,8 +26,6 @@ from penumbra.settings import DEFAULT_SEED, Settings
 # with at least the first Jaccard index, and dissolved if no match exceeds the second.
 RECOVERED_JACCARD = 0.75
 DISSOLVED_JACCARD = 0.5
-# Fewer than one Poisson(1) draw in 1e8 would exceed this.
-MAX_REPEATS = 11
 # Standard errors vanish on large tables, so more clusters must also widen the gap by this much.
 MIN_GAP_GAIN = 0.1
 BOX_OUTLINE_SIZE = 4000
@@ -94,20 +92,23 @@ def gap_statistic(
     """Compare fits of 1 to ``max_k`` clusters with fits of as many uniformly random points.
 
     This follows Tibshirani, Walther and Hastie (2001). The dispersion of a fit is the summed
-    squared distance to the nearest center, and the random points fill the data's bounding box.
+    squared distance to the nearest center. The random points fill a box along the data's principal
+    axes, with the same variances, so mere correlation does not pass for clusters. Every point
+    counts, but spikes are first pulled in towards the rest, so that none dominates a dispersion.
+
     One row per ``k`` gives the ``log_dispersion``, the ``expected_log_dispersion`` without
     structure, their ``gap`` and its ``std_error``. ``is_best`` marks the first ``k`` that no other
     clearly improves on, and ``has_clusters`` says whether that is above 1.
     """
     if max_k < 1 or n_baselines < 1:
         raise ValueError("max_k and n_baselines must be at least 1")
-    spread = feature_spread(points, dim)
-    box = np.array([spread.low, spread.high])
     baselines = [f"baseline_{number}" for number in range(n_baselines)]
     counts = range(1, max_k + 1)
     runs = list(product(["features", *baselines], counts))
 
-    with packed(points, dim, "point_id", n_centers=sum(k for _, k in runs)) as blocks:
+    with packed(points, dim, "point_id", n_centers=sum(k for _, k in runs)) as given:
+        blocks = with_spikes_pulled_in(given)
+        box = principal_axes(blocks)
         outline, random = scout(blocks, max_k, seed), generator(seed)
         starts = {("features", k): outline.centers(k, seed) for k in counts}
         starts |= {(name, k): _box_start(box, k, random) for name, k in product(baselines, counts)}
@@ -134,19 +135,30 @@ def repeat_counts(block: Block, names: Sequence[str], seed: int) -> Block:
     """For each name, a Poisson(1) count per point, by inverting the distribution function."""
     draws = kernels.uniforms(block["point_id"], len(names), seed, RESAMPLING_STREAM)
     counts = np.zeros(draws.shape, dtype=np.int8)
-    for below in accumulate(math.exp(-1) / math.factorial(n) for n in range(MAX_REPEATS)):
-        counts += draws > below
+    repeats = 0
+    while (more := 1 - draws < _poisson_tail(repeats)).any():
+        counts += more
+        repeats += 1
     return dict(zip(names, counts))
 
 
-def _box_points(block: Block, names: Sequence[str], box: np.ndarray, seed: int) -> Block:
+def _poisson_tail(count: int) -> float:
+    """The chance that a Poisson(1) draw exceeds ``count``, to the precision of a double."""
+    return math.fsum(math.exp(-1) / math.factorial(n) for n in range(count + 1, count + 20))
+
+
+def _in_box(box: PrincipalAxes, uniforms: np.ndarray) -> np.ndarray:
+    """Map points of the unit cube into the box that has the given mean, axes and variances."""
+    return box.mean[:, None] + (box.axes.T * np.sqrt(12 * box.variances)) @ (uniforms - 0.5)
+
+
+def _box_points(block: Block, names: Sequence[str], box: PrincipalAxes, seed: int) -> Block:
     """For each name, one uniformly random point of the box per real point."""
-    low, high = box[:, :, None]
-    draw = partial(kernels.uniforms, block["point_id"], len(low), seed, BASELINE_STREAM)
-    return {name: low + (high - low) * draw(number) for number, name in enumerate(names)}
+    draw = partial(kernels.uniforms, block["point_id"], len(box.mean), seed, BASELINE_STREAM)
+    return {name: _in_box(box, draw(number)) for number, name in enumerate(names)}
 
 
-def _box_start(box: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _box_start(box: PrincipalAxes, k: int, random: np.random.Generator) -> np.ndarray:
     """Starting centers for uniform points, which need no scan since their distribution is known."""
-    means = random.uniform(*box, (BOX_OUTLINE_SIZE, box.shape[1]))
+    means = _in_box(box, random.random((len(box.mean), BOX_OUTLINE_SIZE))).T
     return condense(means, np.ones(BOX_OUTLINE_SIZE), k, random)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,16 +13,18 @@ from penumbra.functions import kernels, vectors
 from penumbra.functions.expressions import double_array, with_costly_column
 from penumbra.model import Model
 from penumbra.operators.blocks import Block, Statistic, packed
+from penumbra.operators.noise import sums_beside_noise
 from penumbra.operators.scoring import assign_clusters, score
-from penumbra.operators.training import fit_blocks, pass_sums
+from penumbra.operators.training import pass_sums
 from penumbra.operators.validation import NoPointsError, valid_points
 from penumbra.runtime.frames import collect_bounded, small_table
 from penumbra.settings import Settings
 
 MAX_CLASSES = 1000
-# A fitted classifier must lose less than this to the plain one, with so many deviations to spare.
-MAX_ACCURACY_LOSS = 0.01
-SAFETY_DEVIATIONS = 3
+# In a classifier's fit, the labeled points together weigh this many times as much as all points.
+ANCHOR_WEIGHT = 1.0
+# Its noise cluster lies this many times as far as labeled points typically are from a class mean.
+NOISE_REACH = 2.0
 LABELED = ("labeled_features", "known_label")
 
 
@@ -85,29 +86,25 @@ class MembershipClassifier:
     def train(cls, points: DataFrame, dim: int, settings: Settings) -> MembershipClassifier:
         """Learn from points of which some have a ``class_name``.
 
-        Clusters start at the class means and are fitted to all the points. Unlabeled points can
-        pull a cluster off its class, so each pass is tried against the plain rule of the nearest
-        class mean. The best pass is kept, or that rule itself if no pass is safely as good.
+        Clusters start at the class means and are fitted to all the points. Two things keep the
+        unlabeled ones from pulling a cluster off its class: the labeled sums anchor it, with a
+        weight that does not depend on how many labels there are, and a noise cluster takes the
+        points that lie far from every class. The shares are then counted on the labeled points.
         """
         classes, sums = _class_sums(points, dim)
-        plain = cls(classes, sums[:, :-1] / sums[:, -1:], np.eye(len(classes)), settings)
+        model, n_labeled = Model(sums[:, :-1] / sums[:, -1:], settings), sums[:, -1].sum()
         label = F.coalesce(F.array_position(F.lit(classes), F.col("class_name")), F.lit(0)) - 1
         with packed(points.withColumn("label", label), dim, "label") as blocks:
-            model = fit_blocks(blocks, Model(plain.centers, settings))
             labeled = blocks.with_columns(_labeled_part)
-            stages = [step.after for step in reversed(model.steps)]
+            spread = labeled.total(Statistic(_summed_distance, model.centers, LABELED)).item()
+            kernel = partial(sums_beside_noise, noise_distance=NOISE_REACH * spread / n_labeled)
+            anchors = sums * (ANCHOR_WEIGHT * blocks.n_points / n_labeled)
+            while not model.finished:
+                pulls = blocks.total(pass_sums(blocks, model, kernel=kernel))
+                model = model.advanced(pulls + anchors)
             weigh = partial(_class_weights, settings=settings)
-            weights = labeled.totals([Statistic(weigh, centers, LABELED) for centers in stages])
-            fitted = [cls(classes, c, _row_shares(w), settings) for c, w in zip(stages, weights)]
-            duels = labeled.totals([each._against(plain) for each in fitted])
-
-        leeway = MAX_ACCURACY_LOSS * sums[:, -1].sum()
-        safe = {
-            classifier: wins - losses
-            for classifier, [[wins, losses]] in zip(fitted, duels)
-            if wins - losses - SAFETY_DEVIATIONS * math.sqrt(wins + losses) >= -leeway
-        }
-        return max(safe, key=safe.get, default=plain)
+            weights = labeled.total(Statistic(weigh, model.centers, LABELED))
+        return cls(classes, model.centers, _row_shares(weights), settings)
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add each valid point's ``predicted_class``, and a ``confidence`` from 0 to 1."""
@@ -132,19 +129,6 @@ class MembershipClassifier:
         schema = "cluster_id int, center array<double>, class_name string, share double"
         return small_table(spark, rows, schema)
 
-    def _classes_of(self, points: np.ndarray) -> np.ndarray:
-        distances = kernels.quick_distances(self.centers, points)
-        return (self.shares.T @ kernels.memberships(distances, self.settings)).argmax(axis=0)
-
-    def _against(self, rival: MembershipClassifier) -> Statistic:
-        """Counts the labeled points that only this classifier gets right, and only the rival."""
-
-        def wins_and_losses(_: np.ndarray, points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-            ours, theirs = (each._classes_of(points) == labels for each in (self, rival))
-            return np.array([[np.sum(ours & ~theirs), np.sum(theirs & ~ours)]])
-
-        return Statistic(wins_and_losses, self.centers, LABELED)
-
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:
     """One row: ``n_points``, the ``n_labeled`` with a ``class_name``, and their ``accuracy``."""
@@ -175,6 +159,10 @@ def _labeled_part(block: Block) -> Block:
     return dict(zip(LABELED, (block["features"][:, known], block["label"][known])))
 
 
+def _summed_distance(centers: np.ndarray, points: np.ndarray, _: np.ndarray) -> np.ndarray:
+    return kernels.quick_distances(centers, points).min(axis=0).sum().reshape(1, 1)
+
+
 def _class_weights(
     centers: np.ndarray, points: np.ndarray, labels: np.ndarray, settings: Settings
 ) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from penumbra.operators import agreement, supervised
 from penumbra.plans.common import CLASSIC
 from penumbra.runtime.frames import cached
-from penumbra.runtime.storage import fresh_path, publishing, stored
+from penumbra.runtime.storage import checkpoint, fresh_path, publishing
 from penumbra.settings import Settings
 from penumbra.sources.tables import READING_DIM, read_center_set, read_table
 
@@ -23,10 +23,11 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_semi_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
     """A class for every unlabeled point, from a fit that the hand labels steer."""
-    points = stored(_classed_points(spark, data_dir).select("point_id", "class_name", "features"))
-    classes, model = supervised.fit_semi_supervised(points, READING_DIM, CLASSIC)
-    spread = supervised.spread_classes(points, classes, model)
-    return spread.select("point_id", "class_name", "membership")
+    classed = _classed_points(spark, data_dir).select("point_id", "class_name", "features")
+    with cached(classed) as points:
+        classes, model = supervised.fit_semi_supervised(points, READING_DIM, CLASSIC)
+        spread = supervised.spread_classes(points, classes, model)
+        return checkpoint(spread.select("point_id", "class_name", "membership"))
 
 
 def classify_by_memberships(

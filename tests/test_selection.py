@@ -21,8 +21,33 @@ def test_the_gap_statistic_finds_planted_clusters(spark):
     rows = gap_statistic(points_table(spark, [*vectors, *INVALID_PAIRS]), 2, 5, SHARP, 4).collect()
     assert [(row.k, row.has_clusters) for row in rows if row.is_best] == [(3, True)]
     assert rows[0].log_dispersion == pytest.approx(math.log(vectors.var(axis=0).sum() * 1000))
-    in_a_box = (np.ptp(vectors, axis=0) ** 2).sum() / 12 * 1000
-    assert rows[0].expected_log_dispersion == pytest.approx(math.log(in_a_box), abs=0.05)
+    assert rows[0].expected_log_dispersion == pytest.approx(rows[0].log_dispersion, abs=0.05)
+
+
+def best_count(spark, vectors) -> tuple[int, bool]:
+    rows = gap_statistic(points_table(spark, vectors), 6, 8, Settings(fuzziness=1.25), 5).collect()
+    [best] = [(row.k, row.has_clusters) for row in rows if row.is_best]
+    return best
+
+
+CLOUD = blobs([[100] * 6], 5000, spread=10)
+SPIKES = blobs([[0] * 6], 50, spread=1e5)
+WITHOUT_CLUSTERS = {
+    "correlated": CLOUD @ (np.ones((6, 6)) + np.eye(6)),
+    "one spike": [*CLOUD, [1e9, 0, 0, 0, 0, 0]],
+    "many spikes": [*CLOUD, *SPIKES],
+    "uniform": np.random.default_rng(1).uniform(0, [9, 9, 20, 50, 50, 300], (5000, 6)),
+    "all equal": np.full((50, 6), 3.0),
+}
+
+
+@pytest.mark.parametrize("shape", WITHOUT_CLUSTERS)
+def test_the_gap_statistic_is_not_fooled(spark, shape):
+    assert best_count(spark, WITHOUT_CLUSTERS[shape]) == (1, False)
+
+
+def test_spikes_do_not_hide_planted_clusters(spark):
+    assert best_count(spark, [*blobs(60 * np.eye(6)[:4], 1200, spread=4), *SPIKES]) == (4, True)
 
 
 def test_the_gap_statistic_finds_no_clusters_in_one_cloud(spark):
@@ -106,6 +131,24 @@ def test_the_classifier_is_not_led_astray_by_a_large_unlabeled_group(spark):
     assert all(0.5 <= row.confidence <= 1 for row in predictions.collect())
 
 
+@pytest.mark.parametrize("copies", [1, 40])
+def test_the_classifier_learns_its_centers_and_shares_alike_at_any_size(spark, copies):
+    vectors, names = [[-2], [2], [9], [8], [12], [2], [3]], [*"aaabb", None, None]
+    points = points_table(spark, vectors * copies, class_name=("string", names * copies))
+    settings = Settings(fuzziness=2, epsilon=0, max_iter=1)
+    classifier = supervised.MembershipClassifier.train(points, 1, settings)
+
+    # The class means are 3 and 10, and the labeled points lie 2.2 from the nearer on average.
+    distances = np.column_stack([brute_force.distances(vectors, [[3], [10]]), [4.4] * 7])
+    pull = (distances + 0.001) ** -2
+    weights = (pull / pull.sum(axis=1, keepdims=True))[:, :2] ** 2
+    sums, totals = np.ravel(vectors) @ weights, weights.sum(axis=0)
+    centers = (sums + 7 / 5 * np.array([9, 20])) / (totals + 7 / 5 * np.array([3, 2]))
+    assert classifier.centers.ravel() == pytest.approx(centers)
+    labeled = brute_force.memberships(vectors[:5], centers[:, None], m=2) ** 2
+    assert classifier.shares[:, 0] == pytest.approx(labeled[:3].sum(axis=0) / labeled.sum(axis=0))
+
+
 def test_learning_classes_needs_a_labeled_point(spark):
     points = points_table(spark, [[1], None], class_name=("string", [None, "a"]))
     with pytest.raises(NoPointsError, match="class"):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from penumbra.runtime.storage import stored
+from penumbra.runtime.storage import checkpoint, scratch, stored
 
 
 def cluster_transitions(labeled: DataFrame, key: str, time: str) -> DataFrame:
@@ -19,13 +19,14 @@ def cluster_transitions(labeled: DataFrame, key: str, time: str) -> DataFrame:
     stretches of equal size, steps are found within each, and then those across the cuts are added.
     """
     readings = labeled.dropna(subset=[key, time]).select(key, time, "point_id", "cluster_id")
+    ranges = readings.repartitionByRange(key, time, "point_id")
     # Stored, because the cuts come from a sample and both uses must see the same ones.
-    cut = stored(
-        readings.repartitionByRange(key, time, "point_id").withColumn(
-            "stretch", F.spark_partition_id()
-        )
-    )
+    with scratch(labeled.sparkSession) as folder:
+        cut = stored(ranges.withColumn("stretch", F.spark_partition_id()), folder)
+        return checkpoint(_count_steps(cut, key, time))
+
 
+def _count_steps(cut: DataFrame, key: str, time: str) -> DataFrame:
     in_stretch = Window.partitionBy(key, "stretch").orderBy(time, "point_id")
     within = cut.select(F.lag("cluster_id").over(in_stretch), "cluster_id")
 

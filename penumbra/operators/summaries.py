@@ -1,4 +1,4 @@
-"""Small weighted stand-ins for a large table, and the estimates that they make affordable.
+"""Small weighted stand-ins for a large table.
 
 Points are sampled in strata: rings of doubling squared distance around their nearest center (Chen,
 "On coresets for k-median and k-means clustering", 2009). The few far points that dominate sums of
@@ -8,28 +8,23 @@ distances thus get strata of their own, instead of being hit or missed by chance
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from penumbra.centers import MAX_COORDINATES, Centers, as_matrix
-from penumbra.functions import kernels
+from penumbra.centers import Centers
 from penumbra.functions.expressions import uniform
-from penumbra.operators.blocks import Statistic, packed, scanned
+from penumbra.operators.blocks import packed
 from penumbra.operators.scoring import score
 from penumbra.operators.seeding import OUTLINE_SIZE, scout
 from penumbra.runtime.frames import collect_bounded, small_table
-from penumbra.runtime.storage import checkpoint
 from penumbra.settings import DEFAULT_SEED
 
 VECTORS_PER_CELL = 40
 MAX_CELLS = 200
-SILHOUETTE_SAMPLE = 2000
 
 
 def compress_points(points: DataFrame, dim: int, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -85,35 +80,6 @@ def ring_sample(
     )
 
 
-def silhouette_estimate(
-    points: DataFrame, centers: Centers, size: int = SILHOUETTE_SAMPLE, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Per non-empty cluster, its exact ``n_points`` and an estimate of their mean ``silhouette``.
-
-    Silhouettes are taken within a :func:`ring_sample` of ``size`` points per cluster, so beyond its
-    two scans the cost does not grow with the data. They are exact if no cluster is larger.
-    """
-    centers, spark = as_matrix(centers), points.sparkSession
-    sample = ring_sample(points, centers, size, per_cluster=True, seed=seed)
-    sample = checkpoint(sample.repartition(spark.sparkContext.defaultParallelism, "point_id"))
-    members = defaultdict(list)
-    for row in sorted(collect_bounded(sample, "sampled points", MAX_COORDINATES // len(centers.T))):
-        members[row.cluster_id].append((row.features, row.weight))
-    clusters = {cluster: tuple(map(np.array, zip(*rows))) for cluster, rows in members.items()}
-
-    columns = ("features", "cluster_id", "weight")
-    sums = Statistic(partial(_silhouette_sums, clusters=clusters), centers, columns)
-    return (
-        scanned(sample, centers.shape[1], *columns[1:])
-        .total_table([sums])
-        .selectExpr(
-            "int(row) AS cluster_id",
-            "bigint(rint(sums[0])) AS n_points",
-            "sums[1] / sums[0] AS silhouette",
-        )
-    )
-
-
 def _allot(counts: list[Row], size: int, max_share: float, per_cluster: bool) -> Iterator[tuple]:
     """Yield each ring with its stratum, and that stratum's size, quota and sampling rate."""
     table = pd.DataFrame(sorted(counts), columns=["cluster_id", "ring", "count"])
@@ -159,28 +125,3 @@ def _share_out(budget: int, strata: pd.DataFrame) -> pd.Series:
 def _safe_rate(wanted: int, available: int) -> float:
     """A sampling rate that yields fewer than ``wanted`` rows with a chance below 1e-12."""
     return min((wanted + 8 * math.sqrt(wanted) + 32) / available, 1.0)
-
-
-def _silhouette_sums(
-    centers: np.ndarray,
-    points: np.ndarray,
-    labels: np.ndarray,
-    weights: np.ndarray,
-    clusters: dict[int, tuple[np.ndarray, np.ndarray]],
-) -> np.ndarray:
-    """Per cluster, the weight of some points and the weighted sum of their silhouettes."""
-    k, n = len(centers), len(labels)
-    sizes, summed = np.ones(k), np.full((k, n), np.inf)
-    for cluster, (members, counts) in clusters.items():
-        sizes[cluster] = counts.sum()
-        for part in kernels.slices(n, len(members)):
-            summed[cluster, part] = counts @ kernels.quick_distances(members, points[:, part])
-
-    own, companions = (labels, np.arange(n)), sizes[labels] - weights
-    inside = summed[own] / np.maximum(companions, 1)
-    summed[own] = np.inf
-    outside = (summed / sizes[:, None]).min(axis=0)
-    larger = np.maximum(inside, outside)
-    defined = (companions > 0) & (larger > 0) & np.isfinite(larger)
-    silhouettes = np.divide(outside - inside, larger, out=np.zeros(n), where=defined)
-    return np.column_stack([np.bincount(labels, weights * each, k) for each in (1, silhouettes)])

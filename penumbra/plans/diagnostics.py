@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from penumbra.operators import agreement, outliers, overlap, profiles, sequences, summaries
+from penumbra.operators import agreement, outliers, overlap, profiles, sequences, silhouette
 from penumbra.operators.scoring import assign_clusters
 from penumbra.operators.training import fit
 from penumbra.plans.common import CLASSIC, points_and_centers
@@ -70,7 +70,7 @@ def distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each live cluster is separated from the others."""
-    return summaries.silhouette_estimate(*points_and_centers(spark, data_dir, "live"))
+    return silhouette.silhouette_estimate(*points_and_centers(spark, data_dir, "live"))
 
 
 def flag_novel_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,9 +5,12 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from penumbra import random_points
 from penumbra.operators import agreement, outliers, overlap, profiles, sequences, summaries
 from penumbra.operators.quantiles import exact_quantile
+from penumbra.operators.silhouette import silhouette_estimate
 from penumbra.runtime.frames import session_options, small_table
+from penumbra.runtime.storage import stored
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.samples import INVALID_PAIRS, TWO_BLOBS, blobs, points_table
@@ -95,7 +98,7 @@ def test_agreement_with_classes(spark, classes, expected):
 @pytest.mark.parametrize("centers", [[[0, 0], [7, 7], [0, 0], [90, 90]], [[0, 0]]])
 def test_silhouettes_of_small_clusters_are_exact(spark, centers):
     vectors = [*blobs([[0, 0], [7, 7]], [60, 3], spread=2), [1, 1], [1, 1], [90, 90]]
-    estimate = summaries.silhouette_estimate(points_table(spark, vectors + INVALID_PAIRS), centers)
+    estimate = silhouette_estimate(points_table(spark, vectors + INVALID_PAIRS), centers)
     sizes, exact = brute_force.sizes(vectors, centers), brute_force.silhouettes(vectors, centers)
     assert_same_rows(estimate.collect(), [(j, sizes[j], value) for j, value in exact.items()])
 
@@ -105,11 +108,22 @@ def test_silhouettes_hold_up_with_spikes_and_copies(spark, seed):
     centers = [[0, 0], [4, 0], [0, 9]]
     spikes = blobs([[0, 0]], 25, spread=300, seed=seed)
     vectors = np.vstack([blobs(centers, [1500, 1200, 40], 1.5), spikes, np.ones((1300, 2))])
-    rows = summaries.silhouette_estimate(points_table(spark, vectors), centers, seed=seed).collect()
+    rows = silhouette_estimate(points_table(spark, vectors), centers, seed=seed).collect()
     estimates = {row.cluster_id: row.silhouette for row in rows}
     assert estimates == pytest.approx(brute_force.silhouettes(vectors, centers), abs=0.02)
 
 
+def test_silhouettes_of_many_full_clusters_of_wide_vectors(spark):
+    centers = 30 * np.eye(128)[:17]
+    noise = random_points(spark, 17 * 2100, 128, low=-1, high=1)
+    shifted = "transform(features, (x, at) -> x + if(at = point_id % 17, 30, 0)) AS features"
+    rows = silhouette_estimate(stored(noise.selectExpr("point_id", shifted)), centers).collect()
+    # Two draws differ by 2/3 per feature in the mean square, and two centers by 1800 in all.
+    expected = 1 - math.sqrt(128 * 2 / 3 / (128 * 2 / 3 + 1800))
+    assert [row.n_points for row in rows] == [2100] * 17
+    assert [row.silhouette for row in rows] == pytest.approx([expected] * 17, abs=0.01)
+
+
 @pytest.mark.parametrize("size", [1, 7, 500])
 def test_a_summary_keeps_to_its_size_and_the_total_weight(spark, size):
     spikes = blobs([[0, 0]], 30, spread=500)

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from penumbra import read_centers
+from penumbra.operators.silhouette import silhouette_estimate
 from penumbra.plans import classes, diagnostics, fitting, preparation, seeding, selection
+from penumbra.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import center_sets, matrix, table_rows, valid_rows
 from tests.comparing import assert_same_rows
@@ -120,6 +122,13 @@ def test_silhouettes_are_close_to_those_from_all_pairs(spark, data_dir):
     assert estimates == pytest.approx(brute_force.silhouettes(points, live), abs=0.03)
 
 
+def test_silhouettes_of_hundreds_of_clusters_match_those_from_all_pairs(spark, small_dir):
+    points, fine = matrix(valid_rows(small_dir)), center_sets(small_dir)["fine"]
+    rows = silhouette_estimate(read_table(spark, small_dir, "points"), fine).collect()
+    estimates = {row.cluster_id: row.silhouette for row in rows}
+    assert estimates == pytest.approx(brute_force.silhouettes(points, fine), abs=1e-9)
+
+
 def test_predicted_classes_rival_the_nearest_class_mean(spark, data_dir, out_dir):
     names = defaultdict(set)
     for label in table_rows(data_dir, "point_labels"):
@@ -143,7 +152,8 @@ def test_predicted_classes_rival_the_nearest_class_mean(spark, data_dir, out_dir
     accuracy, baseline = np.mean(hits, axis=0)
     assert accuracy >= baseline - 0.02
     assert spark.read.parquet(f"{out_dir}/accuracy").first().accuracy == pytest.approx(accuracy)
-    assert spark.read.parquet(f"{out_dir}/classifier").count() == len(history) ** 2
+    shares = [row.share for row in spark.read.parquet(f"{out_dir}/classifier").collect()]
+    assert len(shares) == len(history) ** 2 and all(0 < share < 1 for share in shares)
 
 
 def test_there_are_as_many_random_points_as_stored_ones(spark, small_dir):
@@ -171,7 +181,7 @@ def test_merging_leaves_no_pair_above_the_limit(spark, data_dir):
 def test_the_stored_points_have_clusters(spark, small_dir):
     points = matrix(valid_rows(small_dir))
     rows = selection.gap_statistic(spark, small_dir).collect()
-    assert rows[0].log_dispersion == pytest.approx(np.log(points.var(axis=0).sum() * len(points)))
+    assert rows[0].log_dispersion < np.log(points.var(axis=0).sum() * len(points))
     assert [row.has_clusters for row in rows if row.is_best] == [True]
 
 

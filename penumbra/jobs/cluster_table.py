@@ -32,13 +32,16 @@ def cluster_table(
     - ``centers``: the final centers
     - ``history``: every pass's centers and shifts
     - ``quarantine``: the other rows, each with a ``reason``
+
+    A table that already has a ``cluster_id``, ``membership`` or ``reason`` is refused.
     """
-    check_schema(points)
+    check_schema(points, added=["cluster_id", "membership", "reason"])
     spark = points.sparkSession
     with publishing(spark, out_dir) as draft:
         model = fit(points, start, settings, k=k, seed=seed)
         labeled = assign_clusters(points, model.centers, settings)
-        memberships = score(points, model.centers, settings).select("point_id", "memberships")
+        scored = score(points, model.centers, settings, columns=["memberships"])
+        memberships = scored.select("point_id", "memberships")
         quarantine = invalid_points(points, model.centers.shape[1])
         run_together(
             spark,

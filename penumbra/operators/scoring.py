@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from penumbra.centers import Centers, as_matrix
 from penumbra.functions import kernels
-from penumbra.functions.expressions import double_sql, with_costly_column
+from penumbra.functions.expressions import double_array, double_sql, with_costly_column
 from penumbra.operators.validation import valid_points
 from penumbra.settings import Settings
 
@@ -35,7 +35,7 @@ def score(
     columns: Sequence[str] = SCORE_COLUMNS,
     allow_missing: bool = False,
 ) -> DataFrame:
-    """Add to each valid point how it relates to the centers. Spark computes only what is read.
+    """Add to each valid point how it relates to the centers, replacing columns of those names.
 
     Args:
         columns: Which of these to add. ``distances`` and ``memberships`` are arrays in cluster
@@ -50,7 +50,7 @@ def score(
     if _fits_inline(centers) and not allow_missing:
         scored = _score_inline(points, centers, settings)
     else:
-        scored = _score_in_batches(points, centers, settings, allow_missing)
+        scored = _score_in_batches(points, centers, settings, allow_missing, columns)
     kept = (f"`{name}`" for name in points.columns if name not in columns)
     return scored.selectExpr(*kept, *(f"_{name} AS {name}" for name in columns))
 
@@ -174,7 +174,11 @@ def _pull_sql(cluster: int, settings: Settings) -> str:
 
 
 def _score_in_batches(
-    points: DataFrame, centers: np.ndarray, settings: Settings, allow_missing: bool
+    points: DataFrame,
+    centers: np.ndarray,
+    settings: Settings,
+    allow_missing: bool,
+    columns: Sequence[str],
 ) -> DataFrame:
     """As :func:`_score_inline`, by three Arrow functions, of which Spark runs those it needs."""
 
@@ -193,10 +197,12 @@ def _score_in_batches(
         {
             "_distances": column(kernels.to_vectors, "array<double>"),
             "_memberships": column(shares, "array<double>"),
-            "_nearest": column(nearest, "_cluster_id int, _distance double, _membership double"),
         }
     )
-    return scored.select("*", "_nearest.*")
+    if set(columns) <= {"distances", "memberships"}:
+        return scored
+    labels = column(nearest, "_cluster_id int, _distance double, _membership double")
+    return with_costly_column(scored, "_nearest", labels).select("*", "_nearest.*")
 
 
 def _with_strongest(
@@ -208,7 +214,8 @@ def _with_strongest(
     places = min(places, len(centers))
     points = valid_points(points, centers.shape[1]).drop("cluster_id", "place")
     if not _fits_inline(centers):
-        return points.withColumn("_strongest", _strongest_in_batches(centers, places, settings))
+        strongest = _strongest_in_batches(centers, places, settings)
+        return with_costly_column(points, "_strongest", strongest)
 
     pairs = ", ".join(f"struct(_distances[{j}] AS far, {j} AS id)" for j in range(len(centers)))
     order = F.expr(f"slice(sort_array(array({pairs})), 1, {places}).id")
@@ -239,5 +246,6 @@ def _from_distances(
         parts = kernels.slices(len(features), len(centers))
         return pa.concat_arrays([summarize(measure(centers, points[:, part])) for part in parts])
 
-    # Marked so that Spark neither repeats it in filters nor moves it ahead of the validity check.
-    return F.arrow_udf(score_batch, result_type).asNondeterministic()("features")
+    # Spark may run the function ahead of the validity check, so misshapen rows borrow a vector.
+    shaped = F.when(F.array_size("features") == centers.shape[1], F.col("features"))
+    return F.arrow_udf(score_batch, result_type)(shaped.otherwise(double_array(centers[0])))

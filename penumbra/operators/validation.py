@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, NumericType
@@ -16,8 +18,13 @@ class NoPointsError(ValueError):
         super().__init__(message)
 
 
-def check_schema(points: DataFrame) -> None:
-    """Raise unless the table has an integer ``point_id`` and a numeric array ``features``."""
+def check_schema(points: DataFrame, added: Sequence[str] = ()) -> None:
+    """Raise unless the table has an integer ``point_id`` and a numeric array ``features``.
+
+    Args:
+        added: Columns that a job is going to add, and that the table must therefore not have.
+    """
+    refuse_columns(points, added)
     types = {field.name: field.dataType for field in points.schema}
     features = types.get("features")
     if not (isinstance(features, ArrayType) and isinstance(features.elementType, NumericType)):
@@ -26,6 +33,12 @@ def check_schema(points: DataFrame) -> None:
         raise TypeError(f"point_id must be an integer column in {points.schema.simpleString()}")
 
 
+def refuse_columns(points: DataFrame, added: Sequence[str]) -> None:
+    """Raise if adding some columns, named in lower case, would overwrite the table's own."""
+    if clashes := [name for name in points.columns if name.lower() in added]:
+        raise ValueError(f"rename the input's {', '.join(clashes)}, which the result would replace")
+
+
 def infer_dim(points: DataFrame) -> int | None:
     """The length of the first non-empty vector in ``point_id`` order, or None if there is none."""
     size = vectors.length("features")
@@ -45,6 +58,7 @@ def valid_points(points: DataFrame, dim: int, *, allow_missing: bool = False) ->
 
 def invalid_points(points: DataFrame, dim: int) -> DataFrame:
     """The rows that :func:`valid_points` leaves out, each with its ``reason``."""
+    refuse_columns(points, ["reason"])
     return points.withColumn("reason", vectors.defect("features", dim)).dropna(subset="reason")
 
 

@@ -74,6 +74,16 @@ def test_scoring_is_one_narrow_stage_with_filters_and_columns_pushed_down(spark,
     assert plan.count("SQRT") == 5
 
 
+@pytest.mark.parametrize("k", [7, 200])
+def test_filters_reach_the_scan_with_many_centers_too(spark, small_dir, k):
+    centers = np.random.default_rng(0).normal(size=(k, 6))
+    labeled = scoring.assign_clusters(read_table(spark, small_dir, "points"), centers)
+    chosen = labeled.where("source_id = 7 AND cluster_id = 1").select("point_id", "membership")
+    plan = plan_of(chosen, "formatted")
+    assert "EqualTo(source_id,7)" in plan and "observed_at" not in plan
+    assert plan.count("score_batch") == 1
+
+
 @pytest.mark.parametrize("k, dim", [(8, 4), (6, 6), (1, 36)])
 def test_the_largest_inline_formulas_are_small_enough_to_compile(spark, small_dir, k, dim):
     centers = np.random.default_rng(0).normal(size=(k, dim))

@@ -15,6 +15,14 @@ from tests.samples import INVALID_PAIRS, TWO_BLOBS, points_table
 START = [[0, 0], [10, 10]]
 
 
+@pytest.mark.parametrize("name", ["membership", "cluster_id", "Reason"])
+def test_a_column_that_the_job_would_overwrite_is_refused(spark, out_dir, name):
+    points = points_table(spark, TWO_BLOBS, **{name: ("string", "abcdef")})
+    with pytest.raises(ValueError, match=name):
+        cluster_table(points, out_dir, START)
+    assert not os.path.exists(out_dir)
+
+
 def test_written_and_quarantined_points_are_the_whole_input(spark, out_dir):
     vectors = TWO_BLOBS + INVALID_PAIRS
     points = points_table(spark, vectors, note=("string", "abcdefghijklm"))

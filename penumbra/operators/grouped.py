@@ -1,6 +1,6 @@
 """Fitting a separate model to each group of points, for any number and size of groups.
 
-Groups are counted first, and then treated by size:
+The source is read once. Groups are counted, and then treated by size, all side by side:
 
 - *Light* groups are shuffled once, into buckets of bounded size. A task then runs all the passes
   of a bucket's groups, so the number of passes adds no shuffles.
@@ -27,9 +27,9 @@ from penumbra.functions import kernels
 from penumbra.model import Step
 from penumbra.operators.blocks import Block, Blocks, Statistic, packed
 from penumbra.operators.validation import valid_points
-from penumbra.runtime.frames import cached, collect_bounded, union_all
+from penumbra.runtime.frames import cached, collect_bounded, run_together, union_all
 from penumbra.runtime.joins import lookup_join
-from penumbra.runtime.storage import checkpoint, stored_parts
+from penumbra.runtime.storage import checkpoint, scratch, stored_parts
 from penumbra.settings import Settings
 
 # A group is heavy once it outgrows an even share of the work, within these limits.
@@ -78,20 +78,23 @@ def fit_groups(
         raise ValueError(f"k must be at least 1, not {k}")
     request = _Request(key, dim, k, settings)
     wave_size = wave_size or max(WAVE_COORDINATES // (k * dim), 1)
-    points = valid_points(points, dim).dropna(subset=key).select(key, "point_id", "features")
+    spark = points.sparkSession
+    projected = valid_points(points, dim).dropna(subset=key).select(key, "point_id", "features")
 
-    with cached(points.groupBy(key).agg(F.count("*").alias("size"))) as sizes:
-        limit = max_light_rows or _light_limit(sizes, request)
-        n_light = _total_size(sizes.where(F.col("size") <= limit))
-        waves, light = _route(points, sizes.where(F.col("size") > limit).select(key), wave_size)
+    with cached(projected) as rows, scratch(spark) as folder:
+        with cached(rows.groupBy(key).agg(F.count("*").alias("size"))) as sizes:
+            limit = max_light_rows or _light_limit(sizes, request)
+            n_light = _total_size(sizes.where(F.col("size") <= limit))
+            heavy_keys = sizes.where(F.col("size") > limit).select(key)
+            waves, light = _route(rows, heavy_keys, wave_size, folder)
 
-    n_buckets = 2 * n_light // limit + 1
-    models = [_fit_light(light if n_light else light.limit(0), n_buckets, request)]
-    for number, (part, keys) in enumerate(waves):
-        model = _fit_heavy(part, keys, request)
-        # Only one wave's models stay in the plan itself; those of others go to shared storage.
-        models.append(checkpoint(model) if number else model)
-    return union_all(models)
+        def fit_wave(part: DataFrame, keys: DataFrame) -> DataFrame:
+            return checkpoint(_fit_heavy(part, keys.toArrow(), request))
+
+        n_buckets = 2 * n_light // limit + 1
+        light_models = _fit_light(light if n_light else light.limit(0), n_buckets, request)
+        fits = [partial(checkpoint, light_models), *(partial(fit_wave, *wave) for wave in waves)]
+        return union_all(run_together(spark, *fits))
 
 
 def _total_size(sizes: DataFrame) -> int:
@@ -105,23 +108,23 @@ def _light_limit(sizes: DataFrame, request: _Request) -> int:
 
 
 def _route(
-    points: DataFrame, heavy_keys: DataFrame, wave_size: int
-) -> tuple[Iterable[tuple[DataFrame, pa.Table]], DataFrame]:
+    points: DataFrame, heavy_keys: DataFrame, wave_size: int, folder: str
+) -> tuple[Iterable[tuple[DataFrame, DataFrame]], DataFrame]:
     """Return each wave's keys with a table that includes its points, and the light points."""
     [key] = heavy_keys.columns
     first_wave = heavy_keys.limit(wave_size + 1).toArrow()
     if first_wave.num_rows == 0:
         return [], points
     if first_wave.num_rows <= wave_size:
-        listed = F.broadcast(points.sparkSession.createDataFrame(first_wave))
-        return [(points, first_wave)], points.join(listed, key, "left_anti")
+        listed = points.sparkSession.createDataFrame(first_wave)
+        return [(points, listed)], points.join(F.broadcast(listed), key, "left_anti")
 
     n_waves = math.ceil(heavy_keys.count() / wave_size)
     plan = checkpoint(heavy_keys.withColumn("wave", F.pmod(F.hash(key), F.lit(n_waves))))
     routed = lookup_join(points, plan, key, spread_by="point_id", how="left")
-    parts = dict(stored_parts(routed.fillna(NO_WAVE, "wave"), "wave"))
+    parts = dict(stored_parts(routed.fillna(NO_WAVE, "wave"), "wave", folder))
     light = parts.pop(NO_WAVE, points.limit(0))
-    keys = (plan.where(F.col("wave") == wave).select(key).toArrow() for wave in parts)
+    keys = (plan.where(F.col("wave") == wave).select(key) for wave in parts)
     return zip(parts.values(), keys), light
 
 

@@ -10,7 +10,7 @@ from penumbra.functions.expressions import is_finite
 from penumbra.operators import preparation, profiles, validation
 from penumbra.plans.common import CLASSIC, coordinates, points_and_centers
 from penumbra.runtime.joins import frequent_keys, lookup_join, salted_join
-from penumbra.runtime.storage import fresh_path
+from penumbra.runtime.storage import fresh_path, write_split
 from penumbra.sources import synthetic
 from penumbra.sources.tables import READING_DIM, read_table
 from penumbra.sources.text import with_fields
@@ -58,21 +58,36 @@ def format_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each point plus its source's correction. Points that have no such sum are quarantined."""
+    """Each point plus its source's correction.
+
+    One join fills two tables: the ``sums``, and the ``quarantine`` of the points that have none.
+    """
     points = read_table(spark, data_dir, "points").select("point_id", "source_id", "features")
     sources = read_table(spark, data_dir, "point_sources")
     corrections = sources.selectExpr("source_id", "correction", "true AS known_source")
     paired = lookup_join(points, corrections, "source_id", spread_by="point_id", how="left")
-    error = F.when(F.col("known_source"), F.col("error")).otherwise("unknown_source")
-    summed = preparation.add_vectors(paired, "features", "correction").withColumn("error", error)
-    return _quarantine_errors(summed.drop("known_source"), "sum", out_dir)
+    reason = F.when(F.col("known_source"), F.col("error")).otherwise("unknown_source")
+    outcomes = preparation.add_vectors(paired, "features", "correction").select(
+        "point_id",
+        "source_id",
+        F.coalesce("sum", "features").alias("features"),
+        F.when(reason.isNotNull(), F.col("correction")).alias("correction"),
+        reason.alias("reason"),
+    )
+    out_dir = out_dir or fresh_path(spark, "vectors")
+    table = F.when(F.col("reason").isNull(), "sums").otherwise("quarantine")
+    write_split(outcomes, out_dir, table, ["sums", "quarantine"])
+    sums = spark.read.schema(outcomes.schema).parquet(f"{out_dir}/sums")
+    return coordinates(sums.select("point_id", "features"), "features")
 
 
 def scale_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each point times its weight. Points that have no such product are quarantined."""
     points = read_table(spark, data_dir, "points").select("point_id", "weight", "features")
     scaled = preparation.scale_vectors(points, "features", "weight")
-    return _quarantine_errors(scaled, "product", out_dir)
+    failed = scaled.where("error IS NOT NULL").drop("product").withColumnRenamed("error", "reason")
+    failed.write.parquet(f"{out_dir or fresh_path(spark, 'vectors')}/quarantine")
+    return coordinates(scaled.where("error IS NULL").select("point_id", "product"), "product")
 
 
 def vector_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +106,3 @@ def impute_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     points, centers = points_and_centers(spark, data_dir, "live")
     filled = preparation.impute_missing(points, centers, CLASSIC)
     return filled.select("point_id", "dim", "n_known", "imputed")
-
-
-def _quarantine_errors(results: DataFrame, vector: str, out_dir: str | None) -> DataFrame:
-    """Write the rows with an ``error`` aside, and return the coordinates of the others."""
-    out_dir = out_dir or fresh_path(results.sparkSession, "vectors")
-    failed = results.where("error IS NOT NULL").drop(vector).withColumnRenamed("error", "reason")
-    failed.write.parquet(f"{out_dir}/quarantine")
-    return coordinates(results.where("error IS NULL").select("point_id", vector), vector)

@@ -5,7 +5,7 @@ from penumbra import Settings, fit_groups
 from penumbra.operators import grouped
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.samples import blobs, points_table
+from tests.samples import blobs, points_table, with_read_counter
 
 
 def expected_models(vectors, keys, k):
@@ -43,9 +43,11 @@ def test_every_group_gets_the_model_it_would_get_alone(spark, monkeypatch, limit
     keys += [key for key, _ in odd_rows]
     vectors += [vector for _, vector in odd_rows]
 
-    points = points_table(spark, vectors, sender=("string", keys)).repartition(4)
+    table = points_table(spark, vectors, sender=("string", keys)).repartition(4)
+    points, rows_read = with_read_counter(table)
     models = fit_groups(points, "sender", 2, 3, Settings(2), **limits)
     assert_same_rows(models.collect(), expected_models(vectors, keys, 3))
+    assert rows_read.value == len(vectors)
 
 
 def test_no_valid_points_give_no_models(spark):

@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,7 +9,9 @@ from penumbra import NoPointsError, Settings, random_points, valid_points, valid
 from penumbra.functions import vectors
 from penumbra.operators import preparation
 from penumbra.operators.validation import check_schema, invalid_points
-from tests.samples import INVALID_PAIRS, TWO_BLOBS, points_table
+from penumbra.plans import preparation as plans
+from penumbra.runtime.joins import lookup_join
+from tests.samples import INVALID_PAIRS, TWO_BLOBS, points_table, with_read_counter
 
 
 def test_every_row_gets_the_first_error_that_applies(spark):
@@ -108,3 +111,18 @@ def test_a_random_point_depends_only_on_its_seed_and_id(spark):
     few = random_points(spark, 50, 3, 0, 1, seed=1).collect()
     assert random_points(spark, 999, 3, 0, 1, seed=1).take(50) == few
     assert not any(row in few for row in random_points(spark, 50, 3, 0, 1, seed=2).collect())
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+def test_corrections_are_joined_once(spark, small_dir, monkeypatch, max_broadcast_bytes):
+    join, counters = partial(lookup_join, max_broadcast_bytes=max_broadcast_bytes), []
+
+    def counted_join(*tables, **options):
+        joined, counter = with_read_counter(join(*tables, **options))
+        counters.append(counter)
+        return joined
+
+    monkeypatch.setattr(plans, "lookup_join", counted_join)
+    assert plans.add_vectors(spark, small_dir).collect()
+    n_points = spark.read.parquet(f"{small_dir}/points.parquet").count()
+    assert [counter.value for counter in counters] == [n_points]

@@ -10,13 +10,16 @@ The output folder holds::
         model.json                the fit so far
     final/
         memberships/, centers/, clusters/, model.json, report.json
+    _unfinished/                  passes that are being written, or were when a run was cut off
 
-Each of these top-level parts, and each pass, appears all at once when it is complete.
+Each of these top-level parts, and each pass, appears all at once when it is complete. So
+``passes`` never holds half a pass, and a restart writes the pass that was cut off anew.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
@@ -26,9 +29,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penumbra.functions.text import format_vector
 from penumbra.model import Model
-from penumbra.operators.blocks import packed
+from penumbra.operators.blocks import scanned
 from penumbra.operators.scoring import score
 from penumbra.operators.training import advance, random_start
 from penumbra.operators.validation import NoPointsError
@@ -40,7 +42,7 @@ from penumbra.sources import text
 
 log = logging.getLogger(__name__)
 
-PassHook = Callable[[Model], None]
+WriteHook = Callable[[Model, str], None]
 
 
 @dataclass(frozen=True)
@@ -75,13 +77,13 @@ def cluster_files(
     out_dir: str,
     options: FileOptions = FileOptions(),
     *,
-    before_publish: PassHook | None = None,
+    before_write: WriteHook | None = None,
 ) -> FileRun:
     """Run the job into a folder that must not exist yet. It fails if no line is a point.
 
     Args:
-        before_publish: Called with the model when a pass has been written but not yet published.
-            If it raises, the run stops there and can be resumed.
+        before_write: Called with the model and the name of each part of a pass, just before that
+            is written. If it raises, the run stops with the pass half written, and can be resumed.
     """
     storage.require_absent(spark, out_dir)
     given = text.read_centers(spark, options.centers_path) if options.centers_path else None
@@ -91,12 +93,14 @@ def cluster_files(
         if not digest["n_points"]:
             storage.write_once(text.rejected_lines(lines), f"{out_dir}/quarantine")
             raise NoPointsError(f"no line is a point with {dim} features; see {out_dir}/quarantine")
-        points = text.accepted_lines(lines)
+        # Ids made of the features let a seed draw the same points however the files are split.
+        points = text.accepted_lines(lines).withColumn("point_id", F.xxhash64("features"))
         start = random_start(points, options.k, options.seed, dim) if given is None else given
         with storage.publishing(spark, f"{out_dir}/run.json") as draft:
             run = {"options": asdict(options), "start": start.tolist(), "input": digest}
             storage.write_json(spark, draft, run)
-        return _finish(lines, Model(start, options.settings), out_dir, before_publish)
+        unfitted = FileRun(Model(start, options.settings), digest["n_points"])
+        return _finish(lines, unfitted, out_dir, before_write)
 
 
 def resume_cluster_files(
@@ -105,7 +109,7 @@ def resume_cluster_files(
     out_dir: str,
     options: FileOptions | None = None,
     *,
-    before_publish: PassHook | None = None,
+    before_write: WriteHook | None = None,
 ) -> FileRun:
     """Carry an interrupted run on from its last finished pass, leaving finished passes untouched.
 
@@ -125,7 +129,7 @@ def resume_cluster_files(
     with _sifted(spark, input_path, run["options"]["separator"], model.start.shape[1]) as lines:
         if _digest(lines) != run["input"]:
             raise ValueError("cannot resume: the input no longer holds the same points")
-        return _finish(lines, model, out_dir, before_publish)
+        return _finish(lines, FileRun(model, run["input"]["n_points"]), out_dir, before_write)
 
 
 def pass_folder(out_dir: str, iteration: int) -> str:
@@ -171,10 +175,16 @@ def _read_states(spark: SparkSession, folders: dict[int, str]) -> DataFrame:
 def _sifted(
     spark: SparkSession, input_path: str, separator: str, dim: int
 ) -> AbstractContextManager[DataFrame]:
-    """Cache the lines, parsed and with each point ``printed``, so that no pass repeats either."""
+    """The job's one cache: the features of each point, and the origin of each other line."""
     lines = text.sift_lines(text.read_points(spark, input_path, separator), dim)
-    printed = F.when(F.col("reason").isNull(), format_vector("features"))
-    return cached(lines.withColumn("printed", printed))
+    return cached(
+        lines.selectExpr(
+            "if(reason IS NULL, features, NULL) AS features",
+            "if(reason IS NULL, NULL, file_name) AS file_name",
+            "line_text",
+            "reason",
+        )
+    )
 
 
 def _digest(lines: DataFrame) -> dict[str, int]:
@@ -184,41 +194,55 @@ def _digest(lines: DataFrame) -> dict[str, int]:
     return {"n_points": n_points, "checksum": int(total or 0)}
 
 
-def _finish(lines: DataFrame, model: Model, out_dir: str, hook: PassHook | None) -> FileRun:
-    """Write whatever the output folder still lacks, going on from ``model``."""
-    spark, points = lines.sparkSession, text.accepted_lines(lines).select("features", "printed")
-    storage.write_once(text.rejected_lines(lines), f"{out_dir}/quarantine")
-    with packed(points, model.start.shape[1], n_centers=len(model.start)) as blocks:
-        while not model.finished:
-            folder, before = pass_folder(out_dir, len(model.steps)), model.centers
-            model = advance(blocks, model)
-            with storage.publishing(spark, folder) as draft:
-                _write_state(points, model, draft, before, with_clusters=not model.converged)
-                if hook:
-                    hook(model)
+def _finish(lines: DataFrame, run: FileRun, out_dir: str, hook: WriteHook | None) -> FileRun:
+    """Write whatever the output folder still lacks, going on from the model of ``run``."""
+    spark, points = lines.sparkSession, text.accepted_lines(lines).select("features")
+    model, blocks = run.model, scanned(points, run.model.start.shape[1])
+
+    # Each pass is computed while the outcome of the step before it is still being written.
+    write = partial(storage.write_once, text.rejected_lines(lines), f"{out_dir}/quarantine")
+    while not model.finished:
+        model, _ = run_together(spark, partial(advance, blocks, model), write)
+        write = partial(_write_pass, points, model, out_dir, hook)
+    write()
 
     if not storage.exists(spark, f"{out_dir}/final"):
+        report = {"stop_reason": model.stop_reason, "passes": model.passes, "points": run.n_points}
+        writers = _writers(points, model, model.centers, with_clusters=True)
+        writers["report.json"] = partial(storage.write_json, spark, document=report)
         with storage.publishing(spark, f"{out_dir}/final") as draft:
-            _write_state(points, model, draft, model.centers, with_clusters=True)
-            report = {"stop_reason": model.stop_reason, "passes": model.passes}
-            storage.write_json(spark, f"{draft}/report.json", report | {"points": blocks.n_points})
+            run_together(spark, *(partial(writers[part], f"{draft}/{part}") for part in writers))
     log.info("stopped after %d moving passes: %s", model.passes, model.stop_reason)
-    return FileRun(model, blocks.n_points)
+    return FileRun(model, run.n_points)
+
+
+def _write_pass(points: DataFrame, model: Model, out_dir: str, hook: WriteHook | None) -> None:
+    """Write the model's latest pass outside ``passes``, and move it there once it is whole."""
+    spark, iteration = points.sparkSession, len(model.steps) - 1
+    draft = f"{out_dir}/_unfinished/pass-{iteration}-{uuid.uuid4().hex}"
+    writers = _writers(points, model, model.steps[-1].before, with_clusters=not model.converged)
+
+    def write(part: str) -> None:
+        if hook:
+            hook(model, part)
+        writers[part](f"{draft}/{part}")
+
+    run_together(spark, *(partial(write, part) for part in writers))
+    storage.rename(spark, draft, pass_folder(out_dir, iteration))
 
 
-def _write_state(
-    points: DataFrame, model: Model, folder: str, scored_by: np.ndarray, with_clusters: bool
-) -> None:
-    """Write the memberships under ``scored_by``, and the model with its centers and clusters."""
+def _writers(
+    points: DataFrame, model: Model, scored_by: np.ndarray, with_clusters: bool
+) -> dict[str, Callable[[str], None]]:
+    """By name, what writes the memberships under ``scored_by`` and the model's own parts."""
     spark = points.sparkSession
-    scored = score(points, scored_by, model.settings)
-    writes = [
-        partial(write_memberships, scored, f"{folder}/memberships"),
-        partial(model.save, spark, f"{folder}/model.json"),
-    ]
+    scored = score(points, scored_by, model.settings, columns=["memberships"])
+    writers = {
+        "memberships": partial(write_memberships, scored),
+        "model.json": partial(model.save, spark),
+    }
     if with_clusters:
-        writes += [
-            lambda: write_centers(model.center_table(spark), f"{folder}/centers"),
-            lambda: write_clusters(score(points, model.centers), f"{folder}/clusters", "printed"),
-        ]
-    run_together(spark, *writes)
+        labeled = score(points, model.centers, columns=["cluster_id"])
+        writers["centers"] = partial(write_centers, model.center_table(spark))
+        writers["clusters"] = partial(write_clusters, labeled)
+    return writers

@@ -1,19 +1,21 @@
 """Loading text files of differing separators and widths into a points table.
 
 Every load adds one folder ``load=<n>`` to the output, all at once, with three Parquet tables:
-``points``, the ``quarantine`` of other lines, and a ``report`` with one row per file. A file whose
-name is in an earlier report is not read, so loading the same files again adds nothing.
+``points``, the ``quarantine`` of other lines, and a ``report`` with one row per file. A file is
+known by its full path, its ``source``. One that is in an earlier report is not loaded again, and if
+it has changed since, the job fails rather than pass over its new lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from penumbra.functions import vectors
 from penumbra.functions.text import is_zero_filled
-from penumbra.runtime.frames import cached, collect_bounded, run_together, small_table
+from penumbra.runtime.frames import cached, collect_bounded, first_rows, run_together, small_table
 from penumbra.runtime.storage import numbered_folders, publishing
 from penumbra.sources import text
 
@@ -21,12 +23,13 @@ from penumbra.sources import text
 MAX_FILES_PER_LOAD = 10_000
 REJECTIONS = ("empty", "dimension", "bad_token", "non_finite")
 SCHEMAS = {
-    "points": "file_name string, point_id bigint, features array<double>",
-    "quarantine": "file_name string, line_text string, verdict string",
+    "points": "file_name string, point_id bigint, features array<double>, source string",
+    "quarantine": "file_name string, line_text string, verdict string, source string",
     "report": "file_name string, n_dims int, n_lines bigint, n_empty bigint, n_dimension bigint,"
     " n_bad_token bigint, n_non_finite bigint, n_points bigint, n_zero_filled bigint,"
-    " last_id bigint",
+    " source string, last_id bigint, bytes bigint, modified bigint, checksum decimal(20)",
 }
+BOOKKEEPING = ("last_id", "bytes", "modified", "checksum")
 
 
 def ingest_files(
@@ -47,19 +50,21 @@ def ingest_files(
             each file that does not use ``default_separator``.
     """
     files = text.TextFiles(spark, input_path)
-    names = files.names()
-    for first in range(0, len(names), MAX_FILES_PER_LOAD):
-        listed = zip(names[first : first + MAX_FILES_PER_LOAD])
-        pending = small_table(spark, listed, "file_name string").join(
-            read_ingested(spark, out_dir, "report"), "file_name", "left_anti"
-        )
-        pattern = F.lit(default_separator)
-        if separators is not None:
-            pending = pending.join(separators, "file_name", "left")
-            pattern = F.coalesce("sep_pattern", pattern)
-        if patterns := dict(collect_bounded(pending.select("file_name", pattern), "files")):
-            _add_load(files.lines(list(patterns)), patterns, out_dir)
-    return read_ingested(spark, out_dir, "report").drop("last_id")
+    loaded = read_ingested(spark, out_dir, "report").select("source", F.struct("*").alias("loaded"))
+    unsettled = files.listing().join(loaded, "source", "left")
+    unsettled = unsettled.where("NOT (bytes <=> loaded.bytes AND modified <=> loaded.modified)")
+    for portion in _portions(unsettled):
+        _refuse_changes(files, [file for file in portion if file.loaded])
+        if new := [file for file in portion if not file.loaded]:
+            patterns = _declared_separators(separators, {text.name_of(file.source) for file in new})
+            facts = (
+                (*file[:3], patterns.get(text.name_of(file.source), default_separator))
+                for file in new
+            )
+            lines = files.lines([file.source for file in new])
+            columns = "bytes bigint, modified bigint, sep_pattern string"
+            _add_load(_with_file_columns(lines, columns, facts), out_dir)
+    return read_ingested(spark, out_dir, "report").drop(*BOOKKEEPING)
 
 
 def read_ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
@@ -71,52 +76,89 @@ def read_ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(*folders)
 
 
-def _add_load(lines: DataFrame, patterns: dict[str, str], out_dir: str) -> None:
-    spark = lines.sparkSession
-    lines = _with_file_column(lines, "sep_pattern string", patterns.items())
-    if not (widths := _first_line_widths(lines)):
-        return
-    lines = _with_file_column(lines, "n_dims int", widths)
-    first_id = read_ingested(spark, out_dir, "report").agg(F.max("last_id") + 1).first()[0] or 0
-    load = max(numbered_folders(spark, out_dir, "load"), default=-1) + 1
-    with publishing(spark, f"{out_dir}/load={load}") as draft:
-        _write_load(lines.withColumn("point_id", F.col("line_id") + first_id), draft)
+def _portions(files: DataFrame) -> Iterator[list[Row]]:
+    """The files in the order of their paths, ``MAX_FILES_PER_LOAD`` at a time."""
+    rest = files
+    while portion := first_rows(rest, MAX_FILES_PER_LOAD, "source"):
+        yield portion
+        if len(portion) < MAX_FILES_PER_LOAD:
+            return
+        rest = files.where(F.col("source") > portion[-1].source)
+
+
+def _refuse_changes(files: text.TextFiles, touched: list[Row]) -> None:
+    """Raise unless loaded files that were written again since still hold the same lines."""
+    changed = [file.source for file in touched if file.bytes != file.loaded["bytes"]]
+    if touched and not changed:
+        lines = files.lines([file.source for file in touched])
+        now = dict(lines.groupBy("source").agg(_checksum()).collect())
+        changed = [f.source for f in touched if now.get(f.source) != f.loaded["checksum"]]
+    if changed:
+        raise ValueError(f"{changed[0]} has changed since it was loaded; give it a new path")
+
+
+def _checksum() -> Column:
+    return F.sum(F.hash("line_text").cast("decimal(10)")).alias("checksum")
+
+
+def _declared_separators(separators: DataFrame | None, names: set[str]) -> dict[str, str]:
+    if separators is None:
+        return {}
+    declared = separators.select("file_name", "sep_pattern").dropna().distinct()
+    return dict(collect_bounded(declared.where(F.col("file_name").isin(*names)), "separators"))
+
 
+def _with_file_columns(lines: DataFrame, columns: str, per_file: Iterable[tuple]) -> DataFrame:
+    table = small_table(lines.sparkSession, per_file, f"source string, {columns}")
+    return lines.join(F.broadcast(table), "source")
 
-def _with_file_column(lines: DataFrame, column: str, per_file: Iterable[tuple]) -> DataFrame:
-    table = small_table(lines.sparkSession, per_file, f"file_name string, {column}")
-    return lines.join(F.broadcast(table), "file_name")
 
+def _add_load(lines: DataFrame, out_dir: str) -> None:
+    """Read and parse the lines once, for the widths of their files and for all three tables."""
+    spark = lines.sparkSession
+    filled = F.array_contains("features", 0.0) & F.exists("fields", is_zero_filled)
+    read = text.with_features(lines, F.col("sep_pattern")).withColumn("zero_filled", filled)
+    with cached(read.drop("fields", "sep_pattern")) as parsed:
+        if not (widths := _first_line_widths(parsed)):
+            return
+        first_id = read_ingested(spark, out_dir, "report").agg(F.max("last_id") + 1).first()[0] or 0
+        checked = _with_file_columns(parsed, "n_dims int", widths).withColumns(
+            {
+                "point_id": F.col("line_id") + first_id,
+                "verdict": vectors.defect("features", F.col("n_dims")),
+            }
+        )
+        load = max(numbered_folders(spark, out_dir, "load"), default=-1) + 1
+        with publishing(spark, f"{out_dir}/load={load}") as draft:
+            _write_load(checked, draft)
 
-def _first_line_widths(lines: DataFrame) -> list[Row]:
+
+def _first_line_widths(parsed: DataFrame) -> list[Row]:
     widths = (
-        text.with_fields(lines.where("block_start = 0"), F.col("sep_pattern"))
-        .groupBy("file_name", "file_path")
-        .agg(F.min_by(F.array_size("fields"), "line_id").alias("width"))
-        .groupBy("file_name")
+        parsed.where("block_start = 0")
+        .groupBy("source", "file_path")
+        .agg(F.min_by(F.array_size("features"), "line_id").alias("width"))
+        .groupBy("source")
         .agg(F.min_by("width", "file_path"))
     )
     return collect_bounded(widths, "files", MAX_FILES_PER_LOAD)
 
 
-def _write_load(lines: DataFrame, folder: str) -> None:
-    parsed = text.with_features(lines, F.col("sep_pattern"))
-    filled = F.array_contains("features", 0.0) & F.exists("fields", is_zero_filled)
-    sifted = text.sift_lines(parsed.withColumn("zero_filled", filled), F.col("n_dims"))
-    with cached(sifted.drop("sep_pattern")) as checked:
-        points = text.accepted_lines(checked).select("file_name", "point_id", "features")
-        points.write.parquet(f"{folder}/points")
-        quarantine = text.rejected_lines(checked).withColumnRenamed("reason", "verdict")
-        is_point = F.col("reason").isNull()
-        report = checked.groupBy("file_name", "n_dims").agg(
-            F.count("*").alias("n_lines"),
-            *(F.count_if(F.col("reason") == name).alias(f"n_{name}") for name in REJECTIONS),
-            F.count_if(is_point).alias("n_points"),
-            F.count_if(is_point & F.col("zero_filled")).alias("n_zero_filled"),
-            F.max("point_id").alias("last_id"),
-        )
-        run_together(
-            lines.sparkSession,
-            lambda: quarantine.write.parquet(f"{folder}/quarantine"),
-            lambda: report.write.parquet(f"{folder}/report"),
-        )
+def _write_load(checked: DataFrame, folder: str) -> None:
+    is_point = F.col("verdict").isNull()
+    points = checked.where(is_point).select("file_name", "point_id", "features", "source")
+    quarantine = checked.where(~is_point).select("file_name", "line_text", "verdict", "source")
+    report = checked.groupBy("source", "file_name", "n_dims", "bytes", "modified").agg(
+        F.count("*").alias("n_lines"),
+        *(F.count_if(F.col("verdict") == name).alias(f"n_{name}") for name in REJECTIONS),
+        F.count_if(is_point).alias("n_points"),
+        F.count_if(is_point & F.col("zero_filled")).alias("n_zero_filled"),
+        F.max("point_id").alias("last_id"),
+        _checksum(),
+    )
+    run_together(
+        checked.sparkSession,
+        lambda: points.write.parquet(f"{folder}/points"),
+        lambda: quarantine.write.parquet(f"{folder}/quarantine"),
+        lambda: report.write.parquet(f"{folder}/report"),
+    )

@@ -39,6 +39,7 @@ def sample_centers(
     A draw is a random rank in the order of the hashed ids. Counting the points by their leading
     hash bits tells which bucket holds each rank, and only those buckets are sorted. All seeds share
     the same two scans, or three beyond billions of points, where the buckets are split once more.
+    Ids may repeat: copies of a row each count, and are merged before the shuffle.
 
     Args:
         replace: Make the draws independent, so that a point may be drawn more than once.
@@ -68,10 +69,13 @@ def sample_centers(
         zip(np.repeat(seeds, k), np.tile(range(k), len(seeds)), buckets[holder], offsets),
         "seed bigint, cluster_id int, bucket bigint, offset bigint",
     )
-    in_bucket = Window.partitionBy("bucket").orderBy(F.xxhash64("point_id"), "point_id")
+    in_bucket = Window.partitionBy("bucket").orderBy(F.xxhash64("point_id"), "point_id", "center")
     return (
-        pool.withColumn("offset", F.row_number().over(in_bucket) - 1)
-        .join(F.broadcast(draws), ["bucket", "offset"])
+        pool.groupBy("bucket", "point_id", "center")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("reached", F.sum("copies").over(in_bucket))
+        .join(F.broadcast(draws), "bucket")
+        .where("reached - copies <= offset AND offset < reached")
         .select("seed", "cluster_id", "point_id", "center")
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from penumbra.functions.text import format_memberships, format_vector
+from penumbra.runtime.frames import UNSORTED_WRITES, session_defaults
 from penumbra.runtime.storage import require_absent
 
 
@@ -14,18 +15,16 @@ def write_memberships(scored: DataFrame, path: str) -> None:
     scored.select(format_memberships("memberships")).write.text(path)
 
 
-def write_clusters(labeled: DataFrame, path: str, line: str | None = None) -> None:
+def write_clusters(labeled: DataFrame, path: str) -> None:
     """Write each point's ``features`` as a comma-joined line under ``cluster_id=<id>``.
 
     Every task writes its own part of every cluster, so there is no shuffle and a large cluster
     is no slower to write than a small one. An empty cluster gets no folder.
-
-    Args:
-        line: A column that already holds the formatted lines, for points that are written often.
     """
     require_absent(labeled.sparkSession, path)
-    lines = labeled.select("cluster_id", line or format_vector("features"))
-    lines.write.partitionBy("cluster_id").text(path)
+    lines = labeled.select("cluster_id", format_vector("features"))
+    with session_defaults(labeled.sparkSession, UNSORTED_WRITES):
+        lines.write.partitionBy("cluster_id").text(path)
 
 
 def write_centers(centers: DataFrame, path: str) -> None:

@@ -7,6 +7,7 @@ in :mod:`penumbra.functions.text`.
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -18,10 +19,11 @@ from penumbra.centers import as_matrix
 from penumbra.functions import text, vectors
 from penumbra.functions.expressions import with_costly_column
 from penumbra.functions.text import DEFAULT_SEPARATOR
-from penumbra.runtime.frames import collect_bounded
+from penumbra.runtime.frames import collect_bounded, small_table
 
 # Sorting lines by these gives the files by path, and each one's lines in order.
 READING_ORDER = ("file_path", "block_start", "line_id")
+GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 
 
 class TextFiles:
@@ -33,24 +35,35 @@ class TextFiles:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         scan = spark.read.text(path)
-        self._in_parts = "file_name" in scan.columns
-        if not self._in_parts:
+        self._source = F.col("_metadata.file_path")
+        if "file_name" not in scan.columns:
             scan = scan.withColumn("file_name", own_file_name())
-        elif dict(scan.dtypes)["file_name"] != "string":
-            scan = spark.read.schema("value string, file_name string").text(path)
-        self._scan = scan
+        else:
+            self._source = F.regexp_extract(self._source, "^.*/file_name=[^/]*", 0)
+            if dict(scan.dtypes)["file_name"] != "string":
+                scan = spark.read.schema("value string, file_name string").text(path)
+        self._scan, self._path = scan, path
 
-    def names(self) -> list[str]:
-        """The file names in the order of their paths, from the listing alone."""
-        return list(dict.fromkeys(map(self._name_of, sorted(self._scan.inputFiles()))))
+    def listing(self) -> DataFrame:
+        """Each file's full path as ``source``, and its ``bytes`` and time ``modified``.
 
-    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The ``file_name``, ``line_text`` and ``READING_ORDER`` of all files, or only of some.
+        No file is opened, and empty ones are left out.
+        """
+        parts = self._scan.sparkSession.read.format("binaryFile").load(self._path)
+        files = parts.where("length > 0").groupBy(self._source.alias("source"))
+        return files.agg(
+            F.sum("length").alias("bytes"),
+            F.max(F.unix_millis("modificationTime")).alias("modified"),
+        )
+
+    def lines(self, sources: Sequence[str] | None = None) -> DataFrame:
+        """The ``source``, ``file_name``, ``line_text`` and ``READING_ORDER`` of all or some files.
 
         ``line_id`` is unique, and the same whenever the same files are read in the same splits.
         """
-        scan = self._scan if names is None else self._scan.where(F.col("file_name").isin(*names))
+        scan = self._scan if sources is None else self._scan.where(self._source.isin(*sources))
         return scan.select(
+            self._source.alias("source"),
             "file_name",
             F.col("value").alias("line_text"),
             "_metadata.file_path",
@@ -58,10 +71,19 @@ class TextFiles:
             F.monotonically_increasing_id().alias("line_id"),
         )
 
-    def _name_of(self, url: str) -> str:
-        if self._in_parts:
-            return unquote(unquote(url).rpartition("/file_name=")[2].partition("/")[0])
-        return unquote(posixpath.basename(url))
+    def first_line(self) -> str | None:
+        """The first line of the first file by path that has one. No other line is read."""
+        for url in sorted(self._scan.inputFiles()):
+            file = self._scan.sparkSession.read.text(GLOB_SIGN.sub(r"\\\g<0>", unquote(url)))
+            if rows := file.where("_metadata.file_block_start = 0").take(1):
+                return rows[0].value
+        return None
+
+
+def name_of(source: str) -> str:
+    """The ``file_name`` that goes with a full path."""
+    last = unquote(posixpath.basename(source))
+    return unquote(last.removeprefix("file_name=")) if last.startswith("file_name=") else last
 
 
 def own_file_name() -> Column:
@@ -86,17 +108,16 @@ def with_features(lines: DataFrame, separator: Column | str = DEFAULT_SEPARATOR)
 def read_points(spark: SparkSession, path: str, separator: str = DEFAULT_SEPARATOR) -> DataFrame:
     """One row per line, valid or not: a unique ``point_id``, its ``features``, and its origin."""
     parsed = with_features(TextFiles(spark, path).lines(), separator)
-    return parsed.withColumn("point_id", F.col("line_id")).drop("fields")
+    return parsed.withColumn("point_id", F.col("line_id")).drop("fields", "source")
 
 
 def first_width(spark: SparkSession, path: str, separator: str = DEFAULT_SEPARATOR) -> int:
     """The number of fields on the first line of the first file by path; 0 if there is no line."""
-    files = TextFiles(spark, path)
-    for name in files.names():
-        first = files.lines([name]).orderBy(*READING_ORDER).limit(1)
-        if rows := with_fields(first, separator).collect():
-            return len(rows[0].fields)
-    return 0
+    line = TextFiles(spark, path).first_line()
+    if line is None:
+        return 0
+    fields = text.split_fields("line", separator)
+    return small_table(spark, [(line,)], "line string").select(F.array_size(fields)).first()[0]
 
 
 def sift_lines(parsed: DataFrame, dim: Column | int) -> DataFrame:

@@ -57,9 +57,13 @@ def outputs_in(folder) -> list[str]:
     return sorted(path.name for path in Path(folder).iterdir() if path.is_dir())
 
 
+def by_name(ingested) -> list:
+    return sorted(ingested.drop("source").collect())
+
+
 def stop_in_pass(iteration: int):
-    def hook(model):
-        if len(model.steps) > iteration:
+    def hook(model, part):
+        if len(model.steps) > iteration and part == "clusters":
             raise InterruptedError
 
     return hook
@@ -104,10 +108,11 @@ def test_a_run_without_points_fails_and_shows_why(spark, tmp_path, out_dir):
 def test_a_resumed_run_equals_an_unbroken_one(spark, readings, options, out_dir, iteration):
     options = replace(options, settings=Settings(fuzziness=4, epsilon=0, max_iter=3))
     with pytest.raises(InterruptedError):
-        cluster_files(spark, readings, out_dir, options, before_publish=stop_in_pass(iteration))
+        cluster_files(spark, readings, out_dir, options, before_write=stop_in_pass(iteration))
     assert finished_passes(spark, out_dir) == list(range(iteration))
-    write_files(Path(out_dir, "passes/_draft-of-a-killed-run"), {"part-0": ["0.0,0.0"]})
-    written = {path: path.stat().st_mtime_ns for path in Path(out_dir).rglob("part-*")}
+    [half_written] = Path(out_dir, "_unfinished").iterdir()
+    assert outputs_in(half_written) == ["centers", "memberships"]
+    written = {path: path.stat().st_mtime_ns for path in Path(out_dir, "passes").rglob("part-*")}
 
     assert resume_cluster_files(spark, readings, out_dir).model.stop_reason == "max_iter"
     assert written == {path: path.stat().st_mtime_ns for path in written}
@@ -119,14 +124,30 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, readings, options, out_dir,
         )
     ]
     assert_same_rows(read_pass_clusters(spark, out_dir).collect(), expected)
-    assert len(lines_in(f"{pass_folder(out_dir, iteration)}/memberships")) == 6
+
+    cluster_files(spark, readings, f"{out_dir}-unbroken", options)
+    for part in ("memberships", "centers", "clusters/*"):
+        resumed, unbroken = (
+            sorted(spark.read.text(f"{folder}/passes/*/{part}").collect())
+            for folder in (out_dir, f"{out_dir}-unbroken")
+        )
+        assert resumed == unbroken
+
+
+def test_a_seed_draws_the_same_start_however_the_file_is_split(spark, tmp_path, out_dir):
+    folder = write_files(tmp_path / "in", {"a.csv": [f"{n % 300},{n % 2}" for n in range(1000)]})
+    options, starts = FileOptions(Settings(max_iter=0), seed=3), []
+    for split in ("700", "1m"):
+        with session_options(spark, {"spark.sql.files.maxPartitionBytes": split}):
+            starts.append(cluster_files(spark, folder, f"{out_dir}-{split}", options).model.start)
+    assert np.array_equal(*starts) and len(np.unique(starts[0], axis=0)) > 1
 
 
 def test_resuming_refuses_other_settings_or_input(spark, readings, options, out_dir):
     with pytest.raises(FileNotFoundError):
         resume_cluster_files(spark, readings, out_dir)
     with pytest.raises(InterruptedError):
-        cluster_files(spark, readings, out_dir, options, before_publish=stop_in_pass(0))
+        cluster_files(spark, readings, out_dir, options, before_write=stop_in_pass(0))
     with pytest.raises(ValueError, match="other settings"):
         resume_cluster_files(spark, readings, out_dir, replace(options, settings=Settings(3)))
     write_files(Path(readings), {"a.csv": ["0,0", "0,2", "2,1"]})
@@ -146,17 +167,37 @@ def test_scoring_reports_each_file_by_cluster(spark, readings, options, out_dir)
 
 def test_ingesting_again_adds_only_new_files(spark, readings, out_dir):
     first = [("a.csv", 2, 4, 0, 0, 1, 0, 3, 1), ("b.csv", 2, 6, 1, 1, 0, 1, 3, 0)]
-    assert sorted(ingest_files(spark, readings, out_dir).collect()) == first
-    assert sorted(ingest_files(spark, readings, out_dir).collect()) == first
+    assert by_name(ingest_files(spark, readings, out_dir)) == first
+    assert by_name(ingest_files(spark, readings, out_dir)) == first
     assert outputs_in(out_dir) == ["load=0"]
 
     write_files(Path(readings), {"c.txt": ["1|2|3", "0||0", "1|2"], "d.txt": [",,", "1"]})
     separators = small_table(spark, [("c.txt", r"\|")], "file_name string, sep_pattern string")
     later = [("c.txt", 3, 3, 0, 1, 0, 0, 2, 1), ("d.txt", 0, 2, 1, 1, 0, 0, 0, 0)]
-    assert sorted(ingest_files(spark, readings, out_dir, separators).collect()) == first + later
+    assert by_name(ingest_files(spark, readings, out_dir, separators)) == first + later
     points = read_ingested(spark, out_dir, "points").collect()
     assert len({row.point_id for row in points}) == len(points) == 8
-    assert sorted(read_ingested(spark, out_dir, "quarantine").collect())[:4] == REJECTED
+    assert by_name(read_ingested(spark, out_dir, "quarantine"))[:4] == REJECTED
+
+
+@pytest.mark.parametrize("inputs", [["d1", "d2"], ["d*"]])
+def test_files_of_one_name_in_two_folders_are_both_loaded(spark, tmp_path, out_dir, inputs):
+    write_files(tmp_path / "d1", {"data.csv": ["1,2", "3,4"]})
+    write_files(tmp_path / "d2", {"data.csv": ["5,6,7"]})
+    for name in [*inputs, "d*", "d2/data.csv"]:
+        report = ingest_files(spark, str(tmp_path / name), out_dir)
+    assert [row[:3] for row in by_name(report)] == [("data.csv", 2, 2), ("data.csv", 3, 1)]
+    points = read_ingested(spark, out_dir, "points").collect()
+    assert sorted(row.features for row in points) == [[1, 2], [3, 4], [5, 6, 7]]
+
+
+@pytest.mark.parametrize("lines", [["1,3"], ["1,2", "3,4"]])
+def test_a_loaded_file_may_be_sent_again_but_not_changed(spark, tmp_path, out_dir, lines):
+    for _ in range(2):
+        report = ingest_files(spark, write_files(tmp_path / "in", {"a.csv": ["1,2"]}), out_dir)
+    assert report.count() == 1
+    with pytest.raises(ValueError, match="a.csv has changed"):
+        ingest_files(spark, write_files(tmp_path / "in", {"a.csv": lines}), out_dir)
 
 
 def test_many_files_make_several_loads_and_empty_ones_none(spark, tmp_path, out_dir, monkeypatch):

@@ -1,3 +1,4 @@
+import gzip
 import math
 
 import numpy as np
@@ -63,14 +64,25 @@ def test_a_file_stored_in_parts_keeps_its_name(spark, out_dir):
     lines = small_table(spark, [("007", "1"), ("007", "2")], "file_name string, value string")
     lines.write.partitionBy("file_name").text(out_dir)
     files = source.TextFiles(spark, out_dir)
-    assert [row.file_name for row in files.lines().collect()] == files.names() * 2 == ["007"] * 2
+    [listed] = files.listing().collect()
+    assert (source.name_of(listed.source), listed.bytes) == ("007", 4)
+    assert [row.file_name for row in files.lines([listed.source]).collect()] == ["007"] * 2
 
 
 def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
     # The archive is made up and deliberately corrupt, so opening it would fail.
     folder = write_files(tmp_path / "in", {"a b%.csv": ["1"], "broken.gz": ["not compressed"]})
     files = source.TextFiles(spark, folder)
-    assert [row.line_text for row in files.lines(files.names()[:1]).collect()] == ["1"]
+    wanted = min(files.listing().collect()).source
+    assert source.name_of(wanted) == "a b%.csv"
+    assert [row.line_text for row in files.lines([wanted]).collect()] == ["1"]
+
+
+def test_the_first_width_is_found_without_reading_on(spark, tmp_path):
+    # The archive is made up and deliberately cut short, so reading all of it would fail.
+    lines = "".join(f"{number},{number * number}\n" for number in range(200_000))
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(lines.encode())[:-1000])
+    assert source.first_width(spark, str(tmp_path)) == 2
 
 
 def test_the_first_width_comes_from_the_first_file_with_a_line(spark, tmp_path):

@@ -39,14 +39,13 @@ OPTIONS = {
     "--epsilon": (float, Settings.epsilon, "a center moves if its shift exceeds this squared"),
     "--max-iter": (int, Settings.max_iter, "the most passes to run"),
     "--interval": (str, None, "keep watching at this interval, such as '1 minute'"),
-    "--redelivery-horizon": (str, None, "how long to remember point ids, such as '7 days'"),
     "--max-delay-hours": (float, 6.0, "hourly-sizes: set aside points that arrive later"),
     "--max-shift": (float, 5.0, "drift: flag centers that a day pulls farther"),
     "--decay": (float, 0.5, "learn: the share of its weight that data keeps from day to day"),
 }
 SCORING = ("--centers", "--fuzziness", "--smoothing")
 FITTING = (*SCORING, "--k", "--seed", "--epsilon", "--max-iter")
-FEED = ("--redelivery-horizon", "--max-delay-hours", "--max-shift", "--decay", "--epsilon")
+FEED = ("--max-delay-hours", "--max-shift", "--decay", "--epsilon")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -153,8 +152,7 @@ def _watch_feed(spark: SparkSession, args: Namespace) -> str:
         "sources": monitors.track_sources,
         "learn": partial(online.learn_centers, decay=args.decay),
     }[args.job]
-    horizon = args.redelivery_horizon
-    context = StreamContext(spark, args.output, args.interval, redelivery_horizon=horizon)
+    context = StreamContext(spark, args.output, args.interval)
     feed, centers = read_feed(spark, args.input), read_centers(spark, args.centers)
     await_all(job(context, feed, centers, _settings(args)))
     return f"{args.output} is up to date"

@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from penumbra.centers import Centers, as_matrix
 from penumbra.model import Model
-from penumbra.runtime.frames import session_defaults, session_options
+from penumbra.runtime.frames import run_together
+from penumbra.runtime.storage import write_once
 from penumbra.settings import Settings
 from penumbra.sinks.keyed import KeyedTable
 from penumbra.sources.tables import SCHEMAS
+from penumbra.streaming.ledger import ID_SCHEMA, Ledger
 
-# Used unless the session sets its own: state on disk rather than on the heap, saved as changes.
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -62,18 +58,11 @@ class StreamContext:
         folder: A folder on shared storage for the job's tables and checkpoints.
         interval: How often to look for new data, such as ``"1 minute"``. Without it the job works
             through what has landed and then stops.
-        state_partitions: The number of state partitions, fixed at the first start. By default it
-            is the session's number of shuffle partitions.
-        redelivery_horizon: How long, by the clock, a point's id is remembered, such as
-            ``"7 days"``. Setting it bounds the state; no late point is ever dropped by it. Without
-            it ids are kept for good, which is exact however late a copy comes.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
-    state_partitions: int | None = None
-    redelivery_horizon: str | None = None
 
     def path(self, name: str) -> str:
         """Where one of the job's outputs lies."""
@@ -89,54 +78,40 @@ class StreamContext:
         """One of the job's keyed tables."""
         return KeyedTable(self.spark, self.path(spec.name), spec.schema, spec.keys)
 
-    def first_deliveries(self, points: DataFrame) -> DataFrame:
-        """Let each ``point_id`` through once.
+    def append(self, name: str, rows: DataFrame, batch: int) -> None:
+        """Add a batch's rows to a Parquet table, unless an earlier attempt already has."""
+        write_once(rows, self.path(f"{name}/batch={batch}"))
 
-        Copies that lie close together are dropped before the shuffle, so that a sender stuck on
-        one point cannot swamp a state partition.
-        """
-        points = points.mapInArrow(_thin_out_copies, points.schema)
-        if self.redelivery_horizon is None:
-            return points.dropDuplicates(["point_id"])
-        return (
-            points.withColumn("_read_at", F.current_timestamp())
-            .withWatermark("_read_at", self.redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["point_id"])
-            .drop("_read_at")
-        )
-
-    def append(self, name: str, rows: DataFrame) -> StreamingQuery:
-        """Append rows, each exactly once, to a Parquet table."""
-        return self._start(name, rows.writeStream.format("parquet").option("path", self.path(name)))
-
-    def upsert(self, spec: TableSpec, aggregates: DataFrame) -> StreamingQuery:
-        """After each batch, merge the rows of an aggregation that changed into a keyed table."""
-
-        def merge(changed: DataFrame, batch: int) -> None:
-            if not self.table(spec).upsert(changed, batch):
-                # A replayed batch must still run, for Spark to save the aggregation's state.
-                changed.write.format("noop").mode("append").save()
-
-        writer = aggregates.writeStream.outputMode("update").foreachBatch(merge)
-        return self._start(spec.name, writer)
-
-    def each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
-        """Pass each batch and its number to ``handle``, which may see the last one again."""
-        return self._start(name, rows.writeStream.foreachBatch(handle))
+    def with_stored(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Add, as the struct ``stored``, the row of a keyed table that has each row's key."""
+        stored = self.table(spec).read().select(*spec.keys, F.struct("*").alias("stored"))
+        return rows.join(stored, list(spec.keys), "left")
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def ledger(self, schema: str = ID_SCHEMA) -> Ledger:
+        """The points that the job has accepted so far, with the columns of ``schema``."""
+        return Ledger(self.spark, self.path("ledger"), schema)
+
+    def each_batch(self, name: str, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Pass each batch and its number to ``handle``, which may see the last one again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        options = {}
-        if self.state_partitions:
-            options["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        checkpoint = self.path(f"checkpoints/{name}")
-        # A query takes its own copy of the session's options as it starts.
-        with session_defaults(self.spark, STATE_STORE), session_options(self.spark, options):
-            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["point_id"].to_numpy(), return_index=True)[1])
+        writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
+        return writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
+
+    def each_new_batch(
+        self, feed: DataFrame, *handlers: BatchHandler, remember: str = ID_SCHEMA
+    ) -> StreamingQuery:
+        """As :meth:`each_batch`, for handlers that run side by side and see each point once.
+
+        The feed is read once for all of them, and Spark keeps no state but its position.
+
+        Args:
+            remember: The columns to keep in the :meth:`ledger`.
+        """
+        ledger = self.ledger(remember)
+
+        def handle(delivered: DataFrame, batch: int) -> None:
+            with ledger.first_deliveries(delivered, batch) as points:
+                actions = (partial(each, points, batch) for each in (ledger.record, *handlers))
+                run_together(self.spark, *actions)
+
+        return self.each_batch("feed", feed, handle)

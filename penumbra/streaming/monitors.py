@@ -6,9 +6,11 @@ begin and end: a late point revises the rows it belongs to instead of being drop
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,13 +32,14 @@ HOURLY_SIZES = TableSpec(
 )
 DAILY_DRIFT = TableSpec(
     "daily_drift",
-    "obs_date date, cluster_id int, total_weight double, shift double, drifted boolean",
+    "obs_date date, cluster_id int, total_weight double, shift double, drifted boolean,"
+    " weighted_sum array<double>",
     keys=("obs_date", "cluster_id"),
 )
 SOURCE_STATES = TableSpec(
     "source_states",
     "source_id bigint, n_points bigint, last_point_id bigint, cluster_id int, membership double,"
-    " n_in_cluster bigint",
+    " n_in_cluster bigint, last_observed_at timestamp_ntz, per_cluster array<bigint>",
     keys=("source_id",),
 )
 
@@ -46,18 +49,22 @@ def score_feed(
 ) -> list[StreamingQuery]:
     """Append each valid point to ``assignments``, and each other one to ``quarantine``."""
     centers = context.pin(centers, settings)
-    assigned = assign_clusters(feed, centers, settings)
-    assigned = assigned.select("point_id", "source_id", "cluster_id", "membership")
-    invalid = invalid_points(feed, centers.shape[1])
-    return [
-        context.append("assignments", context.first_deliveries(assigned)),
-        context.append("quarantine", context.first_deliveries(invalid)),
-    ]
+
+    def assign(points: DataFrame, batch: int) -> None:
+        assigned = assign_clusters(points, centers, settings)
+        columns = ["point_id", "source_id", "cluster_id", "membership"]
+        context.append("assignments", assigned.select(columns), batch)
+
+    def quarantine(points: DataFrame, batch: int) -> None:
+        context.append("quarantine", invalid_points(points, centers.shape[1]), batch)
+
+    return [context.each_new_batch(feed, assign, quarantine)]
 
 
 def read_assignments(context: StreamContext) -> DataFrame:
     """The points that :func:`score_feed` has scored so far."""
-    return read_if_written(context.spark, context.path("assignments"), ASSIGNMENTS_SCHEMA)
+    written = read_if_written(context.spark, context.path("assignments"), ASSIGNMENTS_SCHEMA)
+    return written.drop("batch")
 
 
 def track_hourly_sizes(
@@ -76,16 +83,22 @@ def track_hourly_sizes(
     centers = context.pin(centers, settings)
     too_late = F.col("arrived_at") - F.col("observed_at") > F.lit(max_delay)
     reason = F.when(F.col("observed_at").isNull(), "undated").when(too_late, "late")
-    points = valid_points(feed, centers.shape[1]).withColumn("reason", reason)
-    counted = points.where("reason IS NULL").selectExpr(
-        "point_id", "features", "date(observed_at) AS obs_date", "hour(observed_at) AS obs_hour"
-    )
-    hours = ["obs_date", "obs_hour"]
-    sizes = membership_mix(context.first_deliveries(counted), centers, hours, settings)
-    return [
-        context.upsert(HOURLY_SIZES, sizes.drop("mean_membership")),
-        context.append("set_aside", context.first_deliveries(points.where("reason IS NOT NULL"))),
-    ]
+
+    def count(points: DataFrame, batch: int) -> None:
+        counted = points.where("reason IS NULL").selectExpr(
+            "features", "date(observed_at) AS obs_date", "hour(observed_at) AS obs_hour"
+        )
+        sizes = membership_mix(counted, centers, ["obs_date", "obs_hour"], settings)
+        totals = context.with_stored(HOURLY_SIZES, sizes).select(
+            *HOURLY_SIZES.keys, _plus_stored("n_points"), _plus_stored("fuzzy_size")
+        )
+        context.table(HOURLY_SIZES).upsert(totals, batch)
+
+    def set_aside(points: DataFrame, batch: int) -> None:
+        context.append("set_aside", points.where("reason IS NOT NULL"), batch)
+
+    judged = valid_points(feed, centers.shape[1]).withColumn("reason", reason)
+    return [context.each_new_batch(judged, count, set_aside)]
 
 
 def read_hourly_sizes(context: StreamContext) -> DataFrame:
@@ -98,22 +111,31 @@ def track_drift(
 ) -> list[StreamingQuery]:
     """Keep, for every date of ``observed_at``, how far that day's points pull each center."""
     centers = context.pin(centers, settings)
+
+    def revise(points: DataFrame, batch: int) -> None:
+        sums = weighted_sums(points, centers, settings, by=["obs_date"])
+        totals = context.with_stored(DAILY_DRIFT, sums).select(
+            *DAILY_DRIFT.keys,
+            "center",
+            _plus_stored("total_weight"),
+            _plus_stored("weighted_sum", vectors.add),
+        )
+        drift = (
+            candidate_centers(totals)
+            .withColumn("shift", vectors.distance("center", "candidate"))
+            .withColumn("drifted", F.col("shift") > max_shift)
+        )
+        context.table(DAILY_DRIFT).upsert(drift, batch)
+
     dated = valid_points(feed.where("observed_at IS NOT NULL"), centers.shape[1]).selectExpr(
-        "point_id", "features", "date(observed_at) AS obs_date"
-    )
-    sums = weighted_sums(context.first_deliveries(dated), centers, settings, by=["obs_date"])
-    drift = (
-        candidate_centers(sums)
-        .withColumn("shift", vectors.distance("center", "candidate"))
-        .select("obs_date", "cluster_id", "total_weight", "shift")
-        .withColumn("drifted", F.col("shift") > max_shift)
+        "point_id", "arrived_at", "features", "date(observed_at) AS obs_date"
     )
-    return [context.upsert(DAILY_DRIFT, drift)]
+    return [context.each_new_batch(dated, revise)]
 
 
 def read_drift(context: StreamContext) -> DataFrame:
     """The table of :func:`track_drift`. A center has drifted if its shift is above the limit."""
-    return context.table(DAILY_DRIFT).read()
+    return context.table(DAILY_DRIFT).read().drop("weighted_sum")
 
 
 def track_sources(
@@ -121,32 +143,53 @@ def track_sources(
 ) -> list[StreamingQuery]:
     """Keep the cluster of each source's latest reading, ties going to the highest ``point_id``.
 
-    The state is a mergeable aggregate, so a very busy source is summed up before it is shuffled.
+    A source's row is a mergeable aggregate, so a very busy one is summed up before it is shuffled.
     """
     centers = context.pin(centers, settings)
-    assigned = assign_clusters(feed.dropna(subset=["source_id", "observed_at"]), centers, settings)
-    reading = ["observed_at", "point_id", "cluster_id", "membership"]
+    reading = F.struct("observed_at", "point_id", "cluster_id", "membership")
+    stored_reading = F.struct(
+        F.col("stored.last_observed_at").alias("observed_at"),
+        F.col("stored.last_point_id").alias("point_id"),
+        "stored.cluster_id",
+        "stored.membership",
+    )
     counts = ", ".join(f"count_if(cluster_id = {cluster})" for cluster in range(len(centers)))
-    states = (
-        context.first_deliveries(assigned.select("source_id", *reading))
-        .groupBy("source_id")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.max(F.struct(*reading)).alias("latest"),
-            F.expr(f"array({counts})").alias("per_cluster"),
+
+    def update(points: DataFrame, batch: int) -> None:
+        changed = (
+            assign_clusters(points, centers, settings)
+            .groupBy("source_id")
+            .agg(
+                F.count("*").alias("n_points"),
+                F.max(reading).alias("latest"),
+                F.expr(f"array({counts})").alias("per_cluster"),
+            )
         )
-        .selectExpr(
+        merged = context.with_stored(SOURCE_STATES, changed).select(
             "source_id",
-            "n_points",
+            _plus_stored("n_points"),
+            _plus_stored("per_cluster", vectors.add),
+            F.greatest("latest", stored_reading).alias("latest"),
+        )
+        states = merged.selectExpr(
+            "*",
             "latest.point_id AS last_point_id",
+            "latest.observed_at AS last_observed_at",
             "latest.cluster_id",
             "latest.membership",
             "per_cluster[latest.cluster_id] AS n_in_cluster",
         )
-    )
-    return [context.upsert(SOURCE_STATES, states)]
+        context.table(SOURCE_STATES).upsert(states, batch)
+
+    sent = valid_points(feed.dropna(subset=["source_id", "observed_at"]), centers.shape[1])
+    return [context.each_new_batch(sent, update)]
 
 
 def read_source_states(context: StreamContext) -> DataFrame:
     """The table of :func:`track_sources`, with counts in all and in the latest point's cluster."""
-    return context.table(SOURCE_STATES).read()
+    return context.table(SOURCE_STATES).read().drop("last_observed_at", "per_cluster")
+
+
+def _plus_stored(column: str, add: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """A batch's sum, added to that of the earlier batches if there is one."""
+    return F.coalesce(add(F.col(column), F.col("stored")[column]), column).alias(column)

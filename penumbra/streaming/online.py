@@ -15,11 +15,12 @@ from penumbra.model import Model, Step
 from penumbra.operators.blocks import scanned
 from penumbra.operators.training import pass_sums
 from penumbra.operators.validation import valid_points
-from penumbra.runtime import storage
-from penumbra.runtime.frames import cached, collect_bounded, first_rows, small_table
+from penumbra.runtime.frames import collect_bounded, first_rows, small_table
 from penumbra.settings import Settings
 from penumbra.streaming.context import StreamContext, TableSpec
+from penumbra.streaming.ledger import ID_SCHEMA, hours_of
 
+POINT_SCHEMA = f"{ID_SCHEMA}, features array<double>"
 MODELS = TableSpec(
     "models",
     "arrival_date date, cluster_id int, center array<double>, total_weight double,"
@@ -65,33 +66,34 @@ def learn_centers(
     """Take one step for each date of ``arrived_at``, and keep every step's model in ``models``.
 
     A step multiplies the running sums by ``decay``, adds the day's points, and applies the usual
-    update rule. A day may span batches and a batch may span days. The stored table is the only
-    state of the model, and takes each batch once. A point whose day of arrival has already been
-    closed by a later one cannot be learned from, and is kept in ``out_of_order``.
+    update rule. A day may span batches and a batch may span days. The models do not depend on the
+    reading order: if points turn up for an earlier day, the steps after it are taken again from
+    the points in the job's ledger. A feed in order is learned from in a single pass.
     """
     if not 0 <= decay <= 1:
         raise ValueError(f"decay must be from 0 to 1, not {decay}")
     initial = Model(context.pin(start, settings), settings)
-    table = context.table(MODELS)
-
-    def handle(points: DataFrame, batch: int) -> None:
-        with cached(points):
-            days = sorted(day for (day,) in collect_bounded(points[["day"]].distinct(), "days"))
-            if batch <= table.version:
-                return
-            step, steps = _latest(context, initial), []
-            if days and days[0] < step.day:
-                closed = points.where(F.col("day") < step.day)
-                storage.write_once(closed, context.path(f"out_of_order/batch={batch}"))
-            for day in [day for day in days if day >= step.day]:
-                step = step.on(day, decay).adding(points.where(F.col("day") == day))
-                steps.append(step)
-            table.upsert(_model_rows(context.spark, steps), batch)
+    table, ledger = context.table(MODELS), context.ledger(POINT_SCHEMA)
+
+    def learn(points: DataFrame, batch: int) -> None:
+        if batch <= table.version or not (days := _days_in(points)):
+            return
+        first, stored = min(days), table.read()
+        step = _latest(stored.where(F.col("arrival_date") <= first), initial)
+        revised = _days_in(stored.where(F.col("arrival_date") > first))
+        steps = []
+        for day in sorted(days | revised):
+            added = points.where(F.col("arrival_date") == day).select("features")
+            if day in revised:
+                added = added.union(ledger.read(hours_of(day), before=batch).select("features"))
+            step = step.on(day, decay).adding(added)
+            steps.append(step)
+        table.upsert(_model_rows(context.spark, steps), batch)
 
     dated = valid_points(feed, initial.centers.shape[1]).selectExpr(
-        "point_id", "features", "date(arrived_at) AS day"
+        "point_id", "arrived_at", "features", "date(arrived_at) AS arrival_date"
     )
-    return [context.each_batch("models", context.first_deliveries(dated), handle)]
+    return [context.each_new_batch(dated, learn, remember=POINT_SCHEMA)]
 
 
 def read_models(context: StreamContext) -> DataFrame:
@@ -99,9 +101,13 @@ def read_models(context: StreamContext) -> DataFrame:
     return context.table(MODELS).read().drop("center_before", "weighted_sum")
 
 
-def _latest(context: StreamContext, initial: Model) -> DailyModel:
+def _days_in(rows: DataFrame) -> set[date]:
+    return {day for (day,) in collect_bounded(rows.select("arrival_date").distinct(), "days")}
+
+
+def _latest(models: DataFrame, initial: Model) -> DailyModel:
     k, dim = initial.centers.shape
-    rows = first_rows(context.table(MODELS).read(), k, F.desc("arrival_date"), "cluster_id")
+    rows = first_rows(models, k, F.desc("arrival_date"), "cluster_id")
     if not rows:
         return DailyModel(date.min, initial, np.zeros((k, dim + 1)))
     before = Model(np.array([row.center_before for row in rows]), initial.settings)

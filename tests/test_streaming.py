@@ -12,6 +12,7 @@ from penumbra.runtime.frames import small_table
 from penumbra.sources.tables import SCHEMAS
 from penumbra.streaming import files, monitors, online
 from penumbra.streaming.context import StreamContext, await_all, read_feed
+from penumbra.streaming.ledger import hours_of
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.samples import TWO_BLOBS, lines_in, write_files
@@ -34,6 +35,7 @@ READINGS = {
     7: (7, at(10, 5), at(10, 5), [None]),
 }
 DELIVERIES = [[1, 2, 2, 7], [3, 6, 1], [4, 5, 7, 3]]
+INTERLEAVED = [[7], [5, 1], [2, 4], [3, 6]]
 
 
 def shares(*point_ids: int, centers=CENTERS) -> np.ndarray:
@@ -53,28 +55,44 @@ def lose_commit(context: StreamContext, batch: int) -> None:
 
 @pytest.fixture
 def deliver(spark, tmp_path, out_dir):
-    def run(job, deliveries=DELIVERIES, **options) -> StreamContext:
-        context = StreamContext(spark, out_dir, state_partitions=2, **options)
+    def run(job, deliveries=DELIVERIES) -> StreamContext:
+        context = StreamContext(spark, out_dir)
         for number, point_ids in enumerate(deliveries):
             rows = [(point_id, *READINGS[point_id]) for point_id in point_ids]
             delivery = small_table(spark, rows, SCHEMAS["point_feed"]).coalesce(1)
             delivery.write.parquet(f"{tmp_path}/feed/{number}")
             await_all(job(context, read_feed(spark, f"{tmp_path}/feed")))
-            if number == 1 and not options:
+            if number == 1:
                 lose_commit(context, number)
         return context
 
     return run
 
 
-@pytest.mark.parametrize("options", [{}, {"redelivery_horizon": "1 day"}])
-def test_each_point_is_scored_once(spark, deliver, options):
-    context = deliver(partial(monitors.score_feed, centers=CENTERS, settings=SETTINGS), **options)
+@pytest.mark.parametrize("deliveries", [DELIVERIES, DELIVERIES[::-1]])
+def test_each_point_is_scored_once(spark, deliver, deliveries):
+    context = deliver(partial(monitors.score_feed, centers=CENTERS, settings=SETTINGS), deliveries)
     expected = [(n, READINGS[n][0], shares(n).argmax(), shares(n).max()) for n in range(1, 7)]
     assert_same_rows(monitors.read_assignments(context).collect(), expected)
     quarantine = spark.read.parquet(context.path("quarantine")).select("point_id", "reason")
     assert quarantine.collect() == [(7, "bad_token")]
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_job_reads_the_feed_once_and_keeps_no_state_store(spark, tmp_path, out_dir):
+    rows = [(point_id, *reading) for point_id, reading in READINGS.items()]
+    small_table(spark, rows, SCHEMAS["point_feed"]).write.parquet(f"{tmp_path}/feed")
+    feed = read_feed(spark, f"{tmp_path}/feed")
+    [query] = monitors.score_feed(StreamContext(spark, out_dir), feed, CENTERS)
+    await_all([query])
+    [progress] = query.recentProgress
+    assert (progress.numInputRows, progress.stateOperators) == (len(rows), [])
+
+
+def test_a_batch_is_compared_only_with_the_hours_that_it_touches(deliver):
+    ledger = deliver(partial(monitors.score_feed, centers=CENTERS)).ledger()
+    known = ledger.read([hours_of(date(2025, 3, 9))[8]], before=3)
+    assert [row.point_id for row in known.collect()] == [3]
+    assert all("batch=1" in file for file in known.inputFiles())
 
 
 def test_with_an_interval_a_job_keeps_running(spark, tmp_path, out_dir):
@@ -112,8 +130,8 @@ def test_hourly_sizes_leave_out_only_undated_and_very_late_points(spark, deliver
     assert sorted(set_aside.collect()) == [(4, "undated"), (5, "late")]
 
 
-@pytest.mark.parametrize("options", [{}, {"redelivery_horizon": "1 day"}])
-def test_a_late_point_revises_the_drift_of_its_day(deliver, options):
+@pytest.mark.parametrize("deliveries", [DELIVERIES, DELIVERIES[::-1]])
+def test_a_late_point_revises_the_drift_of_its_day(deliver, deliveries):
     job = partial(monitors.track_drift, centers=CENTERS, settings=SETTINGS, max_shift=5)
     expected = []
     for day, point_ids in ((8, [1, 5]), (9, [2, 3, 6])):
@@ -121,7 +139,7 @@ def test_a_late_point_revises_the_drift_of_its_day(deliver, options):
             shift = abs(np.average(values(*point_ids), weights=weights) - CENTERS[cluster][0])
             expected.append((date(2025, 3, day), cluster, weights.sum(), shift, shift > 5))
     assert any(row[-1] for row in expected)
-    assert_same_rows(monitors.read_drift(deliver(job, **options)).collect(), expected)
+    assert_same_rows(monitors.read_drift(deliver(job, deliveries)).collect(), expected)
 
 
 def test_a_late_point_is_counted_but_does_not_displace_a_newer_one(deliver):
@@ -130,8 +148,9 @@ def test_a_late_point_is_counted_but_does_not_displace_a_newer_one(deliver):
     assert_same_rows(monitors.read_source_states(context).collect(), expected)
 
 
-def test_online_steps_follow_days_rather_than_batches(deliver):
-    context = deliver(partial(online.learn_centers, start=CENTERS, settings=SETTINGS))
+@pytest.mark.parametrize("deliveries", [DELIVERIES, DELIVERIES[::-1], INTERLEAVED])
+def test_online_steps_follow_days_whatever_the_batches_and_their_order(deliver, deliveries):
+    context = deliver(partial(online.learn_centers, start=CENTERS, settings=SETTINGS), deliveries)
     centers, totals, weights, expected = np.ravel(CENTERS), 0, 0, []
     for day, point_ids in ((8, [1]), (9, [2, 3, 4, 6]), (10, [5])):
         pulls = shares(*point_ids, centers=centers[:, None]) ** 2
@@ -141,13 +160,6 @@ def test_online_steps_follow_days_rather_than_batches(deliver):
     assert_same_rows(online.read_models(context).collect(), expected)
 
 
-def test_online_learning_sets_aside_points_of_a_closed_day(spark, deliver):
-    job = partial(online.learn_centers, start=CENTERS, settings=SETTINGS)
-    context = deliver(job, [[7], [5], [1]])
-    assert {row.arrival_date.day for row in online.read_models(context).collect()} == {10}
-    assert spark.read.parquet(context.path("out_of_order")).first().point_id == 1
-
-
 def test_landing_files_are_sorted_into_cluster_folders_once(spark, tmp_path, out_dir):
     context, centers = StreamContext(spark, out_dir), [[0, 0], [10, 10], [0, 0]]
     # Made up for the test; "1,?" is deliberately unreadable.

@@ -29,16 +29,19 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-CLUTTER_TAGS = {"nav", "menu", "header", "footer", "aside", "form", "dialog"}
-# Words in a class, id or role that mark what surrounds an article, and the article itself.
+# Words in a tag, class, id or role that mark what surrounds an article, and the article itself.
+# The stems also count inside longer words, as in "mainmenu".
 CLUTTER_WORDS = set(
-    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies copyright dialog disqus"
-    " foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager"
-    " pagination popup promo related replies reply share sharing side sidebar signup social sponsor"
-    " sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsense alert aside complementary contentinfo dialog foot gdpr header modal pager promo"
+    " related replies reply share sharing side social".split()
 )
-CONTENT_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
+CLUTTER_STEMS = re.compile(
+    r"advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|disqus|footer|masthead|menu"
+    r"|nav(bar|igation|\b)|newsletter|notice|pagination|popup|sidebar|signup|sponsor|subscribe\b"
+    r"|toolbar|topbar|widget"
+)
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
+CONTENT_WORDS = ARTICLE_WORDS | {"body", "content", "main", "text"}
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -137,10 +140,15 @@ class _PageParser(HTMLParser):
     def _opened(self, tag: str, attributes: dict[str, str]) -> _Open:
         outer = self._stack[-1]
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in NAME_WORD.findall(names)} | {tag}
-        if outer.in_article or words & {"article", "entry", "post"}:
+        # The classes of the whole page describe its layout, not its role.
+        named = [] if tag in ("html", "body") else [tag, *NAME_WORD.findall(names)]
+        words = set(map(str.lower, named))
+        in_article = outer.in_article or bool(words & ARTICLE_WORDS)
+        if in_article:
             words.discard("header")
-        is_clutter = bool(words & CLUTTER_WORDS or words & CLUTTER_TAGS)
+        is_clutter = tag == "form" or any(
+            word in CLUTTER_WORDS or CLUTTER_STEMS.search(word) for word in words
+        )
         hidden = (
             tag in INVISIBLE
             or "hidden" in attributes
@@ -149,16 +157,10 @@ class _PageParser(HTMLParser):
         )
         element = outer.element
         if tag in BLOCKS:
-            whole_page = tag in ("html", "body")
-            marks = is_clutter and not whole_page, bool(words & CONTENT_WORDS) and not whole_page
-            element = Element(tag, outer.element, attributes.get("class", ""), *marks)
+            classes, is_content = attributes.get("class", ""), bool(words & CONTENT_WORDS)
+            element = Element(tag, outer.element, classes, is_clutter, is_content)
             self.elements.append(element)
         elif is_clutter and element.tag != "pre":
             hidden = True
-        return _Open(
-            tag,
-            element,
-            outer.in_link or (tag == "a" and "href" in attributes),
-            outer.in_article or tag == "article",
-            outer.hidden or hidden,
-        )
+        in_link = outer.in_link or (tag == "a" and "href" in attributes)
+        return _Open(tag, element, in_link, in_article, outer.hidden or hidden)

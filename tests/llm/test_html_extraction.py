@@ -23,6 +23,8 @@ LAYOUTS = {
     "title beside the body": f"<div><h1>Title</h1><div>{BODY}</div><div>{LINKS}</div></div>",
     "comments outweigh the article": f'<div class="post"><h1>Title</h1>{BODY}</div>'
     f'<div id="userComments">{f"<article><p>{OTHER}</p></article>" * 20}</div>',
+    "names run together": f'<div class="cookiebar">{OTHER}</div><div class="story"><header>'
+    f'<h1>Title</h1></header>{BODY}<ol class="commentlist"><li>{OTHER}</ol></div>',
     "split by an advert": f'<div class="part"><h1>Title</h1><p>{ONE}<p>{TWO}</div>'
     f'<div class="ad-slot">{OTHER}</div><div class="part"><p>{THREE}</div><div>{LINKS}</div>',
     "sections": f"<article><h1>Title</h1><section><div><p>{ONE}<p>{TWO}</div></section>"

@@ -42,8 +42,8 @@ def judge_urls(
     Args:
         rules: Rows of ``RULE_SCHEMA``. A rule fits its host and all its subdomains, if the URL's
             path starts with its own, which may be null for any path. Of equally long rules, a
-            block beats an allow, and then the longer host wins. Rules without a host are passed
-            over, and a verdict other than allow or block is an error.
+            block beats an allow, and then the longer host wins. Rules without a host, or that no
+            URL can fit, are passed over. A verdict other than allow or block is an error.
         prefix_bytes: The length of the join key. It affects the work, but not the result.
     """
     url = text_or_empty(url_col)
@@ -85,7 +85,9 @@ def _index_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
         _lower_ascii(F.col("host")).alias("host"),
         text_or_empty("path").alias("path"),
     )
-    named = tidy.distinct().withColumn("rule", F.concat("host", "path"))
+    # Only then does the joined rule show where its host ends and its path begins.
+    can_fit = ~F.col("host").contains("/") & F.left("path", F.lit(1)).isin("", "/")
+    named = tidy.where(can_fit).distinct().withColumn("rule", F.concat("host", "path"))
     digested = named.withColumn("digest", _digest(F.col("rule")))
     return digested.withColumn("prefix", _prefix(prefix_bytes))
 

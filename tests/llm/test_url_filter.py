@@ -66,7 +66,8 @@ def test_many_rules_match_trying_each_even_if_prefixes_collide(spark, options):
         _, verdict, _, rule = max(fitting, default=(0, "block", 0, None))
         expected.append((number, own_host, own_path, rule, verdict))
 
-    table = small_table(spark, [*rules, ("block", None, "/")], RULE_SCHEMA)
+    misfits = [("block", None, "/"), ("block", "b.b.b.a", "b/"), ("block", "a/aa", "")]
+    table = small_table(spark, rules + misfits, RULE_SCHEMA)
     judged = judge_urls(pages(spark, enumerate(urls)), table, "block", **options)
     assert in_order(judged.collect()) == in_order(expected)
 

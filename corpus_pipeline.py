@@ -8,10 +8,13 @@ empty. The operators in :mod:`penumbra.llm` say how they break ties.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from penumbra.llm import exact_dedup, language, plans, simhash, tokenization
-from penumbra.runtime.storage import stored
+from penumbra.llm.tables import work_tables
+from penumbra.runtime.storage import require_absent, stored
 from penumbra.sources.tables import read_table
 
 
@@ -50,8 +53,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, writing each result to the shared folder."""
+    """Apply the stages to the table ``documents``.
+
+    Each result is written to the shared folder as Parquet and read again. Only the last one stays.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with work_tables(spark) as keep:
+        for stage in filters:
+            docs = keep(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn documents into the token ids of a training mix.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    spark = SparkSession.builder.getOrCreate()
+    require_absent(spark, args.output)
+    run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,22 +2,24 @@
 
 Texts are candidates if their fingerprints agree on a whole band of slots (Zhang and Zhang,
 "EmbedJoin", 2017), and are linked if their true edit distance confirms it. The classes are those
-that checking all candidates would give, but a bucket is not expanded into all its pairs. Members
-are first checked against the bucket's first text, and only those that this leaves outside its class
-are checked against the others.
+that checking all candidates would give, but a bucket is not expanded into its pairs. Members are
+checked against the bucket's first text, which settles a bucket of near copies in linear time. Only
+those that this leaves outside its largest class then meet the others, a few dozen at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from penumbra.llm.components import connected_components, distinct_links, with_leaders
-from penumbra.llm.edit_embedding import SLOTS, fingerprint, within_edits
+from penumbra.llm.edit_distance import within_edits
+from penumbra.llm.edit_embedding import SLOTS, fingerprint
 from penumbra.llm.tables import (
     Keep,
     document_key,
@@ -30,7 +32,7 @@ from penumbra.llm.texts import text_or_empty
 
 MIN_SIMILARITY = 0.8
 BAND_SLOTS = 8
-MEMBERS_PER_PART = 64
+MEMBERS_PER_PART = 32
 
 
 def find_edited_copies(
@@ -48,9 +50,7 @@ def find_edited_copies(
     become candidates is a matter of chance: nearly always after a few edits, and ever less often
     as scattered edits near the square root of the length. Fewer ``band_slots`` find more.
     """
-    text = text_or_empty(text_col)
-    digest = F.unhex(F.sha2(text, 256)).alias("digest")
-    key = document_key(id_col, text_col).alias("key")
+    key, digest = document_key(id_col, text_col).alias("key"), _digest(text_or_empty(text_col))
     rows = numbered(docs.select(key, digest, fingerprint(text_col).alias("fingerprint")))
 
     with work_tables(docs.sparkSession) as keep:
@@ -60,16 +60,14 @@ def find_edited_copies(
             )
         )
         members = _bucket_members(nodes, band_slots, keep)
-        wanted = nodes.join(members, "node", "left_semi").select("node", "digest", "key.text_hash")
-        wanted = keep(wanted)
-        hashed = docs.select(text.alias(text_col), F.xxhash64(text).alias("text_hash"))
-        likely = flag_members(hashed, wanted.select("text_hash"), "_wanted").where("_wanted")
-        distinct = likely.select(digest, text.alias("text")).dropDuplicates(["digest"])
-        texts = keep(distinct.join(wanted, "digest").select("node", "text"))
-        verified = partial(_verified, texts=texts, min_similarity=min_similarity, keep=keep)
-
-        roots = connected_components(verified(distinct_links(members, "first", "node")), keep)
-        further = verified(_open_pairs(members, roots, keep))
+        texts = keep(_texts_of(keep(nodes.join(members, "node", "left_semi")), docs, text_col))
+        pairs = keep(distinct_links(members, "first", "node"))
+        roots = connected_components(_verified(pairs, texts, min_similarity), keep)
+
+        def check(meeting: pa.Table) -> pa.Table:
+            return _links_within(meeting, band_slots, min_similarity)
+
+        further = _meetings(members, roots, texts, keep).applyInArrow(check, "a long, b long")
         roots = connected_components(further.union(roots), keep)
         classed = with_leaders(rows, nodes, roots, "digest")
     return classed.select(
@@ -77,24 +75,37 @@ def find_edited_copies(
     )
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("digest")
+
+
 def _bucket_members(nodes: DataFrame, band_slots: int, keep: Keep) -> DataFrame:
-    """``(bucket, node, first, size)`` for the buckets that hold more than one text."""
+    """``(bucket, band, node, first)`` for the buckets that hold more than one text."""
     starts = range(1, SLOTS - band_slots + 2, band_slots)
     bands = (F.xxhash64(F.lit(at), F.substring("fingerprint", at, band_slots)) for at in starts)
-    entries = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    entries = nodes.select("node", F.posexplode(F.array(*bands)).alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.min("node").alias("first"), F.count("*").alias("size")
     )
     shared = keep(buckets.where("size > 1"))
     likely = flag_members(entries, shared.select("bucket"), "shared").where("shared").drop("shared")
-    return keep(join_groups(likely, shared, "bucket", size="size", spread_by="node"))
+    return keep(join_groups(likely, shared, "bucket", size="size", spread_by="node").drop("size"))
+
 
+def _texts_of(nodes: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+    """``(node, text, fingerprint)`` for some nodes. Hardly any other text is shuffled."""
+    texts = docs.select(text_or_empty(text_col).alias("text"))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    likely = flag_members(hashed, nodes.select("key.text_hash"), "wanted").where("wanted")
+    distinct = likely.select(_digest(F.col("text")), "text").dropDuplicates(["digest"])
+    return distinct.join(nodes, "digest").select("node", "text", "fingerprint")
 
-def _open_pairs(members: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
-    """The candidates whose classes are still apart once all are checked against their first.
 
-    One of each such pair is a stray, outside the largest class of the bucket. A large bucket is cut
-    into parts, and its strays visit them all.
+def _meetings(members: DataFrame, roots: DataFrame, texts: DataFrame, keep: Keep) -> GroupedData:
+    """Groups of bounded size that hold all candidates whose classes are still apart.
+
+    One of each such pair is a stray, outside the largest class of the bucket. Strays and the others
+    are cut into parts separately, and each part of strays meets every part.
     """
     others = members.where("node != first").join(roots, "node", "left")
     classed = keep(others.withColumn("root", F.coalesce("root", "node")).drop("first"))
@@ -103,21 +114,41 @@ def _open_pairs(members: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
         F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("members")
     )
     divided = keep(largest.where("main.count < members"))
-    rest = keep(join_groups(classed, divided, "bucket", size="members", spread_by="node"))
-
-    parts = F.ceil(F.col("size") / MEMBERS_PER_PART)
-    hosts = rest.select("bucket", F.pmod(F.xxhash64("node"), parts).alias("part"), "node", "root")
-    strays = rest.where("root != main.root").select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-        F.col("node").alias("stray"),
-        F.col("root").alias("stray_root"),
-    )
-    met = hosts.join(strays, ["bucket", "part"]).where("root != stray_root")
-    return distinct_links(met, "node", "stray")
+    rest = join_groups(classed, divided, "bucket", size="members", spread_by="node")
+
+    is_stray, draw = F.col("root") != F.col("main.root"), F.xxhash64("node")
+    stray_parts = F.ceil(F.expr("members - main.count") / MEMBERS_PER_PART)
+    main_parts = F.ceil(F.col("main.count") / MEMBERS_PER_PART)
+    among_main = stray_parts + F.pmod(draw, main_parts)
+    part = F.when(is_stray, F.pmod(draw, stray_parts)).otherwise(among_main)
+    partners = F.sequence(F.lit(0), stray_parts + F.when(is_stray, main_parts).otherwise(0) - 1)
+    seats = rest.join(texts, "node").withColumn("part", part).withColumn("to", F.explode(partners))
+    meeting = F.sort_array(F.array("part", "to")).alias("meeting")
+    columns = ["bucket", meeting, "part", "band", "root", "text", "fingerprint"]
+    return seats.select(columns).groupBy("bucket", "meeting")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float, keep: Keep) -> DataFrame:
+def _links_within(meeting: pa.Table, band_slots: int, min_similarity: float) -> pa.Table:
+    """A spanning forest of the classes that the texts of two parts link.
+
+    Texts that also share an earlier band are left to that band's bucket.
+    """
+    rows = meeting.to_pylist()
+    band, (low, high) = rows[0]["band"], rows[0]["meeting"]
+    earlier = b"".join(row["fingerprint"][: band * band_slots] for row in rows)
+    earlier = np.frombuffer(earlier, np.uint8).reshape(len(rows), band, band_slots)
+    met_before = (earlier[:, None] == earlier).all(axis=3).any(axis=2)
+
+    roots, links = meeting["root"].to_numpy().copy(), []
+    for (i, one), (j, other) in combinations(enumerate(rows), 2):
+        is_due = (low == high or one["part"] != other["part"]) and not met_before[i, j]
+        if is_due and roots[i] != roots[j] and _similar(one["text"], other["text"], min_similarity):
+            links.append((roots[i], roots[j]))
+            roots[roots == roots[j]] = roots[i]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar enough."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +159,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float, keep: K
             ]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    filled = pairs = keep(pairs)
+    filled, texts = pairs, texts.select("node", "text")
     for end, far_end in (("a", "b"), ("b", "a")):
         uses = pairs.groupBy(end).count().join(texts.toDF(end, f"{end}_text"), end)
         filled = join_groups(filled, uses, end, size="count", spread_by=far_end).drop("count")

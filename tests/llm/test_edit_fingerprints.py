@@ -6,8 +6,10 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from penumbra.llm import edit_dedup
 from penumbra.llm.edit_dedup import find_edited_copies
-from penumbra.llm.edit_embedding import SLOTS, embed, fingerprint, likeness, within_edits
+from penumbra.llm.edit_distance import within_edits
+from penumbra.llm.edit_embedding import SLOTS, embed, fingerprint, likeness
 from tests.llm.corpus import ODD_ROWS, components, documents, prose
 
 
@@ -40,6 +42,13 @@ def test_the_edit_check_turns_exactly_at_the_distance(one, other):
     assert not within_edits(one, other, distance - 1)
 
 
+def test_the_edit_check_turns_exactly_at_the_distance_of_near_copies():
+    for edits in range(40):
+        text = prose(edits, 30, "abc")
+        distance = edit_distance(text, copy := edited(text, edits, edits))
+        assert within_edits(text, copy, distance) and not within_edits(text, copy, distance - 1)
+
+
 def test_a_fingerprint_does_not_depend_on_the_other_texts_of_its_batch():
     texts = ["", "a", prose(1, 5), prose(2, 500), "é漢😀" * 30]
     assert [slots([text])[0].tolist() for text in texts] == slots(texts).tolist()
@@ -65,7 +74,8 @@ def test_the_end_of_a_text_counts_as_much_as_its_start(spark):
     assert all(0.35 < value < 0.7 for value in halves) and (blanks, blank_and_not) == (1, 0)
 
 
-def test_classes_are_those_of_checking_all_candidates(spark):
+def test_classes_are_those_of_checking_all_candidates(spark, monkeypatch):
+    monkeypatch.setattr(edit_dedup, "MEMBERS_PER_PART", 5)
     # Families that share a long start fill the same buckets, but fail the check against each other.
     start = prose(0, 14)
     families = [f"{start} {prose(family, 7)}" for family in range(1, 13)]

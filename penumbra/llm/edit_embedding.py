@@ -12,6 +12,7 @@ sampled alike, and fingerprints of texts of any lengths can be compared slot by
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from functools import partial
 
@@ -28,7 +29,10 @@ SLOTS = 128
 # Characters are folded into one byte. This value marks the end of a text, where a walk stays.
 END = 255
 COIN_PERIOD = 2**12
+STRETCH = 2**7
 BATCH_BYTES = 2**25
+# Texts that are walked together: few enough for the places being read to stay in the CPU cache.
+TEXTS_ABREAST = 768
 
 
 def fingerprint(text: ColumnOrName, seed: int = 42) -> Column:
@@ -41,73 +45,45 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
 
     It is 1 for equal texts, about a half if they begin with the same half, and near 0 otherwise.
     """
-    agreeing = F.filter(
-        F.sequence(F.lit(1), F.lit(SLOTS)),
-        lambda slot: F.substring(one, slot, 1) == F.substring(other, slot, 1),
-    )
-    return F.size(agreeing) / SLOTS
+
+    def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
+        ours, theirs = (
+            np.frombuffer(b"".join(side.fill_null(bytes(SLOTS)).to_pylist()), np.uint8)
+            for side in (left, right)
+        )
+        return pa.array((ours == theirs).reshape(-1, SLOTS).mean(axis=1))
+
+    return F.arrow_udf(agreement, "double")(one, other)
 
 
 def embed(texts: list[str], seed: int) -> pa.Array:
-    """The fingerprints of texts, all of whose walks are advanced together."""
-    symbols = np.concatenate([_symbols(text) for text in texts])
-    starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
-    coins = _coins(seed)
-    samples = _Samples(seed)
+    """The fingerprints of texts. Those of similar length are walked together."""
+    coins, samples = _coins(seed), _Samples(seed)
+    by_length = np.argsort([-len(text) for text in texts])
     slots = np.zeros((len(texts), SLOTS), np.uint8)
-
-    active = np.arange(len(texts))
-    places = np.repeat(starts, WALKS)
-    own_coin = np.tile(np.arange(WALKS, dtype=np.uint8), len(texts))
-    step = 0
-    while len(active):
-        seen = symbols.take(places)
-        for slot, codes in samples.taken_at(step):
-            written = seen[slot * WALKS // SLOTS :: WALKS]
-            under_way = written != END
-            slots[active[under_way], slot] = codes[written[under_way]]
-        places += coins[step % COIN_PERIOD].take(seen) >> own_coin & 1
-        step += 1
-        if step % 64 == 0:
-            unfinished = (seen != END).reshape(-1, WALKS).any(axis=1)
-            active, places = active[unfinished], places[np.repeat(unfinished, WALKS)]
-            own_coin = own_coin[: len(places)]
+    for group in np.split(by_length, range(TEXTS_ABREAST, len(texts), TEXTS_ABREAST)):
+        slots[group] = _walk([texts[place] for place in group], coins, samples)
     return pa.array([row.tobytes() for row in slots], pa.binary())
 
 
-def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and replacements turn one into the other.
-
-    Follows the furthest point that each diagonal of the edit matrix reaches (Ukkonen, 1985), so
-    close texts cost little more than reading them.
-    """
-    goal = len(other) - len(one)
-    if abs(goal) > limit:
-        return False
-    # Two different values that no character has stop every run of matches at the ends.
-    left = np.append(code_points(one), np.uint32(2**32 - 1))
-    right = np.append(code_points(other), np.uint32(2**32 - 2))
-    reach = np.full(2 * limit + 3, -1)
-    for edits in range(limit + 1):
-        spare = limit - edits
-        low, high = max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare)
-        diagonals = np.arange(low, high + 1)
-        at = diagonals + limit + 1
-        rows = np.maximum(np.maximum(reach[at], reach[at + 1]) + 1, reach[at - 1])
-        rows = np.minimum(rows, np.minimum(len(one), len(other) - diagonals))
-        sliding, stride = np.flatnonzero(left[rows] == right[rows + diagonals]), 8
-        while len(sliding):
-            ahead = rows[sliding, None] + np.arange(stride)
-            across = ahead + diagonals[sliding, None]
-            differs = left.take(ahead, mode="clip") != right.take(across, mode="clip")
-            stopped = differs.any(axis=1)
-            rows[sliding] += np.where(stopped, differs.argmax(axis=1), stride)
-            sliding = sliding[~stopped]
-            stride = min(8 * stride, 8 + 2**20 // max(len(sliding), 1))
-        reach[at] = rows
-        if reach[goal + limit + 1] == len(one):
-            return True
-    return False
+def _walk(texts: list[str], coins: np.ndarray, samples: _Samples) -> np.ndarray:
+    """Advance all walks a stretch at a time, and sample what they have written on it."""
+    symbols = np.concatenate([_symbols(text) for text in texts])
+    places = np.repeat(np.cumsum([0, *(len(text) + 1 for text in texts[:-1])]), WALKS)
+    active, slots = np.arange(len(texts)), np.zeros((len(texts), SLOTS), np.uint8)
+    first = 0
+    while len(active):
+        own_coins, written = np.tile(np.arange(WALKS) * (END + 1), len(active)), []
+        for tossed in coins[first % COIN_PERIOD :][:STRETCH]:
+            written.append(symbols.take(places))
+            places += tossed.take(own_coins + written[-1])
+        for step, slot, codes in samples.on_stretch(first):
+            seen = written[step - first][slot * WALKS // SLOTS :: WALKS]
+            slots[active[seen != END], slot] = codes[seen[seen != END]]
+        unfinished = (written[-1] != END).reshape(-1, WALKS).any(axis=1)
+        active, places = active[unfinished], places[np.repeat(unfinished, WALKS)]
+        first += STRETCH
+    return slots
 
 
 class _Samples:
@@ -118,16 +94,18 @@ class _Samples:
 
     def __init__(self, seed: int):
         self._seed = seed
-        self._due = defaultdict(list, {0: list(range(SLOTS))})
+        self._due = [(0, slot) for slot in range(SLOTS)]
+        self._by_stretch = defaultdict(list)
 
-    def taken_at(self, step: int) -> list[tuple[int, np.ndarray]]:
-        """The slots due at a step, each with the non-zero code that it gives every symbol."""
-        taken = []
-        for slot in self._due.pop(step, ()):
+    def on_stretch(self, first: int) -> list[tuple[int, int, np.ndarray]]:
+        """In order, the steps and slots due, each with a non-zero code for every symbol."""
+        while self._due[0][0] < first + STRETCH:
+            step, slot = self._due[0]
             draws = _random_words(END + 1, self._seed, 1 + step * SLOTS + slot)
-            self._due[(step + 1) * 2**64 // (int(draws[END]) + 1)].append(slot)
-            taken.append((slot, (draws % np.uint64(255)).astype(np.uint8) + 1))
-        return taken
+            heapq.heapreplace(self._due, ((step + 1) * 2**64 // (int(draws[END]) + 1), slot))
+            codes = (draws % np.uint64(255)).astype(np.uint8) + 1
+            self._by_stretch[step // STRETCH].append((step, slot, codes))
+        return self._by_stretch.get(first // STRETCH, [])
 
 
 def _symbols(text: str) -> np.ndarray:
@@ -141,11 +119,11 @@ def _symbols(text: str) -> np.ndarray:
 
 
 def _coins(seed: int) -> np.ndarray:
-    """By step and symbol, a byte whose bit w says whether walk w moves on."""
+    """A row per step that says, for each walk in turn and each symbol, whether it moves on."""
     coins = _random_words(COIN_PERIOD * (END + 1) // 8, seed, 0).view(np.uint8)
     coins = coins.reshape(COIN_PERIOD, END + 1)
     coins[:, END] = 0
-    return coins
+    return np.hstack([coins >> walk & 1 for walk in range(WALKS)])
 
 
 def _random_words(count: int, seed: int, stream: int) -> np.ndarray:

@@ -8,6 +8,7 @@ from penumbra.jobs.assignments import AssignmentTable
 from penumbra.jobs.cluster_files import FileOptions, cluster_files, resume_cluster_files
 from penumbra.jobs.cluster_table import cluster_table
 from penumbra.jobs.ingest import ingest_files
+from penumbra.jobs.refresh import refresh_model
 from penumbra.jobs.score_files import score_files
 from penumbra.model import Model
 from penumbra.operators.grouped import fit_groups
@@ -34,6 +35,7 @@ __all__ = [
     "random_points",
     "read_centers",
     "read_points",
+    "refresh_model",
     "resume_cluster_files",
     "score",
     "score_files",

@@ -112,7 +112,11 @@ def nearest(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 def nearest_distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The exact distance from each point to its nearest center."""
-    labels = nearest(centers, points)
+    return distances_to_own(centers, points, nearest(centers, points))
+
+
+def distances_to_own(centers: np.ndarray, points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The exact distance from each point to the center that its label names."""
     return np.sqrt(sum(np.square(row - coords[labels]) for coords, row in zip(centers.T, points)))
 
 

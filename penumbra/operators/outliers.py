@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penumbra.centers import Centers, as_matrix
+from penumbra.functions import kernels
 from penumbra.functions.expressions import double_sql
+from penumbra.operators.blocks import Block, Blocks
 from penumbra.operators.quantiles import exact_quantile
 from penumbra.operators.scoring import score
 
@@ -24,6 +28,29 @@ def cluster_radii(
     return exact_quantile(score(points, centers), "cluster_id", "distance", coverage)
 
 
+def packed_radii(
+    blocks: Blocks, centers: np.ndarray, coverage: float = DEFAULT_COVERAGE
+) -> dict[int, float]:
+    """As :func:`cluster_radii`, from points that a fit has cached anyway."""
+
+    def measure(block: Block) -> pa.RecordBatch:
+        return pa.record_batch(list(_nearest(centers, block)), ["cluster_id", "distance"])
+
+    measured = blocks.map(measure, "cluster_id bigint, distance double")
+    return exact_quantile(measured, "cluster_id", "distance", coverage)
+
+
+def within_radii(blocks: Blocks, centers: np.ndarray, radii: Mapping[int, float]) -> Blocks:
+    """The same blocks, in which a point beyond the radius of its cluster has no ``weight``."""
+    limits = np.array([radii.get(cluster, -np.inf) for cluster in range(len(centers))])
+
+    def weigh(block: Block) -> Block:
+        labels, distances = _nearest(centers, block)
+        return {"weight": distances <= limits[labels]}
+
+    return blocks.with_columns(weigh)
+
+
 def flag_beyond(points: DataFrame, centers: Centers, radii: Mapping[int, float]) -> DataFrame:
     """Add each point's ``cluster_id``, ``distance``, the cluster's ``radius``, and ``is_beyond``.
 
@@ -62,3 +89,9 @@ def distance_quantiles(points: DataFrame, centers: Centers, percents: Sequence[i
         .select("cluster_id", "n_points", F.inline(F.arrays_zip("pct", "distance")))
         .select("cluster_id", "pct", "n_points", "distance")
     )
+
+
+def _nearest(centers: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's cluster, and its distance there to the last digit as scoring gives it."""
+    labels = kernels.nearest(centers, block["features"])
+    return labels, kernels.distances_to_own(centers, block["features"], labels)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from penumbra.centers import Centers, as_matrix
 from penumbra.model import Model
 from penumbra.operators.blocks import packed
-from penumbra.operators.outliers import DEFAULT_COVERAGE, cluster_radii, flag_beyond
+from penumbra.operators.outliers import DEFAULT_COVERAGE, flag_beyond, packed_radii, within_radii
 from penumbra.operators.summaries import ring_sample
-from penumbra.operators.training import fit, fit_blocks
+from penumbra.operators.training import fit_blocks
 from penumbra.operators.validation import valid_points
 from penumbra.runtime.storage import scratch, stored_parts
 from penumbra.settings import DEFAULT_SEED, Settings
@@ -56,10 +56,15 @@ def refit_without_outliers(
     """Fit, drop the points beyond the radius that covers ``coverage`` of each cluster, and go on.
 
     The dropped points carry their ``cluster_id``, ``distance`` and ``radius`` under the first fit.
+    Both fits and the radii share one read of the source.
     """
-    first = fit(points, start, settings)
-    flagged = flag_beyond(points, first.centers, cluster_radii(points, first.centers, coverage))
-    final = fit(flagged.where("NOT is_beyond"), first.centers, settings)
+    start = as_matrix(start)
+    with packed(points, start.shape[1], n_centers=len(start)) as blocks:
+        first = fit_blocks(blocks, Model(start, settings))
+        radii = packed_radii(blocks, first.centers, coverage)
+        trimmed = within_radii(blocks, first.centers, radii)
+        final = fit_blocks(trimmed, Model(first.centers, settings))
+    flagged = flag_beyond(points, first.centers, radii)
     return TrimmedFit(first, flagged.where("is_beyond").drop("is_beyond"), final)
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from penumbra.model import Model
 from penumbra.operators import agreement, outliers, overlap, profiles, sequences, silhouette
+from penumbra.operators.blocks import packed
 from penumbra.operators.scoring import assign_clusters
-from penumbra.operators.training import fit
+from penumbra.operators.training import fit_blocks
 from penumbra.plans.common import CLASSIC, points_and_centers
 from penumbra.runtime.frames import small_table
 from penumbra.runtime.storage import fresh_path
@@ -79,8 +81,9 @@ def flag_novel_points(spark: SparkSession, data_dir: str, out_dir: str | None =
     The learned centers and radii are saved.
     """
     points, start = points_and_centers(spark, data_dir, "start")
-    centers = fit(points, start, CLASSIC).centers
-    radii = outliers.cluster_radii(points, centers)
+    with packed(points, start.shape[1]) as blocks:
+        centers = fit_blocks(blocks, Model(start, CLASSIC)).centers
+        radii = outliers.packed_radii(blocks, centers)
     reach = small_table(
         spark,
         ((cluster, center, radii.get(cluster)) for cluster, center in enumerate(centers)),

@@ -19,7 +19,8 @@ from penumbra.sources.tables import read_center_set, read_table, table_path
 def write_memberships(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the live membership matrix as text, and total each of its columns."""
     out_dir = out_dir or fresh_path(spark, "memberships")
-    sinks.write_memberships(score(*points_and_centers(spark, data_dir, "live")), out_dir)
+    scored = score(*points_and_centers(spark, data_dir, "live"), columns=["memberships"])
+    sinks.write_memberships(scored, out_dir)
     measures = {"sum": F.sum, "min": F.min, "max": F.max}
     return (
         sources.read_memberships(spark, out_dir)

@@ -33,11 +33,13 @@ def claim_repeats(texts: DataFrame, window: int, waves: int, keep: Keep) -> Data
     """Claims that two places hold the same words. Together they cover every repeated window.
 
     Args:
-        texts: Rows ``(doc, text)``, where only identical rows have the same number ``doc``.
+        texts: Rows ``(doc, text)``, where ``doc`` is a hash that tells different rows apart.
         waves: The hashes are shuffled in this many portions, one after another. Each reads the
             texts again, but needs only its share of the disk space.
     """
-    copies = keep(texts.groupBy("doc", F.octet_length("text").alias("bytes")).count())
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    sized = texts.select("doc", digest, F.octet_length("text").alias("bytes"))
+    copies = keep(sized.groupBy(sized.columns).count().drop("digest"))
     total_bytes = copies.agg(F.sum("bytes")).first()[0] or 0
     buckets = max(
         shuffle_partitions(texts.sparkSession), total_bytes // (waves * TEXT_BYTES_PER_BUCKET)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from penumbra.llm.tables import (
     document_key,
+    filter_documents,
     flag_members,
     join_groups,
     numbered,
-    pick_documents,
     work_tables,
 )
 from penumbra.llm.texts import text_or_empty, without_white_space
@@ -64,7 +64,8 @@ def drop_copies(
     """The rows that :func:`find_copies` keeps."""
     rows = _group_copies(docs, normalise, False, id_col, text_col)
     kept = rows.where(F.col("row") == F.col("winner.row"))
-    return pick_documents(docs, document_key(id_col, text_col), kept)
+    contested = rows.where("group_size > 1")
+    return filter_documents(docs, document_key(id_col, text_col), kept, contested)
 
 
 def _group_copies(

@@ -25,12 +25,13 @@ from penumbra.llm.gray_index import GrayIndex, gray_rank, shared_bits
 from penumbra.llm.tables import (
     Keep,
     document_key,
+    filter_documents,
     numbered,
-    pick_documents,
     shuffle_partitions,
     work_tables,
 )
 from penumbra.llm.texts import text_function
+from penumbra.runtime.storage import stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -85,8 +86,9 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep exactly one row, that with the smallest id, of each component of near copies."""
     rows = _group_near_copies(docs, shingle_words, max_distance, id_col, text_col)
-    leaders = rows.select(F.col("leader").alias("key")).distinct()
-    return pick_documents(docs, document_key(id_col, text_col), leaders)
+    keys = stored(rows.groupBy("key", F.expr("key = leader AS leads")).count())
+    contested = keys.where("not leads or count > 1")
+    return filter_documents(docs, document_key(id_col, text_col), keys.where("leads"), contested)
 
 
 def close_links(

@@ -71,6 +71,19 @@ def pick_documents(docs: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
     return distinct.join(times, "key").select("row", repeats).select("row.*")
 
 
+def filter_documents(
+    docs: DataFrame, key: Column, kept: DataFrame, contested: DataFrame
+) -> DataFrame:
+    """As :func:`pick_documents` for ``kept``, where only the ``contested`` keys can lose a row.
+
+    Nearly all other rows pass without being shuffled.
+    """
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    flagged = flag_members(rows, contested.select("key"), "contested")
+    picked = pick_documents(flagged.where("contested").select("row.*"), key, kept)
+    return flagged.where("not contested").select("row.*").union(picked)
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: str, *, size: str, spread_by: str
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from penumbra.runtime.storage import stored
 from penumbra.sources.tables import read_table
@@ -33,6 +35,15 @@ def test_every_stage_takes_effect(spark, corpus_dir, corpus):
     assert in_order(corpus_pipeline.run(spark, corpus_dir).collect()) == in_order(encoded)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_copes_with_odd_rows_by_itself(spark, odd_docs, corpus_dir, name, stage):
+    rows = stage(spark, odd_docs, corpus_dir).collect()
+    if name == "sentencepiece":
+        assert [row.round_trip for row in rows] == [True] * odd_docs.count()
+    else:
+        assert rows and set(rows) < set(odd_docs.collect())
+
+
 def test_no_documents_give_no_tokens(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

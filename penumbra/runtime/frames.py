@@ -88,11 +88,16 @@ def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[No
 def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """As :func:`session_options`, for those options that the session has not set itself.
 
-    Only the block that has set an option unsets it, so blocks on several threads may overlap.
+    Blocks on several threads may overlap, and still leave no option behind.
     """
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    with session_options(spark, unset):
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
         yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from penumbra.runtime import storage
-from penumbra.runtime.frames import cached, collect_bounded, small_table
+from penumbra.runtime.frames import cached, collect_bounded, run_together, small_table
 
 ID_SCHEMA = "point_id bigint"
 EPOCH = date(1970, 1, 1)
@@ -53,10 +53,16 @@ class Ledger:
 
     def record(self, points: DataFrame, batch: int) -> None:
         """Accept the first deliveries of a batch. Doing so again changes nothing."""
-        rows = points.to(StructType.fromDDL(self._stored_schema))
-        storage.write_once(rows.sortWithinPartitions("arrival_hour"), self._table(batch))
-        for hour in _hours_in(points):
-            storage.make_folder(self.spark, f"{self.path}/hour={hour}/batch={batch}")
+
+        def write() -> None:
+            rows = points.to(StructType.fromDDL(self._stored_schema))
+            storage.write_once(rows.sortWithinPartitions("arrival_hour"), self._table(batch))
+
+        def index() -> None:
+            for hour in _hours_in(points):
+                storage.make_folder(self.spark, f"{self.path}/hour={hour}/batch={batch}")
+
+        run_together(self.spark, write, index)
 
     def read(self, hours: Sequence[int], before: int) -> DataFrame:
         """The points of some hours that were accepted in the batches before a given one."""

@@ -16,6 +16,7 @@ from penumbra.llm.texts import scramble
 from penumbra.runtime.storage import stored
 
 LINKS_PER_TASK = 500_000
+MERGED_SCHEMA = "node long, root long, at_home boolean"
 
 
 def connected_components(
@@ -26,16 +27,15 @@ def connected_components(
     The graph is contracted again and again. A task takes a range of the sorted links, which
     splits the links of a hub over many tasks, and merges what is connected within that range into
     one of its nodes. That node is drawn at random, so that even long paths shrink by a constant
-    factor each time. The roots found last are then handed back down.
+    factor each time. Once no more than ``links_per_task`` links are left they form a single range,
+    and the roots found in it are handed back down.
     """
     levels = []
     links = keep(links.select("a", "b"))
-    while count := links.count():
+    while (count := links.count()) > links_per_task:
         directed = links.select(F.inline(F.array(_link("a", "b"), _link("b", "a"))))
         ranges = directed.repartitionByRange(math.ceil(count / links_per_task), "a", "b")
-        merged = ranges.mapInArrow(
-            partial(_merge_range, seed=len(levels)), "node long, root long, at_home boolean"
-        )
+        merged = ranges.mapInArrow(partial(_merge_range, seed=len(levels)), MERGED_SCHEMA)
         level = keep(
             merged.groupBy("node").agg(
                 F.min(F.when(F.col("at_home"), F.col("root"))).alias("root"),
@@ -46,7 +46,8 @@ def connected_components(
         meetings = level.select("root", F.explode("root_by_task").alias("other"))
         links = keep(distinct_links(meetings, "root", "other"))
 
-    roots = levels.pop() if levels else links.toDF("node", "root")
+    merged = links.coalesce(1).mapInArrow(partial(_merge_range, seed=len(levels)), MERGED_SCHEMA)
+    roots = keep(merged.drop("at_home"))
     for level in reversed(levels):
         groups = level.groupBy("root").count().join(roots.toDF("root", "top"), "root", "left")
         joined = join_groups(level, groups, "root", size="count", spread_by="node")

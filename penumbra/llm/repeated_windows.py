@@ -14,7 +14,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,9 +59,27 @@ def claim_repeats(texts: DataFrame, window: int, waves: int, keep: Keep) -> Data
     return keep(claims.union(twins.select("doc", "start", "doc", "start", words)))
 
 
-def window_hashes(word_hashes: np.ndarray, window: int) -> np.ndarray:
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts, and its hash, which is summed over 8 bytes at a time."""
+    padded = text + b" " * 8
+    codes = np.frombuffer(padded, np.uint8)
+    in_word = (codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r")))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+
+    counts = lengths + 7 >> 3
+    firsts = np.cumsum(counts) - counts
+    words = np.repeat(np.arange(len(counts)), counts)
+    depths = 8 * (np.arange(len(words)) - firsts[words])
+    chunks = np.ndarray(len(text), "<u8", padded, strides=1)[starts[words] + depths]
+    chunks <<= 8 * np.maximum(depths + 8 - lengths[words], 0).view(np.uint64)
+    terms = scramble(scramble(chunks) + depths.view(np.uint64))
+    return starts, np.add.reduceat(terms, firsts) + lengths.view(np.uint64)
+
+
+def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
     """The hash of every ``window`` consecutive words, built from those of ever longer runs."""
-    hashes, covered = word_hashes, 1
+    hashes, covered = words, 1
     while covered < window:
         step = min(covered, window - covered)
         hashes = scramble(hashes[:-step]) * np.uint64(2 * covered + 1) + hashes[step:]
@@ -76,26 +93,24 @@ def _deal_windows(
     for batch in batches:
         for part in batch_slices(batch["text"], BATCH_BYTES):
             texts = batch["text"][part].cast(pa.binary()).to_pylist()
-            windows = _windows(dict(zip(batch["doc"][part].to_pylist(), texts)), window)
-            windows = windows[:, windows[0] % waves == wave]
+            distinct = dict(zip(batch["doc"][part].to_pylist(), texts))
+            windows = _windows(distinct, window, wave, waves)
             links, later = _chain(windows)
             firsts = np.delete(windows, later, axis=1)
-            yield _pack(firsts, firsts[0] // waves % buckets, linked=False)
+            yield _pack(firsts, firsts[0] % buckets, linked=False)
             yield _pack(links, links[0] % buckets, linked=True)
 
 
-def _windows(texts: dict[int, bytes], window: int) -> np.ndarray:
-    """The fields ``(hash, doc, start)`` of all windows of some texts."""
-    words = [
-        np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
-        for text in texts.values()
-    ]
-    counts = np.array([len(hashes) for hashes in words])
-    hashes = window_hashes(np.concatenate(words), window).view(np.int64)
-    docs = np.repeat(np.array(list(texts), np.int64), counts)
-    starts = np.arange(len(docs)) - np.repeat(np.cumsum(counts) - counts, counts)
-    whole = np.flatnonzero(docs[: len(hashes)] == docs[window - 1 :])
-    return np.stack([hashes[whole], docs[whole], starts[whole]])
+def _windows(texts: dict[int, bytes], window: int, wave: int, waves: int) -> np.ndarray:
+    """The fields ``(hash, doc, start)`` of those windows of some texts that are in a wave."""
+    offsets, words = word_hashes(b" ".join(texts.values()))
+    bounds = np.searchsorted(offsets, np.cumsum([0, *(len(text) + 1 for text in texts.values())]))
+    owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    hashes = window_hashes(words, window)
+    in_one_text = owners[: len(hashes)] == owners[window - 1 :]
+    chosen = np.flatnonzero(in_one_text & ((hashes >> 32) * waves >> 32 == wave))
+    docs, owners = np.array(list(texts), np.int64), owners[chosen]
+    return np.stack([hashes[chosen].view(np.int64), docs[owners], chosen - bounds[owners]])
 
 
 def _chain(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +151,7 @@ def _merge_links(packets: pa.Table, window: int) -> pa.Table:
 
 
 def _pack(records: np.ndarray, buckets: np.ndarray, linked: bool) -> pa.RecordBatch:
-    order = np.argsort(buckets, kind="stable")
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     heads = np.flatnonzero(np.diff(buckets[order], prepend=-1))
     packed = [records[:, part].tobytes() for part in np.split(order, heads)[1:]]
     columns = buckets[order[heads]], np.full(len(heads), linked), pa.array(packed, pa.binary())

@@ -70,6 +70,8 @@ def code_points(text: str) -> np.ndarray:
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit numbers one to one onto random-looking ones (SplitMix64)."""
     values = values + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> np.uint64(31)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values

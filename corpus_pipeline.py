@@ -14,12 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from penumbra.llm import exact_dedup, language, plans, simhash, tokenization
 from penumbra.llm.tables import work_tables
+from penumbra.runtime.frames import session_defaults
 from penumbra.runtime.storage import require_absent, stored
 from penumbra.sources.tables import read_table
 
+# Python workers keep the memory of their largest batch, which adds up over a long job.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that fit none of them."""
+    _use_small_batches(spark)
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
@@ -30,6 +35,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document by id of each group that close SimHash fingerprints connect."""
+    _use_small_batches(spark)
     return simhash.drop_near_copies(docs)
 
 
@@ -40,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row as SentencePiece ids, and check that they decode to its text."""
+    _use_small_batches(spark)
     return tokenization.encode_documents(docs, plans.piece_model(spark))
 
 
@@ -59,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, last = (stage for _, stage in STAGES)
-    with work_tables(spark) as keep:
+    with work_tables(spark) as keep, session_defaults(spark, SMALL_BATCHES):
         for stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
@@ -76,5 +83,11 @@ def main() -> None:
     run(spark, args.tables).write.parquet(args.output)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Set the options that the session lacks. They stay set, since a stage's result is lazy."""
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 if __name__ == "__main__":
     main()

@@ -7,23 +7,29 @@ The best container is kept, together with those siblings that look like more of
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from penumbra.functions.expressions import ColumnOrName
+from penumbra.llm.html_clutter import is_menu, is_teaser, outside_clutter, unnamed_comments, within
 from penumbra.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, parse_page
 from penumbra.llm.texts import text_function
 
 COMMAS = ",،、，"
 FULL_PARAGRAPH_CHARS = 25
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_BONUS = 25
+CONTENT_FACTOR = 1.25
+TITLE_FACTOR = 2
+ARTICLE_FACTOR = 2
+ARTICLE_TAG_BONUS = 25
 SIBLING_SHARE = 0.2
 MIN_SIBLING_POINTS = 10
-MENU_LINK_DENSITY = 0.6
+MIN_SIBLING_CHARS = 80
+MAX_SIBLING_LINK_DENSITY = 0.25
+INSERTS = {"blockquote", "dl", "figure", "ol", "ul"}
 
 
 def main_text(html: ColumnOrName) -> Column:
@@ -39,10 +45,11 @@ def main_text(html: ColumnOrName) -> Column:
 def extract(html: str) -> str:
     """The main text of one page; see :func:`main_text`."""
     elements, blocks = parse_page(html)
-    blocks = _outside_clutter(elements, blocks)
+    blocks = outside_clutter(elements, blocks)
     if not blocks:
         return ""
-    _score(elements, blocks)
+    _measure(elements, blocks)
+    _score(_scoring_blocks(elements, blocks))
     best = _widened(max((element for element in elements if element.points), key=_merit))
     if best.link_density == 1:
         return ""
@@ -51,44 +58,38 @@ def extract(html: str) -> str:
     kept = {best}
     for index, element in enumerate(elements):
         if element.parent in kept:
-            if not _is_menu(element):
+            if not is_menu(element):
                 kept.add(element)
         elif element.parent is best.parent and _continues(best, element, before=index < place):
             kept.add(element)
     return " ".join(block.text for block in blocks if block.element in kept)
 
 
-def _outside_clutter(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks that no element marked as clutter contains.
-
-    An element with the title and most of the prose only wraps the page, whatever it is called.
-    """
-    prose = Counter()
-    for block in blocks:
-        if block.element.tag not in HEADINGS and len(block.text) >= 4 * FULL_PARAGRAPH_CHARS:
-            prose[block.element] += len(block.text) - block.link_chars
-    titled = {element for element in elements if element.tag in ("h1", "main")}
-    for element in elements[:0:-1]:
-        prose[element.parent] += prose[element]
-        if element in titled:
-            titled.add(element.parent)
-
-    clutter = set()
-    for element in elements:
-        wraps_page = element in titled and 2 * prose[element] > prose[elements[0]]
-        if element.parent in clutter or (element.is_clutter and not wraps_page):
-            clutter.add(element)
-    return [block for block in blocks if block.element not in clutter]
-
-
-def _score(elements: list[Element], blocks: list[Block]) -> None:
+def _measure(elements: list[Element], blocks: list[Block]) -> None:
     for block in blocks:
         block.element.chars += len(block.text)
         block.element.link_chars += block.link_chars
+        for element in takewhile(lambda outer: not outer.opening, _lineage(block.element)):
+            element.opening = block
     for element in elements[:0:-1]:
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
 
+
+def _scoring_blocks(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks that earn points: those of ``main`` if it has any, and no comments on a text."""
+    main = within(elements, {element for element in elements if element.tag == "main"})
+    blocks = [block for block in blocks if block.element in main] or blocks
+    comments = unnamed_comments(elements)
+    others = [block for block in blocks if block.element not in comments]
+    has_text = any(
+        element.tag not in HEADINGS and len(text) - link_chars > MIN_SIBLING_CHARS
+        for element, text, link_chars in others
+    )
+    return others if has_text else blocks
+
+
+def _score(blocks: list[Block]) -> None:
     for element, text, _ in blocks:
         points = 1 + sum(map(text.count, COMMAS)) + min(len(text) / 100, 3)
         points *= min(len(text) / FULL_PARAGRAPH_CHARS, 1)
@@ -106,7 +107,14 @@ def _lineage(element: Element | None) -> Iterator[Element]:
 
 
 def _merit(element: Element) -> float:
-    return (element.points + CONTENT_BONUS * element.is_content) * (1 - element.link_density)
+    """A container's points, raised by what its markup says of it and discounted by its links."""
+    first = element.opening.element
+    points = element.points * (CONTENT_FACTOR if element.is_content else 1)
+    if first.tag == "h1" and first.parent is element:
+        points *= TITLE_FACTOR
+    if element.is_article and not is_teaser(element):
+        points = points * ARTICLE_FACTOR + ARTICLE_TAG_BONUS * (element.tag == "article")
+    return points * (1 - element.link_density)
 
 
 def _widened(best: Element) -> Element:
@@ -121,21 +129,22 @@ def _widened(best: Element) -> Element:
 
 def _continues(best: Element, sibling: Element, before: bool) -> bool:
     """Whether a sibling of the best container is its title or a further part of it."""
-    if sibling.link_density > 0.25:
+    if not sibling.chars or sibling.link_density > MAX_SIBLING_LINK_DENSITY:
         return False
     if sibling.tag in HEADINGS:
         return before
+    first, text, _ = sibling.opening
+    if first.tag == "h1" and sibling.chars == len(text):
+        return before and best.opening.element.tag not in HEADINGS
     if best.tag in ("article", "main") and sibling.tag != best.tag:
         return False
     if sibling.tag in PARAGRAPHS:
-        return sibling.chars > 80
+        return sibling.chars > MIN_SIBLING_CHARS
+    opens_with_prose = first.tag not in HEADINGS and len(text) > MIN_SIBLING_CHARS
+    if sibling.tag in INSERTS:
+        return opens_with_prose
     if best.tag == sibling.tag != "article" and best.classes == sibling.classes:
-        if best.classes or best.tag == "section":
+        if best.classes or best.tag == "section" or (first.tag == "p" and opens_with_prose):
             return True
     points = sibling.points * (1 - sibling.link_density)
     return points >= max(MIN_SIBLING_POINTS, SIBLING_SHARE * best.points)
-
-
-def _is_menu(element: Element) -> bool:
-    is_list = element.tag in ("div", "section", "ul", "ol", "table")
-    return is_list and element.link_density > MENU_LINK_DENSITY

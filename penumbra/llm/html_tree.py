@@ -15,6 +15,8 @@ BLOCKS = PARAGRAPHS | set(
     " table thead tbody tfoot tr td th nav header footer aside form fieldset dialog".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Tags that only style text. They are often misnested, so their end tags must close nothing else.
+STYLING = set("b big code em font i s small strike strong sub sup tt u".split())
 INVISIBLE = set(
     "title script style noscript template svg canvas iframe object audio video button select"
     " textarea".split()
@@ -32,17 +34,21 @@ ENDED_BY = {
 # Words in a tag, class, id or role that mark what surrounds an article, and the article itself.
 # The stems also count inside longer words, as in "mainmenu".
 CLUTTER_WORDS = set(
-    "ad ads adsense alert aside complementary contentinfo dialog foot gdpr header modal pager promo"
-    " related replies reply share sharing side social".split()
+    "ad ads alert aside complementary contentinfo dialog discussion foot gdpr header modal pager"
+    " promo related replies reply respond responses share sharing side social".split()
 )
 CLUTTER_STEMS = re.compile(
     r"advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|disqus|footer|masthead|menu"
     r"|nav(bar|igation|\b)|newsletter|notice|pagination|popup|sidebar|signup|sponsor|subscribe\b"
-    r"|toolbar|topbar|widget"
+    r"|toolbar|topbar|widget|^ads?(block|box|by|container|ense|slot|space|unit|wrap)"
 )
+# Within an article, these name parts of it.
+ARTICLE_PARTS = {"discussion", "header"}
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
 CONTENT_WORDS = ARTICLE_WORDS | {"body", "content", "main", "text"}
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-cookies" tell what an element has, not what it is.
+TRAIT_CLASS = re.compile(r"(?<!\S)(has|with|without|no|category|tag|topic)[-_]\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -55,8 +61,11 @@ class Element:
     classes: str = ""
     is_clutter: bool = False
     is_content: bool = False
+    is_article: bool = False
+    links: int = 0
     chars: int = 0
     link_chars: int = 0
+    opening: Block | None = None
     points: float = 0.0
 
     @property
@@ -109,8 +118,11 @@ class _PageParser(HTMLParser):
                 self.end_block()
         if tag == "br":
             self.handle_data(" ")
-        if tag not in VOID:
-            self._stack.append(self._opened(tag, {name: value or "" for name, value in attrs}))
+        if tag in VOID:
+            return
+        opened = self._opened(tag, {name: value or "" for name, value in attrs})
+        if opened.hidden or tag not in STYLING:
+            self._stack.append(opened)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -141,11 +153,12 @@ class _PageParser(HTMLParser):
         outer = self._stack[-1]
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         # The classes of the whole page describe its layout, not its role.
-        named = [] if tag in ("html", "body") else [tag, *NAME_WORD.findall(names)]
-        words = set(map(str.lower, named))
-        in_article = outer.in_article or bool(words & ARTICLE_WORDS)
+        named = "" if tag in ("html", "body") else TRAIT_CLASS.sub("", names)
+        words = {tag, *map(str.lower, NAME_WORD.findall(named))}
+        is_article = bool(words & ARTICLE_WORDS)
+        in_article = outer.in_article or is_article or tag == "main"
         if in_article:
-            words.discard("header")
+            words -= ARTICLE_PARTS
         is_clutter = tag == "form" or any(
             word in CLUTTER_WORDS or CLUTTER_STEMS.search(word) for word in words
         )
@@ -158,9 +171,10 @@ class _PageParser(HTMLParser):
         element = outer.element
         if tag in BLOCKS:
             classes, is_content = attributes.get("class", ""), bool(words & CONTENT_WORDS)
-            element = Element(tag, outer.element, classes, is_clutter, is_content)
+            element = Element(tag, outer.element, classes, is_clutter, is_content, is_article)
             self.elements.append(element)
         elif is_clutter and element.tag != "pre":
             hidden = True
-        in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        return _Open(tag, element, in_link, in_article, outer.hidden or hidden)
+        is_link = tag == "a" and "href" in attributes
+        element.links += is_link
+        return _Open(tag, element, outer.in_link or is_link, in_article, outer.hidden or hidden)

@@ -16,6 +16,7 @@ from tests.llm.corpus import in_order, prose, with_clashing_columns
 ONE, TWO, THREE, OTHER = (f"{prose(n, 25)}, {prose(n + 9, 25)}, and so on." for n in range(4))
 BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 6)}, more</a>' for n in range(30)) + "</ul>"
+POSTS = f'<div class="c7"><a href="/u">someone</a> wrote:<p>{OTHER}</p></div>' * 12
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>"
     f"<h1>Title</h1></header>{BODY}<footer>Tags</footer></article><aside><p>{OTHER}</aside></main>",
@@ -38,6 +39,35 @@ LAYOUTS = {
     "clutter inside": f'<article><h1>Title</h1><div class="share">Share</div><p>{ONE}'
     f'<script>var a = "</p><p>";</script><!-- <p>old --><p hidden>{OTHER}<p>{TWO}</p>'
     f'<form><p>Sign up</form><div style="display: none">x</div><p>{THREE}</p>{LINKS}</article>',
+    "comments known by their heading": f"<div><h1>Title</h1>{BODY}<h3>2 Comments</h3>"
+    f"<p>{OTHER}<div><p>{OTHER}</div></div>",
+    "comments known by their bylines": f'<div class="a"><h2>Title</h2>{BODY}</div><div>{POSTS}',
+    "comments as inner articles": f"<article><h1>Title</h1>{BODY}<section><article><p>{OTHER}",
+    "a discussion after the article": f'<div><h1>Title</h1>{BODY}</div><div id="discussion">'
+    + f"<p>{OTHER}" * 9,
+    "a discussion within the article": f"<article><h1>Title</h1><p>{ONE}<p>{TWO}"
+    f'<section id="discussion"><p>{THREE}</section></article>',
+    "classes that name traits": '<div class="has-sidebar"><h2>Title</h2>'
+    f'<div class="post tag-cookies has-comments">{BODY}</div><div class="sidebar">{OTHER}</div>',
+    "a form with a lesser title": f"<form><div>{LINKS}</div><div><h2>Title</h2>{BODY}</div></form>",
+    "misnested styling": f"<font><div><h1>Title</h1><p>{ONE}</font><p>{TWO}<p>{THREE}</div>Imprint",
+    "a header in main": f"<header>Site</header><main><header><h1>Title</h1></header>{BODY}</main>",
+    "more prose outside main": f"<main><h1>Title</h1>{BODY}</main><div>" + f"<p>{OTHER}" * 30,
+    "a wrapped title": f'<div><div class="t"><h1>Title</h1></div><div class="b">{BODY}</div></div>',
+    "a wrapped name of the site": f"<div><h1>Site</h1></div><div><h2>Title</h2>{BODY}</div>",
+    "teasers": f'<div><h1>Title</h1>{BODY}</div><div><article><h3><a href="/a">Other</a></h3>'
+    "<p>A short teaser for another story, here.</article></div>",
+    "a note in the content column": f'<div id="content"><div><h1>Title</h1>{BODY}</div>'
+    '<div class="text-muted"><p>All rights reserved, by us and others.</div></div>',
+    "every paragraph wrapped": "<div><h1>Title</h1>"
+    + "".join(f"<div><div><p>{text}</div></div>" for text in (ONE, TWO, THREE)),
+    "split into plain parts": f"<div><div><h1>Title</h1><p>{ONE}<p>{TWO}</div>"
+    f'<ins class="adsbyvendor">Buy</ins><div><p>{THREE}</div></div><div>{LINKS}</div>',
+    "a small part named as a post": f'<div class="content"><h2>Title</h2>{BODY}</div>'
+    '<div class="post-meta">Filed on Monday, under news</div>',
+    "a closing quotation": f"<div><h1>Title</h1><p>{ONE}<p>{TWO}</div><blockquote>{THREE}",
+    "a row of links": f"<article><h1>Title</h1>{BODY}<p>"
+    + " | ".join(f'<a href="/">{name}</a>' for name in ("Previous", "Next", "Home")),
 }
 
 
@@ -59,9 +89,15 @@ def test_a_short_article_beats_long_clutter_and_clutter_alone_is_nothing():
     assert extract(clutter) == extract(LINKS) == ""
 
 
+def test_numbered_steps_and_a_page_of_posts_are_not_taken_for_comments():
+    steps = f"<div><p>Step 1<p>{TWO}</div><div><p>Step 2<p>{THREE}</div>"
+    assert extract(f"<div><p>{ONE}</p>{steps}</div>") == f"{ONE} Step 1 {TWO} Step 2 {THREE}"
+    assert extract(f"<div>{LINKS}</div><div>{POSTS}</div>").count(OTHER) == 12
+
+
 SOUP = """
     <p> </p> <div> </div> <li> <td> <tr> <a href=x> </a> <![x <!-- &# < text <nav> <svg> </svg>
-    <article> <h1> <b>
+    <article> <h1> <b> </b> <h2> Comments <main> <form> 1: <blockquote>
 """
 
 

@@ -1,10 +1,11 @@
 """Near-duplicate detection by SimHash, with an exact search for close fingerprints.
 
-Two fingerprints that differ in at most d bits agree on one of d + 1 segments. So there is one
-Gray-order index per segment, over the fingerprints rotated to begin with it. Spark sorts them by
-Gray rank and cuts them into blocks of bounded size, which are the upper nodes of the index. Two
-blocks are compared only if they share a segment value and their common bits are close enough; a
-task then descends the lower levels. Tasks report a spanning forest, never all close pairs.
+There is one Gray-order index for each of a few orders of the bits, in one of which any two close
+fingerprints begin with the same key. Keys are longer for a larger corpus, so that few share one by
+chance. Spark sorts the fingerprints by Gray rank and cuts them into blocks of bounded size, which
+are the upper nodes of the index. Two blocks are compared only if they share a key and their common
+bits are close enough; a task then descends the lower levels. Tasks report a spanning forest, never
+all close pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penumbra.functions.expressions import ColumnOrName
+from penumbra.llm.bit_orders import BitOrder, bit_orders, cheapest_segments
 from penumbra.llm.components import connected_components, distinct_links, merge_sets, with_leaders
 from penumbra.llm.gray_index import GrayIndex, gray_rank, shared_bits
 from penumbra.llm.tables import (
@@ -37,7 +39,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 BLOCK_SIZE = 2**18
-BLOCK_SCHEMA = "segment int, first long, last long, mask long, codes binary"
+BLOCK_SCHEMA = "tree int, first long, last long, mask long, codes binary"
 
 
 def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -92,29 +94,36 @@ def drop_near_copies(
 
 
 def close_links(
-    fingerprints: DataFrame, max_distance: int, keep: Keep, block_size: int = BLOCK_SIZE
+    fingerprints: DataFrame,
+    max_distance: int,
+    keep: Keep,
+    block_size: int = BLOCK_SIZE,
+    segments: int | None = None,
 ) -> DataFrame:
-    """Links ``(a, b)`` that connect distinct fingerprints just as all their close pairs do."""
-    if not 0 <= max_distance < 64:
-        raise ValueError("max_distance must be from 0 to 63")
+    """Links ``(a, b)`` that connect distinct fingerprints just as all their close pairs do.
+
+    ``block_size`` and ``segments`` affect the work, but not what is connected. The latter is by
+    default the cheapest for the number of fingerprints; see :mod:`penumbra.llm.bit_orders`.
+    """
     spark = fingerprints.sparkSession
-    bounds = [64 * segment // (max_distance + 1) for segment in range(max_distance + 2)]
-    rotations = F.array(*(_rotate_left(fingerprints[0], bits) for bits in bounds[:-1]))
-    codes = fingerprints.select(F.posexplode(rotations).alias("segment", "code"))
+    segments = segments or cheapest_segments(fingerprints.count(), max_distance)
+    orders = bit_orders(max_distance, segments)
+    reordered = F.array(*(order.apply(fingerprints[0]) for order in orders))
+    codes = fingerprints.select(F.posexplode(reordered).alias("tree", "code"))
     ranked = codes.withColumn("rank", gray_rank(F.col("code")))
-    in_order = ranked.repartitionByRange("segment", "rank").sortWithinPartitions("segment", "rank")
+    in_order = ranked.repartitionByRange("tree", "rank").sortWithinPartitions("tree", "rank")
     blocks = keep(in_order.mapInArrow(partial(_cut_blocks, size=block_size), BLOCK_SCHEMA))
 
     def contents(name: str) -> DataFrame:
-        return blocks.select("segment", "first", "codes").toDF("segment", name, f"{name}_codes")
+        return blocks.select("tree", "first", "codes").toDF("tree", name, f"{name}_codes")
 
     work = (
-        _block_pairs(blocks.drop("codes"), bounds, max_distance)
-        .join(contents("probing"), ["segment", "probing"])
-        .repartition(shuffle_partitions(spark), "segment", "indexed")
-        .join(contents("indexed"), ["segment", "indexed"])
+        _block_pairs(blocks.drop("codes"), orders, max_distance)
+        .join(contents("probing"), ["tree", "probing"])
+        .repartition(shuffle_partitions(spark), "tree", "indexed")
+        .join(contents("indexed"), ["tree", "indexed"])
     )
-    search = partial(_search_blocks, bounds=bounds, radius=max_distance)
+    search = partial(_search_blocks, orders=orders, radius=max_distance)
     return distinct_links(work.mapInArrow(search, "a long, b long"), "a", "b")
 
 
@@ -139,63 +148,59 @@ def _fingerprint(text: str, shingle_words: int) -> bytes:
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 
-def _rotate_left(code: Column, bits: int) -> Column:
-    return F.shiftleft(code, bits).bitwiseOR(F.shiftrightunsigned(code, (64 - bits) % 64))
-
-
 def _cut_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut a task's sorted codes into blocks of one segment and at most ``size`` codes."""
+    """Cut a task's sorted codes into blocks of one tree and at most ``size`` codes."""
 
     def runs() -> Iterator[tuple[np.int32, np.ndarray]]:
         for batch in batches:
-            segments, codes = batch["segment"].to_numpy(), batch["code"].to_numpy()
-            yield from ((segment, codes[segments == segment]) for segment in np.unique(segments))
+            trees, codes = batch["tree"].to_numpy(), batch["code"].to_numpy()
+            yield from ((tree, codes[trees == tree]) for tree in np.unique(trees))
 
-    def block(segment: np.int32, codes: np.ndarray) -> pa.RecordBatch:
-        values = segment, codes[0], codes[-1], shared_bits(codes), codes.tobytes()
-        names = ["segment", "first", "last", "mask", "codes"]
+    def block(tree: np.int32, codes: np.ndarray) -> pa.RecordBatch:
+        values = tree, codes[0], codes[-1], shared_bits(codes), codes.tobytes()
+        names = ["tree", "first", "last", "mask", "codes"]
         return pa.record_batch([pa.array([value]) for value in values], names)
 
-    for segment, parts in groupby(runs(), key=lambda run: run[0]):
+    for tree, parts in groupby(runs(), key=lambda run: run[0]):
         waiting = np.empty(0, np.int64)
         for _, codes in parts:
             waiting = np.concatenate([waiting, codes])
             while len(waiting) > size:
-                yield block(segment, waiting[:size])
+                yield block(tree, waiting[:size])
                 waiting = waiting[size:]
-        yield block(segment, waiting)
+        yield block(tree, waiting)
 
 
-def _block_pairs(headers: DataFrame, bounds: list[int], radius: int) -> DataFrame:
+def _block_pairs(headers: DataFrame, orders: list[BitOrder], radius: int) -> DataFrame:
     """The pairs of blocks that may hold close codes, each block named by its first code.
 
-    Equal segment values are adjacent in Gray order, so blocks can share only those at their ends.
+    Equal keys are adjacent in Gray order, so blocks can share only those at their ends.
     """
-    rest = F.get(F.lit((64 - np.diff(bounds)).tolist()), "segment")
-    values = (F.call_function("shiftrightunsigned", F.col(end), rest) for end in ("first", "last"))
-    ends = headers.select("segment", F.explode(F.array_distinct(F.array(*values))), "first", "mask")
-    neighbours = ends.toDF("segment", "value", "probing", "probing_mask").join(
-        ends.toDF("segment", "value", "indexed", "indexed_mask"), ["segment", "value"]
+    rest = F.get(F.lit([64 - order.key_bits for order in orders]), "tree")
+    keys = (F.call_function("shiftrightunsigned", F.col(end), rest) for end in ("first", "last"))
+    ends = headers.select("tree", F.explode(F.array_distinct(F.array(*keys))), "first", "mask")
+    neighbours = ends.toDF("tree", "key", "probing", "probing_mask").join(
+        ends.toDF("tree", "key", "indexed", "indexed_mask"), ["tree", "key"]
     )
     certain = F.bit_count(F.expr("(probing ^ indexed) & probing_mask & indexed_mask"))
     close = neighbours.where((F.col("probing") <= F.col("indexed")) & (certain <= radius))
-    return close.select("segment", "probing", "indexed").distinct()
+    return close.select("tree", "probing", "indexed").distinct()
 
 
 def _search_blocks(
-    batches: Iterator[pa.RecordBatch], bounds: list[int], radius: int
+    batches: Iterator[pa.RecordBatch], orders: list[BitOrder], radius: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each pair of blocks, a spanning forest of its close pairs, as unrotated fingerprints."""
+    """For each pair of blocks, a spanning forest of its close pairs, as plain fingerprints."""
     for pair in (pair for batch in batches for pair in batch.to_pylist()):
-        start, stop = bounds[pair["segment"] : pair["segment"] + 2]
-        leading = 2**64 - 2 ** (64 - (stop - start))
+        order = orders[pair["tree"]]
+        key_mask = 2**64 - 2 ** (64 - order.key_bits)
         indexed = np.frombuffer(pair["indexed_codes"], np.uint64)
         probing = np.frombuffer(pair["probing_codes"], np.uint64)
         codes = indexed if pair["probing"] == pair["indexed"] else np.append(indexed, probing)
 
         roots = np.arange(len(codes))
-        for queries, found in GrayIndex(indexed).search(probing, radius, leading):
+        for queries, found in GrayIndex(indexed).search(probing, radius, key_mask):
             roots = merge_sets(roots, queries + len(codes) - len(probing), found)
         linked = np.flatnonzero(roots != np.arange(len(codes)))
-        nodes = (codes >> np.uint64(start) | codes << np.uint64(-start % 64)).view(np.int64)
+        nodes = order.undo(codes).view(np.int64)
         yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})

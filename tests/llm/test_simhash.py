@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from penumbra.llm import plans, simhash
+from penumbra.llm.bit_orders import bit_orders, cheapest_segments
 from penumbra.llm.gray_index import GrayIndex, gray_rank
 from penumbra.llm.tables import work_tables
 from penumbra.runtime.frames import small_table
@@ -45,12 +46,22 @@ def test_the_index_finds_exactly_the_close_pairs(radius):
     assert sorted(found) == list(zip(*np.nonzero(close)))
 
 
-@pytest.mark.parametrize("distance, block_size", [(4, 7), (2, 1000), (0, 50)])
-def test_links_across_blocks_connect_what_all_close_pairs_do(spark, distance, block_size):
+@pytest.mark.parametrize("codes", [0, 10**5, 10**7, 10**9, 10**11])
+def test_few_codes_share_a_key_by_chance_however_many_there_are(codes):
+    orders = bit_orders(4, cheapest_segments(codes, 4))
+    assert np.mean([codes / 2**order.key_bits for order in orders]) < 300
+    assert len(orders) <= 70
+
+
+@pytest.mark.parametrize(
+    "distance, block_size, segments",
+    [(4, 7, None), (2, 1000, None), (0, 50, None), (4, 7, 6), (4, 60, 8)],
+)
+def test_links_across_blocks_connect_what_all_close_pairs_do(spark, distance, block_size, segments):
     codes = drifting_codes(500)
     signed = small_table(spark, [((code + 2**63) % 2**64 - 2**63,) for code in codes], "code long")
     with work_tables(spark) as keep:
-        rows = simhash.close_links(signed, distance, keep, block_size).collect()
+        rows = simhash.close_links(signed, distance, keep, block_size, segments).collect()
     links = {(a % 2**64, b % 2**64) for a, b in rows}
     expected = components(codes, lambda a, b: (a ^ b).bit_count() <= distance)
     assert components(codes, lambda a, b: (a, b) in links) == expected

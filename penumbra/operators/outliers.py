@@ -13,8 +13,9 @@ from penumbra.centers import Centers, as_matrix
 from penumbra.functions import kernels
 from penumbra.functions.expressions import double_sql
 from penumbra.operators.blocks import Block, Blocks
-from penumbra.operators.quantiles import exact_quantile
+from penumbra.operators.quantiles import exact_quantile, quantile_brackets, settle_brackets
 from penumbra.operators.scoring import score
+from penumbra.runtime.storage import stored
 
 DEFAULT_COVERAGE = 0.99
 # An approximate percentile is off by at most one part in this many of the cluster's points.
@@ -57,21 +58,24 @@ def flag_beyond(points: DataFrame, centers: Centers, radii: Mapping[int, float])
     A point is beyond if its distance is strictly above the radius, or its cluster has no radius.
     """
     centers = as_matrix(centers)
-    known = (double_sql(radii[j]) if j in radii else "double(NULL)" for j in range(len(centers)))
-    return (
-        score(points, centers, columns=["cluster_id", "distance"])
-        .withColumn("radius", F.expr(f"array({', '.join(known)})[cluster_id]"))
-        .withColumn("is_beyond", F.expr("coalesce(distance > radius, true)"))
-    )
+    scored = score(points, centers, columns=["cluster_id", "distance"])
+    return _with_radii(scored, len(centers), radii)
 
 
 def distance_outliers(
     points: DataFrame, centers: Centers, coverage: float = DEFAULT_COVERAGE
 ) -> DataFrame:
-    """The points that lie beyond the radius which covers ``coverage`` of their own cluster."""
+    """The points that lie beyond the radius which covers ``coverage`` of their own cluster.
+
+    The points are read twice: to bracket the radii, and to store those that reach the brackets.
+    Both the exact radii and the outliers are then found among these few.
+    """
     centers = as_matrix(centers)
-    flagged = flag_beyond(points, centers, cluster_radii(points, centers, coverage))
-    return flagged.where("is_beyond").drop("is_beyond")
+    brackets = quantile_brackets(score(points, centers), "cluster_id", "distance", coverage)
+    floors = {row.key: float(np.nextafter(row.low, -np.inf)) for row in brackets}
+    outer = stored(flag_beyond(points, centers, floors).where("is_beyond"))
+    radii = settle_brackets(outer, "cluster_id", "distance", brackets)
+    return _with_radii(outer, len(centers), radii).where("is_beyond").drop("is_beyond")
 
 
 def distance_quantiles(points: DataFrame, centers: Centers, percents: Sequence[int]) -> DataFrame:
@@ -91,6 +95,12 @@ def distance_quantiles(points: DataFrame, centers: Centers, percents: Sequence[i
     )
 
 
+def _with_radii(scored: DataFrame, clusters: int, radii: Mapping[int, float]) -> DataFrame:
+    known = (double_sql(radii[j]) if j in radii else "double(NULL)" for j in range(clusters))
+    measured = scored.withColumn("radius", F.expr(f"array({', '.join(known)})[cluster_id]"))
+    return measured.withColumn("is_beyond", F.expr("coalesce(distance > radius, true)"))
+
+
 def _nearest(centers: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Each point's cluster, and its distance there to the last digit as scoring gives it."""
     labels = kernels.nearest(centers, block["features"])

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
-from penumbra.runtime.frames import collect_bounded, small_table
+from penumbra.runtime.frames import cached, collect_bounded, small_table
 
 CELLS_PER_OCTAVE = 256
 CELLS_PER_BRACKET = 2**16
@@ -18,27 +18,51 @@ SMALLEST_EXPONENT = -1075
 def exact_quantile(frame: DataFrame, group: str, value: str, share: float) -> dict[int, float]:
     """Per group, the smallest value that at least ``share`` of the group's values do not exceed.
 
-    A first scan counts the values on a logarithmic grid, which brackets the answer. Each further
-    scan splits the bracket evenly, until it holds one distinct value: two or three scans in
-    practice. Only cell counts are shuffled, so neither a large group nor a common value gathers
-    in one task.
+    A first scan counts the values on a logarithmic grid, which brackets the answer. A second
+    caches the values in the bracket, which is then split evenly until it holds one distinct value.
+    Only cell counts are shuffled, so neither a large group nor a common value gathers in one task.
 
     Args:
         group: An integer column with few distinct values, such as a cluster id.
         value: A double column without nulls or NaN.
         share: From 0 to 1. It is read as a decimal, so that 0.99 of 100 values is exactly 99.
     """
+    return settle_brackets(frame, group, value, quantile_brackets(frame, group, value, share))
+
+
+def quantile_brackets(frame: DataFrame, group: str, value: str, share: float) -> list[Row]:
+    """Per ``key``, values ``low`` and ``high`` around its quantile, and its rank between them."""
     if not 0 <= share <= 1:
         raise ValueError(f"share must be from 0 to 1, not {share}")
-    values = frame.select(F.col(group).alias("key"), F.col(value).alias("value"))
-    brackets = _cells_holding(_logarithmic_cells(values), _rank_at(share))
-    found = {}
-    while True:
-        found |= {row.key: row.low for row in brackets if row.low == row.high}
-        unsettled = [row for row in brackets if row.low < row.high]
-        if not unsettled:
-            return found
-        brackets = _cells_holding(_even_cells(values, unsettled), F.col("rank"))
+    return _cells_holding(_logarithmic_cells(_keyed(frame, group, value)), _rank_at(share))
+
+
+def settle_brackets(
+    frame: DataFrame, group: str, value: str, brackets: list[Row]
+) -> dict[int, float]:
+    """The quantiles, from one scan of any table that has all the values within the brackets."""
+    found = {row.key: row.low for row in brackets}
+    brackets = _unsettled(brackets)
+    with cached(_inside(_keyed(frame, group, value), brackets).select("key", "value")) as values:
+        while brackets:
+            narrower = _cells_holding(_even_cells(values, brackets), F.col("rank"))
+            found |= {row.key: row.low for row in narrower}
+            brackets = _unsettled(narrower)
+    return found
+
+
+def _keyed(frame: DataFrame, group: str, value: str) -> DataFrame:
+    return frame.select(F.col(group).alias("key"), F.col(value).alias("value"))
+
+
+def _unsettled(brackets: list[Row]) -> list[Row]:
+    return [row for row in brackets if row.low < row.high]
+
+
+def _inside(values: DataFrame, brackets: list[Row]) -> DataFrame:
+    schema = "key bigint, start double, end double, rank bigint"
+    bounds = F.broadcast(small_table(values.sparkSession, brackets, schema))
+    return values.join(bounds, "key").where("value BETWEEN start AND end")
 
 
 def _rank_at(share: float) -> Column:
@@ -55,11 +79,8 @@ def _logarithmic_cells(values: DataFrame) -> GroupedData:
 
 def _even_cells(values: DataFrame, brackets: list[Row]) -> GroupedData:
     """Group the values within each key's bracket into cells of equal width."""
-    schema = "key bigint, start double, end double, rank bigint"
-    bounds = F.broadcast(small_table(values.sparkSession, brackets, schema))
     cell = F.expr(f"rint((value - start) / (end - start) * {CELLS_PER_BRACKET})")
-    inside = values.join(bounds, "key").where("value BETWEEN start AND end")
-    return inside.groupBy("key", "rank", cell.alias("cell"))
+    return _inside(values, brackets).groupBy("key", "rank", cell.alias("cell"))
 
 
 def _cells_holding(cells: GroupedData, rank: Column) -> list[Row]:

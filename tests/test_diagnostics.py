@@ -13,7 +13,7 @@ from penumbra.runtime.frames import session_options, small_table
 from penumbra.runtime.storage import stored
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.samples import INVALID_PAIRS, TWO_BLOBS, blobs, points_table
+from tests.samples import INVALID_PAIRS, TWO_BLOBS, blobs, points_table, with_read_counter
 
 RANDOM = np.random.default_rng(0)
 AWKWARD_GROUPS = [
@@ -34,6 +34,17 @@ def test_exact_quantiles_of_awkward_groups(spark, percent):
         assert found[group] == np.sort(values)[max(-(-len(values) * percent // 100), 1) - 1]
 
 
+def test_quantiles_and_outliers_take_two_reads_however_close_the_values_are(spark):
+    values = np.sort(AWKWARD_GROUPS[2])
+    points, reads = with_read_counter(points_table(spark, values[:, None]))
+    firsts = points.selectExpr("0 AS g", "features[0] AS v")
+    assert exact_quantile(firsts, "g", "v", 0.5) == {0: values[1000]}
+    assert reads.value == 2 * len(values)
+    far = outliers.distance_outliers(points, [[0]], coverage=0.5).collect()
+    assert sorted(row.point_id for row in far) == list(range(1001, len(values)))
+    assert reads.value == 4 * len(values)
+
+
 def test_outliers_lie_strictly_beyond_the_radius_of_a_large_enough_cluster(spark):
     vectors = [[step] for step in range(100)] + [[1000 + step] for step in range(99)]
     far = outliers.distance_outliers(points_table(spark, vectors), [[0], [1000], [9999]])

@@ -2,7 +2,8 @@
 
 Patterns catch the well-known forms. Every other long token is judged by two character Markov
 models, one of random strings and one of ordinary identifiers, and counts as a secret if the first
-explains it much better.
+explains it much better. A token that passes as ordinary may still hold a key, as a path or the
+name of a variable can, so its long parts are then judged alone.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ PATTERNS = (
     Pattern("hex", "[0-9a-f]{24,}"),
 )
 LONG_TOKEN = Pattern("random", "[A-Za-z0-9+/_-]{16,}")
+TOKEN_PART = Pattern("random", "[A-Za-z0-9]{16,}")
 KINDS = [pattern.kind for pattern in (*PATTERNS, LONG_TOKEN)]
 
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
@@ -104,9 +106,7 @@ def scan_secrets(
     """
     texts = docs.select(id_col, text_or_empty(text_col).alias("_text"))
     found = [_find(F.col("_text"), pattern) for pattern in PATTERNS]
-    random = F.filter(
-        _find(F.col("_text"), LONG_TOKEN), lambda span: model.log_ratio(span.value) >= min_log_ratio
-    )
+    random = _random_spans(F.col("_text"), lambda token: model.log_ratio(token) >= min_log_ratio)
     spans = F.transform(
         _once(F.sort_array(F.concat(*found, random)), _without_covered_tokens),
         lambda span: F.struct(
@@ -116,8 +116,21 @@ def scan_secrets(
     return texts.select(id_col, spans.alias("spans"))
 
 
-def _find(text: Column, pattern: Pattern) -> Column:
-    """A pattern's finds as ``(start, rank, end, value)``.
+def _random_spans(text: Column, is_random: Callable[[Column], Column]) -> Column:
+    """The long tokens that look random, and such parts of the other long tokens."""
+
+    def judge(token: Column) -> Column:
+        parts = F.filter(
+            _find(token.value, TOKEN_PART, token.start),
+            lambda part: (part.value != token.value) & is_random(part.value),
+        )
+        return F.when(is_random(token.value), F.array(token)).otherwise(parts)
+
+    return F.flatten(F.transform(_find(text, LONG_TOKEN), judge))
+
+
+def _find(text: Column, pattern: Pattern, origin: Column | int = 0) -> Column:
+    """A pattern's finds as ``(start, rank, end, value)``, in a text that starts at ``origin``.
 
     Spark reports no positions of matches, so they are summed from the lengths of the matches and
     of the gaps between them.
@@ -126,8 +139,8 @@ def _find(text: Column, pattern: Pattern) -> Column:
     def extract(group: int) -> Column:
         return F.regexp_extract_all(text, F.lit(pattern.regex), group)
 
-    def span(value: Column, end: Column) -> Column:
-        rank = F.lit(KINDS.index(pattern.kind)).alias("rank")
+    def span(value: Column, reach: Column) -> Column:
+        rank, end = F.lit(KINDS.index(pattern.kind)).alias("rank"), reach + origin
         start = (end - F.length(value)).alias("start")
         return F.struct(start, rank, end.alias("end"), value.alias("value"))
 

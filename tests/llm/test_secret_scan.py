@@ -79,6 +79,24 @@ def test_unseen_random_keys_are_found_without_any_keyword(spark, model):
     assert share_flagged(spark, model, keys) >= 0.97
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ("😀 https://example.com/services/account/settings/download/request/", "/index"),
+        ("DATABASE_CONNECTION_STRING_FOR_THE_PRODUCTION_SERVER_", ""),
+    ],
+)
+def test_keys_are_found_within_paths_and_names(spark, model, before, after):
+    rng = random.Random(5)
+    middles = ["".join(rng.choices(ascii_letters + digits, k=20)) for _ in range(100)]
+    middles.append("internationalization")
+    docs = documents(spark, enumerate(before + middle + after for middle in middles))
+    *keyed, ordinary = (row.spans for row in sorted(scan_secrets(docs, model).collect()))
+    start, end = len(before), len(before) + 20
+    assert sum(any(s.start <= start and end <= s.end for s in spans) for spans in keyed) >= 97
+    assert [("random", start, end)] in keyed and ordinary == []
+
+
 def test_unseen_identifiers_and_long_words_are_left_alone(spark, model):
     names = """
         calculateMonthlyInterestRate MAXIMUM_PAYLOAD_BYTES internationalization XMLHttpRequestUpload

@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shuffling, sorting and indexing a code costs roughly as much as this many comparisons.
+# What sorting and indexing a code counts for, in comparisons. It is set at about a third of the true
+# cost, so keys grow before a few hundred codes share one.
 SORTING_COST = 128
 
 

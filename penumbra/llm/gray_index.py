@@ -10,6 +10,7 @@ a whole subtree as soon as they exceed the radius.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column
@@ -21,11 +22,8 @@ MAX_OPEN_VISITS = 2**17
 
 def gray_rank(code: Column) -> Column:
     """The position of a code in the reflected Gray sequence: the running XOR of its bits."""
-    return F.aggregate(
-        F.lit([1, 2, 4, 8, 16, 32]),
-        code,
-        lambda rank, shift: rank.bitwiseXOR(F.call_function("shiftrightunsigned", rank, shift)),
-    )
+    shifts = (1, 2, 4, 8, 16, 32)
+    return reduce(lambda rank, by: rank.bitwiseXOR(F.shiftrightunsigned(rank, by)), shifts, code)
 
 
 def shared_bits(codes: np.ndarray) -> np.uint64:

@@ -23,7 +23,7 @@ from penumbra.llm.texts import text_or_empty
 
 
 class Pattern(NamedTuple):
-    """A form of secret: a group of a leftmost, non-overlapping match, if it is long enough."""
+    """A form of secret: a leftmost, non-overlapping match whose ``group`` is long enough."""
 
     kind: str
     regex: str
@@ -100,9 +100,9 @@ def scan_secrets(
     """Return each row's id and ``spans``, a list of ``(kind, start, end)``, without a shuffle.
 
     Positions count code points from 0, and ends are exclusive. Spans are sorted by start, and then
-    in the order of ``KINDS``. The span of an assignment is its value. Spans of different kinds
-    may overlap, but a random token that lies within a pattern's span is not reported again. A
-    null or empty text has no spans.
+    in the order of ``KINDS``. The span of an assignment runs from its keyword to the end of its
+    value. Spans of different kinds may overlap, but a random token that lies within a pattern's
+    span is not reported again. A null or empty text has no spans.
     """
     texts = docs.select(id_col, text_or_empty(text_col).alias("_text"))
     found = [_find(F.col("_text"), pattern) for pattern in PATTERNS]
@@ -144,13 +144,16 @@ def _find(text: Column, pattern: Pattern, origin: Column | int = 0) -> Column:
         start = (end - F.length(value)).alias("start")
         return F.struct(start, rank, end.alias("end"), value.alias("value"))
 
+    def long_enough(spans: Column, groups: Column) -> Column:
+        return F.filter(spans, lambda _, at: F.length(groups[at]) >= pattern.min_length)
+
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        values = extract(pattern.group) if pattern.group else matches
-        spans = F.zip_with(values, _running(strides, lambda a, b: a + b), span)
-        long_enough = F.filter(spans, lambda found: found.end - found.start >= pattern.min_length)
-        return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
+        spans = F.zip_with(matches, _running(strides, lambda a, b: a + b), span)
+        groups = extract(pattern.group) if pattern.group else matches
+        kept = _once(groups, lambda bound: long_enough(spans, bound))
+        return F.when(F.size(matches) > 0, kept).otherwise(F.array())
 
     return _once(extract(0), locate)
 

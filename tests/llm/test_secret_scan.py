@@ -33,7 +33,7 @@ def base_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -72,6 +72,25 @@ def test_pattern_spans_are_those_of_a_plain_search(spark, corpus_dir, tmp_path):
     assert in_order(found) == in_order(expected)
 
 
+def test_an_assignment_spans_from_its_keyword_if_its_value_is_long_enough(spark, model):
+    # These credentials are made up for the test.
+    expected = {
+        "token=abcdef": [("assign", 0, 12)],
+        "😀 \"Api_Key\" : 'abc.def'": [("assign", 3, 22)],
+        "password=12345 passwd=123456": [("assign", 15, 28)],
+        "token:token:abcdefgh": [],
+        f"secret=AKIA{'C' * 16}": [("assign", 0, 27), ("access", 7, 27)],
+        f"{HEX}apikey={HEX}": [
+            ("hex", 0, 25),
+            ("random", 0, 30),
+            ("assign", 24, 55),
+            ("hex", 31, 55),
+        ],
+    }
+    rows = sorted(scan_secrets(documents(spark, enumerate(expected)), model).collect())
+    assert [row.spans for row in rows] == list(expected.values())
+
+
 def test_unseen_random_keys_are_found_without_any_keyword(spark, model):
     rng = random.Random(3)
     alphabets = [ascii_letters + digits + "+/", ascii_lowercase + digits]

@@ -5,6 +5,9 @@ Texts are candidates if their fingerprints agree on a whole band of slots (Zhang
 that checking all candidates would give, but a bucket is not expanded into its pairs. Members are
 checked against the bucket's first text, which settles a bucket of near copies in linear time. Only
 those that this leaves outside its largest class then meet the others, a few dozen at a time.
+
+A text with neither a copy nor a candidate is done once the buckets are counted. Bitmaps of bounded
+size keep it and its fingerprint out of all later shuffles.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from penumbra.llm.tables import (
     work_tables,
 )
 from penumbra.llm.texts import text_or_empty
+from penumbra.runtime.storage import stored
 
 MIN_SIMILARITY = 0.8
 BAND_SLOTS = 8
@@ -60,16 +64,17 @@ def find_edited_copies(
             )
         )
         members = _bucket_members(nodes, band_slots, keep)
-        texts = keep(_texts_of(keep(nodes.join(members, "node", "left_semi")), docs, text_col))
         pairs = keep(distinct_links(members, "first", "node"))
-        roots = connected_components(_verified(pairs, texts, min_similarity), keep)
+        candidates = keep(_likely_in(nodes, members.select("node")).join(_partners(pairs), "node"))
+        texts = keep(_texts_of(candidates, docs, text_col))
+        roots = connected_components(_verified(texts, min_similarity), keep)
 
         def check(meeting: pa.Table) -> pa.Table:
             return _links_within(meeting, band_slots, min_similarity)
 
         further = _meetings(members, roots, texts, keep).applyInArrow(check, "a long, b long")
         roots = connected_components(further.union(roots), keep)
-        classed = with_leaders(rows, nodes, roots, "digest")
+        classed = _classed_rows(rows, nodes, candidates, roots)
     return classed.select(
         F.col("key.id").alias(id_col), "fingerprint", F.col("leader.id").alias("class_id")
     )
@@ -79,6 +84,11 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256)).alias("digest")
 
 
+def _likely_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match a row of ``keys`` and few others, found without shuffling ``rows``."""
+    return flag_members(rows, keys, "likely").where("likely").drop("likely")
+
+
 def _bucket_members(nodes: DataFrame, band_slots: int, keep: Keep) -> DataFrame:
     """``(bucket, band, node, first)`` for the buckets that hold more than one text."""
     starts = range(1, SLOTS - band_slots + 2, band_slots)
@@ -88,17 +98,29 @@ def _bucket_members(nodes: DataFrame, band_slots: int, keep: Keep) -> DataFrame:
         F.min("node").alias("first"), F.count("*").alias("size")
     )
     shared = keep(buckets.where("size > 1"))
-    likely = flag_members(entries, shared.select("bucket"), "shared").where("shared").drop("shared")
+    likely = _likely_in(entries, shared.select("bucket"))
     return keep(join_groups(likely, shared, "bucket", size="size", spread_by="node").drop("size"))
 
 
+def _partners(pairs: DataFrame) -> DataFrame:
+    """Per node, the ``firsts`` it is checked against, and how many ``followers`` it is first to.
+
+    A node has at most one first per band.
+    """
+    ends = pairs.selectExpr("b AS node", "a AS first").union(pairs.selectExpr("a", "NULL"))
+    return ends.groupBy("node").agg(
+        F.collect_list("first").alias("firsts"), F.count_if(F.isnull("first")).alias("followers")
+    )
+
+
 def _texts_of(nodes: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
-    """``(node, text, fingerprint)`` for some nodes. Hardly any other text is shuffled."""
+    """The texts, fingerprints and partners of some nodes. Hardly any other text is shuffled."""
     texts = docs.select(text_or_empty(text_col).alias("text"))
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    likely = flag_members(hashed, nodes.select("key.text_hash"), "wanted").where("wanted")
+    likely = _likely_in(hashed, nodes.select("key.text_hash"))
     distinct = likely.select(_digest(F.col("text")), "text").dropDuplicates(["digest"])
-    return distinct.join(nodes, "digest").select("node", "text", "fingerprint")
+    columns = ["node", "text", "fingerprint", "firsts", "followers"]
+    return distinct.join(nodes, "digest").select(columns)
 
 
 def _meetings(members: DataFrame, roots: DataFrame, texts: DataFrame, keep: Keep) -> GroupedData:
@@ -114,7 +136,8 @@ def _meetings(members: DataFrame, roots: DataFrame, texts: DataFrame, keep: Keep
         F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("members")
     )
     divided = keep(largest.where("main.count < members"))
-    rest = join_groups(classed, divided, "bucket", size="members", spread_by="node")
+    rest = keep(join_groups(classed, divided, "bucket", size="members", spread_by="node"))
+    texts = _likely_in(texts, rest.select("node"))
 
     is_stray, draw = F.col("root") != F.col("main.root"), F.xxhash64("node")
     stray_parts = F.ceil(F.expr("members - main.count") / MEMBERS_PER_PART)
@@ -148,8 +171,8 @@ def _links_within(meeting: pa.Table, band_slots: int, min_similarity: float) ->
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts are similar enough."""
+def _verified(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` of a first and its follower whose texts are similar enough."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,13 +182,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
             ]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    filled, texts = pairs, texts.select("node", "text")
-    for end, far_end in (("a", "b"), ("b", "a")):
-        uses = pairs.groupBy(end).count().join(texts.toDF(end, f"{end}_text"), end)
-        filled = join_groups(filled, uses, end, size="count", spread_by=far_end).drop("count")
+    firsts = texts.where("followers > 0").selectExpr("node AS a", "text AS a_text", "followers")
+    followers = texts.selectExpr("explode(firsts) AS a", "node AS b", "text AS b_text")
+    filled = join_groups(followers, firsts, "a", size="followers", spread_by="b")
     return filled.mapInArrow(check, "a long, b long")
 
 
+def _classed_rows(
+    rows: DataFrame, nodes: DataFrame, candidates: DataFrame, roots: DataFrame
+) -> DataFrame:
+    """Add each row's ``leader``. A row without a copy or a candidate is its own, with no join."""
+    repeated = nodes.where("copies > 1").select("digest")
+    contested = stored(repeated.union(candidates.select("digest")))
+    flagged = flag_members(rows, contested, "contested")
+    # The same bitmap picks rows and nodes, so a row that is flagged in vain still finds its node.
+    led = with_leaders(flagged.where("contested"), _likely_in(nodes, contested), roots, "digest")
+    return led.unionByName(flagged.where("not contested").withColumn("leader", F.col("key")))
+
+
 def _similar(one: str, other: str, min_similarity: float) -> bool:
     longer = max(len(one), len(other))
     return within_edits(one, other, int(round(longer * (1 - min_similarity), 6)))

@@ -1,16 +1,21 @@
 """The edit embedding, the edit distance check, and the classes that they lead to."""
 
 import random
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
-from penumbra.llm import edit_dedup
+from penumbra.llm import edit_dedup, tables
 from penumbra.llm.edit_dedup import find_edited_copies
 from penumbra.llm.edit_distance import within_edits
 from penumbra.llm.edit_embedding import SLOTS, embed, fingerprint, likeness
+from penumbra.runtime.frames import small_table
+from penumbra.runtime.storage import stored
 from tests.llm.corpus import ODD_ROWS, components, documents, prose
+from tests.llm.shuffles import shuffled_values
 
 
 def edit_distance(one, other):
@@ -106,3 +111,31 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     linked = {(row.doc_id, row.class_id) for row in found if row.doc_id != row.class_id}
     assert linked - {(6, 5)} == {(2, 1), (None, 1), (None, 5)}
     assert find_edited_copies(no_docs).collect() == []
+
+
+def test_crowded_bitmaps_change_no_class(spark, monkeypatch):
+    texts = [prose(seed, 100) for seed in range(100, 200)]
+    copies = [*texts[:10], *(text + "!" for text in texts[5:15])]
+    odd = [(None, texts[0]), (None, "no id"), (7, texts[7]), (7, texts[50]), (-1, None), (-2, "")]
+    monkeypatch.setattr(tables, "BITMAP_WORDS", 1)
+    found = find_edited_copies(documents(spark, [*enumerate(texts + copies), *odd])).collect()
+    expected = [*enumerate([*range(50), 7, *range(51, 100), *range(10), *range(5, 15)])]
+    expected += [(None, 0), (None, None), (7, 7), (7, 7), (-1, -2), (-2, -2)]
+    assert Counter((row.doc_id, row.class_id) for row in found) == Counter(expected)
+
+
+def test_only_copies_and_candidates_are_shuffled_after_the_first_grouping(spark, monkeypatch):
+    texts, exact, near = [prose(seed, 100) for seed in range(500)], 10, 20
+    texts += [*texts[:exact], *(text + "!" for text in texts[exact : exact + near])]
+    write, shuffled = DataFrameWriter.parquet, Counter()
+
+    def count_and_write(writer, *args, **options):
+        shuffled.update(shuffled_values(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    docs = small_table(spark, enumerate(texts), "doc_id long, text string")
+    assert stored(find_edited_copies(docs)).where("class_id != doc_id").count() == exact + near
+    assert 0 < shuffled["fingerprint"] <= len(texts) + 2 * exact + 3 * 2 * near
+    # Once the candidates' texts are gathered, they move only as the two sides of a pair.
+    assert (shuffled["text"], shuffled["a_text"], shuffled["b_text"]) == (0, near, near)

@@ -14,13 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from penumbra.llm import exact_dedup, language, plans, simhash, tokenization
 from penumbra.llm.tables import work_tables
+from penumbra.llm.texts import SMALL_BATCHES
 from penumbra.runtime.frames import session_defaults
 from penumbra.runtime.storage import require_absent, stored
 from penumbra.sources.tables import read_table
 
-# Python workers keep the memory of their largest batch, which adds up over a long job.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that fit none of them."""

language_id: stop copying and re-sorting texts and their n-grams

Symptom: Identifying languages took 394 CPU seconds a GB (JVM 152, Python 236, GC 5) over 0.51 GB.
Evidence: Prediction took 95 s of task time and document frequencies 61 s. Both masked, joined and copied all n-grams before sorting them, though frequencies need no sort, and every scan decoded whole texts to find one letter.
Fix: Hash and sort n-grams in one array, count document frequencies without sorting, gather weights once, look for a letter in the first words before the whole text, and hand texts to Python in 2 MB batches as the pipeline does.
Effect: at 0.6 GB of input CPU 672 -> 469 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.45 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 4706 -> 2918 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 24.23 -> 24.27 GB, longest task 56 -> 50 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 386 -> 279 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.73 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ MAX_LANGUAGES = 256
 LONGEST_NGRAM = 4
 FEATURE_BITS = 18
 FEATURES = 2**FEATURE_BITS
+# Stands for an n-gram that would run past the end of its text. It sorts after all others.
+NO_NGRAM = 2**32 - 1
 BATCH_BYTES = 2**17
 # Each training text is also shown as a few short excerpts, so that short texts are learned too.
 EXCERPT_WORDS = (2, 5)
@@ -78,7 +81,8 @@ class LanguageModel:
     def logits(self, texts: list[str]) -> np.ndarray:
         """The uncalibrated score of each text for each language."""
         starts, features, values = tf_idf(texts, self.idf)
-        terms = self.weights.take(self.weight_rows[features], axis=0) * values[:, None]
+        terms = self.weights.take(self.weight_rows.take(features), axis=0)
+        terms *= values[:, None]
         return np.add.reduceat(terms, starts, dtype=np.float64)
 
     def predict(self, texts: list[str]) -> pa.Array:
@@ -99,9 +103,9 @@ def train_language_model(
 
     Without any, the model knows no language. It does not depend on the order of the rows.
     """
-    labelled = docs.select(
+    labelled = docs.where(F.col(lang_col).isNotNull() & _has_letter(text_col)).select(
         text_or_empty(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
-    ).where(F.col("lang").isNotNull() & _has_letter("text"))
+    )
     labelled = labelled.withColumn("draw", uniform(training.seed, "text", "lang"))
 
     with work_tables(docs.sparkSession) as keep:
@@ -152,31 +156,54 @@ def count_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Texts are lower-cased and padded with a space at both ends, so each has an entry.
     """
-    padded = [f" {text.lower()} " for text in texts]
-    characters = code_points("".join(padded))
+    keys, lengths = _ngram_features(texts)
     firsts = np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS
-    owners = np.repeat(firsts, [len(text) for text in padded])
-    hashes, keys = np.ones_like(characters), []
-    for last in range(LONGEST_NGRAM):
-        endings = characters[last:]
-        hashes = hashes[: len(endings)]
-        hashes = (hashes ^ hashes >> 15 ^ endings) * np.uint32(0x9E3779B1)
-        in_one_text = owners[: len(endings)] == owners[last:]
-        keys.append((owners[last:] | hashes >> 32 - FEATURE_BITS)[in_one_text])
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    keys |= np.repeat(firsts, lengths)
+    # Sorted in place, as np.unique would copy them. The last run, that of NO_NGRAM, is left out.
+    keys = keys.ravel()
+    keys.sort()
+    run_ends = np.flatnonzero(keys[1:] != keys[:-1])
+    keys, counts = keys.take(run_ends), np.diff(run_ends, prepend=-1)
     return np.searchsorted(keys, firsts), (keys & FEATURES - 1).astype(np.intp), counts
 
 
 def tf_idf(texts: list[str], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """As :func:`count_ngrams`, with the values ``(1 + log count) * idf`` scaled to unit length."""
     starts, features, counts = count_ngrams(texts)
-    values = (1 + np.log(counts.astype(np.float32))) * idf[features]
+    values = (1 + np.log(counts.astype(np.float32))) * idf.take(features)
     norms = np.sqrt(np.add.reduceat(values * values, starts))
     return starts, features, values / np.repeat(norms, np.diff(starts, append=len(values)))
 
 
+def _ngram_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the padded texts, laid end to end, and the lengths of those texts.
+
+    Row n - 1 holds the feature of the n-gram that starts at each character, or ``NO_NGRAM``.
+    """
+    padded = [f" {text.lower()} " for text in texts]
+    lengths = np.array([len(text) for text in padded], np.intp)
+    characters = code_points("".join(padded))
+    hashes = np.zeros((LONGEST_NGRAM, len(characters)), np.uint32)
+    shorter = np.ones_like(characters)
+    for last in range(LONGEST_NGRAM):
+        endings = characters[last:]
+        shorter, row = shorter[: len(endings)], hashes[last, : len(endings)]
+        np.right_shift(shorter, 15, out=row)
+        row ^= shorter
+        row ^= endings
+        row *= np.uint32(0x9E3779B1)
+        shorter = row
+    hashes >>= 32 - FEATURE_BITS
+    for back in range(1, LONGEST_NGRAM):
+        hashes[back:, (lengths.cumsum() - back)[lengths >= back]] = NO_NGRAM
+    return hashes, lengths
+
+
 def _has_letter(text: str) -> Column:
-    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    """A pattern decodes all that it is given, so the first few words are tried on their own."""
+    whole = F.col(text).cast("string")
+    opening = F.substring_index(whole, " ", 8)
+    return F.coalesce(opening.rlike(r"\p{L}") | whole.rlike(r"\p{L}"), F.lit(False))
 
 
 def _classify(text: str, model: LanguageModel) -> Column:
@@ -192,12 +219,16 @@ def _prediction(text: str, model: LanguageModel) -> Column:
 
 def _inverse_frequencies(labelled: DataFrame, rows: int) -> np.ndarray:
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(FEATURES, np.int64)
+        counts = np.zeros(FEATURES + 1, np.uint32)  # The spare cell takes NO_NGRAM.
         for batch in batches:
             for part in batch_slices(batch["text"], BATCH_BYTES):
-                np.add.at(counts, count_ngrams(batch["text"][part].to_pylist())[1], 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": seen, "texts": counts[seen]})
+                cells, lengths = _ngram_features(batch["text"][part].to_pylist())
+                np.minimum(cells, FEATURES, out=cells)
+                for start, stop in pairwise([0, *lengths.cumsum().tolist()]):
+                    # An indexed += raises a cell once, however often the text names it.
+                    counts[cells[:, start:stop].astype(np.intp).ravel()] += 1
+        seen = np.flatnonzero(counts[:FEATURES])
+        yield pa.record_batch({"cell": seen, "texts": counts[seen].astype(np.int64)})
 
     partial_counts = labelled.select("text").mapInArrow(count_in_task, "cell long, texts long")
     (frequencies,) = _sum_cells(partial_counts, FEATURES)
@@ -262,13 +293,14 @@ def _learn_shard(
         excerpts = [" ".join(words[first : first + count]) for count in EXCERPT_WORDS]
         starts, features, values = tf_idf([row["text"], *excerpts], idf)
         for used, vector in zip(np.split(features, starts[1:]), np.split(values, starts[1:])):
-            before = squares[used]
-            weights = _leader(linear[used], before, training)
+            sums, before = state.take(used, axis=1)
+            weights = _leader(sums, before, training)
             errors = np.exp(_log_softmax(vector @ weights))
             errors[row["label"]] -= 1
             gradient = np.outer(vector, errors)
             squares[used] = after = before + gradient * gradient
-            linear[used] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
+            sums += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
+            linear[used] = sums
     change = (state - start).reshape(2, -1)
     cells = np.flatnonzero(change.any(axis=0))
     return pa.table({"cell": cells, "linear": change[0, cells], "squares": change[1, cells]})

@@ -16,9 +16,10 @@ from penumbra.llm.html_extraction import main_text
 from penumbra.llm.piece_model import PieceModel, read_piece_model
 from penumbra.llm.secret_samples import labelled_tokens
 from penumbra.llm.substring_dedup import remove_repeats
-from penumbra.llm.texts import WHITE_SPACE
+from penumbra.llm.texts import SMALL_BATCHES, WHITE_SPACE
 from penumbra.llm.tokenization import encode_documents
-from penumbra.runtime.frames import small_table
+from penumbra.runtime.frames import session_defaults, small_table
+from penumbra.runtime.storage import stored
 from penumbra.sources.tables import read_table
 
 FOLDS = 5
@@ -42,9 +43,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
-    model = language.train_language_model(docs.where(fold != 0))
+    # The predictions are stored here, because the batch size only holds within the block.
+    with session_defaults(spark, SMALL_BATCHES):
+        model = language.train_language_model(docs.where(fold != 0))
+        predicted = stored(language.identify_languages(docs, model))
     held_out = F.coalesce(fold == 0, F.lit(False)).alias("held_out")
-    return language.identify_languages(docs, model).select("doc_id", held_out, "lang_pred", "score")
+    return predicted.select("doc_id", held_out, "lang_pred", "score")
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Language identification: features, the learner, accuracy and calibration on held-out texts."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from penumbra.llm import language, plans
 from penumbra.llm.language import Training, train_language_model
+from penumbra.llm.texts import SMALL_BATCHES
+from penumbra.runtime.frames import small_table
 from penumbra.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -33,6 +36,50 @@ def test_counts_are_those_of_the_ngrams_of_each_text():
         assert sorted(found) == sorted(Counter(grams).values())
 
 
+def features_of(text):
+    padded, found = f" {text.lower()} ", Counter()
+    for start in range(len(padded)):
+        hashed = 1
+        for character in padded[start : start + language.LONGEST_NGRAM]:
+            hashed = (hashed ^ hashed >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+            found[hashed >> 32 - language.FEATURE_BITS] += 1
+    return found
+
+
+def test_no_ngram_runs_from_one_text_into_the_next():
+    texts = ["", "", "a", "", "İΣ", "ab ab\x00", "é😀", ""]
+    starts, *entries = language.count_ngrams(texts)
+    for text, features, counts in zip(texts, *(np.split(each, starts[1:]) for each in entries)):
+        assert list(zip(features, counts)) == sorted(features_of(text).items())
+
+
+def test_counting_makes_no_copy_of_the_ngrams():
+    text = "again " * 50_000
+    tracemalloc.start()
+    try:
+        language.count_ngrams([text])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * language.LONGEST_NGRAM * len(text) * np.uint32().nbytes
+
+
+def test_frequencies_count_each_labelled_row_with_a_letter_once(spark):
+    # The bytes that are not UTF-8 are made up for the test.
+    lettered = [b"abab abab", b"abab abab", b"a", b"1 " * 50 + "é".encode(), b"\xff\xc3 \xe2x"]
+    rows = [(text, "aa") for text in [*lettered, None, b"", b"1 " * 50, b"\xff"]] + [(b"ab", None)]
+    table = small_table(spark, rows, "text binary, lang string")
+    docs = table.selectExpr("7 AS doc_id", "string(text) AS text", "lang").coalesce(2)
+    model = train_language_model(docs)
+    frequencies = np.zeros(language.FEATURES)
+    for text in lettered:
+        frequencies[list(features_of(text.decode(errors="replace")))] += 1
+    expected = 1 + np.log((1 + len(lettered)) / (1 + frequencies))
+    np.testing.assert_array_equal(model.idf, expected.astype(np.float32))
+    predicted = language.identify_languages(docs, model).collect()
+    assert Counter(row.lang_pred for row in predicted) == {"aa": 6, "und": 4}
+
+
 def test_held_out_texts_are_identified_with_honest_scores(spark, medium_dir):
     truth = read_table(spark, medium_dir, "documents").select("doc_id", "lang")
     rows = plans.identify_languages(spark, medium_dir).join(truth, "doc_id").collect()
@@ -51,6 +98,13 @@ def test_held_out_labels_are_not_learned(spark, tmp_path):
     assert {row.lang_pred for row in rows} == {"aa", "bb"}
 
 
+def test_the_plan_leaves_the_batch_size_of_the_session_alone(spark, no_docs, tmp_path):
+    no_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    session = spark.newSession()
+    assert plans.identify_languages(session, str(tmp_path)).collect() == []
+    assert all(session.conf.get(option, None) is None for option in SMALL_BATCHES)
+
+
 def test_the_model_does_not_depend_on_the_partitioning(spark, model):
     docs = documents(spark, TWO_LANGUAGES[::-1]).repartition(5)
     again = train_language_model(docs, Training(max_texts=50))
